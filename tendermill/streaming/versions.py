@@ -1,0 +1,41 @@
+"""The current version of every process, kept up to date at the cost of the changes alone."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from tendermill.operators.joins import broadcast_if_small
+from tendermill.operators.ranking import newest_versions
+from tendermill.sources.tables import Table
+
+BATCHES_PER_COMPACTION = 50
+
+
+@dataclass(frozen=True)
+class ProcessVersions:
+    """Rows by ``process_code``, of which the latest ``changed_at`` and ``update_id`` is current.
+
+    Rewriting a table for every batch would cost as much as the whole history. A batch is appended
+    instead, and readers take the newest row of each code. Late and repeated rows thus do no harm.
+    """
+
+    table: Table
+
+    def upsert(self, rows: DataFrame, label: str) -> None:
+        self.table.append_once(rows, label)
+
+    def current(self, of: DataFrame | None = None) -> DataFrame:
+        """The current version of all processes, or of those whose codes occur in ``of``."""
+        rows = self.table.read()
+        if of is not None:
+            codes = broadcast_if_small(of.select("process_code"))
+            rows = rows.join(codes, "process_code", "left_semi")
+        return newest_versions(rows, "process_code")
+
+    def compact(self) -> None:
+        """Rewrite the table without the superseded rows."""
+        self.table.replace(self.current())
+
+
+def compaction_is_due(batch_id: int) -> bool:
+    return (batch_id + 1) % BATCHES_PER_COMPACTION == 0
