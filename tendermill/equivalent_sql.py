@@ -8,7 +8,7 @@ them, ``$name`` stands for the shared fragment ``sources/sql/<name>.sql`` in par
 from importlib.resources import files
 from string import Template
 
-QUERY_PACKAGES = ("plans", "reports", "streaming", "models")
+from tendermill.catalog import QUERY_PACKAGES
 
 
 def _statements(package: str) -> dict[str, str]:
@@ -19,17 +19,17 @@ def _statements(package: str) -> dict[str, str]:
     }
 
 
-def _expanded(statement: str, shared: dict[str, str]) -> str:
-    template = Template(statement)
+def expand(statement: str) -> str:
+    """The statement with the shared fragments written out."""
+    template, shared = Template(statement), _statements("sources")
     used = template.get_identifiers()
-    return template.substitute({name: f"(\n{_expanded(shared[name], shared)})" for name in used})
+    return template.substitute({name: f"(\n{expand(shared[name])})" for name in used})
 
 
 def equivalent_sql() -> dict[str, str]:
     """Query name -> one self-contained statement over views named after a dataset's tables."""
-    shared = _statements("sources")
     return {
-        name: _expanded(statement, shared)
+        name: expand(statement)
         for package in QUERY_PACKAGES
         for name, statement in _statements(package).items()
     }

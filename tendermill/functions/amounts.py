@@ -57,3 +57,8 @@ def or_zero(amount: Column | str) -> Column:
 def percentage(part: Column, whole: Column) -> Column:
     """100 * part / whole of two counts as a decimal, so that halves are exact when rounded."""
     return F.try_divide((part * 100).cast("decimal(19,0)"), whole.cast("decimal(17,0)"))
+
+
+def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
+    """Integer division, which stays exact where a double would not."""
+    return F.call_function("div", dividend, F.lit(divisor))

@@ -1,7 +1,10 @@
-"""Judging a model on records that are later than those it learned from."""
+"""Fitting a model on earlier records and judging it on later ones."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,3 +31,26 @@ def with_row_use(rows: DataFrame, has_target: Column, otherwise: str, test_from:
 def used_for(use: str) -> Column:
     """Whether a row has this use."""
     return F.col("row_use") == use
+
+
+def age(test_from: int) -> Column:
+    """Roughly the decades from a row's year to the test period, levelling off for absurd years."""
+    return F.tanh((test_from - F.col("pub_year").cast("double")) / 10)
+
+
+def fit_on_hashed(
+    estimator: Estimator, saved: DataFrame, categories: Sequence[str], numbers: Sequence[str] = ()
+) -> PipelineModel:
+    """Fit on the hashed predictors of materialized rows. Null and unseen values have no effect.
+
+    A fitted model holds on to its training session, and Spark 4.1 cannot send a session that has
+    observed metrics to the executors. So the rows are read again in a new one.
+    """
+    training = saved.sparkSession.newSession().read.schema(saved.schema).parquet(*saved.inputFiles())
+    hasher = FeatureHasher(
+        numFeatures=HASHED_FEATURES,
+        inputCols=[*categories, *numbers],
+        categoricalCols=list(categories),
+        outputCol="features",
+    )
+    return Pipeline(stages=[hasher, estimator]).fit(training)

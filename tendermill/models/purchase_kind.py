@@ -20,6 +20,9 @@ from tendermill.operators.reshape import named
 # The model holds a weight per kind and hashed word, and every task needs all of it.
 MAX_KINDS = 1000
 
+# Every hashed slot gets this pseudo-count, used or not. The usual 1 would drown the rarer kinds.
+SMOOTHING = 0.01
+
 _SHOWN = ("codigo_proceso", "caratula", "objeto_proceso", "row_use")
 
 
@@ -48,7 +51,8 @@ def classify_titles(staging: DataFrame, test_from: int = FIRST_TEST_YEAR) -> Pre
     hashed = hashing.transform(rows.withColumn("words", words))
     labels = F.lit(kinds)
     training = hashed.where(used_for("train")).withColumn("label", F.array_position(labels, kind) - 1)
-    answers = NaiveBayes().fit(training).transform(hashed).select(*_SHOWN, *named(
+    model = NaiveBayes(smoothing=SMOOTHING).fit(training)
+    answers = model.transform(hashed).select(*_SHOWN, *named(
         predicted_object=F.get(labels, F.col("prediction").cast("int")),
         confidence=F.least(F.array_max(vector_to_array(F.col("probability"))), F.lit(1.0)),
     ))

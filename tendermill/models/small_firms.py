@@ -1,15 +1,15 @@
 """The chance that a process is directed to small firms, by logistic regression."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tendermill.models.holdout import (
     FIRST_TEST_YEAR,
-    HASHED_FEATURES,
     Predictions,
+    age,
+    fit_on_hashed,
     used_for,
     with_row_use,
 )
@@ -29,10 +29,9 @@ def score_flags(fact: DataFrame, test_from: int = FIRST_TEST_YEAR) -> Prediction
 
     Rows with equal predictors and flag are first merged into one weighted row.
     """
-    age_in_decades = (test_from - F.col("pub_year").cast("double")) / 10
     rows = with_row_use(fact, F.col("is_mipymes").isNotNull(), "unknown", test_from).withColumns({
         "magnitude": F.floor(2 * F.log10("estimated_amount")),
-        "age": F.tanh(age_in_decades),
+        "age": age(test_from),
     })
     predictors = [*CATEGORIES, "age"]
     training = rows.where(used_for("train")).withColumn("label", F.col("is_mipymes").cast("double"))
@@ -45,13 +44,11 @@ def score_flags(fact: DataFrame, test_from: int = FIRST_TEST_YEAR) -> Prediction
     if share in (None, 0, 1):
         scored, probability = rows, F.lit(share).cast("double")
     else:
-        hasher = FeatureHasher(
-            numFeatures=HASHED_FEATURES, inputCols=predictors, categoricalCols=CATEGORIES
-        ).setOutputCol("features")
+        penalty = PRIOR_PRECISION / cells.metrics["facts"]
         regression = LogisticRegression(
-            weightCol="count", standardization=False, maxIter=40, tol=1e-4
-        ).setRegParam(PRIOR_PRECISION / cells.metrics["facts"])
-        scored = regression.fit(hasher.transform(cells.frame)).transform(hasher.transform(rows))
+            weightCol="count", regParam=penalty, standardization=False, maxIter=40, tol=1e-4
+        )
+        scored = fit_on_hashed(regression, cells.frame, CATEGORIES, ["age"]).transform(rows)
         probability = vector_to_array(F.col("probability"))[1]
     answers = scored.select(*_SHOWN, probability.alias("probability"))
     return Predictions(answers, _figures(answers))

@@ -1,14 +1,14 @@
 """The typical DOP amount of a process, by ridge regression on the logarithm of the amount."""
 
-from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tendermill.models.holdout import (
     FIRST_TEST_YEAR,
-    HASHED_FEATURES,
     Predictions,
+    age,
+    fit_on_hashed,
     used_for,
     with_row_use,
 )
@@ -16,7 +16,7 @@ from tendermill.operators.cleaning import in_currency
 from tendermill.operators.reshape import named
 from tendermill.sources.scratch import materialize
 
-PREDICTORS = ["unit_key", "modality_key", "process_object", "is_mipymes"]
+CATEGORIES = ["unit_key", "modality_key", "process_object"]
 
 # A category needs about this many rows before half of its apparent effect is believed.
 PRIOR_ROWS = 8
@@ -32,9 +32,11 @@ def estimate_amounts(fact: DataFrame, test_from: int = FIRST_TEST_YEAR) -> Predi
     """
     amount = F.col("estimated_amount")
     rows = with_row_use(in_currency(fact), amount > 0, "missing", test_from)
+    rows = rows.withColumn("age", age(test_from))
     training = rows.where(used_for("train"))
+    alike = training.groupBy(*CATEGORIES, "age")
     cells = materialize(
-        training.groupBy(*PREDICTORS).agg(*named(label=F.avg(F.log(amount)), weight=F.count("*"))),
+        alike.agg(*named(label=F.avg(F.log(amount)), weight=F.count("*"))),
         facts=F.sum("weight"),
         low=F.min("label"),
         high=F.max("label"),
@@ -44,13 +46,11 @@ def estimate_amounts(fact: DataFrame, test_from: int = FIRST_TEST_YEAR) -> Predi
 
     low, high = cells.metrics["low"], cells.metrics["high"]
     if low < high:
-        hasher = FeatureHasher(
-            numFeatures=HASHED_FEATURES, inputCols=PREDICTORS, categoricalCols=PREDICTORS
-        ).setOutputCol("features")
+        penalty = PRIOR_ROWS / cells.metrics["facts"]
         regression = LinearRegression(
-            weightCol="weight", standardization=False, maxIter=40, tol=1e-4
-        ).setRegParam(PRIOR_ROWS / cells.metrics["facts"])
-        scored = regression.fit(hasher.transform(cells.frame)).transform(hasher.transform(rows))
+            weightCol="weight", regParam=penalty, standardization=False, maxIter=40, tol=1e-4
+        )
+        scored = fit_on_hashed(regression, cells.frame, CATEGORIES, ["age"]).transform(rows)
     else:
         scored = rows.withColumn("prediction", F.lit(low))
     within_seen = F.least(F.greatest("prediction", F.lit(low)), F.lit(high))

@@ -28,18 +28,21 @@ def segment_units(star: Star, segments: int = 5, seed: int = 1) -> DataFrame:
     shares = {name: F.count_if(trait) / F.count("*") for name, trait in traits.items()}
     behaviour = star.fact.groupBy("unit_key").agg(*named(fact_rows=F.count("*"), **shares))
     axes = [F.log("fact_rows"), *map(F.col, shares)]
-    units = materialize(
-        star.describe(behaviour, ["unit_code"], "inner").select("unit_code", "fact_rows", *shares),
-        **{f"mean_{index}": F.avg(axis) for index, axis in enumerate(axes)},
-        **{f"spread_{index}": F.stddev_pop(axis) for index, axis in enumerate(axes)},
-    )
-    if not units.rows:
-        return units.frame.withColumn("segment", F.lit(1))
-
-    scaled = [
-        (axis - units.metrics[f"mean_{index}"]) / (units.metrics[f"spread_{index}"] or 1.0)
+    means = {f"mean_{index}": F.avg(axis) for index, axis in enumerate(axes)}
+    spreads = {
+        f"spread_{index}": F.when(F.min(axis) < F.max(axis), F.stddev_pop(axis))
         for index, axis in enumerate(axes)
+    }
+    known = star.describe(behaviour, ["unit_code"], "inner")
+    units = materialize(known.select("unit_code", "fact_rows", *shares), **means, **spreads)
+    scaled = [
+        (axis - units.metrics[mean]) / units.metrics[spread]
+        for axis, mean, spread in zip(axes, means, spreads)
+        if units.metrics[spread]
     ]
+    if not scaled:
+        return units.frame.withColumn("segment", F.lit(1))
+
     points = units.frame.withColumn("features", array_to_vector(F.array(*scaled)))
     # The seeding samples by place in the partitions, so those must depend on the units alone.
     tasks = math.ceil(units.rows / _UNITS_PER_TASK)

@@ -36,7 +36,7 @@ def forecast_volume(
         .groupBy("modality_name", F.trunc("publication_date", "month").alias("month_start"))
         .agg(F.count("*").alias("actual_rows"))
     )
-    saved = materialize(counts, earliest=F.min("month_start"))
+    saved = materialize(counts, earliest=F.min("month_start").cast("string"))
 
     def each_month_of(modalities: DataFrame, since: Column, until: Column) -> DataFrame:
         grid = modalities.withColumn("month_start", each_month(since, until))

@@ -14,7 +14,7 @@ from tendermill.errors import require_columns
 from tendermill.functions import notation
 from tendermill.functions.amounts import AMOUNT_LIMIT, DOP, removal_reason
 from tendermill.functions.text import null_if_missing, trimmed
-from tendermill.operators.reshape import evaluated_once
+from tendermill.operators.reshape import with_computed, with_many
 from tendermill.schema import FLAG_COLUMNS, SOURCE_COLUMNS
 
 
@@ -35,12 +35,12 @@ def _text_columns(rows: DataFrame) -> list[str]:
 
 def trim_text(rows: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
     """Trim the given columns, or every text column. Null stays null."""
-    return rows.withColumns({name: trimmed(name) for name in columns or _text_columns(rows)})
+    return with_many(rows, {name: trimmed(name) for name in columns or _text_columns(rows)})
 
 
 def null_missing_words(rows: DataFrame) -> DataFrame:
     """Turn empty text and missing-value words into null in every text column."""
-    return rows.withColumns({name: null_if_missing(name) for name in _text_columns(rows)})
+    return with_many(rows, {name: null_if_missing(name) for name in _text_columns(rows)})
 
 
 def validate_source(raw: DataFrame) -> None:
@@ -54,13 +54,12 @@ def judge_amounts(raw: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     The rows' own columns stay as they are, and only ``monto_estimado`` is needed.
     """
     amount = F.col("amount")
-    return (
-        raw.withColumn("amount_text", trimmed("monto_estimado"))
-        .withColumn("amount", notation.number("amount_text"))
-        .withColumn("removal_reason", evaluated_once(removal_reason(amount, rules.amount_limit)))
-        .withColumn("rounded_amount", notation.cents("amount_text", amount))
-        .drop("amount_text")
-    )
+    written = raw.withColumn("amount_text", trimmed("monto_estimado"))
+    judged = with_computed(written, amount=notation.number("amount_text")).withColumns({
+        "removal_reason": removal_reason(amount, rules.amount_limit),
+        "rounded_amount": notation.cents("amount_text", amount),
+    })
+    return judged.drop("amount_text")
 
 
 def kept(judged: DataFrame) -> DataFrame:
@@ -75,8 +74,8 @@ def type_export(raw: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """
     validate_source(raw)
     not_text = set(SOURCE_COLUMNS).difference(_text_columns(raw))
-    text = trim_text(raw.withColumns({name: F.col(name).cast("string") for name in not_text}))
-    typed = judge_amounts(text, rules).withColumns({
+    text = raw.withColumns({name: F.col(name).cast("string") for name in not_text})
+    typed = trim_text(judge_amounts(text, rules), _text_columns(text)).withColumns({
         "monto_estimado": F.col("amount"),
         "fecha_publicacion": notation.date("fecha_publicacion", rules.other_date_formats),
         **{name: notation.flag(name) for name in FLAG_COLUMNS},

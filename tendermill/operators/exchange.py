@@ -1,7 +1,5 @@
 """The exchange rate in force on a date: an as-of join, expressed as an equality join by month."""
 
-import datetime
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +21,8 @@ class ExchangeRates:
         usable = quotes.where(
             (F.col("currency") != DOP) & F.col("rate_date").isNotNull() & (F.col("dop_per_unit") > 0)
         )
-        self._last_day = F.lit(usable.agg(F.max("rate_date")).first()[0] or datetime.date.min)
+        last_day = usable.agg(F.max(F.unix_date("rate_date"))).first()[0]
+        self._last_day = F.date_from_unix_date(F.lit(last_day or 0))
         next_date = F.lead("rate_date").over(Window.partitionBy("currency").orderBy("rate_date"))
         months = F.sequence(
             F.trunc("rate_date", "month"),

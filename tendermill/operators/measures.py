@@ -104,10 +104,13 @@ def evaluate_levels(
     context = {*_attributes(levels), *filters}
     facts = star.facts_with(*context, *(name for m in needed.values() for name in m.where))
 
-    # Counting rows ensures that every group with facts appears, whatever the measures select.
-    by_replaced = {frozenset(): {"_rows": Measure("rows")}}
+    unreplaced: dict[str, Measure] = {}
+    by_replaced = {frozenset(): unreplaced}
     for name, measure in needed.items():
         by_replaced.setdefault(frozenset(context.intersection(measure.where)), {})[name] = measure
+    if all(measure.aggregate == "median" for measure in unreplaced.values()):
+        # Something has to list the groups that have facts.
+        unreplaced["_rows"] = Measure("rows")
 
     result = None
     for replaced, chosen in by_replaced.items():
@@ -146,6 +149,8 @@ def _value(name: str, catalog: Catalog) -> Column:
 def _at_each_level(rows: DataFrame, levels: Levels) -> DataFrame:
     """Each row once per level, with null in the attributes that the level does not group by."""
     attributes = _attributes(levels)
+    if attributes and len(levels) == 1:
+        return rows.withColumn("level", F.lit(*levels))
     blank = {name: F.lit(None).cast(rows.schema[name].dataType) for name in attributes}
     variants = one_row_each(
         {"level": F.lit(level)} | blank | {name: F.col(name) for name in by}
@@ -155,57 +160,59 @@ def _at_each_level(rows: DataFrame, levels: Levels) -> DataFrame:
 
 
 def _aggregate(facts: DataFrame, measures: Mapping[str, Measure], levels: Levels) -> DataFrame:
-    attributes = _attributes(levels)
-    medians = {name: m for name, m in measures.items() if m.aggregate == "median"}
-    parts = [_counts_and_sums(facts, {n: m for n, m in measures.items() if n not in medians}, levels)]
-    for name, measure in medians.items():
+    """Each family of aggregates has its own plan, which reads and shuffles only what it needs."""
+
+    def family(*aggregates: str) -> dict[str, Measure]:
+        return {name: m for name, m in measures.items() if m.aggregate in aggregates}
+
+    attributes, parts = _attributes(levels), []
+    if additive := family("rows", "amounts", "total"):
+        parts.append(_sums(facts, additive, levels))
+    if distinct := family("processes"):
+        parts.append(_distinct_counts(facts, distinct, levels))
+    for name, measure in family("median").items():
         amount = F.col("estimated_amount").alias("amount")
         amounts = facts.where(_condition(measure.where)).select(*attributes, amount)
-        parts.append(
-            exact_median(_at_each_level(amounts, levels), ["level", *attributes], "amount", name)
-        )
-    grand_totals = [{"level": level} for level, by in levels.items() if not by]
-    if grand_totals and len(levels) > 1:
+        at_levels = _at_each_level(amounts, levels)
+        parts.append(exact_median(at_levels, ["level", *attributes], "amount", name))
+    if grand_totals := [{"level": level} for level, by in levels.items() if not by]:
         # A grand total is reported even when there are no facts.
         parts.append(constant_rows(facts.sparkSession, grand_totals, "level string"))
     return side_by_side(parts, ["level", *attributes]) if len(parts) > 1 else parts[0]
 
 
-def _counts_and_sums(
+def _sums(facts: DataFrame, measures: Mapping[str, Measure], levels: Levels) -> DataFrame:
+    """Counts and totals, which every level can add up from the finest groups."""
+    partial, final = {}, {}
+    for name, measure in measures.items():
+        value = F.lit(1) if measure.aggregate == "rows" else F.col("estimated_amount")
+        is_total = measure.aggregate == "total"
+        partial[name] = (F.sum if is_total else F.count)(F.when(_condition(measure.where), value))
+        final[name] = total(name) if is_total else F.sum(name)
+    attributes = _attributes(levels)
+    finest = facts.groupBy(*attributes).agg(*named(**partial))
+    return _at_each_level(finest, levels).groupBy("level", *attributes).agg(*named(**final))
+
+
+def _distinct_counts(
     facts: DataFrame, measures: Mapping[str, Measure], levels: Levels
 ) -> DataFrame:
     """Any number of distinct counts from one grouping by process code.
 
-    Several ``count_distinct`` calls would each copy every row. Instead a code is marked 1 or 0 for
-    each count, and the marks are summed.
+    Several ``count_distinct`` calls would each copy every row. Instead a code is marked with the
+    measures that it counts for, and the marks are counted.
     """
-    attributes = _attributes(levels)
-    first_pass, per_code, per_group = {}, {}, {}
-    for name, measure in measures.items():
-        applies = _condition(measure.where)
-        amount = F.when(applies, F.col("estimated_amount"))
-        match measure.aggregate:
-            case "rows":
-                first_pass[name] = F.count_if(applies)
-            case "processes":
-                first_pass[name] = F.max((applies & F.col("process_code").isNotNull()).cast("int"))
-            case "amounts":
-                first_pass[name] = F.count(amount)
-            case "total":
-                first_pass[name] = F.sum(amount)
-        per_code[name] = F.max(name) if measure.aggregate == "processes" else F.sum(name)
-        per_group[name] = total(name) if measure.aggregate == "total" else F.sum(name)
-
-    counts_codes = any(measure.aggregate == "processes" for measure in measures.values())
-    code = [F.col("process_code").alias("_code")] if counts_codes else []
-    rows = facts.groupBy(*attributes, *code).agg(*named(**first_pass))
-    if len(levels) == 1:
-        return _at_each_level(rows.groupBy(*attributes).agg(*named(**per_group)), levels)
-    if counts_codes:
+    attributes, code = _attributes(levels), F.col("process_code")
+    marks = {name: F.bool_or(_condition(m.where) & code.isNotNull()) for name, m in measures.items()}
+    codes = facts.groupBy(*attributes, code.alias("_code")).agg(*named(**marks))
+    if len(levels) > 1:
         # A code now has one row per combination of attributes, however often it occurred. With
         # those rows in one task, it is made distinct at every level without a further shuffle.
-        rows = _at_each_level(rows.repartition("_code"), levels)
-        rows = rows.groupBy("level", *attributes, "_code").agg(*named(**per_code))
+        codes = (
+            _at_each_level(codes.repartition("_code"), levels)
+            .groupBy("level", *attributes, "_code")
+            .agg(*(F.bool_or(name).alias(name) for name in marks))
+        )
     else:
-        rows = _at_each_level(rows, levels)
-    return rows.groupBy("level", *attributes).agg(*named(**per_group))
+        codes = _at_each_level(codes, levels)
+    return codes.groupBy("level", *attributes).agg(*(F.count_if(name).alias(name) for name in marks))

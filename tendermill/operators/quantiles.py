@@ -7,18 +7,19 @@ one task is cut into finer ranges until it is not. Only counts and those few val
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tendermill.functions.amounts import whole_quotient
 from tendermill.operators.joins import lookup
 from tendermill.operators.reshape import named
 from tendermill.sources.scratch import materialize
 
-# A cell spans about 1.6% of its value, which bounds a group's histogram to some 90,000 cells.
-CELLS_PER_LOG_UNIT = 64
-SPLITS_PER_RANGE = 1024
+# A cell spans about 6% of its value, so even all doubles together fill under 23,000 cells.
+CELLS_PER_LOG_UNIT = 16
+SPLITS_PER_RANGE = 4096
 MAX_ROWS_PER_RANGE = 2_000_000
 
 
@@ -35,24 +36,37 @@ def values_at_ranks(
     ``ranks`` maps a group's size to an array of ranks from 1. The result has the keys,
     ``group_rows``, ``rank`` and ``value``, and on request the ``running_total`` up to that rank.
     """
-    number = F.col("value")
+    number, low, high, rank = map(F.col, ("value", "low", "high", "rank"))
     cell = F.floor(F.signum(number) * F.log1p(F.abs(number)) * CELLS_PER_LOG_UNIT)
-    values = rows.select(*keys, F.col(value).alias("value")).where(number.isNotNull())
+    values = rows.select(*keys, F.col(value).alias("value")).dropna(subset="value")
     values = values.withColumn("cell", cell)
     sums = {"rows": F.count("*")} | ({"total": F.sum(number)} if running_totals else {})
     extent = named(low=F.min(number), high=F.max(number), **sums)
-    carried = [*keys, "cell", "group_rows", "ranks", *(f"{name}_before" for name in sums)]
-
-    cells = (
-        values.groupBy(*keys, "cell")
-        .agg(*extent, *(F.lit(0).alias(f"{name}_before") for name in sums))
-        .withColumn("group_rows", F.sum("rows").over(Window.partitionBy(*keys)))
-        .withColumn("ranks", F.array_distinct(ranks(F.col("group_rows"))))
-    )
-    ranges = _holding_a_rank(cells, keys, list(sums))
-    while True:
-        low, high = F.col("low"), F.col("high")
-        wanted = materialize(ranges, fullest=F.max(F.when(low < high, F.col("rows"))))
+    offsets = [f"{name}_before" for name in sums]
+    each_rank = F.explode(F.array_distinct(ranks(F.col("group_rows"))))
+
+    def with_ranks_inside(ranges: DataFrame) -> DataFrame:
+        ranked = ranges.withColumn("rank", each_rank)
+        return ranked.where("rank > rows_before AND rank <= rows_before + rows")
+
+    in_group = Window.partitionBy(*keys).orderBy(low)
+    whole_group = in_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranges = values.groupBy(*keys, "cell").agg(*extent).withColumns({
+        "group_rows": F.sum("rows").over(whole_group),
+        **{f"{name}_before": F.sum(name).over(in_group) - F.col(name) for name in sums},
+    })
+    in_parent = Window.partitionBy(*keys, "rows_before").orderBy(low)
+    shifted = {
+        offset: F.col(offset) + F.sum(name).over(in_parent) - F.col(name)
+        for name, offset in zip(sums, offsets)
+    }
+
+    settled = False
+    while not settled:
+        wanted = materialize(
+            with_ranks_inside(ranges).drop("rank").distinct(),
+            fullest=F.max(F.when(low < high, F.col("rows"))),
+        )
         inside = lookup(values, wanted.frame, [*keys, "cell"], "inner")
         inside = inside.where(number.between(low, high))
         settled = (wanted.metrics["fullest"] or 0) <= max_rows_per_range
@@ -61,33 +75,17 @@ def values_at_ranks(
         else:
             inside = materialize(inside).frame
             values = inside.select(*keys, "value", "cell")
-            across = (number - low).cast("double") / F.nullif(high - low, F.lit(0)).cast("double")
+            across = F.try_divide((number - low).cast("double"), (high - low).cast("double"))
             part = F.floor(across * SPLITS_PER_RANGE)
-        parts = inside.groupBy(*carried, part.alias("part")).agg(*extent).drop("part")
-        ranges = _holding_a_rank(parts, [*keys, "rows_before"], list(sums))
-        if settled:
-            return _one_row_per_rank(ranges, keys, running_totals)
-
-
-def _holding_a_rank(parts: DataFrame, siblings: Sequence[str], sums: Sequence[str]) -> DataFrame:
-    """Place each range after its lower siblings and keep it if a wanted rank falls inside."""
-    lower = Window.partitionBy(*siblings).orderBy("low").rowsBetween(Window.unboundedPreceding, -1)
-    placed = parts.withColumns({
-        f"{name}_before": F.col(f"{name}_before") + F.coalesce(F.sum(name).over(lower), F.lit(0))
-        for name in sums
-    })
-    inside = F.expr("filter(ranks, rank -> rank > rows_before AND rank <= rows_before + rows)")
-    return placed.withColumn("ranks", inside).where(F.size("ranks") > 0)
-
+        parts = inside.groupBy(*keys, "cell", "group_rows", *offsets, part.alias("part"))
+        ranges = parts.agg(*extent).drop("part").withColumns(shifted)
 
-def _one_row_per_rank(ranges: DataFrame, keys: Sequence[str], running_totals: bool) -> DataFrame:
-    """Read the answers from ranges that each hold copies of a single value."""
-    answers = {"value": F.col("low")}
+    # Each range now holds the copies of a single value.
+    answers = {"value": low}
     if running_totals:
-        copies = (F.col("rank") - F.col("rows_before")).cast("decimal(16,0)")
-        answers["running_total"] = F.col("total_before") + copies * F.col("low")
-    each = ranges.withColumn("rank", F.explode("ranks"))
-    return each.select(*keys, "group_rows", "rank", *named(**answers))
+        copies = (rank - F.col("rows_before")).cast("decimal(16,0)")
+        answers["running_total"] = F.col("total_before") + copies * low
+    return with_ranks_inside(ranges).select(*keys, "group_rows", "rank", *named(**answers))
 
 
 def exact_quantiles(
@@ -101,25 +99,27 @@ def exact_quantiles(
 
     Decimal values give exact decimal quantiles, and other numbers give doubles.
     """
+    exact = rows.schema[value].dataType.typeName() == "decimal"
+    ratios = {name: Fraction(share).limit_denominator(10_000) for name, share in fractions.items()}
 
-    def place(size: Column, fraction: float) -> Column:
-        return (size - 1) * F.lit(Decimal(str(fraction))) + 1
+    def rank_below(size: Column, ratio: Fraction) -> Column:
+        return whole_quotient((size - 1) * ratio.numerator, ratio.denominator) + 1
 
     def neighbours(size: Column) -> Column:
-        places = [place(size, fraction) for fraction in fractions.values()]
-        return F.array(*(side(at).cast("bigint") for at in places for side in (F.floor, F.ceil)))
+        lower = [rank_below(size, ratio) for ratio in ratios.values()]
+        return F.array(*lower, *(rank + 1 for rank in lower))
 
-    def quantile(fraction: float) -> Column:
-        at, rank, number = place(F.col("group_rows"), fraction), F.col("rank"), F.col("value")
-        below = F.max(F.when(rank == F.floor(at), number))
-        above = F.max(F.when(rank == F.ceil(at), number))
-        return below + (above - below) * F.max(at - F.floor(at)).cast(weight_type)
+    def quantile(ratio: Fraction) -> Column:
+        size = F.col("group_rows")
+        past = F.col("rank") - rank_below(size, ratio)
+        below, above = (F.max(F.when(past == step, F.col("value"))) for step in (0, 1))
+        weight = (size - 1) * ratio.numerator % ratio.denominator / ratio.denominator
+        between = below + (above - below) * (weight.cast("decimal(9,9)") if exact else weight)
+        return F.when(weight > 0, between).otherwise(below)
 
-    exact = rows.schema[value].dataType.typeName() == "decimal"
-    weight_type = "decimal(9,9)" if exact else "double"
     picked = values_at_ranks(rows, keys, value, neighbours, max_rows_per_range=max_rows_per_range)
-    quantiles = {name: quantile(fraction) for name, fraction in fractions.items()}
-    return picked.groupBy(*keys).agg(*named(group_rows=F.max("group_rows"), **quantiles))
+    quantiles = {name: quantile(ratio) for name, ratio in ratios.items()}
+    return picked.groupBy(*keys, "group_rows").agg(*named(**quantiles))
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:

@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_COLUMNS_PER_METHOD = 10
+
 
 def named(**columns: Column) -> list[Column]:
     """The expressions, each aliased by its keyword."""
@@ -35,13 +37,29 @@ def metric_rows(label: str, value: str, figures: Mapping[str, Column]) -> Column
     return one_row_each({label: F.lit(name), value: figure} for name, figure in figures.items())
 
 
-def evaluated_once(column: Column) -> Column:
-    """The column, computed where it stands.
+def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Like ``withColumns``, for costly columns that later steps filter on.
+
+    Catalyst pushes a filter down by copying the expressions behind it. That parses a field once per
+    comparison, in a method too large for the JVM to compile. No filter passes a generator's output.
+    """
+    others = rows.colRegex(f"`(?!(?:{'|'.join(columns)})$).*`")
+    return rows.select(others, one_row_each([columns]))
+
+
+def with_many(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Like ``withColumns``, for rewriting any number of columns at full speed.
 
-    Catalyst pushes a filter down by copying the expressions behind it, which would parse every
-    field once per comparison. It cannot push a filter through the output of a generator.
+    Spark generates one Java method for consecutive projections, and the JVM interprets a method
+    of over 8,000 bytes, which is about three times slower. A one-row generator starts a new one.
     """
-    return F.explode(F.array(column))
+    names = list(columns)
+    if len(names) <= _COLUMNS_PER_METHOD:
+        return rows.withColumns(dict(columns))
+    for start in range(0, len(names), _COLUMNS_PER_METHOD):
+        some = {name: columns[name] for name in names[start : start + _COLUMNS_PER_METHOD]}
+        rows = rows.withColumns(some).selectExpr("*", "explode(array(0)) AS _break").drop("_break")
+    return rows
 
 
 def constant_rows(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> DataFrame:

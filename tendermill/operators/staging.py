@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tendermill.errors import require_columns
 from tendermill.functions import notation
 from tendermill.operators.cleaning import STANDARD_RULES, Rules, null_missing_words, type_export
-from tendermill.operators.reshape import evaluated_once
+from tendermill.operators.reshape import with_computed
 from tendermill.schema import (
     DATE_PARTS,
     FLAG_COLUMNS,
@@ -37,7 +37,7 @@ def overlong_text() -> Column:
 def refuse(rows: DataFrame, *reasons: Column) -> DataFrame:
     """Set ``refusal_reason`` to the first reason that applies, after any it already has."""
     earlier = ["refusal_reason"] if "refusal_reason" in rows.columns else []
-    return rows.withColumn("refusal_reason", evaluated_once(F.coalesce(*earlier, *reasons)))
+    return with_computed(rows, refusal_reason=F.coalesce(*earlier, *reasons))
 
 
 def null_process_code() -> Column:

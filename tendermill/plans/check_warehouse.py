@@ -26,8 +26,8 @@ def quality_reports(warehouse: Warehouse) -> dict[str, DataFrame]:
     }
 
 
-def check_warehouse(warehouse: Warehouse) -> DataFrame:
-    """Save the reports and return the summary. Findings are reported and never stop the job."""
+def check_warehouse(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Save and return the reports. Findings are reported and never stop the job."""
     saved = warehouse.replace(quality_reports(warehouse))
     log.info("Saved %s in %s", ", ".join(saved), warehouse.location)
-    return warehouse[QUALITY]
+    return {name: warehouse[name] for name in saved}

@@ -3,31 +3,36 @@
 import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tendermill.errors import TendermillError
 from tendermill.functions.notation import flag_text
 from tendermill.operators.cleaning import STANDARD_RULES, Rules, kept, type_export
 from tendermill.operators.sampling import sample_rows
 from tendermill.operators.staging import accepted, refuse, type_saved_rows
-from tendermill.reports.cleaning_audit import list_unexpected_flags
-from tendermill.schema import CLEANED_HEADER, FLAG_COLUMNS, SOURCE_COLUMNS, SOURCE_HEADER
-from tendermill.session import run_together
-from tendermill.sources.csv_files import Delivery, read_csv, refused_records, write_csv
+from tendermill.schema import CLEANED_HEADER, FLAG_COLUMNS, SOURCE_HEADER
+from tendermill.sources.csv_files import read_csv, write_csv
+from tendermill.sources.delivery import Delivery, refused_records
 from tendermill.sources.files import Location
 from tendermill.sources.scratch import materialize, observed
 from tendermill.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
+FLAG_VALUES_SHOWN = 10
 SAMPLE_ROWS = 1000
 SAMPLE_SEED = 2015
 
 
 @dataclass(frozen=True)
 class CleaningReport:
-    """``rows_read`` is the sum of the malformed, the removed and the kept rows."""
+    """``rows_read`` is the sum of the malformed, the removed and the kept rows.
+
+    ``unexpected_flags`` holds each flag's most frequent values that mean neither yes nor no.
+    """
 
     rows_read: int
     malformed_rows: int
@@ -49,50 +54,58 @@ def clean_export(
     Nothing is written if any file lacks a source column. Further columns pass through, trimmed.
     With ``quarantine_path``, the records that were left out are kept there with their reasons.
     """
-    for target in filter(None, (output_path, quarantine_path)):
-        if Location(spark, target).overlaps(Location(spark, input_path)):
-            raise ValueError(f"{target} overlaps the input {input_path}")
+    _require_apart(spark, input_path, output_path, quarantine_path)
     delivery = Delivery.read(spark, [input_path], SOURCE_HEADER)
     delivery.require_valid_headers()
 
     extra_names = [name for name in delivery.extra_names() if name not in CLEANED_HEADER.values()]
     extras = {f"extra_{index}": name for index, name in enumerate(extra_names)}
-    records = delivery.rows(extras)
+    records = delivery.rows(extras).withColumn("written", F.struct(*FLAG_COLUMNS))
     typed = type_export(records, rules).drop("rounded_amount")
 
-    well_formed = F.col("refusal_reason").isNull()
-    stays = well_formed & F.col("removal_reason").isNull()
-    counted, observation = observed(
-        typed.drop("origin"),
-        well_formed=F.count_if(well_formed),
-        kept=F.count_if(stays),
-        zeros=F.count_if(stays & (F.col("monto_estimado") == 0)),
-    )
+    counted, observation = observed(typed.drop("origin"), **_cleaning_metrics())
     cleaned = kept(accepted(counted)).withColumns({name: flag_text(name) for name in FLAG_COLUMNS})
     header = SOURCE_HEADER | dict(zip(extras, _distinct_labels(extra_names))) | CLEANED_HEADER
-
-    actions = {
-        "write": lambda: write_csv(cleaned, output_path, header),
-        "flags": lambda: warn_about_flags(accepted(records)),
-    }
+    write_csv(cleaned, output_path, header)
     if quarantine_path:
         left_out = refused_records(refuse(typed, F.col("removal_reason")))
-        actions["quarantine"] = lambda: Table(spark, quarantine_path).replace(left_out)
-    unexpected_flags = run_together(spark, actions)["flags"]
-
-    counts = observation.get
-    report = CleaningReport(
-        rows_read=counts["rows"],
-        malformed_rows=counts["rows"] - counts["well_formed"],
-        rows_removed=counts["well_formed"] - counts["kept"],
-        rows_kept=counts["kept"],
-        zero_amounts_kept=counts["zeros"],
-        unexpected_flags=unexpected_flags,
-    )
+        Table(spark, quarantine_path).replace(left_out)
+
+    report = _report(observation.get)
+    for name, values in report.unexpected_flags.items():
+        log.warning("Values of %s that are neither yes nor no became null: %s", name, values)
     log.info("Cleaned %s into %s: %s", input_path, output_path, report)
     return report
 
 
+def _cleaning_metrics() -> dict[str, Column]:
+    """What the report needs, gathered during the write so that the input is parsed only once."""
+    well_formed = F.col("refusal_reason").isNull()
+    stays = well_formed & F.col("removal_reason").isNull()
+    unexpected = "approx_top_k(if({0} IS NULL AND refusal_reason IS NULL, written.{0}, NULL), {1})"
+    return {
+        "well_formed": F.count_if(well_formed),
+        "kept": F.count_if(stays),
+        "zeros": F.count_if(stays & (F.col("monto_estimado") == 0)),
+        **{name: F.expr(unexpected.format(name, FLAG_VALUES_SHOWN + 1)) for name in FLAG_COLUMNS},
+    }
+
+
+def _report(metrics: dict) -> CleaningReport:
+    flag_values = {
+        name: [value for value, _ in metrics[name] if value is not None][:FLAG_VALUES_SHOWN]
+        for name in FLAG_COLUMNS
+    }
+    return CleaningReport(
+        rows_read=metrics["rows"],
+        malformed_rows=metrics["rows"] - metrics["well_formed"],
+        rows_removed=metrics["well_formed"] - metrics["kept"],
+        rows_kept=metrics["kept"],
+        zero_amounts_kept=metrics["zeros"],
+        unexpected_flags={name: sorted(values) for name, values in flag_values.items() if values},
+    )
+
+
 def _distinct_labels(names: Iterable[str]) -> list[str]:
     """Header names for further columns. Spark cannot write two that differ only in case."""
     taken, labels = {"", *map(str.lower, CLEANED_HEADER.values())}, []
@@ -104,16 +117,6 @@ def _distinct_labels(names: Iterable[str]) -> list[str]:
     return labels
 
 
-def warn_about_flags(raw: DataFrame) -> dict[str, list[str]]:
-    """Log, and return, the first values of each flag that cleaning turns into null."""
-    values: dict[str, list[str]] = {}
-    for finding in sorted(list_unexpected_flags(raw).collect()):
-        values.setdefault(finding.flag_column, []).append(finding.flag_value)
-    for name, found in values.items():
-        log.warning("Values of %s that are neither yes nor no become null: %s", name, found)
-    return values
-
-
 def read_cleaned(spark: SparkSession, path: str) -> DataFrame:
     """The 21 columns of a folder that :func:`clean_export` wrote, typed again."""
     return type_saved_rows(read_csv(spark, path, CLEANED_HEADER))
@@ -126,16 +129,28 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
         return spark.read.parquet(path)
     delivery = Delivery.read(spark, [path], SOURCE_HEADER)
     delivery.require_valid_headers()
-    parsed = materialize(accepted(delivery.rows()).select(*SOURCE_COLUMNS))
-    if parsed.rows < delivery.data_records:
-        log.warning("Skipped %d malformed records of %s", delivery.data_records - parsed.rows, path)
-    return parsed.frame
+    parsed = materialize(delivery.rows().drop("origin"), malformed=F.count("refusal_reason"))
+    if parsed.metrics["malformed"]:
+        log.warning("Skipped %d records of %s with surplus fields", parsed.metrics["malformed"], path)
+    return accepted(parsed.frame)
 
 
 def write_sample(
-    raw: DataFrame, output_path: str, size: int = SAMPLE_ROWS, seed: int = SAMPLE_SEED
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    size: int = SAMPLE_ROWS,
+    seed: int = SAMPLE_SEED,
 ) -> DataFrame:
     """Write a repeatable sample of the export as source CSV, for trial runs, and return it."""
-    sample = materialize(sample_rows(raw, size, seed)).frame
+    _require_apart(spark, input_path, output_path)
+    sample = materialize(sample_rows(read_export(spark, input_path), size, seed)).frame
     write_csv(sample, output_path, SOURCE_HEADER)
     return sample
+
+
+def _require_apart(spark: SparkSession, *paths: str | None) -> None:
+    """Replacing an output must never touch the input or another output."""
+    for first, second in combinations(filter(None, paths), 2):
+        if Location(spark, first).overlaps(Location(spark, second)):
+            raise TendermillError(f"{second} overlaps {first}")

@@ -25,7 +25,7 @@ from tendermill.schema import (
     declared,
 )
 from tendermill.sources.dataset import EXPORT
-from tendermill.sources.scratch import materialize
+from tendermill.sources.files import Location, count_files
 from tendermill.sources.warehouse import Warehouse
 
 LINEAGE = "lineage_catalog"
@@ -109,16 +109,32 @@ def _contents(rows: DataFrame, table: str) -> DataFrame:
     per_file = rows.groupBy(file.alias("_file")).agg(*named(table_rows=F.count("*"), **filled))
     return per_file.agg(
         *(F.sum(name).alias(name) for name in ("table_rows", *filled)),
-        *named(files=F.count("*"), first_file=F.min("_file.file_path")),
+        *named(table_files=F.count("*"), first_table_file=F.min("_file.file_path")),
         F.hex(F.bit_xor(F.xxhash64("_file"))).alias("fingerprint"),
     ).select(
-        F.lit(table).alias("table_name"),
-        metric_rows("column_name", "filled_rows", {name: F.col(name) for name in filled}),
-        *("table_rows", "files", "first_file", "fingerprint"),
+        F.lit(table).alias("stored_table"),
+        metric_rows("stored_column", "filled_rows", {name: F.col(name) for name in filled}),
+        *("table_rows", "table_files", "first_table_file", "fingerprint"),
     )
 
 
-def record_lineage(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
+def _entry(node: Node, run_ids: dict[str, str | None]) -> dict[str, str | None]:
+    steps = ancestry(node)
+    rules = dict.fromkeys(DERIVATIONS[step].rule for step in steps if step in DERIVATIONS)
+    stored_table, stored_column = (FACT, "fact_id") if node[0] == MEASURE_TABLE else node
+    return {
+        "table_name": node[0],
+        "column_name": node[1],
+        "inputs": ", ".join(map(".".join, DERIVATIONS[node].inputs)),
+        "source_columns": ", ".join(name for table, name in steps if table == EXPORT),
+        "rules": "; ".join(rules),
+        "run_id": run_ids[stored_table],
+        "stored_table": stored_table,
+        "stored_column": stored_column,
+    }
+
+
+def record_lineage(warehouse: Warehouse, export_path: str) -> DataFrame:
     """Save and return one row per warehouse column and measure.
 
     A row names the direct ``inputs``, the export's ``source_columns``, the ``rules`` in between,
@@ -126,42 +142,18 @@ def record_lineage(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     published is identified by a fingerprint of its files. A measure shows those of the fact.
     """
     spark = warehouse.spark
+    warehouse.require_ready()
     versions = {name: warehouse.table(name).current() for name in TABLE_SCHEMAS}
-    entries = []
-    for (table, column), derivation in DERIVATIONS.items():
-        steps = ancestry((table, column))
-        stored_in = (FACT, "fact_id") if table == MEASURE_TABLE else (table, column)
-        version = versions[stored_in[0]]
-        entries.append({
-            "object_name": table,
-            "name": column,
-            "inputs": ", ".join(map(".".join, derivation.inputs)),
-            "source_columns": ", ".join(name for layer, name in steps if layer == EXPORT),
-            "rules": "; ".join(dict.fromkeys(DERIVATIONS[s].rule for s in steps if s in DERIVATIONS)),
-            "run_id": version and version.notes.get("run_id"),
-            "table_name": stored_in[0],
-            "column_name": stored_in[1],
-        })
+    run_ids = {name: version and version.notes.get("run_id") for name, version in versions.items()}
+    entries = [_entry(node, run_ids) for node in DERIVATIONS]
     described = constant_rows(spark, entries, ", ".join(f"{key} string" for key in entries[0]))
 
-    tables = {EXPORT: raw} | {name: warehouse[name] for name in TABLE_SCHEMAS}
-    of_export = F.col("table_name") == EXPORT
-    contents = materialize(
-        stack(_contents(rows, name) for name, rows in tables.items()),
-        **{name: F.max(F.when(of_export, F.col(name))) for name in ("files", "first_file")},
-    )
-    catalog = lookup(described, contents.frame, ["table_name", "column_name"]).select(
-        *named(table_name=F.col("object_name"), column_name=F.col("name")),
-        *("inputs", "source_columns", "rules"),
-        *named(
-            source_files=F.lit(contents.metrics["files"]).cast("bigint"),
-            first_source_file=F.lit(contents.metrics["first_file"]).cast("string"),
-            table_files=F.col("files"),
-            first_table_file=F.col("first_file"),
-            table_rows=F.coalesce("table_rows", F.lit(0)),
-            filled_rows=F.coalesce("filled_rows", F.lit(0)),
-            run_id=F.coalesce("run_id", F.concat(F.lit("files-"), "fingerprint")),
-        ),
-    )
-    warehouse.replace({LINEAGE: catalog})
+    stored = ["stored_table", "stored_column"]
+    contents = stack(_contents(warehouse[name], name) for name in TABLE_SCHEMAS)
+    catalog = lookup(described, contents, stored).withColumns({
+        "run_id": F.coalesce("run_id", F.concat(F.lit("files-"), "fingerprint")),
+        "source_path": F.lit(Location(spark, export_path).qualified()),
+        "source_files": F.lit(count_files(spark, export_path)),
+    })
+    warehouse.replace({LINEAGE: catalog.drop(*stored, "fingerprint").fillna(0)})
     return warehouse[LINEAGE]

@@ -6,6 +6,7 @@ changes, and the function returns what the job wrote.
 
 import logging
 import os
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,12 +14,12 @@ from pyspark.sql import functions as F
 from tendermill.functions.amounts import dop_amount, total
 from tendermill.operators import cleaning, staging
 from tendermill.operators.dimensions import build_members, dimension_tables
-from tendermill.operators.reshape import named, stack
+from tendermill.operators.reshape import named
 from tendermill.operators.star import Star
 from tendermill.plans import create_warehouse as setup
 from tendermill.plans import incremental, load_database
 from tendermill.plans import refresh_star as modelling
-from tendermill.plans.check_warehouse import check_warehouse
+from tendermill.plans.check_warehouse import QUALITY, check_warehouse
 from tendermill.plans.clean_export import clean_export, read_cleaned, write_sample
 from tendermill.plans.explore_export import explore_export
 from tendermill.plans.full_refresh import CLEANED, REJECTED, FullRefresh
@@ -36,7 +37,7 @@ from tendermill.schema import (
     STATUSES,
     UNITS,
 )
-from tendermill.sources import csv_files, jdbc
+from tendermill.sources import csv_files, delivery, jdbc
 from tendermill.sources.archive import archived_records, file_id_of, unpack
 from tendermill.sources.dataset import CLEANED_ARCHIVE, EXPORT, EXPORT_ARCHIVE, FEED, Dataset
 from tendermill.sources.scratch import scratch_path
@@ -49,6 +50,10 @@ def _working_copy(spark: SparkSession, data_dir: str) -> Warehouse:
     return Warehouse.copy_of(Dataset(spark, data_dir))
 
 
+def _export_path(data_dir: str) -> str:
+    return f"{data_dir}/{EXPORT}.parquet"
+
+
 def _saved(name: str, rows: DataFrame) -> DataFrame:
     warehouse = Warehouse.scratch(rows.sparkSession)
     warehouse.replace({name: rows})
@@ -79,44 +84,51 @@ def quarantine_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw the repeatable 1,000-row sample of the export and save it as source CSV."""
-    return write_sample(Dataset(spark, data_dir)[EXPORT], scratch_path(spark, "sample"))
+    return write_sample(spark, _export_path(data_dir), scratch_path(spark, "sample"))
 
 
 def read_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the archived source files by column name, quarantining bad files and records."""
     folder = unpack(Dataset(spark, data_dir)[EXPORT_ARCHIVE])
-    delivery = csv_files.Delivery.read(spark, [folder], SOURCE_HEADER, allow_empty=True)
-    rows = delivery.rows()
+    delivered = delivery.Delivery.read(spark, [folder], SOURCE_HEADER, allow_empty=True)
+    rows = delivered.rows()
     refused = Warehouse.scratch(spark).replace({
-        REFUSED_FILES: delivery.refused_files(),
-        REFUSED_RECORDS: csv_files.refused_records(rows),
+        REFUSED_FILES: delivered.refused_files(),
+        REFUSED_RECORDS: delivery.refused_records(rows),
     })
-    log.info("Read %d files; quarantined %s", delivery.file_count, refused)
+    log.info("Read %d files; quarantined %s", delivered.files.rows, refused)
     file_id = file_id_of("origin.file").alias("file_id")
     return staging.accepted(rows).select(file_id, *SOURCE_COLUMNS)
 
 
 def validate_file_headers(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Check the header of every archived source and cleaned file; ``strict`` fails on any fault."""
-    dataset, reports = Dataset(spark, data_dir), []
-    layers = [("export", EXPORT_ARCHIVE, SOURCE_HEADER), ("processed", CLEANED_ARCHIVE, CLEANED_HEADER)]
-    for layer, archive, header in layers:
-        files = csv_files.describe_files(archived_records(dataset[archive]), header.values())
+    """Check the header of every archived source and cleaned file; ``strict`` fails on a fault."""
+
+    def check(layer: str, archive: str, header: Mapping[str, str]) -> DataFrame:
+        records = archived_records(Dataset(spark, data_dir)[archive])
+        files = delivery.check_headers(delivery.first_records(records), header.values())
         if strict:
-            csv_files.require_valid_headers(files, header.values())
-        reports.append(csv_files.header_report(files).select(F.lit(layer).alias("layer"), "*"))
-    return stack(reports).withColumnRenamed("file", "file_id")
+            delivery.require_valid_headers(files, header.values())
+        return files.select(
+            *named(layer=F.lit(layer), file_id=F.col("file"), header_columns=F.size("names")),
+            "data_records",
+            delivery.listed("missing"),
+            delivery.listed("extra"),
+            "is_valid",
+        )
+
+    exports = check("export", EXPORT_ARCHIVE, SOURCE_HEADER)
+    return exports.union(check("processed", CLEANED_ARCHIVE, CLEANED_HEADER))
 
 
 def source_exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole exploration job on the export, and return its executive KPIs."""
-    dataset = Dataset(spark, data_dir)
     sections = explore_export(
         spark,
-        dataset.path(EXPORT),
+        _export_path(data_dir),
         scratch_path(spark, "exploration"),
-        sample_path=f"{dataset.folder}/sample",
-        cleaned_path=f"{dataset.folder}/cleaned",
+        sample_path=f"{data_dir}/sample",
+        cleaned_path=f"{data_dir}/cleaned",
     )
     return sections["executive_kpis"]
 
@@ -171,7 +183,7 @@ def refresh_star(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the checking job on the stored star, and return its one-row summary."""
-    return check_warehouse(_working_copy(spark, data_dir))
+    return check_warehouse(_working_copy(spark, data_dir))[QUALITY]
 
 
 def export_to_yearly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,8 +220,7 @@ def cross_layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lineage_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record the source columns, rules, files and run behind every column and measure."""
-    warehouse = _working_copy(spark, data_dir)
-    return record_lineage(warehouse, warehouse[EXPORT])
+    return record_lineage(_working_copy(spark, data_dir), _export_path(data_dir))
 
 
 def upsert_staging(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tendermill.functions.amounts import whole_quotient
 from tendermill.operators.cleaning import in_currency
 from tendermill.operators.joins import lookup
 from tendermill.operators.quantiles import exact_quantiles, values_at_ranks
@@ -12,10 +13,6 @@ from tendermill.schema import MONEY_TOTAL
 from tendermill.sources.scratch import materialize
 
 
-def _whole_quotient(dividend: Column, divisor: Column) -> Column:
-    return F.call_function("div", dividend, divisor)
-
-
 def concentration(fact: DataFrame, bands: int = 100) -> DataFrame:
     """The non-negative DOP amounts, largest first, cut into bands of equally many rows.
 
@@ -27,13 +24,13 @@ def concentration(fact: DataFrame, bands: int = 100) -> DataFrame:
 
     def band_edges(size: Column) -> Column:
         steps = F.sequence(F.lit(0), F.lit(bands))
-        last_ranks = F.transform(steps, lambda band: _whole_quotient(size * band, F.lit(bands)))
+        last_ranks = F.transform(steps, lambda band: whole_quotient(size * band, bands))
         return F.concat(last_ranks, F.transform(last_ranks, lambda rank: rank + 1))
 
     edges = values_at_ranks(negated, [], "negated", band_edges, running_totals=True)
     rank, value = F.col("rank"), -F.col("value")
     through = (-F.col("running_total")).cast(MONEY_TOTAL)
-    band = (_whole_quotient(rank * bands - 1, F.col("group_rows")) + 1).cast("int")
+    band = (whole_quotient(rank * bands - 1, F.col("group_rows")) + 1).cast("int")
     described = edges.groupBy(band.alias("band")).agg(*named(
         records=F.max(rank) - F.min(rank) + 1,
         min_amount=F.min(value),

@@ -59,7 +59,8 @@ def time_intelligence(star: Star) -> DataFrame:
         .groupBy(*keys)
         .agg(*named(codes=F.count("*"), first_codes=F.count_if("is_first"), amount=F.sum("amount")))
     )
-    saved = materialize(monthly, first=F.min("month_start"), last=F.max("month_start"))
+    as_text = F.col("month_start").cast("string")
+    saved = materialize(monthly, first=F.min(as_text), last=F.max(as_text))
     months = each_month(F.lit(saved.metrics["first"]), F.lit(saved.metrics["last"]))
     grid = saved.frame.select("modality_name").distinct().withColumn("month_start", months)
 

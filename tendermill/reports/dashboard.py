@@ -74,4 +74,5 @@ def drill_down_calendar(star: Star) -> DataFrame:
     path = ["pub_year", "pub_quarter", "pub_month"]
     levels = {name: path[:depth] for depth, name in enumerate(("total", "year", "quarter", "month"))}
     measures = ["total_processes", "dop_total", "dop_median", "mipymes_share"]
-    return evaluate_levels(star, measures, levels).withColumnsRenamed(_AS_PROCESSES)
+    figures = evaluate_levels(star, measures, levels).fillna({"mipymes_share": 0.0})
+    return figures.withColumnsRenamed(_AS_PROCESSES)

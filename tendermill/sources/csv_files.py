@@ -1,158 +1,23 @@
-"""Reading deliveries of CSV files by column name, and writing and reading back CSV folders."""
+"""Writing folders of CSV files, and reading them back."""
 
 import re
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from tendermill.errors import MissingColumnsError, require_columns
-from tendermill.functions.csv_text import fields, header_names
+from tendermill.errors import require_columns
 from tendermill.functions.text import null_if_missing, quoted
-from tendermill.operators.joins import broadcast_if_small
-from tendermill.operators.reshape import evaluated_once, named
-from tendermill.sources.csv_records import read_records
 from tendermill.sources.files import Location, escape_glob
-from tendermill.sources.scratch import materialize
 
-MISSING_COLUMNS = "Missing required columns"
-SURPLUS_FIELDS = "Surplus fields"
+# Spark's default escape character is the backslash, which the source treats as ordinary text.
+DIALECT = {"header": True, "escape": '"'}
 
 # Written files stay small enough for one task each, however large the table is.
-RECORDS_PER_FILE = 500_000
+RECORDS_PER_FILE = 200_000
 
-_DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
 _OUTPUT_ENTRY = re.compile(r"\.?(part-.*\.csv|_SUCCESS)(\.crc)?|_temporary")
 
 
-def _names(names: Iterable[str]) -> Column:
-    return F.array(*map(F.lit, names))
-
-
-def describe_files(records: DataFrame, required: Iterable[str]) -> DataFrame:
-    """Per ``file``: its header ``names``, the ``missing`` and ``extra`` ones, and its size."""
-    wanted = _names(required)
-    filled = F.col("record_text") != ""
-    return (
-        records.groupBy("file")
-        .agg(*named(header=F.min_by("record_text", "record_no"), filled=F.count_if(filled)))
-        .withColumn("names", header_names(F.col("header")))
-        .select("file", "names", *named(
-            data_records=F.col("filled") - (F.col("header") != "").cast("int"),
-            missing=F.array_except(wanted, "names"),
-            extra=F.filter("names", lambda name: ~F.array_contains(wanted, name)),
-        ))
-    )
-
-
-def header_report(files: DataFrame) -> DataFrame:
-    """The readable form of :func:`describe_files`."""
-    return files.select("file", *named(
-        header_columns=F.size("names"),
-        data_records=F.col("data_records"),
-        missing_columns=F.array_join("missing", ", "),
-        extra_columns=F.array_join("extra", ", "),
-        is_valid=F.size("missing") == 0,
-    ))
-
-
-def require_valid_headers(files: DataFrame, required: Iterable[str]) -> None:
-    """Raise if any described file lacks a required name, naming all that are absent anywhere."""
-    absences = files.select("file", F.explode("missing").alias("name"))
-    example_files = dict(absences.groupBy("name").agg(F.min("file")).collect())
-    if example_files:
-        absent = [name for name in required if name in example_files]
-        raise MissingColumnsError(
-            f"CSV input is missing required columns: {', '.join(absent)} "
-            f"(see for example {example_files[absent[0]]})"
-        )
-
-
-@dataclass(frozen=True)
-class Delivery:
-    """CSV files that may each order their columns differently, lack some or add others.
-
-    ``header`` maps the required columns to their exact names in the files.
-    """
-
-    header: Mapping[str, str]
-    records: DataFrame
-    files: DataFrame
-    file_count: int
-    refused_file_count: int
-    data_records: int
-
-    @classmethod
-    def read(
-        cls,
-        spark: SparkSession,
-        paths: Sequence[str],
-        header: Mapping[str, str],
-        allow_empty: bool = False,
-    ) -> "Delivery":
-        """Open files or folders. Finding no file is an error unless ``allow_empty`` is set."""
-        for path in paths:
-            Location(spark, path).require("CSV input")
-        records = read_records(spark, paths)
-        files = materialize(
-            describe_files(records, header.values()),
-            refused=F.count_if(F.size("missing") > 0),
-            data_records=F.sum("data_records"),
-        )
-        if not files.rows and not allow_empty:
-            raise FileNotFoundError(f"No CSV files found in {', '.join(paths)}")
-        counts = files.rows, files.metrics["refused"], files.metrics["data_records"] or 0
-        return cls(header, records, files.frame, *counts)
-
-    def require_valid_headers(self) -> None:
-        if self.refused_file_count:
-            require_valid_headers(self.files, self.header.values())
-
-    def extra_names(self) -> list[str]:
-        """Header names beyond the required ones, by their earliest place in a header."""
-        extras = self.files.select(F.posexplode("extra").alias("place", "name"))
-        places = extras.groupBy("name").agg(F.min("place")).collect()
-        return [name for name, _ in sorted(places, key=lambda found: found[::-1])]
-
-    def rows(self, extras: Mapping[str, str] | None = None) -> DataFrame:
-        """Every data record as untrimmed text columns, with missing words as null.
-
-        ``origin`` holds the record's file, number and text. ``refusal_reason`` is set for records
-        with surplus fields and for all records of a file that lacks a required column.
-        """
-        columns = {**self.header, **(extras or {})}
-        layouts = self.files.select("file", *named(
-            accepted=F.size("missing") == 0,
-            width=F.size("names"),
-            places=F.transform(
-                _names(columns.values()), lambda name: F.array_position("names", name).cast("int")
-            ),
-        ))
-        split = (
-            self.records.where((F.col("record_no") > 0) & (F.col("record_text") != ""))
-            .join(broadcast_if_small(layouts), "file")
-            .withColumn("fields", fields(F.col("record_text")))
-        )
-        surplus = F.size("fields") > F.col("width")
-        reason = F.when(~F.col("accepted"), MISSING_COLUMNS).when(surplus, SURPLUS_FIELDS)
-        by_name = split.withColumn("refusal_reason", evaluated_once(reason)).selectExpr(
-            *(f"get(fields, places[{index}] - 1) AS {name}" for index, name in enumerate(columns)),
-            "struct(file, record_no, record_text) AS origin",
-            "refusal_reason",
-        )
-        return by_name.withColumns({name: null_if_missing(name) for name in columns})
-
-    def refused_files(self) -> DataFrame:
-        """The files that lack required columns, as :func:`header_report` shows them."""
-        return header_report(self.files).where(~F.col("is_valid")).drop("is_valid")
-
-
-def refused_records(rows: DataFrame) -> DataFrame:
-    """File, number, text and reason of the refused among a delivery's rows."""
-    return rows.where(F.col("refusal_reason").isNotNull()).select("origin.*", "refusal_reason")
-
-
 def write_csv(rows: DataFrame, path: str, header: Mapping[str, str]) -> None:
     """Replace a folder of CSV files. A folder holding anything but earlier output is refused."""
     names = Location(rows.sparkSession, path).names()
@@ -161,7 +26,8 @@ def write_csv(rows: DataFrame, path: str, header: Mapping[str, str]) -> None:
         raise FileExistsError(f"Refusing to overwrite {path}, which holds {foreign[0]}")
     renamed = rows.selectExpr(*(f"{name} AS {quoted(label)}" for name, label in header.items()))
     renamed.write.options(
-        **_DIALECT,
+        **DIALECT,
+        lineSep="\n",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         maxRecordsPerFile=RECORDS_PER_FILE,
@@ -169,12 +35,9 @@ def write_csv(rows: DataFrame, path: str, header: Mapping[str, str]) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, header: Mapping[str, str]) -> DataFrame:
-    """The named text columns of a folder from :func:`write_csv`, with missing words as null.
-
-    Such files are well formed, alike and of bounded size, so Spark's own reader suits them.
-    """
+    """The named text columns of a folder from :func:`write_csv`, with missing words as null."""
     Location(spark, path).require("CSV folder")
-    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False)
+    reader = spark.read.options(**DIALECT, multiLine=True, enforceSchema=False)
     text = reader.csv(escape_glob(path))
     require_columns(text.columns, header.values(), path)
     return text.select(*(null_if_missing(label).alias(name) for name, label in header.items()))

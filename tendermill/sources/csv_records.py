@@ -15,7 +15,6 @@ from tendermill.errors import DataQualityError
 from tendermill.functions.csv_text import ends_in_quotes
 from tendermill.operators.joins import broadcast_if_small
 from tendermill.operators.reshape import named
-from tendermill.sources.files import escape_glob
 from tendermill.sources.scratch import materialize
 
 # A record that runs on through this many bytes of whole blocks has lost its closing quote.
@@ -25,16 +24,15 @@ _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 _BEFORE = (Window.unboundedPreceding, -1)
 
 
-def read_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """``file``, ``record_no`` from 0 and ``record_text`` of all records in files or folders."""
-    lines = materialize(_numbered_lines(spark, paths), last_block=F.max("block"))
-    if lines.metrics["last_block"]:
-        starts = broadcast_if_small(_block_starts(lines.frame))
-        placed = lines.frame.join(starts, ["file", "block"]).withColumn("place", _actual_case())
-    else:
-        placed = lines.frame.withColumns({"place": F.col("outside"), "offset": F.lit(0)})
-
-    placed = placed.withColumn("record_no", F.col("offset") + F.col("place.records_before"))
+def read_records(spark: SparkSession, patterns: Sequence[str], larger_than: int = 0) -> DataFrame:
+    """``file``, ``record_no`` from 0 and ``record_text`` for the files above a size in bytes."""
+    text = spark.read.text(list(patterns), lineSep="\n", recursiveFileLookup=True)
+    lines = materialize(_numbered_lines(text.where(F.col("_metadata.file_size") > larger_than))).frame
+    placed = (
+        lines.join(broadcast_if_small(_block_starts(lines)), ["file", "block"])
+        .withColumn("place", _actual_case())
+        .withColumn("record_no", F.col("offset") + F.col("place.records_before"))
+    )
     continued = F.col("place.starts_open") | F.col("place.ends_open")
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))
     stitched = (
@@ -44,19 +42,19 @@ def read_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     )
     records = placed.where(~continued).select(*stitched.columns).unionByName(stitched)
     line = F.col("line")
-    text = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return records.select("file", "record_no", text.alias("record_text"))
+    record = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    return records.select("file", "record_no", record.alias("record_text"))
 
 
-def _numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def _numbered_lines(text: DataFrame) -> DataFrame:
     """Each line with its place in its block, for a start ``outside`` and ``inside`` quotes."""
-    text = spark.read.text(list(map(escape_glob, paths)), lineSep="\n", recursiveFileLookup=True)
     line = F.col("value")
     lines = text.select(*named(
         file=F.col("_metadata.file_path"),
         block=F.col("_metadata.file_block_start"),
         line_no=F.monotonically_increasing_id(),
         line=line,
+        size=F.octet_length(line),
         outside=ends_in_quotes(line, starts_in_quotes=False),
         inside=ends_in_quotes(line, starts_in_quotes=True),
     ))
@@ -102,7 +100,7 @@ def _block_starts(lines: DataFrame) -> DataFrame:
     last_line = F.max_by(F.struct("outside", "inside"), "line_no")
     blocks = (
         lines.groupBy("file", "block")
-        .agg(*named(last_line=last_line, size=F.sum(F.octet_length("line"))))
+        .agg(*named(last_line=last_line, size=F.sum("size")))
         .withColumns({case: F.col(f"last_line.{case}.ends_open") for case in ("outside", "inside")})
     )
     in_file = Window.partitionBy("file").orderBy("block")

@@ -1,7 +1,9 @@
-"""A dataset: a folder that holds each input table as ``<name>.parquet``."""
+"""A dataset: a folder that holds each table as ``<name>.parquet``, or a warehouse's folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tendermill.sources.tables import PlainParquet, Table
+
 EXPORT = "raw_processes"
 FEED = "process_updates"
 EXPORT_ARCHIVE = "export_csv"
@@ -17,10 +19,11 @@ class Dataset:
         self.folder = str(folder).rstrip("/")
         self._opened: dict[str, DataFrame] = {}
 
-    def path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+    def table(self, name: str) -> Table:
+        path = f"{self.folder}/{name}"
+        return Table(self.spark, path, origin=PlainParquet(self.spark, f"{path}.parquet"))
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = self.spark.read.parquet(self.path(name))
+            self._opened[name] = self.table(name).read()
         return self._opened[name]

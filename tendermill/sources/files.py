@@ -12,6 +12,11 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def count_files(spark: SparkSession, path: str) -> int:
+    """The data files that Spark finds at or under a path. They are listed, not read."""
+    return spark.read.load(escape_glob(path), "binaryFile", recursiveFileLookup=True).count()
+
+
 class Location:
     """A file or folder on the local disk, HDFS or an object store."""
 

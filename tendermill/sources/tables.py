@@ -7,6 +7,7 @@ table that it replaces. Each table expects one writer at a time.
 """
 
 from dataclasses import asdict, dataclass, field, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,14 +28,34 @@ class Version:
     folder: str
     schema: dict
     rows: int
+    partition_column: str | None = None
     notes: dict = field(default_factory=dict)
 
 
+@dataclass(frozen=True)
+class PlainParquet:
+    """A Parquet file or folder that something else wrote."""
+
+    spark: SparkSession
+    path: str
+
+    def exists(self) -> bool:
+        return Location(self.spark, self.path).exists()
+
+    def read(self) -> DataFrame:
+        return self._rows
+
+    @cached_property
+    def _rows(self) -> DataFrame:
+        """Kept, because listing the files and reading their schema takes a Spark job."""
+        return self.spark.read.parquet(escape_glob(self.path))
+
+
 class Table:
     """One table in the folder ``path``.
 
-    ``origin`` names Parquet data that stands for the table until it is first written, and that is
-    never changed. It makes a working copy of a large table free.
+    ``origin`` stands for the table until it is first written, and is never changed. It makes a
+    working copy of a large table free.
     """
 
     def __init__(
@@ -42,7 +63,7 @@ class Table:
         spark: SparkSession,
         path: str,
         partition_column: str | None = None,
-        origin: str | None = None,
+        origin: "Table | PlainParquet | None" = None,
     ):
         self.spark = spark
         self.path = str(path)
@@ -67,22 +88,29 @@ class Table:
             schema = StructType.fromJson(version.schema)
             folder = escape_glob(self.folder_of(version))
             reader = self.spark.read.schema(schema)
-            if self.partition_column:
+            if version.partition_column:
                 return reader.parquet(folder).selectExpr(*schema.names)
             return reader.parquet(folder, recursiveFileLookup=True)
         if self._has_origin():
-            return self.spark.read.parquet(self.origin)
-        raise WarehouseNotReadyError(f"No table has been published in {self.path}")
+            return self.origin.read()
+        raise WarehouseNotReadyError(f"There is no table at {self.path}")
 
     def folder_of(self, version: Version) -> str:
         return f"{self.path}/{version.folder}"
 
+    def own_folder(self) -> str:
+        """The folder of the published rows. Rows still read from the origin are copied first."""
+        if self.current() is None:
+            self.replace(self.read())
+        return self.folder_of(self.current())
+
     def draft(self, rows: DataFrame) -> Version:
         """Write rows that no reader sees until they are published."""
         folder = self._new_folder()
         counted, observation = observed(rows)
         counted.write.parquet(folder.path, partitionBy=self.partition_column)
-        return Version(folder.name, rows.schema.jsonValue(), observation.get["rows"])
+        written = observation.get["rows"]
+        return Version(folder.name, rows.schema.jsonValue(), written, self.partition_column)
 
     def publish(self, version: Version, **notes) -> None:
         """Make a draft the table. The notes are published in the same step."""
@@ -104,12 +132,12 @@ class Table:
         """Make the table empty, with this schema, whatever it was before."""
         folder = self._new_folder()
         folder.make_folder()
-        self.publish(Version(folder.name, schema.jsonValue(), 0))
+        self.publish(Version(folder.name, schema.jsonValue(), 0, self.partition_column))
 
     def append(self, rows: DataFrame) -> int:
         """Add rows without rewriting the old ones. Returns the number added."""
         counted, observation = observed(rows)
-        counted.write.parquet(self._writable_folder(), "append", self.partition_column)
+        counted.write.parquet(self.own_folder(), "append", self.partition_column)
         return observation.get["rows"]
 
     def append_once(self, rows: DataFrame, label: str) -> int:
@@ -122,12 +150,12 @@ class Table:
         if not self.exists():
             self.recreate(rows.schema)
         counted, observation = observed(rows)
-        counted.write.parquet(f"{self._writable_folder()}/{label}", "overwrite")
+        counted.write.parquet(f"{self.own_folder()}/{label}", "overwrite")
         return observation.get["rows"]
 
     def replace_partition(self, value: int, rows: DataFrame) -> int:
         """Replace one partition by those of the rows that belong in it. Returns their number."""
-        folder = self._writable_folder()
+        folder = self.own_folder()
         counted, observation = observed(rows.where(F.col(self.partition_column) == value))
         writer = counted.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(folder, "overwrite", self.partition_column)
@@ -148,14 +176,9 @@ class Table:
         ]
 
     def _has_origin(self) -> bool:
-        return self.origin is not None and Location(self.spark, self.origin).exists()
+        return self.origin is not None and self.origin.exists()
 
     def _new_folder(self) -> OwnFolder:
         folder = OwnFolder(self.spark, self.path, "version")
         self._drafts[folder.name] = folder
         return folder
-
-    def _writable_folder(self) -> str:
-        if self.current() is None:
-            self.replace(self.read())
-        return self.folder_of(self.current())

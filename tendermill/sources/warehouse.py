@@ -58,7 +58,7 @@ class Warehouse:
 
     def table(self, name: str) -> Table:
         if name not in self._tables:
-            origin = self._origin.path(name) if self._origin else None
+            origin = self._origin.table(name) if self._origin else None
             path = f"{self.location}/{name}"
             self._tables[name] = Table(self.spark, path, _PARTITION_COLUMNS.get(name), origin)
         return self._tables[name]
@@ -105,15 +105,13 @@ class Warehouse:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
         for name in TABLE_SCHEMAS:
             table, qualified = self.table(name), f"{quoted(database)}.{name}"
-            version = table.current()
-            folder = Location(self.spark, table.folder_of(version) if version else table.origin)
+            folder = Location(self.spark, table.own_folder())
             columns = ", ".join(f"{column} {kind}" for column, kind in table.read().dtypes)
-            partitioned = version and table.partition_column
-            layout = f"PARTITIONED BY ({table.partition_column})" if partitioned else ""
+            layout = f"PARTITIONED BY ({table.partition_column})" if table.partition_column else ""
             self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
             self.spark.sql(
                 f"CREATE TABLE {qualified} ({columns}) USING parquet {layout} LOCATION :folder",
                 args={"folder": folder.qualified()},
             )
-            if partitioned:
+            if table.partition_column:
                 self.spark.catalog.recoverPartitions(qualified)

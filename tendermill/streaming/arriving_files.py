@@ -18,7 +18,7 @@ from tendermill.operators.staging import TEXT_TOO_LONG, stage_export, staging_ro
 from tendermill.plans.load_staging import REFUSED_RECORDS
 from tendermill.schema import SOURCE_HEADER, STAGING
 from tendermill.session import run_together
-from tendermill.sources.csv_files import SURPLUS_FIELDS, Delivery, header_report, refused_records
+from tendermill.sources.delivery import SURPLUS_FIELDS, Delivery, listed, refused_records
 from tendermill.sources.scratch import observed
 from tendermill.streaming.job import BatchwiseJob
 
@@ -71,6 +71,7 @@ class ArrivingFiles(BatchwiseJob):
         reason = F.col("refusal_reason")
         bad_amounts = [NULL_AMOUNT, NEGATIVE_AMOUNT, extreme_amount(self.rules.amount_limit)]
         counts = {
+            "records": F.count("*"),
             "malformed": F.count_if(reason == SURPLUS_FIELDS),
             "bad_amount": F.count_if(reason.isin(bad_amounts)),
             "too_long": F.count_if(reason.startswith(TEXT_TOO_LONG)),
@@ -78,10 +79,9 @@ class ArrivingFiles(BatchwiseJob):
         }
         loaded_dop = F.sum(F.when(reason.isNull(), dop_amount("monto_estimado", "moneda")))
         outcomes = judged.groupBy("origin.file").agg(*named(**counts, dop_total=loaded_dop))
-        return header_report(delivery.files).join(outcomes, "file", "left").select("file", *named(
+        return delivery.files.frame.join(outcomes, "file", "left").select("file", *named(
             accepted=F.col("is_valid"),
-            missing_columns=F.col("missing_columns"),
-            records=F.col("data_records"),
+            missing_columns=listed("missing"),
             **{name: F.coalesce(name, F.lit(0)) for name in counts},
             dop_total=or_zero("dop_total"),
         ))

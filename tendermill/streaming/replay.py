@@ -4,6 +4,7 @@ import math
 
 from pyspark.sql import DataFrame
 
+from tendermill.sources.files import count_files
 from tendermill.sources.scratch import scratch_path
 from tendermill.streaming.job import FILES_PER_BATCH, StreamJob
 
@@ -12,8 +13,7 @@ REPLAY_BATCHES = 3
 
 def replay_folder(job: StreamJob, folder: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """Run a job over a folder's files in about so many batches, or more if they are very many."""
-    listing = job.spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
-    share = math.ceil(listing.count() / batches)
+    share = math.ceil(count_files(job.spark, folder) / batches)
     return job.catch_up(folder, max(1, min(share, FILES_PER_BATCH)))
 
 

@@ -7,6 +7,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from tendermill.equivalent_sql import expand
+
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
@@ -42,13 +44,12 @@ def duck_over(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def sql_rows(data_dir: str, statement: str) -> list[tuple]:
-    return duck_over(data_dir).sql(statement).fetchall()
+    return duck_over(data_dir).sql(expand(statement)).fetchall()
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
     """The same column names, types and rows as the statement gives."""
-    connection = duck_over(data_dir)
-    described = connection.sql(f"DESCRIBE {statement}").fetchall()
+    described = sql_rows(data_dir, f"DESCRIBE {statement}")
     columns = [(name, _SPARK_TYPES.get(kind.lower(), kind.lower())) for name, kind, *_ in described]
     assert result.dtypes == columns
-    assert_same_rows(result, connection.sql(statement).fetchall())
+    assert_same_rows(result, sql_rows(data_dir, statement))
