@@ -30,6 +30,7 @@ from tendermill.reports.dashboard import CORE_MEASURES
 from tendermill.schema import FACT_COLUMNS, STAGING
 from tendermill.session import build_session
 from tendermill.sources.jdbc import URL_VARIABLE, Database
+from tendermill.sources.sql_catalog import register
 from tendermill.sources.warehouse import Warehouse
 from tendermill.streaming.arriving_files import ArrivingFiles
 from tendermill.streaming.clean_updates import CleanUpdates
@@ -64,11 +65,11 @@ def _switch(name: str, description: str) -> Argument:
 
 
 def _command(name: str, *arguments: Argument) -> Callable[[Command], Command]:
-    def register(run: Command) -> Command:
+    def add(run: Command) -> Command:
         _commands[name] = (run, arguments)
         return run
 
-    return register
+    return add
 
 
 WAREHOUSE = _argument("warehouse", "folder of the warehouse")
@@ -79,7 +80,7 @@ RULES = (
     _argument("--amount-limit", "remove amounts from this size", type=float, default=AMOUNT_LIMIT),
     _argument("--date-format", "a further layout, such as dd/MM/yyyy", action="append", default=[]),
 )
-SAVE = _argument("--save", "write the whole result to this new Parquet folder instead of showing it")
+SAVE = _argument("--save", "write the whole result to this new Parquet folder, not the screen")
 
 
 def _rules(args: Namespace) -> Rules:
@@ -133,7 +134,7 @@ def _create_warehouse(spark, args):
 @_command("register", WAREHOUSE, _argument("database", "catalog database, created if absent"))
 def _register(spark, args):
     """Point catalog tables at the warehouse's current data, for SQL clients."""
-    Warehouse(spark, args.warehouse).register(args.database)
+    register(Warehouse(spark, args.warehouse), args.database)
 
 
 @_command("load-staging", WAREHOUSE, _argument("cleaned", "cleaned CSV folder"), APPEND, STRICT)
@@ -227,6 +228,12 @@ def _undo_append(spark, args):
     incremental.undo_repeated_append(Warehouse(spark, args.warehouse))
 
 
+@_command("compact", WAREHOUSE, _argument("table", "name of a table in the warehouse"))
+def _compact(spark, args):
+    """Rewrite a table that many small loads have built, and list the folders it no longer uses."""
+    return "\n".join(incremental.compact(Warehouse(spark, args.warehouse), args.table))
+
+
 @_command("lineage", WAREHOUSE, EXPORT, SAVE)
 def _lineage(spark, args):
     """Record where each warehouse column and measure comes from."""

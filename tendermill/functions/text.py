@@ -24,7 +24,8 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _literal(text: str) -> str:
+def literal(text: str) -> str:
+    """The text as a string literal of Spark SQL."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
@@ -37,12 +38,12 @@ def trimmed(name: str) -> Column:
     text = quoted(name)
     last_byte = f"substring(cast({text} AS binary), -1)"
     bare = f"{text} >= '!' AND {text} < '~' AND {last_byte} > X'20' AND {last_byte} < X'7F'"
-    return F.expr(f"if({bare}, {text}, btrim({text}, {_literal(WHITE_SPACE)}))")
+    return F.expr(f"if({bare}, {text}, btrim({text}, {literal(WHITE_SPACE)}))")
 
 
 def is_one_of(name: str, words: Iterable[str]) -> Column:
     """Like ``Column.isin``, but built in one call to the JVM instead of several per word."""
-    return F.expr(f"{quoted(name)} IN ({', '.join(map(_literal, words))})")
+    return F.expr(f"{quoted(name)} IN ({', '.join(map(literal, words))})")
 
 
 def null_if_missing(name: str, words: Iterable[str] = MISSING_WORDS) -> Column:

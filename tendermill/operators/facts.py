@@ -16,11 +16,13 @@ from tendermill.operators.staging import (
     null_process_code,
     null_unit_code,
     refuse,
-    refused,
 )
 from tendermill.operators.star import DIMENSION_KEYS, Tables
 from tendermill.schema import FACT_COLUMNS, FACT_SOURCES
 
+# The fact's columns after its id, as SQL expressions over mapped staging rows.
+FACT_VALUES = tuple(f"{FACT_SOURCES.get(name, name)} AS {name}" for name in FACT_COLUMNS[1:])
+
 _MATCHED_ON = {
     "unit": ["unit_code"],
     "modality": ["modality_name", "exception_type"],
@@ -66,19 +68,12 @@ def guard_mappings(refusals: Mapping[str | None, int], strict: bool) -> None:
 
 def fact_values(mapped: DataFrame, *carried: str) -> DataFrame:
     """The loadable rows under the fact's column names, without ``fact_id``."""
-    columns = (f"{FACT_SOURCES.get(name, name)} AS {name}" for name in FACT_COLUMNS[1:])
-    return accepted(mapped).selectExpr(*columns, *carried)
+    return accepted(mapped).selectExpr(*FACT_VALUES, *carried)
 
 
-def with_fact_ids(values: DataFrame, above: int = 0) -> DataFrame:
-    """Give facts unique ids greater than ``above``. They have gaps, and cost no shuffle.
+def with_fact_ids(rows: DataFrame, above: int = 0) -> DataFrame:
+    """Add a unique ``fact_id`` greater than ``above``. The ids have gaps, and cost no shuffle.
 
-    The ids are fixed only once written, so write the result before using it twice.
+    They are fixed only once written, so write the result before using it twice.
     """
-    fact_id = F.monotonically_increasing_id() + (above + 1)
-    return values.select(fact_id.alias("fact_id"), "*")
-
-
-def unloadable_rows(mapped: DataFrame) -> DataFrame:
-    """The staging rows that cannot become facts, with their reasons."""
-    return refused(mapped).drop(*DIMENSION_KEYS)
+    return rows.withColumn("fact_id", F.monotonically_increasing_id() + (above + 1))

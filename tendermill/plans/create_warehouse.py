@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tendermill.operators.joins import lookup
 from tendermill.operators.reshape import constant_rows, stack
 from tendermill.schema import TABLE_SCHEMAS
+from tendermill.sources.sql_catalog import register
 from tendermill.sources.warehouse import Warehouse
 
 
@@ -16,7 +17,7 @@ def create_warehouse(warehouse: Warehouse, database: str | None = None) -> DataF
     """
     warehouse.create()
     if database:
-        warehouse.register(database)
+        register(warehouse, database)
     return describe_warehouse(warehouse)
 
 
@@ -41,6 +42,8 @@ def describe_warehouse(warehouse: Warehouse) -> DataFrame:
         for name in TABLE_SCHEMAS
         for field in warehouse[name].schema
     ]
-    schema = "table_name string, column_name string, data_type string, required boolean, max_length int"
+    schema = (
+        "table_name string, column_name string, data_type string, required boolean, max_length int"
+    )
     sizes = count_rows(warehouse, {name: name for name in TABLE_SCHEMAS}, "table_name")
     return lookup(constant_rows(warehouse.spark, columns, schema), sizes, ["table_name"])

@@ -13,23 +13,16 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame
 
 from tendermill.errors import reconcile
-from tendermill.operators.cleaning import (
-    STANDARD_RULES,
-    Rules,
-    kept,
-    rejected_rows,
-    type_export,
-    validate_source,
-)
+from tendermill.operators.cleaning import STANDARD_RULES, Rules, type_export, validate_source
 from tendermill.operators.dimensions import build_members, dimension_tables
-from tendermill.operators.staging import refused, stage_typed, staging_rows
+from tendermill.operators.staging import stage_typed
 from tendermill.operators.star import DIMENSION_KEYS
 from tendermill.plans.check_warehouse import quality_reports
 from tendermill.plans.refresh_star import UNLOADABLE_ROWS, guarded_facts
-from tendermill.schema import FACT, SOURCE_COLUMNS, STAGING
+from tendermill.schema import FACT, SOURCE_COLUMNS, STAGING, STAGING_COLUMNS
 from tendermill.sources.files import Location
 from tendermill.sources.tables import Version
-from tendermill.sources.warehouse import Warehouse
+from tendermill.sources.warehouse import Drafts, Screened, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -39,8 +32,6 @@ OVERLONG = "quarantine_overlong"
 
 STAGES = ("clean", "staging", "dimensions", "fact", "publish", "checks")
 
-Drafts = dict[str, Version]
-
 
 class FullRefresh:
     """One run of all stages, identified by the warehouse's ``run_id``."""
@@ -74,23 +65,24 @@ class FullRefresh:
         return self.warehouse.table(name).read(self._written[name])
 
     def _clean(self) -> Drafts:
-        return self.warehouse.draft({
-            CLEANED: kept(type_export(self._raw, self._rules)),
-            REJECTED: rejected_rows(self._raw, self._rules),
-        })
+        typed = type_export(self._raw.selectExpr("*", "struct(*) AS written"), self._rules)
+        columns = [*STAGING_COLUMNS, "rounded_amount"]
+        cleaned = Screened(typed, columns, REJECTED, ["written.*"], "removal_reason")
+        return self.warehouse.draft({CLEANED: cleaned})
 
     def _stage(self) -> Drafts:
         self.warehouse.create(keep_existing=True)
         judged = stage_typed(self._read(CLEANED))
-        return self.warehouse.draft({STAGING: staging_rows(judged), OVERLONG: refused(judged)})
+        staged = Screened(judged, STAGING_COLUMNS, OVERLONG, STAGING_COLUMNS)
+        return self.warehouse.draft({STAGING: staged})
 
     def _dimensions(self) -> Drafts:
         return self.warehouse.draft(dimension_tables(build_members(self._read(STAGING))))
 
     def _fact(self) -> Drafts:
         dimensions = {name: self._read(name) for name in DIMENSION_KEYS.values()}
-        tables, _ = guarded_facts(self._read(STAGING), dimensions)
-        drafts = self.warehouse.draft(tables)
+        facts, _ = guarded_facts(self._read(STAGING), dimensions)
+        drafts = self.warehouse.draft({FACT: facts})
         written = self._written | drafts
         accounted = sum(written[name].rows for name in (FACT, REJECTED, OVERLONG, UNLOADABLE_ROWS))
         reconcile("Facts with rejected and quarantined rows", self._raw.count(), accounted)

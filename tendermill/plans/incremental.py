@@ -14,17 +14,17 @@ from tendermill.errors import reconcile
 from tendermill.operators.cleaning import STANDARD_RULES, Rules
 from tendermill.operators.constraints import require_constraints
 from tendermill.operators.dimensions import dimension_tables, merge_members
-from tendermill.operators.facts import fact_values, map_to_keys, unloadable_rows, with_fact_ids
+from tendermill.operators.facts import map_to_keys
 from tendermill.operators.joins import broadcast_if_small
 from tendermill.operators.ranking import newest_versions
-from tendermill.operators.reshape import stack
 from tendermill.operators.staging import accepted, refused, stage_updates
 from tendermill.operators.star import DIMENSION_KEYS
-from tendermill.plans.refresh_star import UNLOADABLE_ROWS, StarReport
+from tendermill.plans.refresh_star import UNLOADABLE_ROWS, StarReport, screened_facts
 from tendermill.schema import FACT, STAGING, STAGING_COLUMNS
 from tendermill.session import run_together
-from tendermill.sources.scratch import Saved, materialize
-from tendermill.sources.warehouse import Warehouse
+from tendermill.sources.scratch import materialize
+from tendermill.sources.tables import folder_of_row
+from tendermill.sources.warehouse import Drafts, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -44,33 +44,45 @@ class MergeReport:
     quarantined_rows: int
 
 
-def _merge_by_code(
-    warehouse: Warehouse, name: str, code: str, loaded: Saved, quarantine: dict[str, DataFrame]
-) -> MergeReport:
-    """Let the loaded rows replace all rows of their codes in a table."""
-    old = warehouse[name]
-    loaded_codes = broadcast_if_small(loaded.frame.select(code))
-    merged = stack([old.join(loaded_codes, code, "left_anti"), loaded.frame])
-    merged = merged.selectExpr(*dict.fromkeys(old.columns + loaded.frame.columns))
-    replaced = old.select(code).join(loaded_codes, code, "left_semi")
+def _merge_by_code(warehouse: Warehouse, name: str, code: str, drafts: Drafts) -> MergeReport:
+    """Let the rows drafted for a table replace all its rows of their codes, and publish the drafts.
+
+    A scan of the code column finds the folders with rows to replace. Only those are rewritten.
+    """
+    table, loaded = warehouse.table(name), drafts[name]
+    old, loaded_codes = table.read(), table.read(loaded).select(code)
+    placed = old.select(code, folder_of_row().alias("folder"))
+    matches = placed.join(broadcast_if_small(loaded_codes), code, "left_semi")
+    replaced = materialize(
+        matches.groupBy(code, "folder").count(),
+        old_rows=F.sum("count"),
+        folders=F.collect_set("folder"),
+    )
+    replaced_codes, replaced_rows = replaced.frame.select(code), replaced.metrics["old_rows"] or 0
+
+    def others(rows: DataFrame) -> DataFrame:
+        remaining = rows.join(broadcast_if_small(replaced_codes), code, "left_anti")
+        return remaining.selectExpr(*rows.columns)
+
     found = run_together(warehouse.spark, {
-        "drafts": lambda: warehouse.draft(quarantine | {name: merged}),
+        "remainder": lambda: table.rewritten(replaced.metrics["folders"], others),
         "old_rows": old.count,
-        "replaced": replaced.agg(F.count("*"), F.count_distinct(code)).first,
-        "loaded_codes": loaded.frame.select(code).distinct().count,
+        "loaded_codes": loaded_codes.distinct().count,
+        "replaced_codes": replaced_codes.distinct().count,
     })
-    drafts, (replaced_rows, replaced_codes) = found["drafts"], found["replaced"]
-    reconcile(name, found["old_rows"] - replaced_rows + loaded.rows, drafts[name].rows)
-    warehouse.publish(drafts)
+    merged = found["remainder"].plus(loaded)
+    final_rows = table.read(merged).count()
+    reconcile(name, found["old_rows"] - replaced_rows + loaded.rows, final_rows)
+    warehouse.publish(drafts | {name: merged})
 
     report = MergeReport(
         old_rows=found["old_rows"],
         replaced_rows=replaced_rows,
         loaded_rows=loaded.rows,
-        final_rows=drafts[name].rows,
-        inserted_codes=found["loaded_codes"] - replaced_codes,
-        replaced_codes=replaced_codes,
-        quarantined_rows=sum(drafts[table].rows for table in quarantine),
+        final_rows=final_rows,
+        inserted_codes=found["loaded_codes"] - found["replaced_codes"],
+        replaced_codes=found["replaced_codes"],
+        quarantined_rows=sum(draft.rows for other, draft in drafts.items() if other != name),
     )
     log.info("Merged into %s: %s", name, report)
     return report
@@ -86,9 +98,11 @@ def upsert_staging(
     warehouse.require_ready([STAGING])
     updates = stage_updates(feed, rules)
     newest = newest_versions(accepted(updates), "codigo_proceso")
-    loaded = materialize(newest.selectExpr(*STAGING_COLUMNS, "update_id"))
-    quarantine = {UNUSABLE_UPDATES: refused(updates).distinct()}
-    return _merge_by_code(warehouse, STAGING, "codigo_proceso", loaded, quarantine)
+    drafts = warehouse.draft({
+        UNUSABLE_UPDATES: refused(updates).distinct(),
+        STAGING: newest.selectExpr(*STAGING_COLUMNS, "update_id"),
+    })
+    return _merge_by_code(warehouse, STAGING, "codigo_proceso", drafts)
 
 
 def upsert_dimensions(warehouse: Warehouse) -> DataFrame:
@@ -114,21 +128,19 @@ def merge_fact(warehouse: Warehouse) -> MergeReport:
     """Replace the facts of the processes that staging holds. All other facts keep their ids."""
     warehouse.require_ready()
     mapped = map_to_keys(warehouse[STAGING], warehouse)
-    loaded = materialize(with_fact_ids(fact_values(mapped), above=last_fact_id(warehouse)))
-    quarantine = {UNLOADABLE_ROWS: unloadable_rows(mapped)}
-    return _merge_by_code(warehouse, FACT, "process_code", loaded, quarantine)
+    drafts = warehouse.draft({FACT: screened_facts(mapped, last_fact_id(warehouse))})
+    return _merge_by_code(warehouse, FACT, "process_code", drafts)
 
 
 def reload_year(warehouse: Warehouse, year: int) -> StarReport:
     """Replace one publication year of the fact from staging. Other years' files are untouched."""
     warehouse.require_ready()
     mapped = map_to_keys(warehouse[STAGING].where(F.col("pub_year") == year), warehouse)
-    quarantine = warehouse.draft({UNLOADABLE_ROWS: unloadable_rows(mapped)})
-    facts = with_fact_ids(fact_values(mapped), above=last_fact_id(warehouse))
-    fact_rows = warehouse.table(FACT).replace_partition(year, facts)
-    warehouse.publish(quarantine)
+    drafts = warehouse.draft({FACT: screened_facts(mapped, last_fact_id(warehouse))})
+    other_years = warehouse.table(FACT).base().without_partition(year)
+    warehouse.publish(drafts | {FACT: other_years.plus(drafts[FACT])})
 
-    report = StarReport(fact_rows, quarantine[UNLOADABLE_ROWS].rows)
+    report = StarReport(drafts[FACT].rows, drafts[UNLOADABLE_ROWS].rows)
     log.info("Reloaded %d: %s", year, report)
     return report
 
@@ -144,3 +156,17 @@ def undo_repeated_append(warehouse: Warehouse) -> DataFrame:
     removed = (distinct.metrics["old_rows"] or 0) - distinct.rows
     log.info("Removed %d repeated rows from %s; %d remain", removed, STAGING, distinct.rows)
     return distinct.frame
+
+
+def compact(warehouse: Warehouse, name: str) -> list[str]:
+    """Rewrite a table as well-sized files, and return the folders that it no longer uses.
+
+    Run it while no other job, and no stream, is writing the table.
+    """
+    table = warehouse.table(name)
+    layout = [table.partition_column] if table.partition_column else []
+    current = table.base()
+    draft = table.draft(table.read(current).hint("rebalance", *layout))
+    reconcile(name, table.read(current).count(), draft.rows)
+    table.publish(draft, **current.notes)
+    return table.unused_folders()

@@ -8,17 +8,11 @@ from pyspark.sql import DataFrame
 from tendermill.errors import reconcile
 from tendermill.operators.constraints import require_constraints
 from tendermill.operators.dimensions import build_members, dimension_tables
-from tendermill.operators.facts import (
-    fact_values,
-    guard_mappings,
-    map_to_keys,
-    unloadable_rows,
-    with_fact_ids,
-)
+from tendermill.operators.facts import FACT_VALUES, guard_mappings, map_to_keys, with_fact_ids
 from tendermill.operators.staging import count_refusals
 from tendermill.operators.star import Tables
-from tendermill.schema import FACT, STAGING
-from tendermill.sources.warehouse import Warehouse
+from tendermill.schema import FACT, STAGING, STAGING_COLUMNS
+from tendermill.sources.warehouse import Screened, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -34,15 +28,20 @@ class StarReport:
     quarantined_rows: int
 
 
+def screened_facts(mapped: DataFrame, ids_above: int = 0) -> Screened:
+    """Mapped staging rows as facts with new ids; those that cannot load are for the quarantine."""
+    numbered = with_fact_ids(mapped, ids_above)
+    return Screened(numbered, ["fact_id", *FACT_VALUES], UNLOADABLE_ROWS, STAGING_COLUMNS)
+
+
 def guarded_facts(
     staging: DataFrame, dimensions: Tables, strict: bool = False, collation: str | None = None
-) -> tuple[dict[str, DataFrame], int]:
-    """Run the mapping guards; return the quarantine and fact to write, and the facts to expect."""
+) -> tuple[Screened, int]:
+    """Run the mapping guards, which read five columns; return the rows and the facts to expect."""
     mapped = map_to_keys(staging, dimensions, collation)
     refusals = count_refusals(mapped)
     guard_mappings(refusals, strict)
-    tables = {UNLOADABLE_ROWS: unloadable_rows(mapped), FACT: with_fact_ids(fact_values(mapped))}
-    return tables, refusals.get(None, 0)
+    return screened_facts(mapped), refusals.get(None, 0)
 
 
 def refresh_star(
@@ -60,7 +59,7 @@ def refresh_star(
     if strict:
         require_constraints(warehouse, [STAGING])
 
-    drafts = warehouse.draft(dimensions | facts)
+    drafts = warehouse.draft(dimensions | {FACT: facts})
     reconcile(FACT, expected_rows, drafts[FACT].rows)
     warehouse.publish(drafts)
 

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -49,7 +50,7 @@ def run_together(
     """Run independent Spark actions at once, so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor(max_workers=8) as pool:
         started = {
-            name: pool.submit(inheritable_thread_target(spark)(action))
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
             for name, action in actions.items()
         }
         return {name: future.result() for name, future in started.items()}

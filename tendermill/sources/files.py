@@ -3,6 +3,7 @@
 import json
 import re
 import uuid
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -23,8 +24,15 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path)
-        self._handle = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        self._store = self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.name = self.path.rpartition("/")[2]
+
+    @cached_property
+    def _handle(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _store(self):
+        return self._handle.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
@@ -67,7 +75,7 @@ class Location:
         finally:
             stream.close()
 
-    def create_json(self, content: dict) -> None:
+    def create_json(self, content: dict) -> "OwnLocation":
         """Create a small file that appears whole or not at all."""
         partial = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.partial")
         stream = self._store.create(partial._handle, False)
@@ -77,18 +85,19 @@ class Location:
             stream.close()
         if self.exists() or not self._store.rename(partial._handle, self._handle):
             raise FileExistsError(f"Another writer has created {self.path}")
+        return OwnLocation(self.spark, self.path)
 
 
-class OwnFolder(Location):
-    """A folder that this run makes under a fresh name: the only kind that it may remove."""
-
-    def __init__(self, spark: SparkSession, parent: str, label: str):
-        self.name = f"{label}-{uuid.uuid4().hex}"
-        super().__init__(spark, f"{parent}/{self.name}")
+class OwnLocation(Location):
+    """A file or folder that this run has made: the only kind that it may remove."""
 
     def remove(self) -> None:
         self._store.delete(self._handle, True)
 
     def remove_at_exit(self) -> None:
-        self.make_folder()
         self._store.deleteOnExit(self._handle)
+
+
+def fresh_folder(spark: SparkSession, parent: str, label: str) -> OwnLocation:
+    """A folder for this run to make, under a name that nothing else uses."""
+    return OwnLocation(spark, f"{parent}/{label}-{uuid.uuid4().hex}")

@@ -5,18 +5,23 @@ has a known size, which lets a later join decide safely whether to broadcast it.
 """
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tendermill.errors import TendermillError
-from tendermill.sources.files import OwnFolder
+from tendermill.sources.files import OwnLocation, fresh_folder
 
 # Shared folder -> the folder that this application has made inside it.
 _application_folders: dict[str, str] = {}
 
+# The folders that were handed out in the innermost short_lived_scratch block, if there is one.
+_short_lived: ContextVar[list[OwnLocation] | None] = ContextVar("short_lived", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -33,10 +38,27 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path on shared storage. What is written there lasts until the application ends."""
     shared = _shared_folder(spark)
     if shared not in _application_folders:
-        folder = OwnFolder(spark, shared, "tendermill")
-        folder.remove_at_exit()
-        _application_folders[shared] = folder.path
-    return f"{_application_folders[shared]}/{label}-{uuid.uuid4().hex}"
+        parent = fresh_folder(spark, shared, "tendermill")
+        parent.make_folder()
+        parent.remove_at_exit()
+        _application_folders[shared] = parent.path
+    folder = fresh_folder(spark, _application_folders[shared], label)
+    if (handed_out := _short_lived.get()) is not None:
+        handed_out.append(folder)
+    return folder.path
+
+
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Free the scratch space of a block when it ends, so that a stream does not fill the store."""
+    handed_out: list[OwnLocation] = []
+    token = _short_lived.set(handed_out)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for folder in handed_out:
+            folder.remove()
 
 
 def observed(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:

@@ -1,20 +1,23 @@
-"""Parquet tables that are replaced by writing, auditing and only then publishing.
+"""Parquet tables that change by writing, auditing and only then publishing.
 
-Overwriting a folder in place destroys the old rows before the new ones are safe. Here new rows go
-to a folder of their own, and a small numbered file in ``_published`` then names that folder as
-the table. A job that fails or stops before that leaves the table as it was, and a job may read the
-table that it replaces. Each table expects one writer at a time.
+Overwriting a folder in place destroys the old rows before the new ones are safe. Here each write
+goes to a ``load=`` partition of its own, and a small numbered file in ``_published`` then lists the
+folders that make up the table. A job that fails or stops before that leaves the table as it was, a
+job may read the table that it changes, and folders that a change does not touch are not rewritten.
+Each table expects one writer at a time.
 """
 
+import time
+from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tendermill.errors import WarehouseNotReadyError
-from tendermill.sources.files import Location, OwnFolder, escape_glob
+from tendermill.sources.files import Location, OwnLocation, escape_glob, fresh_folder
 from tendermill.sources.scratch import observed
 
 # A long-running job keeps this many of its own versions for queries that are still reading them.
@@ -23,14 +26,37 @@ OWN_VERSIONS_KEPT = 5
 
 @dataclass(frozen=True)
 class Version:
-    """A completely written folder of a table, with the number of rows it was written with."""
+    """Completely written ``folders`` under a table's path, and the ``rows`` of the last write."""
 
-    folder: str
+    folders: list[str]
     schema: dict
-    rows: int
+    rows: int = 0
     partition_column: str | None = None
     notes: dict = field(default_factory=dict)
 
+    @property
+    def loads(self) -> set[str]:
+        return {folder.partition("/")[0] for folder in self.folders}
+
+    def without(self, folders: Collection[str]) -> "Version":
+        return replace(self, folders=[name for name in self.folders if name not in folders])
+
+    def without_partition(self, value: int) -> "Version":
+        suffix = f"/{self.partition_column}={value}"
+        return self.without({name for name in self.folders if name.endswith(suffix)})
+
+    def plus(self, later: "Version") -> "Version":
+        """The rows of both. A column that only one has is null in the rows of the other."""
+        known = {column["name"] for column in self.schema["fields"]}
+        added = [column for column in later.schema["fields"] if column["name"] not in known]
+        schema = self.schema | {"fields": self.schema["fields"] + added}
+        return replace(later, folders=self.folders + later.folders, schema=schema)
+
+
+def folder_of_row() -> Column:
+    """The folder from which a table's row was read, as its version lists it."""
+    return F.regexp_extract("_metadata.file_path", "/(load=[^/]+/kept=true.*)/", 1)
+
 
 @dataclass(frozen=True)
 class PlainParquet:
@@ -70,8 +96,8 @@ class Table:
         self.partition_column = partition_column
         self.origin = origin
         self._log = Location(spark, f"{path}/_published")
-        self._drafts: dict[str, OwnFolder] = {}
-        self._own_versions: list[OwnFolder] = []
+        self._own_loads: dict[str, OwnLocation] = {}
+        self._own_versions: list[tuple[OwnLocation, Version]] = []
 
     def current(self) -> Version | None:
         """The version that was published last."""
@@ -81,46 +107,80 @@ class Table:
     def exists(self) -> bool:
         return bool(self._log.last_name("*.json")) or self._has_origin()
 
+    def columns(self) -> list[str]:
+        """The column names, without listing the files of a published table."""
+        version = self.current()
+        return StructType.fromJson(version.schema).names if version else self.read().columns
+
     def read(self, version: Version | None = None) -> DataFrame:
         """The published rows, or those of a given version, such as a draft under audit."""
         version = version or self.current()
         if version:
             schema = StructType.fromJson(version.schema)
-            folder = escape_glob(self.folder_of(version))
+            folders = [escape_glob(f"{self.path}/{folder}") for folder in version.folders]
             reader = self.spark.read.schema(schema)
             if version.partition_column:
-                return reader.parquet(folder).selectExpr(*schema.names)
-            return reader.parquet(folder, recursiveFileLookup=True)
+                reader = reader.option("basePath", self.path)
+                return reader.parquet(*folders).selectExpr(*schema.names)
+            return reader.parquet(*folders)
         if self._has_origin():
             return self.origin.read()
         raise WarehouseNotReadyError(f"There is no table at {self.path}")
 
-    def folder_of(self, version: Version) -> str:
-        return f"{self.path}/{version.folder}"
-
-    def own_folder(self) -> str:
-        """The folder of the published rows. Rows still read from the origin are copied first."""
-        if self.current() is None:
-            self.replace(self.read())
-        return self.folder_of(self.current())
-
-    def draft(self, rows: DataFrame) -> Version:
+    def draft(self, rows: DataFrame, label: str | None = None) -> Version:
         """Write rows that no reader sees until they are published."""
-        folder = self._new_folder()
+        load = self._new_load(label)
         counted, observation = observed(rows)
-        counted.write.parquet(folder.path, partitionBy=self.partition_column)
-        written = observation.get["rows"]
-        return Version(folder.name, rows.schema.jsonValue(), written, self.partition_column)
+        counted.write.parquet(f"{load.path}/kept=true", partitionBy=self.partition_column)
+        return self._written(load, rows.schema, observation.get["rows"])
+
+    def draft_apart(
+        self, rows: DataFrame, aside: str, label: str | None = None
+    ) -> tuple[Version, DataFrame]:
+        """Draft the rows whose struct ``aside`` is null, and return that struct of the others.
+
+        Both are partitions of one write, so the input is read and parsed only once.
+        """
+        load, kept = self._new_load(label), F.col(aside).isNull()
+        partitions = {"kept": kept}
+        if self.partition_column:
+            partitions[self.partition_column] = F.when(kept, F.col(self.partition_column))
+        counted, observation = observed(rows.withColumns(partitions), kept=F.count_if(kept))
+        counted.write.parquet(load.path, partitionBy=list(partitions))
+
+        table_schema = StructType([column for column in rows.schema if column.name != aside])
+        version = self._written(load, table_schema, observation.get["kept"])
+        others = [f"{load.path}/kept=false"] if version.rows < observation.get["rows"] else []
+        reader = self.spark.read.schema(StructType([rows.schema[aside]]))
+        return version, reader.parquet(*map(escape_glob, others)).select(f"{aside}.*")
+
+    def base(self) -> Version:
+        """The version for a change to build on. Rows still in the origin are copied first."""
+        return self.current() or self.draft(self.read())
+
+    def appended(self, draft: Version) -> Version:
+        """A draft of the table with the rows of another draft added."""
+        return self.base().plus(draft) if self.exists() else draft
+
+    def rewritten(self, folders: list[str], change: Callable[[DataFrame], DataFrame]) -> Version:
+        """A draft of the table after a change that affects only the rows of some folders."""
+        current = self.current()
+        if current is None:
+            return self.draft(change(self.read()))
+        if not folders:
+            return current
+        affected = self.read(replace(current, folders=folders))
+        return current.without(set(folders)).plus(self.draft(change(affected)))
 
     def publish(self, version: Version, **notes) -> None:
         """Make a draft the table. The notes are published in the same step."""
         latest = self._log.last_name("*.json")
         number = int(latest.removesuffix(".json")) + 1 if latest else 1
-        (self._log / f"{number:012d}.json").create_json(asdict(replace(version, notes=notes)))
-        if version.folder in self._drafts:
-            self._own_versions.append(self._drafts.pop(version.folder))
+        content = asdict(replace(version, notes=notes))
+        entry = (self._log / f"{number:012d}.json").create_json(content)
+        self._own_versions.append((entry, version))
         if len(self._own_versions) > OWN_VERSIONS_KEPT:
-            self._own_versions.pop(0).remove()
+            self._drop_oldest_own_version()
 
     def replace(self, rows: DataFrame, **notes) -> int:
         """Write and publish at once. Returns the number of rows."""
@@ -130,55 +190,53 @@ class Table:
 
     def recreate(self, schema: StructType) -> None:
         """Make the table empty, with this schema, whatever it was before."""
-        folder = self._new_folder()
-        folder.make_folder()
-        self.publish(Version(folder.name, schema.jsonValue(), 0, self.partition_column))
-
-    def append(self, rows: DataFrame) -> int:
-        """Add rows without rewriting the old ones. Returns the number added."""
-        counted, observation = observed(rows)
-        counted.write.parquet(self.own_folder(), "append", self.partition_column)
-        return observation.get["rows"]
+        self.publish(Version([], schema.jsonValue(), partition_column=self.partition_column))
 
-    def append_once(self, rows: DataFrame, label: str) -> int:
-        """Add rows to an unpartitioned table, in place of any that were added under this label.
+    def holds(self, label: str) -> bool:
+        """Whether the table includes a draft that was written under this label."""
+        current = self.current()
+        return bool(current) and any(load.startswith(f"load={label}-") for load in current.loads)
 
-        A stream labels each batch, so that repeating one after a stop doubles nothing.
-        """
-        if self.partition_column:
-            raise ValueError(f"{self.path} is partitioned, so it cannot hold labelled batches")
-        if not self.exists():
-            self.recreate(rows.schema)
-        counted, observation = observed(rows)
-        counted.write.parquet(f"{self.own_folder()}/{label}", "overwrite")
-        return observation.get["rows"]
-
-    def replace_partition(self, value: int, rows: DataFrame) -> int:
-        """Replace one partition by those of the rows that belong in it. Returns their number."""
-        folder = self.own_folder()
-        counted, observation = observed(rows.where(F.col(self.partition_column) == value))
-        writer = counted.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(folder, "overwrite", self.partition_column)
-        written = observation.get["rows"]
-        if not written:
-            # A dynamic overwrite leaves a partition alone when it has no rows for it.
-            nothing = rows.drop(self.partition_column).limit(0)
-            nothing.write.parquet(f"{folder}/{self.partition_column}={value}", "overwrite")
-        return written
+    def append_once(self, rows: DataFrame, label: str) -> None:
+        """Add a stream's batch, unless a run that stopped before committing it has done so."""
+        if not self.holds(label):
+            self.publish(self.appended(self.draft(rows, label)))
 
     def unused_folders(self) -> list[str]:
-        """Superseded versions and unpublished drafts, for the owner's retention policy."""
+        """Superseded folders and unpublished drafts, for the owner's retention policy."""
         current = self.current()
-        return [
-            f"{self.path}/{name}"
-            for name in Location(self.spark, self.path).names()
-            if name.startswith("version-") and not (current and name == current.folder)
-        ]
+        used = {f"{self.path}/{folder}" for folder in (current.folders if current else ())}
+        above_used = {folder.rsplit("/", depth)[0] for folder in used for depth in (1, 2)}
+
+        def unused_in(parent: str) -> list[str]:
+            found = []
+            for name in Location(self.spark, parent).names():
+                folder = f"{parent}/{name}"
+                if "=" in name and folder not in used:
+                    found += unused_in(folder) if folder in above_used else [folder]
+            return found
+
+        return unused_in(self.path)
 
     def _has_origin(self) -> bool:
         return self.origin is not None and self.origin.exists()
 
-    def _new_folder(self) -> OwnFolder:
-        folder = OwnFolder(self.spark, self.path, "version")
-        self._drafts[folder.name] = folder
-        return folder
+    def _new_load(self, label: str | None) -> OwnLocation:
+        label = label or time.strftime("%Y%m%dT%H%M%SZ", time.gmtime())
+        load = fresh_folder(self.spark, self.path, f"load={label}")
+        self._own_loads[load.name] = load
+        return load
+
+    def _written(self, load: Location, schema: StructType, rows: int) -> Version:
+        kept = f"{load.name}/kept=true"
+        folders = [kept] if rows else []
+        if self.partition_column:
+            folders = [f"{kept}/{name}" for name in (load / "kept=true").names() if "=" in name]
+        return Version(folders, schema.jsonValue(), rows, self.partition_column)
+
+    def _drop_oldest_own_version(self) -> None:
+        entry, oldest = self._own_versions.pop(0)
+        entry.remove()
+        superseded = oldest.loads.difference(*(version.loads for _, version in self._own_versions))
+        for name in superseded.intersection(self._own_loads):
+            self._own_loads.pop(name).remove()

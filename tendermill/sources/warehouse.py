@@ -1,24 +1,39 @@
 """The warehouse: staging, three dimensions, the fact and their side tables under one folder."""
 
 import uuid
-from collections.abc import Iterable, Mapping
-from dataclasses import replace
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tendermill.errors import WarehouseNotReadyError, require_columns
-from tendermill.functions.text import quoted
 from tendermill.schema import FACT, TABLE_SCHEMAS
 from tendermill.session import run_together
 from tendermill.sources.dataset import Dataset
-from tendermill.sources.files import Location
 from tendermill.sources.scratch import scratch_path
 from tendermill.sources.tables import Table, Version
 
 _PARTITION_COLUMNS = {FACT: "pub_year"}
 _REMEDY = "Run the create-warehouse job to set the tables up."
 
+Drafts = dict[str, Version]
+
+
+@dataclass(frozen=True)
+class Screened:
+    """Rows for a table, of which those with a ``reason`` go to the table ``quarantine`` instead.
+
+    ``columns`` are the SQL expressions that the table gets, and ``evidence`` those that the
+    quarantine gets beside the reason.
+    """
+
+    rows: DataFrame
+    columns: Sequence[str]
+    quarantine: str
+    evidence: Sequence[str]
+    reason: str = "refusal_reason"
+
 
 def _with_constraints(name: str, version: Version) -> Version:
     """The version with the table's declared constraints recorded in its schema."""
@@ -78,14 +93,24 @@ class Warehouse:
         if absent:
             raise WarehouseNotReadyError(f"{self.location} lacks the tables {absent}. {_REMEDY}")
         for name in used_tables:
-            require_columns(self[name].columns, TABLE_SCHEMAS[name].names, name, _REMEDY)
-
-    def draft(self, tables: Mapping[str, DataFrame]) -> dict[str, Version]:
-        """Write new versions of several tables side by side, without publishing any."""
-        writes = {name: partial(self.table(name).draft, rows) for name, rows in tables.items()}
-        return run_together(self.spark, writes)
-
-    def publish(self, drafts: Mapping[str, Version]) -> None:
+            require_columns(self.table(name).columns(), TABLE_SCHEMAS[name].names, name, _REMEDY)
+
+    def draft(self, tables: Mapping[str, DataFrame | Screened], label: str | None = None) -> Drafts:
+        """Write new rows for several tables and their quarantines side by side, publishing none."""
+        writes = {name: partial(self._draft, name, rows, label) for name, rows in tables.items()}
+        written = run_together(self.spark, writes).values()
+        return {name: version for drafts in written for name, version in drafts.items()}
+
+    def _draft(self, name: str, content: DataFrame | Screened, label: str | None) -> Drafts:
+        if isinstance(content, DataFrame):
+            return {name: self.table(name).draft(content, label)}
+        evidence = ", ".join([*content.evidence, content.reason])
+        aside = f"if({content.reason} IS NULL, NULL, struct({evidence})) AS refused"
+        rows = content.rows.selectExpr(*content.columns, aside)
+        version, refused = self.table(name).draft_apart(rows, "refused", label)
+        return self._draft(content.quarantine, refused, label) | {name: version}
+
+    def publish(self, drafts: Drafts) -> None:
         """Switch the tables to their drafts, in the order given."""
         for name, version in drafts.items():
             self.table(name).publish(_with_constraints(name, version), run_id=self.run_id)
@@ -95,23 +120,3 @@ class Warehouse:
         drafts = self.draft(tables)
         self.publish(drafts)
         return {name: version.rows for name, version in drafts.items()}
-
-    def register(self, database: str) -> None:
-        """Point catalog tables at the current versions, for SQL clients and dashboards.
-
-        The catalog tables are external, so dropping them removes no files.
-        """
-        self.require_ready()
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
-        for name in TABLE_SCHEMAS:
-            table, qualified = self.table(name), f"{quoted(database)}.{name}"
-            folder = Location(self.spark, table.own_folder())
-            columns = ", ".join(f"{column} {kind}" for column, kind in table.read().dtypes)
-            layout = f"PARTITIONED BY ({table.partition_column})" if table.partition_column else ""
-            self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-            self.spark.sql(
-                f"CREATE TABLE {qualified} ({columns}) USING parquet {layout} LOCATION :folder",
-                args={"folder": folder.qualified()},
-            )
-            if table.partition_column:
-                self.spark.catalog.recoverPartitions(qualified)

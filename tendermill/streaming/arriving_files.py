@@ -13,13 +13,13 @@ from tendermill.functions.amounts import (
     extreme_amount,
     or_zero,
 )
-from tendermill.operators.reshape import named
-from tendermill.operators.staging import TEXT_TOO_LONG, stage_export, staging_rows
+from tendermill.operators.reshape import named, stack
+from tendermill.operators.staging import TEXT_TOO_LONG, stage_export
 from tendermill.plans.load_staging import REFUSED_RECORDS
-from tendermill.schema import SOURCE_HEADER, STAGING
-from tendermill.session import run_together
-from tendermill.sources.delivery import SURPLUS_FIELDS, Delivery, listed, refused_records
+from tendermill.schema import SOURCE_HEADER, STAGING, STAGING_COLUMNS
+from tendermill.sources.delivery import SURPLUS_FIELDS, Delivery, listed
 from tendermill.sources.scratch import observed
+from tendermill.sources.warehouse import Screened
 from tendermill.streaming.job import BatchwiseJob
 
 _LEDGER_SCHEMA = """
@@ -32,7 +32,7 @@ class ArrivingFiles(BatchwiseJob):
     """Load each file exactly once, and keep a ledger of what became of its records.
 
     The stream carries only the paths of new files. Their content is read by the batch reader,
-    which splits a large file across tasks.
+    which splits a large file across tasks. Staging gets a further column that names the ``file``.
     """
 
     name = "file_ledger"
@@ -58,14 +58,19 @@ class ArrivingFiles(BatchwiseJob):
             return
         delivery = Delivery.read(self.spark, paths, SOURCE_HEADER, allow_empty=True)
         judged = stage_export(delivery.rows(), self.rules)
-        ledger, entered = observed(self._ledger(delivery, judged), loaded=F.sum("loaded"))
+        records = Screened(judged, [*STAGING_COLUMNS, "origin.file"], REFUSED_RECORDS, ["origin.*"])
         label, table = self.label(batch_id), self.warehouse.table
-        written = run_together(self.spark, {
-            STAGING: lambda: table(STAGING).append_once(staging_rows(judged), label),
-            "refused": lambda: table(REFUSED_RECORDS).append_once(refused_records(judged), label),
-            "ledger": lambda: table(self.name).append_once(ledger, label),
+        drafts = self.warehouse.draft({STAGING: records}, label)
+
+        written = stack(table(name).read(draft) for name, draft in drafts.items())
+        ledger, entered = observed(self._ledger(delivery, written), loaded=F.sum("loaded"))
+        drafts |= self.warehouse.draft({self.name: ledger}, label)
+        reconcile(f"Batch {batch_id} of {STAGING}", entered.get["loaded"] or 0, drafts[STAGING].rows)
+        self.warehouse.publish({
+            name: table(name).appended(draft)
+            for name, draft in drafts.items()
+            if not table(name).holds(label)
         })
-        reconcile(f"Batch {batch_id} of {STAGING}", entered.get["loaded"] or 0, written[STAGING])
 
     def _ledger(self, delivery: Delivery, judged: DataFrame) -> DataFrame:
         reason = F.col("refusal_reason")
@@ -78,7 +83,7 @@ class ArrivingFiles(BatchwiseJob):
             "loaded": F.count_if(reason.isNull()),
         }
         loaded_dop = F.sum(F.when(reason.isNull(), dop_amount("monto_estimado", "moneda")))
-        outcomes = judged.groupBy("origin.file").agg(*named(**counts, dop_total=loaded_dop))
+        outcomes = judged.groupBy("file").agg(*named(**counts, dop_total=loaded_dop))
         return delivery.files.frame.join(outcomes, "file", "left").select("file", *named(
             accepted=F.col("is_valid"),
             missing_columns=listed("missing"),

@@ -16,6 +16,7 @@ from tendermill.operators.cleaning import STANDARD_RULES, Rules
 from tendermill.schema import FEED_SCHEMA
 from tendermill.session import defaults
 from tendermill.sources.files import Location
+from tendermill.sources.scratch import short_lived_scratch
 from tendermill.sources.warehouse import Warehouse
 
 FILES_PER_BATCH = 1000
@@ -94,7 +95,11 @@ class BatchwiseJob(StreamJob):
         """Bring the job's tables up to date with one batch."""
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self.apply)
+        def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            with short_lived_scratch():
+                self.apply(batch, batch_id)
+
+        return stream.writeStream.foreachBatch(apply_and_tidy)
 
     def label(self, batch_id: int) -> str:
         """A name for the batch that is the same after a restart and differs between streams."""

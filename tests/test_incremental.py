@@ -108,6 +108,27 @@ def test_a_merge_that_stops_before_publishing_loses_nothing(warehouse, monkeypat
     assert column(warehouse[UNLOADABLE_ROWS], "refusal_reason") == ["Unmapped status"]
 
 
+def test_a_merge_rewrites_only_the_years_that_lose_rows(warehouse):
+    years = [2025, 2025, 2023, None, None]
+    facts = [fact_row(number, pub_year=year) for number, year in enumerate(years, 1)]
+    fill(warehouse, DIMENSIONS | {FACT: facts, STAGING: staged("P1", "P4", "P9")})
+    before = set(warehouse[FACT].inputFiles())
+    assert incremental.merge_fact(warehouse) == MergeReport(5, 2, 3, 6, 1, 2, 0)
+    reused = before.intersection(warehouse[FACT].inputFiles())
+    assert reused and reused == {path for path in before if "pub_year=2023" in path}
+    assert column(warehouse[FACT], "process_code") == ["P1", "P2", "P3", "P4", "P5", "P9"]
+
+
+def test_compacting_keeps_the_rows_and_lists_what_it_has_superseded(warehouse):
+    fill(warehouse, DIMENSIONS | {FACT: [fact_row(1)], STAGING: staged("A", "B")})
+    incremental.merge_fact(warehouse)
+    rows, table = warehouse[FACT].collect(), warehouse.table(FACT)
+    loads = sorted(f"{table.path}/{load}" for load in table.current().loads)
+    assert len(loads) == 2 and incremental.compact(warehouse, FACT) == loads
+    assert len(warehouse[FACT].inputFiles()) == 1
+    assert_same_rows(warehouse[FACT], rows)
+
+
 def test_reloading_a_year_does_not_rewrite_the_others(warehouse):
     facts = [fact_row(1), fact_row(50, pub_year=2023), fact_row(3, pub_year=None)]
     fill(warehouse, DIMENSIONS | {FACT: facts, STAGING: staged("A", "B", None)})

@@ -14,6 +14,7 @@ from tendermill.plans.load_database import create_staging_table, load_database,
 from tendermill.plans.load_staging import REFUSED_FILES, REFUSED_RECORDS, LoadReport, load_staging
 from tendermill.schema import CLEANED_HEADER, FACT, STAGING
 from tendermill.sources.jdbc import URL_VARIABLE, Database
+from tendermill.sources.sql_catalog import register
 from tendermill.sources.tables import Table
 from tendermill.sources.warehouse import Warehouse
 from tests.comparing import assert_same_rows
@@ -46,13 +47,23 @@ def test_constraints_stay_on_record_after_a_load(loaded):
 
 
 def test_registered_tables_answer_sql(spark, warehouse):
-    warehouse.register("compras")
+    register(warehouse, "compras")
     assert spark.table(f"compras.{FACT}").count() == 0
     fill(warehouse, {FACT: [fact_row(1), fact_row(2, pub_year=None)]})
-    warehouse.register("compras")
+    register(warehouse, "compras")
     assert column(spark.sql(f"SELECT pub_year FROM compras.{FACT}"), "pub_year") == [2025, None]
 
 
+def test_registered_tables_show_appended_rows_but_no_replaced_ones(spark, loaded, tmp_path):
+    source = write_csv_file(tmp_path / "cleaned.csv", [NEW])
+    for append in (False, True):
+        load_staging(loaded, source, append)
+    register(loaded, "cargas")
+    registered = spark.table(f"cargas.{STAGING}")
+    assert column(registered, "codigo_proceso") == ["new", "new"]
+    assert len(set(column(registered, "load"))) == 2
+
+
 def test_replacing_twice_changes_nothing_and_appending_twice_doubles(loaded, tmp_path):
     source = write_csv_file(tmp_path / "cleaned.csv", [NEW])
     for _ in range(2):
@@ -99,7 +110,7 @@ def test_absent_tables_and_columns_are_named_with_the_remedy(spark, warehouse, t
 
 
 def test_rows_that_do_not_arrive_fail_the_load(loaded, tmp_path, monkeypatch):
-    monkeypatch.setattr(Table, "append", lambda table, rows: rows.count())
+    monkeypatch.setattr(Table, "appended", lambda table, draft: table.current())
     with pytest.raises(ReconciliationError, match="expected 2 rows but found 1"):
         load_staging(loaded, write_csv_file(tmp_path / "cleaned.csv", [NEW]), append=True)
 

@@ -144,7 +144,7 @@ def test_a_stopped_run_resumes_without_repeating_a_stage(spark, warehouse):
 
     expected = {CLEANED: 4, REJECTED: 1, OVERLONG: 1, STAGING: 3, UNLOADABLE_ROWS: 1, FACT: 2}
     assert {name: counts[name] for name in expected} == expected
-    assert restarted.table(CLEANED).own_folder() == cleaned_before_the_stop
+    assert all(cleaned_before_the_stop in path for path in restarted[CLEANED].inputFiles())
     assert "half-written" not in column(restarted[FACT], "process_code")
     assert tuple(orphans(restarted).first()) == (0, 0, 0)
     assert restarted[QUALITY].first().row_difference == 1

@@ -7,10 +7,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tendermill.errors import WarehouseNotReadyError
-from tendermill.session import defaults
+from tendermill.session import defaults, run_together
 from tendermill.sources.files import Location
-from tendermill.sources.scratch import materialize
+from tendermill.sources.scratch import materialize, short_lived_scratch
 from tendermill.sources.tables import OWN_VERSIONS_KEPT, PlainParquet, Table
+from tests.comparing import assert_same_rows
 from tests.rows import column
 
 
@@ -53,21 +54,41 @@ def test_the_origin_of_a_working_copy_is_never_changed(spark, tmp_path):
     origin = PlainParquet(spark, str(tmp_path / "origin"))
     spark.range(2).write.parquet(origin.path)
     copy = Table(spark, str(tmp_path / "copy"), origin=origin)
-    copy.append(spark.range(5, 6))
+    copy.append_once(spark.range(5, 6), "added")
     assert column(copy.read(), "id") == [0, 1, 5]
     assert spark.read.parquet(origin.path).count() == 2
 
 
 def test_a_run_removes_only_versions_that_it_wrote_itself(spark, table):
     table.replace(spark.range(1))
-    earlier_run = table.folder_of(table.current())
+    (earlier_run,) = table.current().loads
     later = Table(spark, table.path)
     for _ in range(OWN_VERSIONS_KEPT + 3):
-        later.recreate(spark.range(1).schema)
-    assert earlier_run in later.unused_folders()
+        later.replace(spark.range(1))
+    assert f"{table.path}/{earlier_run}" in later.unused_folders()
     assert len(later.unused_folders()) == OWN_VERSIONS_KEPT
 
 
+def test_appended_rows_outlive_the_versions_that_added_them(spark, table):
+    batches = range(OWN_VERSIONS_KEPT + 7)
+    for number in reversed(batches):
+        table.append_once(spark.range(number, number + 1), f"batch-{number}")
+    assert column(table.read(), "id") == list(batches)
+    assert table.unused_folders() == []
+
+
+@pytest.mark.parametrize("kept_below", [0, 4, 6])
+def test_one_write_parts_the_kept_rows_from_the_others(spark, tmp_path, kept_below):
+    table = Table(spark, str(tmp_path / "a [table]"), partition_column="half")
+    aside = f"if(id < {kept_below}, NULL, struct(id, half)) AS aside"
+    rows = spark.range(6).selectExpr("id", "nullif(int(id / 3), 0) AS half", aside)
+    draft, others = table.draft_apart(rows, "aside")
+    expected = [(number, number // 3 or None) for number in range(6)]
+    assert draft.rows == kept_below
+    assert_same_rows(table.read(draft), expected[:kept_below])
+    assert_same_rows(others, expected[kept_below:])
+
+
 def test_a_marker_file_is_never_overwritten(spark, tmp_path):
     marker = Location(spark, str(tmp_path / "marker.json"))
     marker.create_json({"writer": "first"})
@@ -84,6 +105,17 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     assert written.is_relative_to(shared.removeprefix("file:"))
 
 
+def test_short_lived_scratch_is_freed_also_where_other_threads_took_it(spark):
+    def save() -> Path:
+        return Path(materialize(spark.range(1)).frame.inputFiles()[0].removeprefix("file:"))
+
+    lasting = save()
+    with short_lived_scratch():
+        passing = [save(), run_together(spark, {"other": save})["other"]]
+        assert all(path.exists() for path in passing)
+    assert lasting.exists() and not any(path.exists() for path in passing)
+
+
 def test_defaults_yield_to_the_users_settings_and_do_not_linger(session_with):
     session = session_with({"chosen": "by the user"})
     with defaults(session, {"chosen": "default", "open": "default"}):
