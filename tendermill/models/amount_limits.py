@@ -17,8 +17,8 @@ def clip_amounts(raw: DataFrame, deviations: float = 4.0) -> DataFrame:
     aggregation of the values inside the intervals of the currencies that are still changing.
     """
     value = F.col("value")
-    logarithms = judge_amounts(raw).select(*named(moneda=trimmed("moneda"), value=F.log10("amount")))
-    values = materialize(logarithms.where(value < float("inf"))).frame
+    logarithm = named(moneda=trimmed("moneda"), value=F.log10("amount"))
+    values = materialize(judge_amounts(raw).select(*logarithm).where(value < float("inf"))).frame
 
     reach = F.when(F.min(value) < F.max(value), deviations * F.stddev_samp(value))
     lower, upper = F.avg(value) - reach, F.avg(value) + reach
@@ -37,9 +37,8 @@ def clip_amounts(raw: DataFrame, deviations: float = 4.0) -> DataFrame:
         if not state.metrics["changing"]:
             break
         intervals = state.frame.where("drops").select("moneda", "keep_from", "keep_to")
-        remaining = lookup(values, intervals, ["moneda"], "inner").where(
-            value.between(F.col("keep_from"), F.col("keep_to"))
-        )
+        bounded = lookup(values, intervals, ["moneda"], "inner", null_matches=True)
+        remaining = bounded.where(value.between(F.col("keep_from"), F.col("keep_to")))
 
     return stack(passes).groupBy("moneda").agg(*named(
         rounds=F.count_if("drops").cast("int"),

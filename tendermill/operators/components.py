@@ -11,7 +11,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tendermill.operators.joins import broadcast_if_small
+from tendermill.operators.joins import lookup
 from tendermill.operators.reshape import named, one_row_each
 from tendermill.sources.scratch import materialize
 
@@ -39,7 +39,7 @@ def _edges_to_hubs(pairs: DataFrame, member: str, link: str) -> DataFrame:
     """Tie the members of a link to its least member: n edges for n members, not all pairs."""
     hubs = pairs.groupBy(link).agg(*named(b=F.min(member), greatest=F.max(member)))
     shared = materialize(hubs.where(F.col("b") < F.col("greatest")).drop("greatest")).frame
-    edges = pairs.join(broadcast_if_small(shared), link).select(F.col(member).alias("a"), "b")
+    edges = lookup(pairs, shared, [link], "inner").select(F.col(member).alias("a"), "b")
     return edges.where(F.col("a") != F.col("b")).distinct()
 
 
@@ -52,9 +52,8 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
 
 def _relabelled(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their targets. A node without one is final."""
-    targets = broadcast_if_small(merges).toDF("_node", "_target")
-    joined = rows.join(targets, F.col(column) == F.col("_node"), "left")
-    return joined.withColumn(column, F.coalesce("_target", column)).drop("_node", "_target")
+    joined = lookup(rows, merges.toDF(column, "_target"), [column])
+    return joined.withColumn(column, F.coalesce("_target", column)).select(*rows.columns)
 
 
 def _contracted(edges: DataFrame, merges: DataFrame) -> DataFrame:

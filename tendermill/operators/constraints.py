@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tendermill.errors import DataQualityError
-from tendermill.operators.joins import broadcast_if_small
+from tendermill.operators.joins import lookup
 from tendermill.operators.reshape import one_row_each, stack
 from tendermill.operators.star import Tables
 from tendermill.schema import TABLE_SCHEMAS, declared
@@ -26,8 +26,8 @@ def _table_violations(tables: Tables, name: str, rules: Iterable[str]) -> DataFr
     if "foreign_key" in rules:
         for column, dimension in declared(name, "key_of").items():
             known = f"known_{column}"
-            keys = tables[dimension].select(F.col(column).alias(known)).distinct()
-            rows = rows.join(broadcast_if_small(keys), F.col(column) == F.col(known), "left")
+            keys = tables[dimension].select(column, F.col(column).alias(known)).distinct()
+            rows = lookup(rows, keys, [column])
             counts[column, "foreign_key"] = f"count({column}) - count({known})"
 
     findings = one_row_each(

@@ -187,7 +187,7 @@ def merge_members(tables: Tables, staging: DataFrame, keep_greater_names: bool =
 def without_stored_member(lookups: DataFrame, tables: Tables) -> DataFrame:
     """The rows, of a table or a stream, whose looked-up member the dimensions lack."""
     stored = stored_members(tables).select(_identity()).select("identity.*")
-    return lookup(lookups, stored, MEMBER_COLUMNS, "left_anti")
+    return lookup(lookups, stored, MEMBER_COLUMNS, "left_anti", null_matches=True)
 
 
 def error_code() -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tendermill.functions.amounts import DOP
-from tendermill.operators.joins import broadcast_if_small
+from tendermill.operators.joins import lookup
 from tendermill.operators.reshape import named
 from tendermill.sources.scratch import materialize
 
@@ -14,13 +14,12 @@ class ExchangeRates:
 
     A quote is usable with a currency, a date and a rate above zero, and holds until the next one.
     Of a day's quotes, the one with the greatest ``rate_id`` counts. Each quote is listed under
-    every month that it touches, so a row is compared with one month's quotes, not the history.
+    every month that it touches, so a row looks through at most 32 quotes, not the whole history.
     """
 
     def __init__(self, quotes: DataFrame):
-        usable = quotes.where(
-            (F.col("currency") != DOP) & F.col("rate_date").isNotNull() & (F.col("dop_per_unit") > 0)
-        )
+        dated = quotes.dropna(subset="rate_date")
+        usable = dated.where((F.col("currency") != DOP) & (F.col("dop_per_unit") > 0))
         last_day = usable.agg(F.max(F.unix_date("rate_date"))).first()[0]
         self._last_day = F.date_from_unix_date(F.lit(last_day or 0))
         next_date = F.lead("rate_date").over(Window.partitionBy("currency").orderBy("rate_date"))
@@ -29,27 +28,25 @@ class ExchangeRates:
             F.trunc(F.coalesce("until", self._last_day), "month"),
             F.expr("INTERVAL 1 MONTH"),
         )
-        periods = (
+        newest_first = F.sort_array(F.collect_list(F.struct("rate_date", "dop_per_unit")), False)
+        by_month = (
             usable.groupBy("currency", "rate_date")
             .agg(F.max_by("dop_per_unit", "rate_id").alias("dop_per_unit"))
             .withColumn("until", next_date)
-            .withColumn("month", F.explode(months))
+            .withColumn("_month", F.explode(months))
+            .groupBy(F.col("currency").alias("_currency"), "_month")
+            .agg(newest_first.alias("_quotes"))
         )
-        saved = materialize(periods).frame
-        self._periods = broadcast_if_small(saved).toDF(*(f"_{name}" for name in saved.columns))
+        self._by_month = materialize(by_month).frame
 
     def attach(self, rows: DataFrame, currency: Column, day: Column, name: str) -> DataFrame:
         """Add the struct ``name`` with ``rate_date`` and ``dop_per_unit``, null without a quote.
 
         DOP has rate 1, even without a day. No row is lost or repeated.
         """
-        in_force = [
-            currency == F.col("_currency"),
-            F.trunc(F.least(day, self._last_day), "month") == F.col("_month"),
-            day >= F.col("_rate_date"),
-            F.col("_until").isNull() | (day < F.col("_until")),
-        ]
-        rate = F.when(currency == DOP, F.lit(1)).otherwise(F.col("_dop_per_unit"))
-        quote = F.struct(*named(rate_date=F.col("_rate_date"), dop_per_unit=rate))
-        joined = rows.join(self._periods, in_force, "left")
-        return joined.withColumn(name, quote).drop(*self._periods.columns)
+        keys = {"_currency": currency, "_month": F.trunc(F.least(day, self._last_day), "month")}
+        in_force = F.get(F.filter("_quotes", lambda quote: quote["rate_date"] <= day), 0)
+        at_par = F.struct(*named(rate_date=F.lit(None), dop_per_unit=F.lit(1)))
+        quoted = lookup(rows.withColumns(keys), self._by_month, list(keys))
+        quote = F.when(currency == DOP, at_par).otherwise(in_force)
+        return quoted.withColumn(name, quote).drop(*self._by_month.columns)

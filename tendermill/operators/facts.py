@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tendermill.errors import DataQualityError, UnmappedMemberError
 from tendermill.operators.dimensions import ERROR_CODES, collated, natural_keys
-from tendermill.operators.joins import broadcast_if_small
+from tendermill.operators.joins import lookup
 from tendermill.operators.staging import (
     NULL_PROCESS_CODE,
     NULL_UNIT_CODE,
@@ -48,7 +48,7 @@ def map_to_keys(staging: DataFrame, tables: Tables, collation: str | None = None
         members = tables[DIMENSION_KEYS[key]].withColumns({c: comparable(c) for c in columns})
         keys = members.groupBy(*columns).agg(F.min(key).alias(key))
         rows = rows.withColumns({c: comparable(c) for c in columns})
-        rows = rows.join(broadcast_if_small(keys), columns, "left")
+        rows = lookup(rows, keys, columns)
         reasons.append(F.when(F.col(key).isNull(), _UNMAPPED[dimension]))
     return refuse(rows.drop(*looked_up), *reasons)
 

@@ -1,4 +1,8 @@
-"""Joins of a large table with a table that is usually small, but not known to be."""
+"""Joins of a large table with a table that is usually small, but not known to be.
+
+The small side is broadcast only after a check of its size. Beyond that size both sides are
+shuffled, and the rows of each hot key are spread over many tasks.
+"""
 
 from collections.abc import Sequence
 
@@ -7,19 +11,60 @@ from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 
+# A key is hot if it holds over one in this many rows, so there are at most this many hot keys.
+MAX_HOT_KEYS = 500
+
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a table for broadcast only if the files behind it are within the limit.
+def stored_bytes(rows: DataFrame) -> int:
+    """The size of all files behind some rows; a huge number if they come from anything else.
 
-    A larger one is joined by shuffling, where adaptive execution splits the partitions of hot keys.
+    It is a fact, where the planner's estimate for a projection can be several times too low.
     """
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(table) if int(str(size)) <= BROADCAST_LIMIT_BYTES else table
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
+
+
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    null_matches: bool = False,
+) -> DataFrame:
+    """An inner, left, semi or anti join of rows, whose keys may be hot, with a stored table."""
+    join = join_groups if null_matches else type(rows).join
+    if stored_bytes(table) <= BROADCAST_LIMIT_BYTES:
+        return join(rows, F.broadcast(table), list(keys), how)
+    hot = _hot_key_hashes(rows, keys) if _can_salt(rows, table, keys) else []
+    if not hot:
+        return join(rows, table, list(keys), how)
+
+    # Identical rows have nothing but their partition to tell them apart.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.when(F.xxhash64(*keys).isin(hot), tasks).otherwise(1)
+    spread = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join(spread, copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join on grouping keys, among which null is a value that matches null."""
-    aliases = {key: f"_lookup_{key}" for key in keys}
+def join_groups(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """A plain join on grouping keys, among which null is a value that matches null."""
+    aliases = {key: f"_other_{key}" for key in keys}
     matches = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
-    other = broadcast_if_small(table).withColumnsRenamed(aliases)
-    return rows.join(other, matches, how).drop(*aliases.values())
+    return rows.join(other.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+
+
+def _can_salt(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether the rows can be scanned beforehand, and equal keys hash alike on both sides."""
+    own, other = ([dict(side.dtypes)[key] for key in keys] for side in (rows, table))
+    return not rows.isStreaming and own == other and not any("collate" in kind for kind in own)
+
+
+def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """From a sketch, without a shuffle. A misjudged key is joined less evenly, but as exactly."""
+    frequent = f"approx_top_k(key, {MAX_HOT_KEYS}, {10 * MAX_HOT_KEYS})"
+    hashes = rows.select(F.xxhash64(*keys).alias("key"))
+    counts, size = hashes.selectExpr(frequent, "count(*)").first()
+    return [key for key, count in counts if count * MAX_HOT_KEYS > size]

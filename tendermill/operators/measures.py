@@ -7,17 +7,19 @@ facts, since distinct counts, medians and ratios cannot be added up from finer g
 
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import partial, reduce
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tendermill.functions.amounts import DOP, total
-from tendermill.operators.joins import lookup
+from tendermill.operators.joins import join_groups
 from tendermill.operators.quantiles import exact_median
+from tendermill.operators.repeats import without_singles
 from tendermill.operators.reshape import constant_rows, named, one_row_each, side_by_side
 from tendermill.operators.star import Star
+from tendermill.session import run_together
 
 # Attribute -> a condition on it, a collection of allowed values, or the one allowed value.
 Filters = Mapping[str, object]
@@ -46,6 +48,14 @@ class Ratio:
 
 Catalog = Mapping[str, Measure | Ratio]
 
+# Aggregate -> the column of the fact that it reads. Counting rows needs none.
+MEASURED_COLUMNS = {
+    "processes": "process_code",
+    "amounts": "estimated_amount",
+    "total": "estimated_amount",
+    "median": "estimated_amount",
+}
+
 MEASURES: Catalog = {
     "records": Measure("rows"),
     "total_processes": Measure("processes"),
@@ -102,7 +112,6 @@ def evaluate_levels(
     filters = filters or {}
     needed = base_measures(measures, catalog)
     context = {*_attributes(levels), *filters}
-    facts = star.facts_with(*context, *(name for m in needed.values() for name in m.where))
 
     unreplaced: dict[str, Measure] = {}
     by_replaced = {frozenset(): unreplaced}
@@ -112,13 +121,15 @@ def evaluate_levels(
         # Something has to list the groups that have facts.
         unreplaced["_rows"] = Measure("rows")
 
-    result = None
-    for replaced, chosen in by_replaced.items():
+    def aggregate(replaced: frozenset[str]) -> DataFrame:
         own_levels = {name: [a for a in by if a not in replaced] for name, by in levels.items()}
-        passing = facts.where(_condition({a: filters[a] for a in filters if a not in replaced}))
-        figures = _aggregate(passing, chosen, own_levels)
-        keys = ["level", *_attributes(own_levels)]
-        result = figures if result is None else lookup(result, figures, keys)
+        own_filters = {a: wanted for a, wanted in filters.items() if a not in replaced}
+        return _aggregate(star, by_replaced[replaced], own_levels, own_filters)
+
+    plans = {", ".join(replaced): partial(aggregate, replaced) for replaced in by_replaced}
+    result, *others = run_together(star.fact.sparkSession, plans).values()
+    for figures in others:
+        result = join_groups(result, figures, [key for key in figures.columns if key not in needed])
     values = {name: _value(name, catalog) for name in measures}
     return result.select("level", *_attributes(levels), *named(**values))
 
@@ -159,60 +170,84 @@ def _at_each_level(rows: DataFrame, levels: Levels) -> DataFrame:
     return rows.select(variants, *(name for name in rows.columns if name not in attributes))
 
 
-def _aggregate(facts: DataFrame, measures: Mapping[str, Measure], levels: Levels) -> DataFrame:
-    """Each family of aggregates has its own plan, which reads and shuffles only what it needs."""
+def _aggregate(
+    star: Star, measures: Mapping[str, Measure], levels: Levels, filters: Filters
+) -> DataFrame:
+    """Each family of aggregates has its own plan, which reads and shuffles only what it needs.
+
+    Distinct codes are counted as rows, less the surplus rows of the codes that repeat.
+    """
+    attributes = _attributes(levels)
+    keys = ["level", *attributes]
+    used = [*attributes, *filters, *(name for m in measures.values() for name in m.where)]
 
     def family(*aggregates: str) -> dict[str, Measure]:
         return {name: m for name, m in measures.items() if m.aggregate in aggregates}
 
-    attributes, parts = _attributes(levels), []
-    if additive := family("rows", "amounts", "total"):
-        parts.append(_sums(facts, additive, levels))
-    if distinct := family("processes"):
-        parts.append(_distinct_counts(facts, distinct, levels))
-    for name, measure in family("median").items():
-        amount = F.col("estimated_amount").alias("amount")
-        amounts = facts.where(_condition(measure.where)).select(*attributes, amount)
-        at_levels = _at_each_level(amounts, levels)
-        parts.append(exact_median(at_levels, ["level", *attributes], "amount", name))
+    def passing(fact: DataFrame) -> DataFrame:
+        return star.describe(fact, used).where(_condition(filters))
+
+    def surplus() -> DataFrame:
+        # Finding the repeated codes first pays once each row would be expanded to several levels.
+        fact = without_singles(star.fact, "process_code") if len(levels) > 1 else star.fact
+        return _surplus_rows(passing(fact), family("processes"), levels)
+
+    spark, facts = star.fact.sparkSession, passing(star.fact)
+    plans = {name: partial(_median, facts, name, m, levels) for name, m in family("median").items()}
+    if additive := family("rows", "processes", "amounts", "total"):
+        plans["_sums"] = partial(_sums, facts, additive, levels)
+    if family("processes"):
+        plans["_surplus"] = surplus
+    parts = list(run_together(spark, plans).values())
     if grand_totals := [{"level": level} for level, by in levels.items() if not by]:
         # A grand total is reported even when there are no facts.
-        parts.append(constant_rows(facts.sparkSession, grand_totals, "level string"))
-    return side_by_side(parts, ["level", *attributes]) if len(parts) > 1 else parts[0]
+        parts.append(constant_rows(spark, grand_totals, "level string"))
+    figures = side_by_side(parts, keys) if len(parts) > 1 else parts[0]
+    distinct = {name: f"{name} - nvl({name}_surplus, 0) AS {name}" for name in family("processes")}
+    return figures.selectExpr(*keys, *(distinct.get(name, name) for name in measures))
+
+
+def _counted(measure: Measure) -> Column:
+    """What a fact gives to a measure; null if it does not count."""
+    return F.when(_condition(measure.where), F.expr(MEASURED_COLUMNS.get(measure.aggregate, "1")))
+
+
+def _median(facts: DataFrame, name: str, measure: Measure, levels: Levels) -> DataFrame:
+    attributes = _attributes(levels)
+    counted = facts.where(_condition(measure.where))
+    amounts = counted.selectExpr(*attributes, f"{MEASURED_COLUMNS['median']} AS amount")
+    return exact_median(_at_each_level(amounts, levels), ["level", *attributes], "amount", name)
 
 
 def _sums(facts: DataFrame, measures: Mapping[str, Measure], levels: Levels) -> DataFrame:
     """Counts and totals, which every level can add up from the finest groups."""
-    partial, final = {}, {}
+    finest, added = {}, {}
     for name, measure in measures.items():
-        value = F.lit(1) if measure.aggregate == "rows" else F.col("estimated_amount")
         is_total = measure.aggregate == "total"
-        partial[name] = (F.sum if is_total else F.count)(F.when(_condition(measure.where), value))
-        final[name] = total(name) if is_total else F.sum(name)
+        finest[name] = (F.sum if is_total else F.count)(_counted(measure))
+        added[name] = total(name) if is_total else F.sum(name)
     attributes = _attributes(levels)
-    finest = facts.groupBy(*attributes).agg(*named(**partial))
-    return _at_each_level(finest, levels).groupBy("level", *attributes).agg(*named(**final))
+    groups = _at_each_level(facts.groupBy(*attributes).agg(*named(**finest)), levels)
+    return groups.groupBy("level", *attributes).agg(*named(**added))
 
 
-def _distinct_counts(
-    facts: DataFrame, measures: Mapping[str, Measure], levels: Levels
-) -> DataFrame:
-    """Any number of distinct counts from one grouping by process code.
+def _surplus_rows(facts: DataFrame, measures: Mapping[str, Measure], levels: Levels) -> DataFrame:
+    """Per group and measure, the rows beyond each code's first, from one grouping by code.
 
-    Several ``count_distinct`` calls would each copy every row. Instead a code is marked with the
-    measures that it counts for, and the marks are counted.
+    Several ``count_distinct`` calls would each copy every row.
     """
-    attributes, code = _attributes(levels), F.col("process_code")
-    marks = {name: F.bool_or(_condition(m.where) & code.isNotNull()) for name, m in measures.items()}
-    codes = facts.groupBy(*attributes, code.alias("_code")).agg(*named(**marks))
+    attributes, code = _attributes(levels), F.col("process_code").alias("_code")
+    counts = {name: F.count(_counted(measure)) for name, measure in measures.items()}
+    codes = facts.groupBy(*attributes, code).agg(*named(**counts))
     if len(levels) > 1:
         # A code now has one row per combination of attributes, however often it occurred. With
-        # those rows in one task, it is made distinct at every level without a further shuffle.
+        # those rows in one task, they are added up at every level without a further shuffle.
         codes = (
             _at_each_level(codes.repartition("_code"), levels)
             .groupBy("level", *attributes, "_code")
-            .agg(*(F.bool_or(name).alias(name) for name in marks))
+            .agg(*(F.sum(name).alias(name) for name in counts))
         )
     else:
         codes = _at_each_level(codes, levels)
-    return codes.groupBy("level", *attributes).agg(*(F.count_if(name).alias(name) for name in marks))
+    surplus = (F.expr(f"sum(greatest({name} - 1, 0)) AS {name}_surplus") for name in counts)
+    return codes.groupBy("level", *attributes).agg(*surplus)

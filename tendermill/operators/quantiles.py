@@ -22,6 +22,8 @@ CELLS_PER_LOG_UNIT = 16
 SPLITS_PER_RANGE = 4096
 MAX_ROWS_PER_RANGE = 2_000_000
 
+_HOLDS_RANK = "rank > rows_before AND rank <= rows_before + rows"
+
 
 def values_at_ranks(
     rows: DataFrame,
@@ -29,63 +31,68 @@ def values_at_ranks(
     value: str,
     ranks: Callable[[Column], Column],
     running_totals: bool = False,
+    cells_per_log_unit: int = CELLS_PER_LOG_UNIT,
     max_rows_per_range: int = MAX_ROWS_PER_RANGE,
 ) -> DataFrame:
     """The values at chosen places in each group's ascending order. Nulls are left out.
 
-    ``ranks`` maps a group's size to an array of ranks from 1. The result has the keys,
-    ``group_rows``, ``rank`` and ``value``, and on request the ``running_total`` up to that rank.
+    ``ranks`` maps a group's size to an array of ranks from 1; many ranks call for finer cells. The
+    result has the keys, ``group_rows``, ``rank`` and ``value``, and on request the
+    ``running_total`` up to that rank.
     """
-    number, low, high, rank = map(F.col, ("value", "low", "high", "rank"))
-    cell = F.floor(F.signum(number) * F.log1p(F.abs(number)) * CELLS_PER_LOG_UNIT)
-    values = rows.select(*keys, F.col(value).alias("value")).dropna(subset="value")
-    values = values.withColumn("cell", cell)
-    sums = {"rows": F.count("*")} | ({"total": F.sum(number)} if running_totals else {})
-    extent = named(low=F.min(number), high=F.max(number), **sums)
-    offsets = [f"{name}_before" for name in sums]
-    each_rank = F.explode(F.array_distinct(ranks(F.col("group_rows"))))
-
-    def with_ranks_inside(ranges: DataFrame) -> DataFrame:
-        ranked = ranges.withColumn("rank", each_rank)
-        return ranked.where("rank > rows_before AND rank <= rows_before + rows")
-
-    in_group = Window.partitionBy(*keys).orderBy(low)
-    whole_group = in_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranges = values.groupBy(*keys, "cell").agg(*extent).withColumns({
-        "group_rows": F.sum("rows").over(whole_group),
-        **{f"{name}_before": F.sum(name).over(in_group) - F.col(name) for name in sums},
-    })
-    in_parent = Window.partitionBy(*keys, "rows_before").orderBy(low)
-    shifted = {
-        offset: F.col(offset) + F.sum(name).over(in_parent) - F.col(name)
-        for name, offset in zip(sums, offsets)
-    }
-
-    settled = False
-    while not settled:
+    cell = f"floor(signum(value) * log1p(abs(value)) * {cells_per_log_unit}) AS cell"
+    values = rows.selectExpr(*keys, f"{value} AS value").where("value IS NOT NULL")
+    values = values.selectExpr("*", cell)
+    sums = {"rows": "count(*)"} | ({"total": "sum(value)"} if running_totals else {})
+    ranges = _cells(values, keys, sums)
+    ranges = ranges.withColumn("ranks", F.array_distinct(ranks(F.col("group_rows"))))
+
+    while True:
+        holding = ranges.withColumn("ranks", F.expr(f"filter(ranks, rank -> {_HOLDS_RANK})"))
         wanted = materialize(
-            with_ranks_inside(ranges).drop("rank").distinct(),
-            fullest=F.max(F.when(low < high, F.col("rows"))),
+            holding.where("size(ranks) > 0"), fullest=F.expr("max(if(low < high, rows, 0))")
         )
-        inside = lookup(values, wanted.frame, [*keys, "cell"], "inner")
-        inside = inside.where(number.between(low, high))
-        settled = (wanted.metrics["fullest"] or 0) <= max_rows_per_range
-        if settled:
-            part = number
-        else:
-            inside = materialize(inside).frame
-            values = inside.select(*keys, "value", "cell")
-            across = F.try_divide((number - low).cast("double"), (high - low).cast("double"))
-            part = F.floor(across * SPLITS_PER_RANGE)
-        parts = inside.groupBy(*keys, "cell", "group_rows", *offsets, part.alias("part"))
-        ranges = parts.agg(*extent).drop("part").withColumns(shifted)
-
-    # Each range now holds the copies of a single value.
-    answers = {"value": low}
+        inside = lookup(values, wanted.frame, [*keys, "cell"], "inner", null_matches=True)
+        inside = inside.where("value BETWEEN low AND high")
+        if (wanted.metrics["fullest"] or 0) <= max_rows_per_range:
+            break
+        inside = materialize(inside).frame
+        values = inside.select(*values.columns)
+        across = "try_divide(double(value - low), double(high - low))"
+        ranges = _parts(inside, keys, sums, f"floor({across} * {SPLITS_PER_RANGE})")
+
+    answers = ["low AS value"]
     if running_totals:
-        copies = (rank - F.col("rows_before")).cast("decimal(16,0)")
-        answers["running_total"] = F.col("total_before") + copies * low
-    return with_ranks_inside(ranges).select(*keys, "group_rows", "rank", *named(**answers))
+        copies = "cast(rank - rows_before AS decimal(16,0))"
+        answers.append(f"total_before + {copies} * low AS running_total")
+    each_value = _parts(inside, keys, sums, "value").selectExpr("*", "explode(ranks) AS rank")
+    return each_value.where(_HOLDS_RANK).selectExpr(*keys, "group_rows", "rank", *answers)
+
+
+def _extent(sums: Mapping[str, str]) -> list[Column]:
+    figures = {"low": "min(value)", "high": "max(value)", **sums}
+    return [F.expr(f"{figure} AS {name}") for name, figure in figures.items()]
+
+
+def _cells(values: DataFrame, keys: Sequence[str], sums: Mapping[str, str]) -> DataFrame:
+    """One range per group and cell: its ``low``, ``high``, sums, and the sums before it."""
+    in_order = Window.partitionBy(*keys).orderBy("low")
+    whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return values.groupBy(*keys, "cell").agg(*_extent(sums)).withColumns({
+        "group_rows": F.sum("rows").over(whole_group),
+        **{f"{name}_before": F.sum(name).over(in_order) - F.col(name) for name in sums},
+    })
+
+
+def _parts(inside: DataFrame, keys: Sequence[str], sums: Mapping[str, str], part: str) -> DataFrame:
+    """The finer ranges into which an expression that rises with the value cuts each range."""
+    inherited = [*keys, "cell", "group_rows", "ranks", *(f"{name}_before" for name in sums)]
+    in_order = Window.partitionBy(*keys, "rows_before").orderBy("low")
+    parts = inside.groupBy(*inherited, F.expr(f"{part} AS part")).agg(*_extent(sums))
+    return parts.drop("part").withColumns({
+        f"{name}_before": F.col(f"{name}_before") + F.sum(name).over(in_order) - F.col(name)
+        for name in sums
+    })
 
 
 def exact_quantiles(

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tendermill.operators.joins import broadcast_if_small
+from tendermill.operators.joins import lookup
 from tendermill.operators.reshape import named
 from tendermill.sources.scratch import materialize
 
@@ -39,7 +39,7 @@ def state_runs(events: DataFrame, key: str, order: Sequence[str], state: str) ->
         edge_runs=F.array(F.min("run_no"), F.max("run_no")),
     ))
     inner = (
-        runs.frame.join(broadcast_if_small(shifts), ["range", key], "left")
+        lookup(runs.frame, shifts, ["range", key])
         .where(~F.coalesce(F.array_contains("edge_runs", F.col("run_no")), F.lit(False)))
         .withColumn("run_no", F.col("run_no") + F.coalesce("shift", F.lit(0)))
     )

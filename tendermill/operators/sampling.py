@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tendermill.functions.text import quoted
-from tendermill.operators.joins import broadcast_if_small
+from tendermill.operators.joins import lookup
 from tendermill.sources.scratch import materialize
 
 
@@ -34,5 +34,5 @@ def sample_rows(rows: DataFrame, size: int, seed: int) -> DataFrame:
         .groupBy("_row")
         .agg(F.count("*").alias("_times"))
     )
-    chosen = marked.join(broadcast_if_small(materialize(drawn).frame), "_row").distinct()
+    chosen = lookup(marked, materialize(drawn).frame, ["_row"], "inner").distinct()
     return chosen.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(*columns)

@@ -6,7 +6,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame
 
-from tendermill.operators.joins import broadcast_if_small
+from tendermill.operators.joins import lookup
 from tendermill.schema import FACT, TABLE_SCHEMAS, declared
 
 # Foreign key of the fact -> its dimension table.
@@ -41,8 +41,7 @@ class Star:
         for key, table in DIMENSION_KEYS.items():
             columns = [name for name in TABLE_SCHEMAS[table].names[1:] if name in wanted]
             if columns:
-                dimension = broadcast_if_small(self.tables[table])
-                rows = rows.join(dimension.select(key, *columns), key, how)
+                rows = lookup(rows, self.tables[table].select(key, *columns), [key], how)
         return rows
 
     def facts_with(self, *attributes: str, how: str = "left") -> DataFrame:

@@ -1,11 +1,13 @@
 """The checking job: every quality report on the star, saved beside it."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tendermill.reports import star_checks
 from tendermill.schema import FACT
+from tendermill.session import run_together
 from tendermill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -19,11 +21,11 @@ def quality_reports(warehouse: Warehouse) -> dict[str, DataFrame]:
     """The quality summary, the currency distribution and the flag shares, by table name."""
     warehouse.require_ready()
     fact = warehouse[FACT]
-    return {
-        QUALITY: star_checks.quality_summary(warehouse),
-        CURRENCIES: star_checks.distribution_by_currency(fact),
-        FLAG_SHARES: star_checks.flag_shares(fact),
-    }
+    return run_together(warehouse.spark, {
+        QUALITY: partial(star_checks.quality_summary, warehouse),
+        CURRENCIES: partial(star_checks.distribution_by_currency, fact),
+        FLAG_SHARES: partial(star_checks.flag_shares, fact),
+    })
 
 
 def check_warehouse(warehouse: Warehouse) -> dict[str, DataFrame]:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tendermill.operators.joins import lookup
 from tendermill.operators.reshape import constant_rows, stack
 from tendermill.schema import TABLE_SCHEMAS
 from tendermill.sources.sql_catalog import register
@@ -46,4 +45,4 @@ def describe_warehouse(warehouse: Warehouse) -> DataFrame:
         "table_name string, column_name string, data_type string, required boolean, max_length int"
     )
     sizes = count_rows(warehouse, {name: name for name in TABLE_SCHEMAS}, "table_name")
-    return lookup(constant_rows(warehouse.spark, columns, schema), sizes, ["table_name"])
+    return constant_rows(warehouse.spark, columns, schema).join(sizes, "table_name", "left")

@@ -15,7 +15,7 @@ from tendermill.operators.cleaning import STANDARD_RULES, Rules
 from tendermill.operators.constraints import require_constraints
 from tendermill.operators.dimensions import dimension_tables, merge_members
 from tendermill.operators.facts import map_to_keys
-from tendermill.operators.joins import broadcast_if_small
+from tendermill.operators.joins import lookup
 from tendermill.operators.ranking import newest_versions
 from tendermill.operators.staging import accepted, refused, stage_updates
 from tendermill.operators.star import DIMENSION_KEYS
@@ -50,9 +50,9 @@ def _merge_by_code(warehouse: Warehouse, name: str, code: str, drafts: Drafts) -
     A scan of the code column finds the folders with rows to replace. Only those are rewritten.
     """
     table, loaded = warehouse.table(name), drafts[name]
-    old, loaded_codes = table.read(), table.read(loaded).select(code)
+    old, loaded_codes = table.read(), materialize(table.read(loaded).select(code).distinct())
     placed = old.select(code, folder_of_row().alias("folder"))
-    matches = placed.join(broadcast_if_small(loaded_codes), code, "left_semi")
+    matches = lookup(placed, loaded_codes.frame, [code], "left_semi")
     replaced = materialize(
         matches.groupBy(code, "folder").count(),
         old_rows=F.sum("count"),
@@ -61,13 +61,11 @@ def _merge_by_code(warehouse: Warehouse, name: str, code: str, drafts: Drafts) -
     replaced_codes, replaced_rows = replaced.frame.select(code), replaced.metrics["old_rows"] or 0
 
     def others(rows: DataFrame) -> DataFrame:
-        remaining = rows.join(broadcast_if_small(replaced_codes), code, "left_anti")
-        return remaining.selectExpr(*rows.columns)
+        return lookup(rows, replaced_codes, [code], "left_anti").selectExpr(*rows.columns)
 
     found = run_together(warehouse.spark, {
         "remainder": lambda: table.rewritten(replaced.metrics["folders"], others),
         "old_rows": old.count,
-        "loaded_codes": loaded_codes.distinct().count,
         "replaced_codes": replaced_codes.distinct().count,
     })
     merged = found["remainder"].plus(loaded)
@@ -80,7 +78,7 @@ def _merge_by_code(warehouse: Warehouse, name: str, code: str, drafts: Drafts) -
         replaced_rows=replaced_rows,
         loaded_rows=loaded.rows,
         final_rows=final_rows,
-        inserted_codes=found["loaded_codes"] - found["replaced_codes"],
+        inserted_codes=loaded_codes.rows - found["replaced_codes"],
         replaced_codes=found["replaced_codes"],
         quarantined_rows=sum(draft.rows for other, draft in drafts.items() if other != name),
     )
@@ -161,12 +159,13 @@ def undo_repeated_append(warehouse: Warehouse) -> DataFrame:
 def compact(warehouse: Warehouse, name: str) -> list[str]:
     """Rewrite a table as well-sized files, and return the folders that it no longer uses.
 
-    Run it while no other job, and no stream, is writing the table.
+    Run it while no other job is writing the table. A stopped stream can be resumed afterwards, as
+    the rewritten rows keep the label of its last batch.
     """
     table = warehouse.table(name)
     layout = [table.partition_column] if table.partition_column else []
     current = table.base()
-    draft = table.draft(table.read(current).hint("rebalance", *layout))
+    draft = table.draft(table.read(current).hint("rebalance", *layout), current.last_label)
     reconcile(name, table.read(current).count(), draft.rows)
     table.publish(draft, **current.notes)
     return table.unused_folders()

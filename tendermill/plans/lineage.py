@@ -6,8 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tendermill.operators.joins import lookup
-from tendermill.operators.measures import MEASURES, Ratio
+from tendermill.operators.measures import MEASURED_COLUMNS, MEASURES, Ratio
 from tendermill.operators.reshape import constant_rows, metric_rows, named, stack
 from tendermill.schema import (
     DATE_PARTS,
@@ -86,8 +85,7 @@ def _measure_derivations() -> Iterator[tuple[Node, Derivation]]:
             parts = (measure.numerator, measure.denominator)
             rule, inputs = " over ".join(parts), [(MEASURE_TABLE, part) for part in parts]
         else:
-            read = {"rows": "fact_id", "processes": "process_code"}
-            columns = [read.get(measure.aggregate, "estimated_amount"), *measure.where]
+            columns = [MEASURED_COLUMNS.get(measure.aggregate, "fact_id"), *measure.where]
             conditions = "".join(f" with {a} = {value}" for a, value in measure.where.items())
             rule, inputs = measure.aggregate + conditions, [(FACT, column) for column in columns]
         yield (MEASURE_TABLE, name), Derivation(rule, tuple(inputs))
@@ -104,7 +102,7 @@ def ancestry(node: Node) -> list[Node]:
 
 def _contents(rows: DataFrame, table: str) -> DataFrame:
     """Per column of a table on files: its filled rows, and what identifies the files."""
-    file = F.struct("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    file = F.struct(*(f"_metadata.file_{fact}" for fact in ("path", "size", "modification_time")))
     filled = {name: F.count(name) for name in rows.columns}
     per_file = rows.groupBy(file.alias("_file")).agg(*named(table_rows=F.count("*"), **filled))
     return per_file.agg(
@@ -150,7 +148,7 @@ def record_lineage(warehouse: Warehouse, export_path: str) -> DataFrame:
 
     stored = ["stored_table", "stored_column"]
     contents = stack(_contents(warehouse[name], name) for name in TABLE_SCHEMAS)
-    catalog = lookup(described, contents, stored).withColumns({
+    catalog = described.join(contents, stored, "left").withColumns({
         "run_id": F.coalesce("run_id", F.concat(F.lit("files-"), "fingerprint")),
         "source_path": F.lit(Location(spark, export_path).qualified()),
         "source_files": F.lit(count_files(spark, export_path)),

@@ -12,6 +12,9 @@ from tendermill.operators.star import Star
 from tendermill.schema import MONEY_TOTAL
 from tendermill.sources.scratch import materialize
 
+# Cells of 0.1%, so that few rows share a cell with a band's edge. All amounts fill under 40,000.
+_FINE_CELLS = 1024
+
 
 def concentration(fact: DataFrame, bands: int = 100) -> DataFrame:
     """The non-negative DOP amounts, largest first, cut into bands of equally many rows.
@@ -27,7 +30,9 @@ def concentration(fact: DataFrame, bands: int = 100) -> DataFrame:
         last_ranks = F.transform(steps, lambda band: whole_quotient(size * band, bands))
         return F.concat(last_ranks, F.transform(last_ranks, lambda rank: rank + 1))
 
-    edges = values_at_ranks(negated, [], "negated", band_edges, running_totals=True)
+    edges = values_at_ranks(
+        negated, [], "negated", band_edges, running_totals=True, cells_per_log_unit=_FINE_CELLS
+    )
     rank, value = F.col("rank"), -F.col("value")
     through = (-F.col("running_total")).cast(MONEY_TOTAL)
     band = (whole_quotient(rank * bands - 1, F.col("group_rows")) + 1).cast("int")
@@ -53,7 +58,7 @@ def outliers(star: Star, spreads: int = 3) -> DataFrame:
     fence = F.col("q3") + spreads * (F.col("q3") - F.col("q1"))
     fences = materialize(quartiles.withColumn("upper_fence", fence)).frame
     return (
-        lookup(facts, fences, peers, "inner")
+        lookup(facts, fences, peers, "inner", null_matches=True)
         .where(F.col("estimated_amount") > F.col("upper_fence"))
         .select(
             *("fact_id", "process_code", *peers, "estimated_amount"),

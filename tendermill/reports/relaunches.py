@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tendermill.functions.text import null_if_empty
 from tendermill.operators.cleaning import trim_text
 from tendermill.operators.components import linked_groups
-from tendermill.operators.joins import broadcast_if_small, lookup
+from tendermill.operators.joins import lookup
+from tendermill.operators.repeats import without_singles
 from tendermill.operators.reshape import named
 
 
@@ -15,10 +16,10 @@ def process_clusters(raw: DataFrame) -> DataFrame:
     pairs = trim_text(raw.select("codigo_proceso", "url")).select(
         *named(process_code=null_if_empty("codigo_proceso"), url=null_if_empty("url"))
     )
-    linked = linked_groups(pairs, "process_code", "url")
+    linked = linked_groups(without_singles(pairs, "url"), "process_code", "url")
     clusters = linked.groupBy("group").agg(*named(least=F.min("process_code"), size=F.count("*")))
     codes = pairs.select("process_code").distinct().dropna()
-    members = broadcast_if_small(lookup(linked, clusters, ["group"]))
+    members = lookup(linked, clusters, ["group"])
     return codes.join(members, "process_code", "left").select("process_code", *named(
         cluster_code=F.coalesce("least", "process_code"),
         cluster_size=F.coalesce("size", F.lit(1)),

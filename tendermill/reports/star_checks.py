@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from tendermill.functions.amounts import dop_amount, mean, or_zero, percentage, total
 from tendermill.operators.cleaning import in_currency
-from tendermill.operators.joins import broadcast_if_small
+from tendermill.operators.joins import lookup
 from tendermill.operators.quantiles import exact_median
 from tendermill.operators.ranking import ranked
+from tendermill.operators.repeats import without_singles
 from tendermill.operators.reshape import named, side_by_side
 from tendermill.operators.star import DIMENSION_KEYS, Tables
 from tendermill.schema import FACT, FACT_COLUMNS, STAGING
@@ -45,8 +46,7 @@ def orphans(tables: Tables) -> DataFrame:
     """Per dimension, the facts whose key is null or has no row there."""
     rows, counts = _key_combinations(tables[FACT]), []
     for (key, table), name in zip(DIMENSION_KEYS.items(), ("units", "modalities", "statuses")):
-        known = broadcast_if_small(tables[table]).select(key, F.lit(True).alias(name))
-        rows = rows.join(known, key, "left")
+        rows = lookup(rows, tables[table].select(key, F.lit(True).alias(name)), [key])
         unknown = F.sum(F.when(F.col(name).isNull(), F.col("count")))
         counts.append(F.coalesce(unknown, F.lit(0)).alias(f"orphan_{name}"))
     return rows.agg(*counts)
@@ -123,7 +123,7 @@ def flag_shares(fact: DataFrame) -> DataFrame:
 
 def repeated_codes(fact: DataFrame) -> DataFrame:
     """Codes with several facts, and the DOP that all but the last of those add to the total."""
-    versions = fact.groupBy(*FACT_COLUMNS[1:]).agg(*named(
+    versions = without_singles(fact, "process_code").groupBy(*FACT_COLUMNS[1:]).agg(*named(
         rows=F.count("*"),
         first_id=F.min("fact_id"),
         last_id=F.max("fact_id"),

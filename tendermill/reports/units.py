@@ -145,7 +145,7 @@ def institutions(staging: DataFrame) -> DataFrame:
     )
     names = materialize(spellings).frame
     codes = names.groupBy("unit_code").agg(F.sum("count").alias("rows"))
-    grouped = lookup(codes, linked_groups(names, "unit_code", "name"), ["unit_code"])
+    grouped = codes.join(linked_groups(names, "unit_code", "name"), "unit_code", "left")
     grouped = grouped.withColumn("group", F.coalesce("group", "unit_code"))
     sizes = grouped.groupBy("group").agg(*named(
         institution_code=F.min("unit_code"),

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tendermill.operators.joins import broadcast_if_small
+from tendermill.operators.joins import lookup
 from tendermill.operators.reshape import named
 from tendermill.sources.csv_files import RECORDS_PER_FILE
 from tendermill.sources.scratch import materialize, scratch_path
@@ -32,7 +32,7 @@ def unpack(archive: DataFrame, records_per_part: int = RECORDS_PER_FILE) -> str:
         record_text=F.col("header"),
     ))
     data = (
-        archive.join(broadcast_if_small(files.drop("header")), "file_id")
+        lookup(archive, files.drop("header"), ["file_id"], "inner")
         .where(F.col("record_no") > F.col("header_no"))
         .withColumn("part", F.pmod(F.xxhash64("record_no"), "parts"))
     )

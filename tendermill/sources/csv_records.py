@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tendermill.errors import DataQualityError
 from tendermill.functions.csv_text import ends_in_quotes
-from tendermill.operators.joins import broadcast_if_small
+from tendermill.operators.joins import lookup
 from tendermill.operators.reshape import named
 from tendermill.sources.scratch import materialize
 
@@ -27,9 +27,10 @@ _BEFORE = (Window.unboundedPreceding, -1)
 def read_records(spark: SparkSession, patterns: Sequence[str], larger_than: int = 0) -> DataFrame:
     """``file``, ``record_no`` from 0 and ``record_text`` for the files above a size in bytes."""
     text = spark.read.text(list(patterns), lineSep="\n", recursiveFileLookup=True)
-    lines = materialize(_numbered_lines(text.where(F.col("_metadata.file_size") > larger_than))).frame
+    large = text.where(F.col("_metadata.file_size") > larger_than)
+    lines = materialize(_numbered_lines(large)).frame
     placed = (
-        lines.join(broadcast_if_small(_block_starts(lines)), ["file", "block"])
+        lookup(lines, _block_starts(lines), ["file", "block"], "inner")
         .withColumn("place", _actual_case())
         .withColumn("record_no", F.col("offset") + F.col("place.records_before"))
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tendermill.errors import MissingColumnsError
 from tendermill.functions.csv_text import ends_in_quotes, fields, header_names
 from tendermill.functions.text import null_if_missing
-from tendermill.operators.joins import broadcast_if_small
+from tendermill.operators.joins import lookup
 from tendermill.operators.reshape import named, stack, with_computed, with_many
 from tendermill.sources.csv_files import DIALECT
 from tendermill.sources.csv_records import read_records
@@ -133,7 +133,7 @@ class Delivery:
         ))
         surplus = F.size("fields") > F.col("width")
         reason = F.when(~F.col("is_valid"), MISSING_COLUMNS).when(surplus, SURPLUS_FIELDS)
-        laid_out = self.records.join(broadcast_if_small(layouts), "file")
+        laid_out = lookup(self.records, layouts, ["file"], "inner")
         by_name = with_computed(laid_out, refusal_reason=reason).selectExpr(
             *(f"get(fields, places[{index}] - 1) AS {name}" for index, name in enumerate(columns)),
             "struct(file, fields) AS origin",
@@ -168,7 +168,8 @@ def _first_lines(spark: SparkSession, patterns: Sequence[str]) -> DataFrame:
         line_no=F.monotonically_increasing_id(),
     ))
     # With mode() among the aggregates, Spark groups by hashing instead of sorting every line.
-    return lines.groupBy("file").agg(*named(bytes=F.mode("bytes"), header=F.min_by("value", "line_no")))
+    first = named(bytes=F.mode("bytes"), header=F.min_by("value", "line_no"))
+    return lines.groupBy("file").agg(*first)
 
 
 def _parsed_by_spark(

@@ -38,6 +38,12 @@ class Version:
     def loads(self) -> set[str]:
         return {folder.partition("/")[0] for folder in self.folders}
 
+    @property
+    def last_label(self) -> str | None:
+        """The label under which the newest folder was written."""
+        newest = self.folders[-1].partition("/")[0] if self.folders else ""
+        return newest.removeprefix("load=").rpartition("-")[0] or None
+
     def without(self, folders: Collection[str]) -> "Version":
         return replace(self, folders=[name for name in self.folders if name not in folders])
 

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tendermill.operators.joins import broadcast_if_small
+from tendermill.operators.joins import lookup
 from tendermill.operators.ranking import newest_versions
 from tendermill.sources.tables import Table
 
@@ -28,8 +28,7 @@ class ProcessVersions:
         """The current version of all processes, or of those whose codes occur in ``of``."""
         rows = self.table.read()
         if of is not None:
-            codes = broadcast_if_small(of.select("process_code"))
-            rows = rows.join(codes, "process_code", "left_semi")
+            rows = lookup(rows, of.select("process_code"), ["process_code"], "left_semi")
         return newest_versions(rows, "process_code")
 
     def compact(self) -> None:

@@ -9,9 +9,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tendermill.operators import joins
 from tendermill.operators.components import linked_groups
 from tendermill.operators.quantiles import exact_median, exact_quantiles, values_at_ranks
 from tendermill.operators.ranking import number_rows, ranked
+from tendermill.operators.repeats import without_singles
 from tendermill.operators.runs import state_runs
 from tendermill.operators.sampling import sample_rows
 from tests.comparing import assert_same_rows
@@ -60,6 +62,46 @@ def test_running_totals_count_only_the_copies_up_to_the_rank(spark):
     assert {row.rank: (row.value, row.running_total) for row in found.collect()} == expected
 
 
+@pytest.fixture
+def unbroadcast(scattered, monkeypatch):
+    """A session in which every table counts as too large to broadcast."""
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
+    scattered.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return scattered
+
+
+def skewed(spark):
+    key = "CASE WHEN id % 2 = 0 THEN 7 WHEN id % 5 != 0 THEN id END AS key"
+    table = spark.range(1000).selectExpr("nullif(id, 0) AS key", "-id AS value")
+    return spark.range(7000, numPartitions=7).selectExpr(key, "id"), table
+
+
+@pytest.mark.parametrize("null_matches", [False, True])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_lookup_equals_the_plain_join(unbroadcast, how, null_matches):
+    rows, table = skewed(unbroadcast)
+    values = {key: value for key, value in table.collect() if null_matches or key is not None}
+    expected = {
+        "inner": lambda row: [(*row, values[row.key])] if row.key in values else [],
+        "left": lambda row: [(*row, values.get(row.key))],
+        "left_semi": lambda row: [row] if row.key in values else [],
+        "left_anti": lambda row: [] if row.key in values else [row],
+    }[how]
+    found = joins.lookup(rows, table, ["key"], how, null_matches)
+    assert_same_rows(found, [joined for row in rows.collect() for joined in expected(row)])
+
+
+def test_a_hot_key_is_joined_in_several_tasks(unbroadcast):
+    joined = joins.lookup(*skewed(unbroadcast), ["key"]).withColumn("task", F.spark_partition_id())
+    assert len({row.task for row in joined.collect() if row.key == 7}) > 2
+
+
+def test_single_keys_are_left_out_unless_too_many_repeat(spark):
+    rows = spark.createDataFrame([(key,) for key in ("a", "b", "a", None, None, "c")], "key string")
+    assert_same_rows(without_singles(rows, "key"), [("a",), ("a",), (None,), (None,)])
+    assert_same_rows(without_singles(rows, "key", max_hashes=1), rows)
+
+
 def test_numbering_is_dense_across_partitions(scattered):
     rows = scattered.range(1000).repartition(5)
     numbered = number_rows(rows, [F.desc("id")]).frame
