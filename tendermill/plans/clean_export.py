@@ -23,6 +23,10 @@ from tendermill.sources.tables import Table
 log = logging.getLogger(__name__)
 
 FLAG_VALUES_SHOWN = 10
+
+# The warning picks from this many of a flag's most frequent unexpected spellings.
+FLAG_SPELLINGS_TRACKED = 1000
+
 SAMPLE_ROWS = 1000
 SAMPLE_SEED = 2015
 
@@ -31,7 +35,8 @@ SAMPLE_SEED = 2015
 class CleaningReport:
     """``rows_read`` is the sum of the malformed, the removed and the kept rows.
 
-    ``unexpected_flags`` holds each flag's most frequent values that mean neither yes nor no.
+    ``unexpected_flags`` holds each flag's first values, trimmed and in upper case, that mean
+    neither yes nor no.
     """
 
     rows_read: int
@@ -87,13 +92,13 @@ def _cleaning_metrics() -> dict[str, Column]:
         "well_formed": F.count_if(well_formed),
         "kept": F.count_if(stays),
         "zeros": F.count_if(stays & (F.col("monto_estimado") == 0)),
-        **{name: F.expr(unexpected.format(name, FLAG_VALUES_SHOWN + 1)) for name in FLAG_COLUMNS},
+        **{name: F.expr(unexpected.format(name, FLAG_SPELLINGS_TRACKED)) for name in FLAG_COLUMNS},
     }
 
 
 def _report(metrics: dict) -> CleaningReport:
     flag_values = {
-        name: [value for value, _ in metrics[name] if value is not None][:FLAG_VALUES_SHOWN]
+        name: sorted({text.strip().upper() for text, _ in metrics[name] if text is not None})
         for name in FLAG_COLUMNS
     }
     return CleaningReport(
@@ -102,7 +107,9 @@ def _report(metrics: dict) -> CleaningReport:
         rows_removed=metrics["well_formed"] - metrics["kept"],
         rows_kept=metrics["kept"],
         zero_amounts_kept=metrics["zeros"],
-        unexpected_flags={name: sorted(values) for name, values in flag_values.items() if values},
+        unexpected_flags={
+            name: values[:FLAG_VALUES_SHOWN] for name, values in flag_values.items() if values
+        },
     )
 
 
@@ -130,8 +137,8 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     delivery = Delivery.read(spark, [path], SOURCE_HEADER)
     delivery.require_valid_headers()
     parsed = materialize(delivery.rows().drop("origin"), malformed=F.count("refusal_reason"))
-    if parsed.metrics["malformed"]:
-        log.warning("Skipped %d records of %s with surplus fields", parsed.metrics["malformed"], path)
+    if malformed := parsed.metrics["malformed"]:
+        log.warning("Skipped %d records of %s with surplus fields", malformed, path)
     return accepted(parsed.frame)
 
 

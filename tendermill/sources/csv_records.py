@@ -6,9 +6,13 @@ starts inside a quoted field, so its lines are numbered for both cases. One summ
 then settles which case holds, and only the lines of multi-line records are brought together.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import groupby, pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tendermill.errors import DataQualityError
@@ -20,8 +24,12 @@ from tendermill.sources.scratch import materialize
 # A record that runs on through this many bytes of whole blocks has lost its closing quote.
 MAX_RECORD_BYTES = 64 * 1024 * 1024
 
-_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
-_BEFORE = (Window.unboundedPreceding, -1)
+_PLACE = "struct<starts_open boolean, ends_open boolean, records_before bigint>"
+_NUMBERED_LINES = (
+    "file string, block bigint, line_no bigint, line string, size int, "
+    f"outside {_PLACE}, inside {_PLACE}"
+)
+_ACTUAL_PLACE = "if(starts_inside, inside, outside)"
 
 
 def read_records(spark: SparkSession, patterns: Sequence[str], larger_than: int = 0) -> DataFrame:
@@ -31,7 +39,7 @@ def read_records(spark: SparkSession, patterns: Sequence[str], larger_than: int
     lines = materialize(_numbered_lines(large)).frame
     placed = (
         lookup(lines, _block_starts(lines), ["file", "block"], "inner")
-        .withColumn("place", _actual_case())
+        .withColumn("place", F.expr(_ACTUAL_PLACE))
         .withColumn("record_no", F.col("offset") + F.col("place.records_before"))
     )
     continued = F.col("place.starts_open") | F.col("place.ends_open")
@@ -48,9 +56,42 @@ def read_records(spark: SparkSession, patterns: Sequence[str], larger_than: int
 
 
 def _numbered_lines(text: DataFrame) -> DataFrame:
-    """Each line with its place in its block, for a start ``outside`` and ``inside`` quotes."""
+    """Each line with its place in its block, for a start ``outside`` and ``inside`` quotes.
+
+    A line keeps the quoting state, flips it, or ends the same way regardless, so the state is the
+    last such fixed end and the flips since. A window would shuffle all lines to work that out;
+    here it is done on Arrow batches in the task that reads them.
+    """
+
+    def one_block_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            runs = (pc.run_end_encode(batch[key]).run_ends for key in ("file", "block"))
+            yield from (batch[start:end] for start, end in pairwise([0, *np.union1d(*runs)]))
+
+    def number_block(pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        carried = {"outside": (False, 0), "inside": (True, 0)}
+        for lines in pieces:
+            outside, inside = (lines[case].to_numpy(zero_copy_only=False) for case in carried)
+            flipped = np.logical_xor.accumulate(outside & ~inside)
+            last_fixed = np.maximum.accumulate((outside == inside) * np.arange(1, len(lines) + 1))
+            for case, (was_open, records) in carried.items():
+                ends_open = np.r_[was_open, outside ^ flipped][last_fixed] ^ flipped
+                ended = records + np.cumsum(~ends_open)
+                place = pa.StructArray.from_arrays(
+                    [np.r_[was_open, ends_open[:-1]], ends_open, ended - ~ends_open],
+                    ["starts_open", "ends_open", "records_before"],
+                )
+                lines = lines.drop_columns(case).append_column(case, place)
+                carried[case] = ends_open[-1], ended[-1]
+            yield lines
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = one_block_each(batches)
+        for _, block in groupby(pieces, key=lambda lines: (lines["file"][0], lines["block"][0])):
+            yield from number_block(block)
+
     line = F.col("value")
-    lines = text.select(*named(
+    return text.select(*named(
         file=F.col("_metadata.file_path"),
         block=F.col("_metadata.file_block_start"),
         line_no=F.monotonically_increasing_id(),
@@ -58,61 +99,29 @@ def _numbered_lines(text: DataFrame) -> DataFrame:
         size=F.octet_length(line),
         outside=ends_in_quotes(line, starts_in_quotes=False),
         inside=ends_in_quotes(line, starts_in_quotes=True),
-    ))
-    in_block = Window.partitionBy("file", "block").orderBy("line_no")
-    return _chained(lines, in_block).withColumns({
-        case: F.struct(*named(
-            starts_open=F.lag(case, default=case == "inside").over(in_block),
-            ends_open=F.col(case),
-            records_before=F.count_if(~F.col(case)).over(in_block.rowsBetween(*_BEFORE)),
-        ))
-        for case in ("outside", "inside")
-    })
-
-
-def _chained(pieces: DataFrame, order: WindowSpec) -> DataFrame:
-    """Carry the quoting state through consecutive pieces of text.
-
-    ``outside`` and ``inside`` say whether a piece ends in quotes, given how it starts. In the
-    result they say so given how the first piece starts. A piece keeps the state, flips it, or
-    ends the same way regardless, so the state is the last such fixed end and the flips since.
-    """
-    so_far = order.rowsBetween(*_SO_FAR)
-    outside, inside, flipped = F.col("outside"), F.col("inside"), F.col("flipped")
-    flips = F.count_if(outside & ~inside).over(so_far)
-    fixed = F.last(F.when(outside == inside, outside != flipped), ignorenulls=True).over(so_far)
-    return (
-        pieces.withColumn("flipped", flips.bitwiseAND(1) == 1)
-        .withColumn("fixed", fixed)
-        .withColumns({
-            case: F.coalesce("fixed", F.lit(case == "inside")) != flipped
-            for case in ("outside", "inside")
-        })
-        .drop("flipped", "fixed")
-    )
-
-
-def _actual_case() -> Column:
-    return F.when(F.col("starts_inside"), F.col("inside")).otherwise(F.col("outside"))
+    )).mapInArrow(number, _NUMBERED_LINES)
 
 
 def _block_starts(lines: DataFrame) -> DataFrame:
-    """Per block, whether it ``starts_inside`` quotes and the ``offset`` of its record numbers."""
+    """Per block, whether it ``starts_inside`` quotes and the ``offset`` of its record numbers.
+
+    The state is carried from block to block in the same way as from line to line.
+    """
     last_line = F.max_by(F.struct("outside", "inside"), "line_no")
-    blocks = (
-        lines.groupBy("file", "block")
-        .agg(*named(last_line=last_line, size=F.sum("size")))
-        .withColumns({case: F.col(f"last_line.{case}.ends_open") for case in ("outside", "inside")})
-    )
+    blocks = lines.groupBy("file", "block").agg(*named(last_line=last_line, size=F.sum("size")))
+
     in_file = Window.partitionBy("file").orderBy("block")
+    outside, inside, flipped = map(F.col, ("outside.ends_open", "inside.ends_open", "flipped"))
+    fixed = F.last(F.when(outside == inside, outside != flipped), ignorenulls=True).over(in_file)
     ended = F.col("end.records_before") + (~F.col("end.ends_open")).cast("int")
     one_record = Window.partitionBy("file", "offset")
     starts = (
-        _chained(blocks, in_file)
-        .withColumn("starts_inside", F.lag("outside", default=False).over(in_file))
-        .select("file", "block", "size", "starts_inside", "last_line.*")
-        .withColumn("end", _actual_case())
-        .withColumn("offset", F.sum(ended).over(in_file.rowsBetween(*_SO_FAR)) - ended)
+        blocks.select("file", "block", "size", "last_line.*")
+        .withColumn("flipped", F.count_if(outside & ~inside).over(in_file).bitwiseAND(1) == 1)
+        .withColumn("ends_inside", F.coalesce(fixed, F.lit(False)) != flipped)
+        .withColumn("starts_inside", F.lag("ends_inside", default=False).over(in_file))
+        .withColumn("end", F.expr(_ACTUAL_PLACE))
+        .withColumn("offset", F.sum(ended).over(in_file) - ended)
         .withColumn("run_on", F.sum(F.when(ended == 0, F.col("size"))).over(one_record))
         .select("file", "block", "starts_inside", "offset", "run_on")
     )

@@ -98,7 +98,7 @@ def test_the_job_reports_its_rows_and_keeps_what_it_leaves_out(spark, tmp_path,
     output, quarantine = str(tmp_path / "cleaned"), str(tmp_path / "quarantine")
     report = clean_export(spark, source, output, quarantine_path=quarantine)
 
-    assert report == CleaningReport(5, 1, 1, 3, 1, {"compra_verde": ["quizás"]})
+    assert report == CleaningReport(5, 1, 1, 3, 1, {"compra_verde": ["QUIZÁS"]})
     assert "compra_verde" in caplog.text
     cleaned = read_cleaned(spark, output)
     assert title in column(cleaned, "caratula")

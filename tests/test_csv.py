@@ -26,7 +26,11 @@ whole_and_split = pytest.mark.parametrize("limit", [MAX_UNSPLIT_BYTES, 0], ids=[
 
 @pytest.fixture
 def small_blocks(session_with):
-    return session_with({"spark.sql.files.maxPartitionBytes": "700"})
+    return session_with({
+        "spark.sql.files.maxPartitionBytes": "700",
+        "spark.sql.files.openCostInBytes": "0",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+    })
 
 
 def random_records(seed: int, count: int, widths=(3,), pieces=PIECES) -> list[list[str]]:
@@ -74,6 +78,13 @@ def test_a_split_file_keeps_its_record_numbers_across_blocks(small_blocks, tmp_p
     assert_same_rows(found, [(n, as_csv([record])[:-1]) for n, record in enumerate(records)])
 
 
+def test_files_that_share_a_task_do_not_share_their_quoting_state(small_blocks, tmp_path):
+    for name in "abc":
+        (tmp_path / f"{name}.csv").write_text(f'{name}\n"open\n{name}')
+    found = read_records(small_blocks, [str(tmp_path)]).select("record_no", "record_text")
+    assert_same_rows(found, [row for n in "abc" for row in [(0, n), (1, f'"open\n{n}')]])
+
+
 def test_large_and_small_files_are_each_read_once(spark, tmp_path):
     texts = ["A,B,C\n1,2,3\n", "C,B,A\n" + "6,5,4\n" * 50]
     assert column(delivered(spark, tmp_path, texts, limit=100).rows(), "a") == ["1"] + ["4"] * 50
