@@ -17,11 +17,11 @@ from tendermill.operators.constraints import require_constraints
 from tendermill.operators.dimensions import require_mapped, unmapped_members
 from tendermill.operators.measures import MEASURES, evaluate
 from tendermill.operators.star import DIMENSION_ATTRIBUTES, Star
-from tendermill.plans import clean_export, incremental
+from tendermill.plans import clean_export, incremental, maintenance
 from tendermill.plans.check_warehouse import check_warehouse
 from tendermill.plans.create_warehouse import create_warehouse
 from tendermill.plans.explore_export import explore_export
-from tendermill.plans.full_refresh import STAGES, FullRefresh
+from tendermill.plans.full_refresh import STAGES, FullRefresh, account_for_rows
 from tendermill.plans.lineage import record_lineage
 from tendermill.plans.load_database import load_database
 from tendermill.plans.load_staging import load_staging
@@ -74,6 +74,7 @@ def _command(name: str, *arguments: Argument) -> Callable[[Command], Command]:
 
 WAREHOUSE = _argument("warehouse", "folder of the warehouse")
 EXPORT = _argument("export", "source CSV file or folder, or a .parquet table")
+FEED = _argument("feed", "change feed, as Parquet")
 APPEND = _switch("--append", "add to the table instead of replacing its rows")
 STRICT = _switch("--strict", "stop at faulty rows instead of quarantining or reporting them")
 RULES = (
@@ -196,7 +197,20 @@ def _full_refresh(spark, args):
     return FullRefresh(warehouse, raw, _rules(args)).run(args.stop_after)
 
 
-@_command("upsert-staging", WAREHOUSE, _argument("feed", "change feed, as Parquet"), *RULES)
+@_command("account", WAREHOUSE)
+def _account(spark, args):
+    """Show where the export's rows ended up in the last full refresh, and why."""
+    return account_for_rows(Warehouse(spark, args.warehouse)).orderBy(F.desc("records"))
+
+
+@_command("apply-changes", WAREHOUSE, FEED, *RULES)
+def _apply_changes(spark, args):
+    """Carry the change feed through staging and the dimensions into the fact."""
+    feed = spark.read.parquet(args.feed)
+    return incremental.apply_changes(Warehouse(spark, args.warehouse), feed, _rules(args))
+
+
+@_command("upsert-staging", WAREHOUSE, FEED, *RULES)
 def _upsert_staging(spark, args):
     """Merge each process's newest version from the change feed into staging."""
     feed = spark.read.parquet(args.feed)
@@ -225,13 +239,19 @@ def _reload_year(spark, args):
 @_command("undo-append", WAREHOUSE)
 def _undo_append(spark, args):
     """Keep one copy of each staging row."""
-    incremental.undo_repeated_append(Warehouse(spark, args.warehouse))
+    maintenance.undo_repeated_append(Warehouse(spark, args.warehouse))
+
+
+@_command("restore-grain", WAREHOUSE)
+def _restore_grain(spark, args):
+    """Keep only the last-loaded fact of each process."""
+    return maintenance.restore_grain(Warehouse(spark, args.warehouse))
 
 
 @_command("compact", WAREHOUSE, _argument("table", "name of a table in the warehouse"))
 def _compact(spark, args):
     """Rewrite a table that many small loads have built, and list the folders it no longer uses."""
-    return "\n".join(incremental.compact(Warehouse(spark, args.warehouse), args.table))
+    return "\n".join(maintenance.compact(Warehouse(spark, args.warehouse), args.table))
 
 
 @_command("lineage", WAREHOUSE, EXPORT, SAVE)

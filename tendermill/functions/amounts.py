@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from tendermill.schema import MONEY_TOTAL
 
+# The currencies in which the source publishes amounts.
+CURRENCIES = ("DOP", "USD", "EUR", "GBP", "COP", "MXN")
+
 # Amounts are never summed across currencies; money figures use Dominican pesos only.
 DOP = "DOP"
 

@@ -49,7 +49,8 @@ def cents(name: str, value: Column) -> Column:
     The value only screens out exponents that would be costly to expand, such as ``1e-999999999``.
     """
     size = F.abs(value)
-    return F.when(size < 0.001, F.lit(0).cast(MONEY)).when(size <= 1e16, F.col(name).try_cast(MONEY))
+    rounded = F.col(name).try_cast(MONEY)
+    return F.when(size < 0.001, F.lit(0).cast(MONEY)).when(size <= 1e16, rounded)
 
 
 def whole_number(name: str, data_type: str = "bigint") -> Column:

@@ -46,7 +46,8 @@ def fit_on_hashed(
     A fitted model holds on to its training session, and Spark 4.1 cannot send a session that has
     observed metrics to the executors. So the rows are read again in a new one.
     """
-    training = saved.sparkSession.newSession().read.schema(saved.schema).parquet(*saved.inputFiles())
+    reader = saved.sparkSession.newSession().read.schema(saved.schema)
+    training = reader.parquet(*saved.inputFiles())
     hasher = FeatureHasher(
         numFeatures=HASHED_FEATURES,
         inputCols=[*categories, *numbers],

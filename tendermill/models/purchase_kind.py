@@ -47,10 +47,13 @@ def classify_titles(staging: DataFrame, test_from: int = FIRST_TEST_YEAR) -> Pre
     # Going through upper case also joins the letters that have two lower-case forms.
     title = F.lower(F.upper(F.coalesce("caratula", F.lit(""))))
     words = F.regexp_extract_all(title, F.lit(r"[\p{L}\p{M}]+"), 0)
-    hashing = HashingTF(numFeatures=HASHED_FEATURES, binary=True, inputCol="words", outputCol="features")
+    hashing = HashingTF(
+        numFeatures=HASHED_FEATURES, binary=True, inputCol="words", outputCol="features"
+    )
     hashed = hashing.transform(rows.withColumn("words", words))
     labels = F.lit(kinds)
-    training = hashed.where(used_for("train")).withColumn("label", F.array_position(labels, kind) - 1)
+    label = F.array_position(labels, kind) - 1
+    training = hashed.where(used_for("train")).withColumn("label", label)
     model = NaiveBayes(smoothing=SMOOTHING).fit(training)
     answers = model.transform(hashed).select(*_SHOWN, *named(
         predicted_object=F.get(labels, F.col("prediction").cast("int")),

@@ -4,13 +4,16 @@ WITH RECURSIVE passes AS (
     WHERE amount > 0 AND isfinite(amount)
     GROUP BY moneda
     UNION ALL
-    SELECT moneda, pass + 1, list_filter(remaining, lambda value: abs(value - mean) <= reach) AS inside
+    SELECT
+        moneda, pass + 1, list_filter(remaining, lambda value: abs(value - mean) <= reach) AS inside
     FROM (
         SELECT *, list_avg(remaining) AS mean, 4 * list_stddev_samp(remaining) AS reach FROM passes
     )
     WHERE list_unique(remaining) > 1 AND len(inside) < len(remaining)
 ), settled AS (
-    SELECT moneda, max(pass) AS passes, max(len(remaining)) AS amounts, arg_max(remaining, pass) AS kept
+    SELECT
+        moneda, max(pass) AS passes, max(len(remaining)) AS amounts,
+        arg_max(remaining, pass) AS kept
     FROM passes
     GROUP BY moneda
 )

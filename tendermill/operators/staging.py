@@ -61,7 +61,7 @@ def refused(rows: DataFrame) -> DataFrame:
 
 
 def count_refusals(rows: DataFrame) -> dict[str | None, int]:
-    """Rows per refusal reason, the accepted ones under ``None``. Reasons are a fixed, short list."""
+    """Rows per refusal reason, of which there are few, and the accepted ones under ``None``."""
     return dict(rows.groupBy("refusal_reason").count().collect())
 
 

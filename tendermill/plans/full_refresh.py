@@ -11,10 +11,12 @@ from collections.abc import Callable
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tendermill.errors import reconcile
 from tendermill.operators.cleaning import STANDARD_RULES, Rules, type_export, validate_source
 from tendermill.operators.dimensions import build_members, dimension_tables
+from tendermill.operators.reshape import named, stack
 from tendermill.operators.staging import stage_typed
 from tendermill.operators.star import DIMENSION_KEYS
 from tendermill.plans.check_warehouse import quality_reports
@@ -96,3 +98,21 @@ class FullRefresh:
         drafts = self.warehouse.draft(quality_reports(self.warehouse))
         self.warehouse.publish(drafts)
         return drafts
+
+
+def account_for_rows(warehouse: Warehouse) -> DataFrame:
+    """Where the export's rows ended up in the last full refresh, from the tables that it wrote.
+
+    One row per ``outcome`` and ``reason``. Their ``records`` add up to the export's rows.
+    """
+    outcomes = {
+        "rejected by cleaning": (REJECTED, F.col("removal_reason")),
+        "refused by staging": (OVERLONG, F.col("refusal_reason")),
+        "refused by the fact": (UNLOADABLE_ROWS, F.col("refusal_reason")),
+        "loaded": (FACT, F.lit(None)),
+    }
+    rows = stack(
+        warehouse[table].select(*named(outcome=F.lit(outcome), reason=reason))
+        for outcome, (table, reason) in outcomes.items()
+    )
+    return rows.groupBy("outcome", "reason").agg(F.count("*").alias("records"))

@@ -1,4 +1,4 @@
-"""Loads and repairs that change part of the warehouse and keep the rest.
+"""Loads that change part of the warehouse and keep the rest.
 
 Each merge writes its result aside and publishes it only after the counts reconcile, so a job that
 stops midway loses nothing and can simply be run again.
@@ -44,7 +44,7 @@ class MergeReport:
     quarantined_rows: int
 
 
-def _merge_by_code(warehouse: Warehouse, name: str, code: str, drafts: Drafts) -> MergeReport:
+def merge_by_code(warehouse: Warehouse, name: str, code: str, drafts: Drafts) -> MergeReport:
     """Let the rows drafted for a table replace all its rows of their codes, and publish the drafts.
 
     A scan of the code column finds the folders with rows to replace. Only those are rewritten.
@@ -86,6 +86,15 @@ def _merge_by_code(warehouse: Warehouse, name: str, code: str, drafts: Drafts) -
     return report
 
 
+def _draft_updates(warehouse: Warehouse, feed: DataFrame, rules: Rules) -> Drafts:
+    updates = stage_updates(feed, rules)
+    newest = newest_versions(accepted(updates), "codigo_proceso")
+    return warehouse.draft({
+        UNUSABLE_UPDATES: refused(updates).distinct(),
+        STAGING: newest.selectExpr(*STAGING_COLUMNS, "update_id"),
+    })
+
+
 def upsert_staging(
     warehouse: Warehouse, feed: DataFrame, rules: Rules = STANDARD_RULES
 ) -> MergeReport:
@@ -94,22 +103,19 @@ def upsert_staging(
     Rows from the feed keep their ``update_id``; unusable updates are quarantined.
     """
     warehouse.require_ready([STAGING])
-    updates = stage_updates(feed, rules)
-    newest = newest_versions(accepted(updates), "codigo_proceso")
-    drafts = warehouse.draft({
-        UNUSABLE_UPDATES: refused(updates).distinct(),
-        STAGING: newest.selectExpr(*STAGING_COLUMNS, "update_id"),
-    })
-    return _merge_by_code(warehouse, STAGING, "codigo_proceso", drafts)
+    drafts = _draft_updates(warehouse, feed, rules)
+    return merge_by_code(warehouse, STAGING, "codigo_proceso", drafts)
 
 
-def upsert_dimensions(warehouse: Warehouse) -> DataFrame:
+def upsert_dimensions(warehouse: Warehouse, changed: DataFrame | None = None) -> DataFrame:
     """Add staging's new members and rename its units, keeping every key that facts may use.
 
-    Returns all members with the ``action`` taken.
+    Given the ``changed`` staging rows, only those are read, and a unit keeps its stored name
+    unless they bring a greater one. Returns all members with the ``action`` taken.
     """
     warehouse.require_ready([STAGING, *DIMENSION_KEYS.values()])
-    members = merge_members(warehouse, warehouse[STAGING])
+    staging = warehouse[STAGING] if changed is None else changed
+    members = merge_members(warehouse, staging, keep_greater_names=changed is not None)
     tables = dimension_tables(members.frame)
     require_constraints(tables, tables, rules=["unique"])
     warehouse.replace(tables)
@@ -122,12 +128,31 @@ def last_fact_id(warehouse: Warehouse) -> int:
     return warehouse[FACT].agg(F.max("fact_id")).first()[0] or 0
 
 
-def merge_fact(warehouse: Warehouse) -> MergeReport:
-    """Replace the facts of the processes that staging holds. All other facts keep their ids."""
+def merge_fact(warehouse: Warehouse, changed: DataFrame | None = None) -> MergeReport:
+    """Replace the facts of the processes in staging, or in its ``changed`` rows alone.
+
+    All other facts keep their ids.
+    """
     warehouse.require_ready()
-    mapped = map_to_keys(warehouse[STAGING], warehouse)
+    mapped = map_to_keys(warehouse[STAGING] if changed is None else changed, warehouse)
     drafts = warehouse.draft({FACT: screened_facts(mapped, last_fact_id(warehouse))})
-    return _merge_by_code(warehouse, FACT, "process_code", drafts)
+    return merge_by_code(warehouse, FACT, "process_code", drafts)
+
+
+def apply_changes(
+    warehouse: Warehouse, feed: DataFrame, rules: Rules = STANDARD_RULES
+) -> dict[str, MergeReport]:
+    """Carry a change feed through staging and the dimensions into the fact: the daily load.
+
+    Only the changed processes are typed and mapped. Members are published before the facts that
+    use them, so the star is consistent wherever the job stops.
+    """
+    warehouse.require_ready()
+    drafts = _draft_updates(warehouse, feed, rules)
+    changed = warehouse.table(STAGING).read(drafts[STAGING])
+    staged = merge_by_code(warehouse, STAGING, "codigo_proceso", drafts)
+    upsert_dimensions(warehouse, changed)
+    return {STAGING: staged, FACT: merge_fact(warehouse, changed)}
 
 
 def reload_year(warehouse: Warehouse, year: int) -> StarReport:
@@ -141,31 +166,3 @@ def reload_year(warehouse: Warehouse, year: int) -> StarReport:
     report = StarReport(drafts[FACT].rows, drafts[UNLOADABLE_ROWS].rows)
     log.info("Reloaded %d: %s", year, report)
     return report
-
-
-def undo_repeated_append(warehouse: Warehouse) -> DataFrame:
-    """Keep one copy of each staging row. Returns the rows with the ``copies`` that there were."""
-    warehouse.require_ready([STAGING])
-    staging = warehouse[STAGING]
-    others = [F.max(name).alias(name) for name in staging.columns if name not in STAGING_COLUMNS]
-    counted = staging.groupBy(*STAGING_COLUMNS).agg(*others, F.count("*").alias("copies"))
-    distinct = materialize(counted, old_rows=F.sum("copies"))
-    warehouse.replace({STAGING: distinct.frame.drop("copies")})
-    removed = (distinct.metrics["old_rows"] or 0) - distinct.rows
-    log.info("Removed %d repeated rows from %s; %d remain", removed, STAGING, distinct.rows)
-    return distinct.frame
-
-
-def compact(warehouse: Warehouse, name: str) -> list[str]:
-    """Rewrite a table as well-sized files, and return the folders that it no longer uses.
-
-    Run it while no other job is writing the table. A stopped stream can be resumed afterwards, as
-    the rewritten rows keep the label of its last batch.
-    """
-    table = warehouse.table(name)
-    layout = [table.partition_column] if table.partition_column else []
-    current = table.base()
-    draft = table.draft(table.read(current).hint("rebalance", *layout), current.last_label)
-    reconcile(name, table.read(current).count(), draft.rows)
-    table.publish(draft, **current.notes)
-    return table.unused_folders()

@@ -15,14 +15,14 @@ from tendermill.functions.amounts import dop_amount, total
 from tendermill.operators import cleaning, staging
 from tendermill.operators.dimensions import build_members, dimension_tables
 from tendermill.operators.reshape import named
-from tendermill.operators.star import Star
+from tendermill.operators.star import DIMENSION_KEYS, Star
 from tendermill.plans import create_warehouse as setup
-from tendermill.plans import incremental, load_database
+from tendermill.plans import incremental, load_database, maintenance
 from tendermill.plans import refresh_star as modelling
 from tendermill.plans.check_warehouse import QUALITY, check_warehouse
 from tendermill.plans.clean_export import clean_export, read_cleaned, write_sample
 from tendermill.plans.explore_export import explore_export
-from tendermill.plans.full_refresh import CLEANED, REJECTED, FullRefresh
+from tendermill.plans.full_refresh import CLEANED, REJECTED, FullRefresh, account_for_rows
 from tendermill.plans.lineage import record_lineage
 from tendermill.plans.load_staging import REFUSED_FILES, REFUSED_RECORDS, load_staging
 from tendermill.reports import calendar, dashboard, reconciliation, sketches, status_history
@@ -163,7 +163,8 @@ def load_staging_external_database(spark: SparkSession, data_dir: str) -> DataFr
     database = jdbc.Database.from_environment() if configured else jdbc.Database.embedded(spark)
     warehouse, table = _working_copy(spark, data_dir), "tendermill_trial_staging"
     load_database.create_staging_table(spark, database, table)
-    load_database.load_database(warehouse[STAGING], database, table, warehouse.table(REFUSED_RECORDS))
+    quarantine = warehouse.table(REFUSED_RECORDS)
+    load_database.load_database(warehouse[STAGING], database, table, quarantine)
     return load_database.read_staging_table(spark, database, table)
 
 
@@ -211,6 +212,13 @@ def resume_stopped_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return setup.count_rows(restarted, outputs, "output_name")
 
 
+def refresh_row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run a full refresh, and count the export's rows by where they ended up and why."""
+    warehouse = Warehouse.scratch(spark)
+    FullRefresh(warehouse, Dataset(spark, data_dir)[EXPORT]).run(stop_after="publish")
+    return account_for_rows(warehouse)
+
+
 def cross_layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build cleaned data and star from the export, and compare their DOP figures and measures."""
     warehouse = Warehouse.scratch(spark)
@@ -244,6 +252,13 @@ def merge_fact_from_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse[FACT].select("fact_id", kept_id, *FACT_COLUMNS[1:])
 
 
+def refresh_from_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry the change feed into the stored star, and return its facts with their attributes."""
+    warehouse = _working_copy(spark, data_dir)
+    incremental.apply_changes(warehouse, warehouse[FEED])
+    return Star(warehouse).flattened().drop("fact_id", *DIMENSION_KEYS)
+
+
 def reload_fact_year(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
     """Backfill one year of the fact from staging, and summarize every year of the result."""
     warehouse = _working_copy(spark, data_dir)
@@ -259,7 +274,14 @@ def reload_fact_year(spark: SparkSession, data_dir: str, year: int = 2024) -> Da
 
 def undo_repeated_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce staging to one copy of each row, and return the rows with their former copies."""
-    return incremental.undo_repeated_append(_working_copy(spark, data_dir))
+    return maintenance.undo_repeated_append(_working_copy(spark, data_dir))
+
+
+def restore_fact_grain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reduce the fact to the last-loaded row of each process, and return it."""
+    warehouse = _working_copy(spark, data_dir)
+    maintenance.restore_grain(warehouse)
+    return warehouse[FACT]
 
 
 def process_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -275,5 +297,5 @@ def date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_process_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save one sketch per unit and year, and estimate distinct processes from those alone."""
-    summaries = _saved("process_sketches", sketches.sketch_processes(Dataset(spark, data_dir)[FACT]))
-    return sketches.roll_up_processes(summaries)
+    summaries = sketches.sketch_processes(Dataset(spark, data_dir)[FACT])
+    return sketches.roll_up_processes(_saved("process_sketches", summaries))

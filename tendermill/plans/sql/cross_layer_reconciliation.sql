@@ -27,7 +27,8 @@ WITH export AS (
         unnest(['dop_count', 'dop_total', 'dop_mean', 'dop_median', 'dop_share']) AS metric,
         unnest(of_cleaned) AS cleaned_value,
         unnest(of_star) AS star_value,
-        unnest([dop_codes::DOUBLE] || of_star[2:4] || [dop_codes / nullif(codes, 0)]) AS measure_value
+        unnest([dop_codes::DOUBLE] || of_star[2:4] || [dop_codes / nullif(codes, 0)])
+            AS measure_value
     FROM cleaned POSITIONAL JOIN star
 )
 SELECT *, cleaned_value + star_value + measure_value IS NOT NULL

@@ -2,7 +2,7 @@ WITH figures AS (
     SELECT
         count(*) AS raw_rows, count(*) FILTER (kept) AS kept_rows, count(dop) AS dop_rows,
         coalesce(sum(dop), 0) AS total, avg(dop) AS mean, median(dop) AS median
-    FROM (SELECT kept, CASE WHEN kept AND moneda = 'DOP' THEN amount END AS dop FROM $trimmed_export)
+    FROM (SELECT kept, if(kept AND moneda = 'DOP', amount, NULL) AS dop FROM $trimmed_export)
 )
 SELECT kpis.* FROM figures, LATERAL (VALUES
     ('Cleaned records', kept_rows::DOUBLE),

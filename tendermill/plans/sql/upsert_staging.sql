@@ -1,10 +1,4 @@
-WITH newest AS (
-    SELECT * EXCLUDE (about), about.update_id AS update_id
-    FROM $staged_feed
-    WHERE about.kept AND about.fits AND codigo_proceso IS NOT NULL
-    QUALIFY row_number()
-        OVER (PARTITION BY codigo_proceso ORDER BY about.changed_at DESC, about.update_id DESC) = 1
-)
+WITH newest AS $newest_updates
 FROM newest
 UNION ALL
 SELECT *, NULL FROM staging_procurement ANTI JOIN newest USING (codigo_proceso)

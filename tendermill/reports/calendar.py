@@ -24,7 +24,8 @@ def calendar_days(fact: DataFrame) -> DataFrame:
         F.make_date(year, F.lit(1), F.lit(1)), F.make_date(year, F.lit(12), F.lit(31))
     )
     span = F.sequence(F.year(F.min("publication_date")), F.year(F.max("publication_date")))
-    days = fact.select(F.explode(span).alias("year")).select(F.explode(whole_year).alias("cal_date"))
+    years = fact.select(F.explode(span).alias("year"))
+    days = years.select(F.explode(whole_year).alias("cal_date"))
     weekday = F.weekday(day) + 1
     return days.join(published, "cal_date", "left").select("cal_date", *named(
         date_key=F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day),
@@ -53,7 +54,8 @@ def time_intelligence(star: Star) -> DataFrame:
         .agg(F.sum(dop_amount()).alias("amount"))
     )
     year = F.year("month_start")
-    first_month = F.min("month_start").over(Window.partitionBy("modality_name", year, "process_code"))
+    code_in_year = Window.partitionBy("modality_name", year, "process_code")
+    first_month = F.min("month_start").over(code_in_year)
     monthly = (
         code_months.withColumn("is_first", F.col("month_start") == first_month)
         .groupBy(*keys)

@@ -68,7 +68,8 @@ def profile_procurement(cleaned: DataFrame) -> DataFrame:
         "Process statuses": F.col("estado_proceso"),
     }
     combinations = cleaned.groupBy("codigo_unidad_compra", "modalidad", "estado_proceso").agg(
-        F.count("*").alias("rows"), *(F.count_if(flag).alias(flag) for flag in _FLAG_METRICS.values())
+        F.count("*").alias("rows"),
+        *(F.count_if(flag).alias(flag) for flag in _FLAG_METRICS.values()),
     )
     no_share = F.lit(None).cast("double")
     figures = [(label, F.count_distinct(member), no_share) for label, member in members.items()]

@@ -108,7 +108,10 @@ def describe_amounts(raw: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame
         .select(F.explode(stages).alias("stage"), (F.col("amount") + 0.0).alias("amount"))
     )
     moments = amounts.groupBy("stage").agg(*named(
-        mean=F.avg("amount"), spread=F.stddev_samp("amount"), low=F.min("amount"), high=F.max("amount")
+        mean=F.avg("amount"),
+        spread=F.stddev_samp("amount"),
+        low=F.min("amount"),
+        high=F.max("amount"),
     ))
     quartiles = exact_quantiles(amounts, ["stage"], "amount", {"q1": 0.25, "q2": 0.5, "q3": 0.75})
     figures = side_by_side([moments, quartiles], ["stage"])

@@ -72,7 +72,7 @@ def status_by_currency(star: Star) -> DataFrame:
 def drill_down_calendar(star: Star) -> DataFrame:
     """Volume, DOP amounts and small-firm share in total and by year, quarter and month."""
     path = ["pub_year", "pub_quarter", "pub_month"]
-    levels = {name: path[:depth] for depth, name in enumerate(("total", "year", "quarter", "month"))}
+    levels = {"total": [], "year": path[:1], "quarter": path[:2], "month": path}
     measures = ["total_processes", "dop_total", "dop_median", "mipymes_share"]
     figures = evaluate_levels(star, measures, levels).fillna({"mipymes_share": 0.0})
     return figures.withColumnsRenamed(_AS_PROCESSES)

@@ -62,7 +62,8 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 def date_range(raw: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """The earliest and latest publication date, and how many dates can be read."""
     written = "fecha_publicacion"
-    dates = trim_text(raw, [written]).withColumn("day", notation.date(written, rules.other_date_formats))
+    day = notation.date(written, rules.other_date_formats)
+    dates = trim_text(raw, [written]).withColumn("day", day)
     return dates.agg(*named(
         first_date=F.min("day"),
         last_date=F.max("day"),

@@ -22,6 +22,7 @@ from tendermill.reports import (
     reconciliation,
     relaunches,
     sketches,
+    spellings,
     star_checks,
     status_history,
     units,
@@ -179,6 +180,16 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraint_violations(Dataset(spark, data_dir))
 
 
+def fact_consistency_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facts whose flags, date parts or currency contradict their other columns."""
+    return star_checks.contradictions(_star(spark, data_dir).fact)
+
+
+def staging_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names and categories in staging that differ only in case or spacing from the usual one."""
+    return spellings.spelling_variants(Dataset(spark, data_dir)[STAGING])
+
+
 def duplicate_process_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Process codes with several facts, and how much they inflate the DOP total."""
     return star_checks.repeated_codes(_star(spark, data_dir).fact)

@@ -58,7 +58,7 @@ def _freshly_cleaned(raw: DataFrame, rules: Rules) -> DataFrame:
 
 
 def count_both_sides(raw: DataFrame, saved: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
-    """How often each combination of the compared columns occurs when cleaned afresh and as saved."""
+    """How often each combination of the compared columns occurs, cleaned afresh and as saved."""
     in_cents = saved.withColumn("monto_estimado", F.col("monto_estimado").try_cast(MONEY))
     rows = _sides(
         fresh=_freshly_cleaned(raw, rules).select(*COMPARED_COLUMNS),

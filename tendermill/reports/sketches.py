@@ -61,7 +61,8 @@ def estimate_amount_quantiles(
 ) -> DataFrame:
     """Per currency and year, the exact number of amounts and an estimate of each percentile."""
     fractions = [percentile / 100 for percentile in percentiles]
-    estimates = F.percentile_approx(F.col("estimated_amount").cast("double"), fractions, QUANTILE_ACCURACY)
+    amount = F.col("estimated_amount").cast("double")
+    estimates = F.percentile_approx(amount, fractions, QUANTILE_ACCURACY)
     return (
         fact.where(F.col("estimated_amount").isNotNull())
         .groupBy("currency", "pub_year")

@@ -1,5 +1,6 @@
 WITH declared AS (
-    SELECT table_name, column_name, data_type = 'VARCHAR' AS is_text, table_name LIKE 'dim%' AS in_dim
+    SELECT
+        table_name, column_name, data_type = 'VARCHAR' AS is_text, table_name LIKE 'dim%' AS in_dim
     FROM information_schema.columns
     WHERE table_name IN (
         'staging_procurement', 'fact_procurement', 'dim_purchasing_unit', 'dim_modality',

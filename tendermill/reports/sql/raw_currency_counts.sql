@@ -1,3 +1,4 @@
-SELECT moneda, count(*) AS records, row_number() OVER (ORDER BY records DESC, moneda)::INT AS position
+SELECT
+    moneda, count(*) AS records, row_number() OVER (ORDER BY records DESC, moneda)::INT AS position
 FROM raw_processes
 GROUP BY moneda

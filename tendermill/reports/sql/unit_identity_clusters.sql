@@ -1,7 +1,7 @@
 WITH RECURSIVE names AS (
     SELECT
         codigo_unidad_compra AS unit_code,
-        upper(trim(regexp_replace(unidad_compra, '[\t-\r\x1c-\x1f\x{85}\p{Z}]+', ' ', 'g'))) AS name,
+        upper(trim(regexp_replace(unidad_compra, $white_space, ' ', 'g'))) AS name,
         count(*) AS records
     FROM staging_procurement
     WHERE codigo_unidad_compra IS NOT NULL

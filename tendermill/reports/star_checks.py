@@ -6,13 +6,14 @@ Each check reads its own few columns, so running them side by side reads the fac
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tendermill.functions.amounts import dop_amount, mean, or_zero, percentage, total
+from tendermill.functions.amounts import CURRENCIES, dop_amount, mean, or_zero, percentage, total
+from tendermill.functions.notation import date_parts
 from tendermill.operators.cleaning import in_currency
 from tendermill.operators.joins import lookup
 from tendermill.operators.quantiles import exact_median
 from tendermill.operators.ranking import ranked
 from tendermill.operators.repeats import without_singles
-from tendermill.operators.reshape import named, side_by_side
+from tendermill.operators.reshape import metric_rows, named, side_by_side
 from tendermill.operators.star import DIMENSION_KEYS, Tables
 from tendermill.schema import FACT, FACT_COLUMNS, STAGING
 
@@ -62,7 +63,8 @@ def members_in_use(fact: DataFrame) -> DataFrame:
 def code_uniqueness(fact: DataFrame) -> DataFrame:
     """Distinct process codes, and the rows beyond one per code."""
     codes = F.count_distinct("process_code")
-    return fact.agg(*named(unique_process_codes=codes, duplicate_process_codes=F.count("*") - codes))
+    surplus = F.count("*") - codes
+    return fact.agg(*named(unique_process_codes=codes, duplicate_process_codes=surplus))
 
 
 def value_validity(fact: DataFrame) -> DataFrame:
@@ -82,7 +84,9 @@ def dop_figures(fact: DataFrame) -> DataFrame:
     """Rows, total, mean and exact median in DOP, and the mean over the median."""
     in_dop = in_currency(fact)
     totals = in_dop.agg(*named(
-        dop_rows=F.count("*"), dop_total=total("estimated_amount"), dop_mean=mean("estimated_amount")
+        dop_rows=F.count("*"),
+        dop_total=total("estimated_amount"),
+        dop_mean=mean("estimated_amount"),
     ))
     figures = side_by_side([totals, exact_median(in_dop, [], "estimated_amount", "dop_median")])
     return figures.withColumn("mean_to_median", F.try_divide("dop_mean", "dop_median"))
@@ -121,6 +125,22 @@ def flag_shares(fact: DataFrame) -> DataFrame:
     return fact.agg(*named(**figures))
 
 
+def contradictions(fact: DataFrame) -> DataFrame:
+    """Facts whose columns contradict each other, so that two reports would disagree on them."""
+    has_amount = F.col("estimated_amount").isNotNull()
+    known_currency = F.col("currency").isin(*CURRENCIES).eqNullSafe(True)
+    faults = {
+        "Amount without a known currency": has_amount & ~known_currency,
+        "For women's MiPyMEs but not for MiPyMEs": F.col("is_mipymes_women") & ~F.col("is_mipymes"),
+        **{
+            f"{name} differs from the date": ~part.eqNullSafe(F.col(name))
+            for name, part in date_parts("publication_date").items()
+        },
+    }
+    counts = {name: F.count_if(fault) for name, fault in faults.items()}
+    return fact.select(metric_rows("check_name", "records", counts))
+
+
 def repeated_codes(fact: DataFrame) -> DataFrame:
     """Codes with several facts, and the DOP that all but the last of those add to the total."""
     versions = without_singles(fact, "process_code").groupBy(*FACT_COLUMNS[1:]).agg(*named(

@@ -47,7 +47,9 @@ def transition_times(periods: DataFrame) -> DataFrame:
     )
     moves, pair = materialize(moves).frame, ["from_status", "to_status"]
     counts = moves.groupBy(*pair).agg(*named(
-        transitions=F.count("*"), processes=F.count_distinct("process_code"), mean_hours=F.avg("hours")
+        transitions=F.count("*"),
+        processes=F.count_distinct("process_code"),
+        mean_hours=F.avg("hours"),
     ))
     waits = exact_quantiles(moves, pair, "hours", {"median_hours": 0.5, "p90_hours": 0.9})
     return side_by_side([counts, waits.drop("group_rows")], pair)

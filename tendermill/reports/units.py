@@ -45,7 +45,8 @@ def yearly_scorecards(star: Star) -> DataFrame:
     figures = evaluate(star, measures, _UNIT_YEAR, {"pub_year": F.col("pub_year").isNotNull()})
 
     usage = star.facts_with("modality_name", how="inner").groupBy(*_UNIT_YEAR, "modality_name")
-    leading = first_per_key(usage.count(), _UNIT_YEAR, most_frequent_first("count", "modality_name"))
+    most_used = most_frequent_first("count", "modality_name")
+    leading = first_per_key(usage.count(), _UNIT_YEAR, most_used)
 
     year_before = Window.partitionBy("unit_key").orderBy(F.col("pub_year").cast("bigint"))
     previous = F.sum("total_processes").over(year_before.rangeBetween(-1, -1))

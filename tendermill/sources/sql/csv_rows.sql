@@ -1,6 +1,6 @@
 -- The data records of archive, with their values by name and missing words as null.
 WITH present AS (
-    SELECT *, list_transform(fields, lambda field: if(field IN $missing_words, NULL, field)) AS cells
+    SELECT *, list_transform(fields, lambda cell: if(cell IN $missing_words, NULL, cell)) AS cells
     FROM $csv_records
     WHERE NOT is_header
 )

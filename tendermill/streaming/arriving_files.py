@@ -65,7 +65,8 @@ class ArrivingFiles(BatchwiseJob):
         written = stack(table(name).read(draft) for name, draft in drafts.items())
         ledger, entered = observed(self._ledger(delivery, written), loaded=F.sum("loaded"))
         drafts |= self.warehouse.draft({self.name: ledger}, label)
-        reconcile(f"Batch {batch_id} of {STAGING}", entered.get["loaded"] or 0, drafts[STAGING].rows)
+        in_ledger = entered.get["loaded"] or 0
+        reconcile(f"Batch {batch_id} of {STAGING}", in_ledger, drafts[STAGING].rows)
         self.warehouse.publish({
             name: table(name).appended(draft)
             for name, draft in drafts.items()

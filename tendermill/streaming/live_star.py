@@ -35,7 +35,8 @@ class LiveStar(BatchwiseJob):
         self.warehouse.create(keep_existing=True)
         if not self.facts.table.exists():
             if not self.warehouse[FACT].isEmpty():
-                raise TendermillError(f"{self.warehouse.location} already holds facts of other jobs")
+                location = self.warehouse.location
+                raise TendermillError(f"{location} already holds facts of other jobs")
             ordering = TABLE_SCHEMAS[FACT][1:].add("update_id", "long")
             self.facts.table.recreate(ordering.add("changed_at", "timestamp_ntz"))
         return super().writer(refuse(stage_updates(stream, self.rules), null_unit_code()))

@@ -20,12 +20,13 @@ from tendermill.streaming.job import SummaryJob, first_deliveries
 
 
 class DailyActivity(SummaryJob):
-    """Changes, changed processes and the largest valid DOP amount per day of change and modality."""
+    """Changes, changed processes and the largest valid DOP amount per day and modality."""
 
     name = "daily_activity"
 
     def summarize(self, feed: DataFrame) -> DataFrame:
-        updates = trim_text(judge_amounts(feed, self.rules), ["codigo_proceso", "modalidad", "moneda"])
+        judged = judge_amounts(feed, self.rules)
+        updates = trim_text(judged, ["codigo_proceso", "modalidad", "moneda"])
         group = {
             "change_date": F.col("changed_at").cast("date"),
             "modality_name": or_placeholder("modalidad", UNSPECIFIED),
@@ -83,10 +84,11 @@ class UnmappedMembers(SummaryJob):
 
     def summarize(self, feed: DataFrame) -> DataFrame:
         unit = "codigo_unidad_compra"
-        used = feed.select("update_id", "changed_at", unit, "modalidad", "tipo_excepcion", "estado_proceso")
+        change = ["update_id", "changed_at"]
+        used = feed.select(*change, unit, "modalidad", "tipo_excepcion", "estado_proceso")
         typed = null_missing_words(trim_text(used)).withColumn(unit, notation.whole_number(unit))
         members = one_row_each(looked_up_members(natural_keys()).values())
-        unmapped = without_stored_member(typed.select("update_id", "changed_at", members), self.warehouse)
+        unmapped = without_stored_member(typed.select(*change, members), self.warehouse)
         # Repeats are dropped only now, so that state is kept for findings alone.
         findings = first_deliveries(unmapped, ["update_id", "dimension"])
         return findings.groupBy(error_code(), *MEMBER_COLUMNS[1:]).agg(*named(

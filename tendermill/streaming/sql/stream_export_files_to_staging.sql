@@ -8,7 +8,8 @@ WITH archive AS (FROM export_csv), source_rows AS $csv_rows, judged AS (
     END AS outcome
     FROM $staged_rows
 ), files AS (
-    SELECT file_id, list_has_all(names, $source_header) AS accepted FROM $csv_records WHERE is_header
+    SELECT file_id, list_has_all(names, $source_header) AS accepted
+    FROM $csv_records WHERE is_header
 )
 SELECT
     file_id,

@@ -20,11 +20,12 @@ _TOTALS_SCHEMA = "status_name string, currency string, processes bigint, total_a
 
 
 def _contributions(versions: DataFrame, sign: int) -> DataFrame:
-    return versions.select(*_GROUP, *named(processes=F.lit(sign), total_amount=F.col("amount") * sign))
+    signed = named(processes=F.lit(sign), total_amount=F.col("amount") * sign)
+    return versions.select(*_GROUP, *signed)
 
 
 class StatusTotals(BatchwiseJob):
-    """Move each changed process out of the group of its old version and into that of its new one."""
+    """Move each changed process from the group of its old version into that of its new one."""
 
     name = "status_totals"
 

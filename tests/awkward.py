@@ -186,7 +186,9 @@ def awkward_tables(seed: int = 1) -> dict[str, list]:
                 rate_id,
                 make.choice(["USD", "USD", "EUR", "DOP", None]),
                 make.mostly(make.choice(quote_days), [None]),
-                make.mostly(Decimal(make.randrange(10**8)).scaleb(-6), [None, 0, -1, Decimal("0.5")]),
+                make.mostly(
+                    Decimal(make.randrange(10**8)).scaleb(-6), [None, 0, -1, Decimal("0.5")]
+                ),
             )
             for rate_id in range(60)
         ],

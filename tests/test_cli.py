@@ -23,7 +23,8 @@ def test_the_steps_of_a_load_follow_one_another(spark, tmp_path, capsys):
         f"load-staging {warehouse} {cleaned} --strict",
         f"refresh-star {warehouse}",
         f"check {warehouse} --strict",
-        f"measures {warehouse} --show dop_total --by unit_code --where pub_year=2025 --save {measures}",
+        f"measures {warehouse} --show dop_total --by unit_code --where pub_year=2025"
+        f" --save {measures}",
         f"query yearly_kpis {warehouse} --save {years}",
     ):
         assert main(command.split()) == 0

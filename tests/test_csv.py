@@ -143,5 +143,6 @@ def test_an_archived_file_is_restored_in_order_or_in_parts_under_its_header(spar
 
 
 def test_strict_header_validation_names_the_absent_columns(spark, awkward_dir):
-    with pytest.raises(MissingColumnsError, match="missing required columns: CODIGO_PROCESO, .*URL"):
+    absent = "missing required columns: CODIGO_PROCESO, .*URL"
+    with pytest.raises(MissingColumnsError, match=absent):
         validate_file_headers(spark, awkward_dir, strict=True)

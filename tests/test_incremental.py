@@ -3,7 +3,8 @@
 import pytest
 
 from tendermill.errors import DataQualityError, MissingColumnsError
-from tendermill.plans import incremental, queries
+from tendermill.operators.star import Star
+from tendermill.plans import incremental, maintenance, queries
 from tendermill.plans.incremental import UNUSABLE_UPDATES, MergeReport
 from tendermill.plans.load_staging import load_staging
 from tendermill.plans.refresh_star import UNLOADABLE_ROWS, StarReport
@@ -49,8 +50,9 @@ def test_the_newest_usable_update_replaces_all_rows_of_its_code(spark, warehouse
 def test_files_can_be_appended_and_repaired_after_an_upsert(spark, warehouse, tmp_path):
     incremental.upsert_staging(warehouse, frame(spark, FEED, [update_row(1, codigo_proceso="A")]))
     load_staging(warehouse, write_csv_file(tmp_path / "more.csv", staged("A", "B", "B")), True)
-    assert column(incremental.undo_repeated_append(warehouse), "copies") == [2, 2]
-    assert_same_rows(warehouse[STAGING].select("codigo_proceso", "update_id"), [("A", 1), ("B", None)])
+    assert column(maintenance.undo_repeated_append(warehouse), "copies") == [2, 2]
+    repaired = warehouse[STAGING].select("codigo_proceso", "update_id")
+    assert_same_rows(repaired, [("A", 1), ("B", None)])
 
 
 def test_the_feeds_columns_are_checked(spark, warehouse):
@@ -119,12 +121,45 @@ def test_a_merge_rewrites_only_the_years_that_lose_rows(warehouse):
     assert column(warehouse[FACT], "process_code") == ["P1", "P2", "P3", "P4", "P5", "P9"]
 
 
+def test_the_daily_load_is_completed_by_a_rerun_and_then_changes_nothing(
+    spark, warehouse, monkeypatch
+):
+    fill(warehouse, DIMENSIONS | {FACT: [fact_row(1), fact_row(2)], STAGING: staged("P1", "P8")})
+    feed = frame(spark, FEED, [
+        update_row(1, codigo_proceso="P1", estado_proceso="Cerrado"),
+        update_row(2, codigo_proceso="P3", unidad_compra="Clínica"),
+    ])
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(incremental, "merge_fact", stop)
+        incremental.apply_changes(warehouse, feed)
+    for _ in range(2):
+        incremental.apply_changes(warehouse, feed)
+        facts = Star(warehouse).facts_with("status_name").select("process_code", "status_name")
+        assert_same_rows(facts, [("P1", "Cerrado"), ("P2", "Abierto"), ("P3", "Abierto")])
+    assert column(warehouse[STAGING], "codigo_proceso") == ["P1", "P3", "P8"]
+    assert_same_rows(warehouse[UNITS], DIMENSIONS[UNITS])
+
+
+def test_restoring_the_grain_keeps_the_last_fact_and_then_rewrites_nothing(warehouse):
+    repeats = [fact_row(number, process_code="A", pub_year=2020 + number) for number in (1, 2, 3)]
+    fill(warehouse, {FACT: [*repeats, fact_row(4)]})
+    assert maintenance.restore_grain(warehouse) == MergeReport(4, 3, 1, 2, 0, 1, 0)
+    files = set(warehouse[FACT].inputFiles())
+    assert maintenance.restore_grain(warehouse) == MergeReport(2, 0, 0, 2, 0, 0, 0)
+    assert column(warehouse[FACT], "fact_id") == [3, 4]
+    assert set(warehouse[FACT].inputFiles()) == files
+
+
 def test_compacting_keeps_the_rows_and_lists_what_it_has_superseded(warehouse):
     fill(warehouse, DIMENSIONS | {FACT: [fact_row(1)], STAGING: staged("A", "B")})
     incremental.merge_fact(warehouse)
     rows, table = warehouse[FACT].collect(), warehouse.table(FACT)
     loads = sorted(f"{table.path}/{load}" for load in table.current().loads)
-    assert len(loads) == 2 and incremental.compact(warehouse, FACT) == loads
+    assert len(loads) == 2 and maintenance.compact(warehouse, FACT) == loads
     assert len(warehouse[FACT].inputFiles()) == 1
     assert_same_rows(warehouse[FACT], rows)
 

@@ -60,7 +60,8 @@ def test_a_filter_may_be_any_condition(star):
 def test_the_measured_columns_can_also_be_grouped_by(star):
     by = ["process_code", "estimated_amount"]
     figures = evaluate(star, ["total_processes", "dop_median"], by, {"process_code": "P1"})
-    assert_same_rows(figures, [("P1", Decimal("10.00"), 1, 10.0), ("P1", Decimal("80.00"), 1, 80.0)])
+    expected = [("P1", Decimal("10.00"), 1, 10.0), ("P1", Decimal("80.00"), 1, 80.0)]
+    assert_same_rows(figures, expected)
 
 
 def test_a_catalog_can_be_extended(star):

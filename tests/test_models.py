@@ -44,7 +44,8 @@ def test_kinds_come_from_training_rows_and_ignore_case(spark):
         staging_row(caratula=None, objeto_proceso=""),
         staging_row(caratula="", objeto_proceso=None),
     ]
-    found = {row.caratula: row for row in classify_titles(frame(spark, STAGING, rows)).rows.collect()}
+    answers = classify_titles(frame(spark, STAGING, rows)).rows
+    found = {row.caratula: row for row in answers.collect()}
     assert found["REPARACIÓN DE TECHOS"][-2:] == found["Reparación de techos"][-2:]
     assert found["REPARACIÓN DE TECHOS"].predicted_object == "Obras"
     assert found[None][-3:] == found[""][-3:] and found[None].row_use == "unlabelled"
@@ -86,7 +87,9 @@ def test_flag_scores_rank_true_rows_above_false_ones(dataset):
 
 
 def test_null_and_unseen_inputs_get_answers(spark):
-    training = [fact_row(n, str(10**n), pub_year=2020, unit_key=n, is_mipymes=n > 1) for n in range(4)]
+    training = [
+        fact_row(n, str(10**n), pub_year=2020, unit_key=n, is_mipymes=n > 1) for n in range(4)
+    ]
     blank = {"fact_id": 8, "process_code": "blank", "currency": "DOP"}
     unseen = fact_row(9, "-5", unit_key=77, process_object="Otra", pub_year=2**31 - 1)
     fact = frame(spark, FACT, [*training, blank, unseen])
@@ -97,7 +100,8 @@ def test_null_and_unseen_inputs_get_answers(spark):
 
 def test_one_training_row_gives_its_own_answer_and_none_give_null(spark):
     fact = frame(spark, FACT, [fact_row(1, "50", pub_year=2020), fact_row(2, "9", is_mipymes=True)])
-    staging = frame(spark, STAGING, [staging_row(pub_year=2020), staging_row(objeto_proceso="Otra")])
+    labelled = [staging_row(pub_year=2020), staging_row(objeto_proceso="Otra")]
+    staging = frame(spark, STAGING, labelled)
     assert column(estimate_amounts(fact).rows, "predicted_amount") == pytest.approx([50, 50])
     assert column(score_flags(fact).rows, "probability") == [0, 0]
     assert column(classify_titles(staging).rows, "predicted_object") == ["Suministros"] * 2
@@ -110,7 +114,8 @@ def test_one_training_row_gives_its_own_answer_and_none_give_null(spark):
 def test_segments_are_compact_and_do_not_depend_on_partitioning(dataset):
     segmented = segment_units(Star(dataset))
     units = segmented.toPandas()
-    points = np.c_[np.log(units.fact_rows), units[["mipymes_share", "large_share", "supplies_share"]]]
+    shares = units[["mipymes_share", "large_share", "supplies_share"]]
+    points = np.c_[np.log(units.fact_rows), shares]
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert set(units.segment) == {1, 2, 3, 4, 5}
     means = np.array([points[units.segment == segment].mean(axis=0) for segment in range(1, 6)])

@@ -24,7 +24,8 @@ def test_white_space_is_complete():
 
 def test_trimming_agrees_with_python_for_every_edge_character(spark):
     edges = [*map(chr, range(0x200)), *WHITE_SPACE, "\u200b", "\ufeff", "😀"]
-    texts = ["", *(form.format(c) for c in edges for form in ("{0}", "{0}a b", "a b{0}", "{0} a{0}"))]
+    forms = ("{0}", "{0}a b", "a b{0}", "{0} a{0}")
+    texts = ["", *(form.format(c) for c in edges for form in forms)]
     assert_reads(spark, trimmed("text"), {text: text.strip() for text in texts} | {None: None})
 
 

@@ -67,7 +67,8 @@ def test_integrity_checks_find_amounts_that_cleaning_should_have_removed(spark):
 
 def test_amount_statistics_equal_numpys(spark, data_dir):
     readable = sql_rows(data_dir, "SELECT amount, kept FROM $trimmed_export WHERE isfinite(amount)")
-    described = {row.metric: row for row in queries.describe_raw_vs_clean(spark, data_dir).collect()}
+    statistics = queries.describe_raw_vs_clean(spark, data_dir)
+    described = {row.metric: row for row in statistics.collect()}
     for stage in ("raw", "cleaned"):
         values = [amount for amount, kept in readable if kept or stage == "raw"]
         expected = [0.0] + [None] * 7
@@ -167,7 +168,8 @@ def test_estimated_cardinalities_are_close(spark, data_dir):
 
 
 def test_frequent_values_are_all_found_and_rare_ones_are_not(spark, data_dir):
-    reported = {row[:2]: row[2] for row in queries.approx_frequent_values(spark, data_dir).collect()}
+    frequent = queries.approx_frequent_values(spark, data_dir)
+    reported = {row[:2]: row[2] for row in frequent.collect()}
     counts = value_counts(data_dir)
     size = counts["url"].total()
     for (name, value), estimate in reported.items():

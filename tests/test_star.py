@@ -12,7 +12,15 @@ from tendermill.plans.full_refresh import CLEANED, OVERLONG, REJECTED, FullRefre
 from tendermill.plans.lineage import DERIVATIONS, record_lineage
 from tendermill.plans.refresh_star import UNLOADABLE_ROWS, StarReport, guarded_facts, refresh_star
 from tendermill.reports.star_checks import orphans
-from tendermill.schema import FACT, FACT_SOURCES, MODALITIES, STAGING, STATUSES, TABLE_SCHEMAS, UNITS
+from tendermill.schema import (
+    FACT,
+    FACT_SOURCES,
+    MODALITIES,
+    STAGING,
+    STATUSES,
+    TABLE_SCHEMAS,
+    UNITS,
+)
 from tendermill.sources.dataset import EXPORT, Dataset
 from tendermill.sources.warehouse import Warehouse
 from tests.comparing import assert_matches_sql, assert_same_rows
