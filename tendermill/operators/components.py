@@ -1,14 +1,17 @@
 """Groups of members that are connected through shared links, over chains of any length.
 
 The method is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
-analysis", 2020). In each pass every node merges into the least of itself and its neighbours under
-a new pseudo-random order. The graph shrinks by a constant factor, so the number of passes is
-logarithmic even for one long chain, and finished groups cost nothing in later passes.
+analysis", 2020). In each pass every node merges into the least of itself and its neighbours. Under
+a pseudo-random order the graph shrinks by a constant factor, so the number of passes is logarithmic
+even for one long chain. Every other pass uses the members' own order instead, in which a star of
+any size around its least member collapses at once. Finished groups cost nothing in later passes.
 """
 
+from collections.abc import Iterator
 from itertools import count
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tendermill.operators.joins import lookup
@@ -21,11 +24,12 @@ def linked_groups(pairs: DataFrame, member: str, link: str) -> DataFrame:
 
     The label is one of the group's own members. Null members and links connect nothing.
     """
-    edges = materialize(_edges_to_hubs(pairs.select(member, link).dropna(), member, link))
+    stars = _edges_to_hubs(pairs.select(member, link).dropna(), member, link)
+    edges = materialize(_shortened(stars))
     merges = []
-    for seed in count():
-        merges.append(materialize(_merge_targets(edges.frame, seed)).frame)
-        edges = materialize(_contracted(edges.frame, merges[-1]))
+    for step in count():
+        merges.append(materialize(_merge_targets(edges.frame, step)).frame)
+        edges = materialize(_shortened(_contracted(edges.frame, merges[-1])))
         if not edges.rows:
             break
 
@@ -43,10 +47,40 @@ def _edges_to_hubs(pairs: DataFrame, member: str, link: str) -> DataFrame:
     return edges.where(F.col("a") != F.col("b")).distinct()
 
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+def _shortened(edges: DataFrame) -> DataFrame:
+    """The same groups, with the chains inside each Arrow batch turned into stars.
+
+    Like a map-side combiner it needs no shuffle. It saves the many last passes over few edges.
+    """
+
+    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parents = {}
+            for ends in zip(*batch.to_pydict().values()):
+                least, other = sorted(root(parents, node) for node in ends)
+                if least != other:
+                    parents[other] = least
+            columns = [list(parents), [root(parents, node) for node in parents]]
+            yield pa.record_batch(columns, schema=batch.schema)
+
+    def root(parents: dict, node: object) -> object:
+        while node in parents:
+            parents[node] = parents.get(parents[node], parents[node])
+            node = parents[node]
+        return node
+
+    return edges.mapInArrow(to_stars, edges.schema)
+
+
+def _merge_targets(edges: DataFrame, step: int) -> DataFrame:
     """Per ``node``, the ``target`` that it merges into."""
-    a, b = (F.struct(*named(order=F.xxhash64(F.lit(seed), end), id=F.col(end))) for end in "ab")
-    ends = edges.select(one_row_each({"node": F.col(end), "best": F.least(a, b)} for end in "ab"))
+
+    def placed(end: str) -> Column:
+        order = F.xxhash64(F.lit(step), end) if step % 2 else F.lit(0)
+        return F.struct(*named(order=order, id=F.col(end)))
+
+    best = F.least(placed("a"), placed("b"))
+    ends = edges.select(one_row_each({"node": F.col(end), "best": best} for end in "ab"))
     return ends.groupBy("node").agg(F.min("best")["id"].alias("target"))
 
 

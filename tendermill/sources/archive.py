@@ -5,16 +5,17 @@ from pyspark.sql import functions as F
 
 from tendermill.operators.joins import lookup
 from tendermill.operators.reshape import named
-from tendermill.sources.csv_files import RECORDS_PER_FILE
 from tendermill.sources.scratch import materialize, scratch_path
 
+RECORDS_PER_PART = 50_000
+
 
 def archived_records(archive: DataFrame) -> DataFrame:
     """An archive in the shape in which records are read from files, with the id as ``file``."""
     return archive.withColumnRenamed("file_id", "file")
 
 
-def unpack(archive: DataFrame, records_per_part: int = RECORDS_PER_FILE) -> str:
+def unpack(archive: DataFrame, records_per_part: int = RECORDS_PER_PART) -> str:
     """Restore the files to a scratch folder, and return it.
 
     A large file is restored as several parts, each under the header, so that no single task has

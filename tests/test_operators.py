@@ -134,7 +134,9 @@ def test_runs_continue_across_the_cuts_of_a_hot_key(scattered, stickiness):
     assert_same_rows(state_runs(rows, "key", ["time", "id"], "state"), expected)
 
 
-def test_linked_groups_follow_long_chains_and_hot_links(spark):
+@pytest.mark.parametrize("edges_per_batch", ["3", "10000"])
+def test_linked_groups_follow_long_chains_and_hot_links(session_with, edges_per_batch):
+    spark = session_with({"spark.sql.execution.arrow.maxRecordsPerBatch": edges_per_batch})
     draw = random.Random(4)
     chain = draw.sample(range(300), 300)
     pairs = [(member, f"chain {n + step}") for n, member in enumerate(chain) for step in (0, 1)]
