@@ -303,7 +303,7 @@ def _stream(spark, args):
 
 @_command(
     "query",
-    _argument("name", "one of: %(choices)s", choices=all_queries(), metavar="name"),
+    _argument("name", "see the command queries", choices=all_queries(), metavar="name"),
     _argument("dataset", "folder of <table>.parquet files, or a warehouse; it is never changed"),
     SAVE,
 )
@@ -312,6 +312,12 @@ def _query(spark, args):
     return all_queries()[args.name](spark, args.dataset)
 
 
+@_command("queries")
+def _queries(spark, args):
+    """List the named queries and what each returns."""
+    return {name: query.__doc__.splitlines()[0] for name, query in sorted(all_queries().items())}
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tendermill", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")

@@ -36,7 +36,11 @@ def _kinds(training: DataFrame) -> list[str]:
 
 
 def classify_titles(staging: DataFrame, test_from: int = FIRST_TEST_YEAR) -> Predictions:
-    """Every staging row with the ``predicted_object`` for its title and a ``confidence``."""
+    """Every staging row with the ``predicted_object`` for its title and a ``confidence``.
+
+    Rows with the same words and kind are merged and weigh by the logarithm of their number, so
+    that a title which is repeated in bulk does not drown the other words of its kind.
+    """
     kind = F.col("objeto_proceso")
     rows = with_row_use(staging, kind != "", "unlabelled", test_from).select(*_SHOWN)
     kinds = _kinds(rows.where(used_for("train")))
@@ -50,12 +54,12 @@ def classify_titles(staging: DataFrame, test_from: int = FIRST_TEST_YEAR) -> Pre
     hashing = HashingTF(
         numFeatures=HASHED_FEATURES, binary=True, inputCol="words", outputCol="features"
     )
-    hashed = hashing.transform(rows.withColumn("words", words))
-    labels = F.lit(kinds)
-    label = F.array_position(labels, kind) - 1
-    training = hashed.where(used_for("train")).withColumn("label", label)
-    model = NaiveBayes(smoothing=SMOOTHING).fit(training)
-    answers = model.transform(hashed).select(*_SHOWN, *named(
+    worded, labels = rows.withColumn("words", words), F.lit(kinds)
+    wordings = worded.where(used_for("train")).groupBy("words", kind).agg(*named(
+        label=F.array_position(labels, kind) - 1, weight=1 + F.log(F.count("*"))
+    ))
+    model = NaiveBayes(smoothing=SMOOTHING, weightCol="weight").fit(hashing.transform(wordings))
+    answers = model.transform(hashing.transform(worded)).select(*_SHOWN, *named(
         predicted_object=F.get(labels, F.col("prediction").cast("int")),
         confidence=F.least(F.array_max(vector_to_array(F.col("probability"))), F.lit(1.0)),
     ))

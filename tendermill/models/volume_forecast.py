@@ -18,6 +18,9 @@ from tendermill.sources.scratch import materialize
 FORECAST_START = datetime.date(2025, 7, 1)
 HALF_LIFE_MONTHS = 36
 
+# A month with this many times the rows of its busier neighbours is taken for a bulk delivery.
+SPIKE_FACTOR = 4
+
 _KEYS = ["modality_name", "month_start"]
 
 
@@ -48,7 +51,7 @@ def forecast_volume(
 
     known = saved.frame.where(F.col("month_start") < first).select("modality_name").distinct()
     history = each_month_of(known, F.lit(saved.metrics["earliest"]), F.add_months(first, -1))
-    history = materialize(history).frame
+    history = materialize(_without_spikes(history)).frame
     season = F.element_at(F.lit(_seasonal_factors(history)), F.col("month"))
 
     step, actual = F.col("step"), F.col("actual_rows")
@@ -63,6 +66,16 @@ def forecast_volume(
     return Predictions(forecast.frame.select(*_KEYS, "actual_rows", "forecast_rows"), figures)
 
 
+def _without_spikes(history: DataFrame) -> DataFrame:
+    """Give a month that dwarfs the year around it that year's median, or it would bend the line."""
+    around = Window.partitionBy("modality_name").orderBy("step").rowsBetween(-6, 6)
+    actual = F.col("actual_rows")
+    usual, busy = (F.percentile(actual, fraction).over(around) for fraction in (0.5, 0.75))
+    # The margin keeps chance from looking like a spike in a modality with few rows.
+    is_spike = actual > SPIKE_FACTOR * (busy + 5)
+    return history.withColumn("actual_rows", F.when(is_spike, usual).otherwise(actual))
+
+
 def _seasonal_factors(history: DataFrame) -> list[float]:
     """For January to December, the month's rows relative to the year centred on it."""
     totals = history.groupBy("step", "month").agg(F.sum("actual_rows").alias("rows"))

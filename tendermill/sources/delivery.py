@@ -102,7 +102,9 @@ class Delivery:
             return cls(header, _save_checked(first_records(records), header), _split(records))
 
         width = files.metrics["usual_width"] or len(header)
-        parts = [_parsed_by_spark(spark, patterns, width, max_unsplit_bytes)]
+        # Only their number matters, but Spark warns of each file whose header has other names.
+        usual = [*header.values(), *(f"extra_{index}" for index in range(width))][:width]
+        parts = [_parsed_by_spark(spark, patterns, usual, max_unsplit_bytes)]
         if files.rows and files.metrics["largest"] > max_unsplit_bytes:
             parts.append(_split(read_records(spark, patterns, larger_than=max_unsplit_bytes)))
         return cls(header, files, stack(parts))
@@ -173,10 +175,9 @@ def _first_lines(spark: SparkSession, patterns: Sequence[str]) -> DataFrame:
 
 
 def _parsed_by_spark(
-    spark: SparkSession, patterns: Sequence[str], width: int, max_bytes: int
+    spark: SparkSession, patterns: Sequence[str], usual: Sequence[str], max_bytes: int
 ) -> DataFrame:
     """The records of files up to a size. Spark hands back whole those of another width."""
-    usual = [f"field_{index}" for index in range(width)]
     parsed = spark.read.options(
         **DIALECT, multiLine=True, recursiveFileLookup=True, columnNameOfCorruptRecord="unusual"
     ).csv(patterns, schema=", ".join(f"{name} string" for name in (*usual, "unusual")))

@@ -1,5 +1,7 @@
 """Making a warehouse's tables known to Spark's catalog, for SQL clients and dashboards."""
 
+import logging
+
 from pyspark.sql import SparkSession
 
 from tendermill.functions.text import literal, quoted
@@ -8,6 +10,8 @@ from tendermill.sources.files import Location
 from tendermill.sources.tables import Table
 from tendermill.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -18,6 +22,8 @@ def register(warehouse: Warehouse, database: str) -> None:
     that names the write which brought the row. Register again after the warehouse has changed.
     """
     warehouse.require_ready()
+    if warehouse.spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        log.warning("Without a metastore, %s is known only to this application", database)
     warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
     for name in TABLE_SCHEMAS:
         _register_table(warehouse.spark, warehouse.table(name), f"{quoted(database)}.{name}")

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from tendermill.operators import joins
 from tendermill.session import build_session
 from tendermill.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
@@ -18,6 +19,7 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # A zone with daylight saving time exposes any dependence on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
+        "spark.stage.maxConsecutiveAttempts": "50",
         "spark.ui.showConsoleProgress": "false",
     })
     session.sparkContext.setLogLevel("OFF")
@@ -66,3 +68,11 @@ def scattered(session_with):
         "spark.sql.shuffle.partitions": "7",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     })
+
+
+@pytest.fixture
+def unbroadcast(scattered, monkeypatch):
+    """A session in which every table counts as too large to broadcast."""
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
+    scattered.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return scattered

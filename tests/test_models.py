@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tendermill.models import queries
@@ -36,6 +37,21 @@ def test_titles_halve_the_error_of_the_commonest_kind(dataset):
     assert len(rows) == dataset[STAGING].count() and rows.confidence.between(0, 1).all()
 
 
+def flooded(rows: DataFrame, like: Column) -> DataFrame:
+    """The rows, with as many copies of one of them added as there were rows."""
+    one = rows.where(like).orderBy(*rows.columns).limit(1)
+    copies = one.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(rows.count()))))
+    return rows.union(copies.drop("copy"))
+
+
+def test_a_title_repeated_in_bulk_does_not_spoil_its_kind(dataset):
+    staging = dataset[STAGING]
+    second_commonest = staging.groupBy("objeto_proceso").count().orderBy(F.desc("count")).take(2)[1]
+    of_that_kind = (F.col("objeto_proceso") == second_commonest[0]) & (F.col("pub_year") == 2020)
+    figures = classify_titles(flooded(staging, of_that_kind & (F.col("caratula") != ""))).figures
+    assert 1 - figures["test_accuracy"] <= 0.5 * (1 - figures["baseline_accuracy"])
+
+
 def test_kinds_come_from_training_rows_and_ignore_case(spark):
     rows = [
         staging_row(caratula="Reparación de techos", objeto_proceso="Obras", pub_year=2020),
@@ -160,6 +176,14 @@ def test_the_forecast_beats_last_years_mean_without_seeing_the_future(spark, dat
     assert_same_rows(blind.drop("actual_rows"), rows.drop("actual_rows"))
 
 
+def test_one_month_of_bulk_copies_does_not_bend_the_forecast(spark, data_root):
+    tables = Dataset(spark, str(data_root / "sf0.1"))
+    fact = Star(tables).facts_with("modality_name", how="inner").drop("modality_name")
+    spiked = flooded(fact, F.year("publication_date") == 2023)
+    figures = forecast_volume(Star({FACT: spiked, MODALITIES: tables[MODALITIES]})).figures
+    assert figures["test_error"] <= 0.8 * figures["baseline_error"]
+
+
 def test_the_forecast_shows_the_actual_counts(spark, awkward_dir):
     rows = queries.forecast_monthly_volume(spark, awkward_dir)
     expected = sql_rows(awkward_dir, """

@@ -62,14 +62,6 @@ def test_running_totals_count_only_the_copies_up_to_the_rank(spark):
     assert {row.rank: (row.value, row.running_total) for row in found.collect()} == expected
 
 
-@pytest.fixture
-def unbroadcast(scattered, monkeypatch):
-    """A session in which every table counts as too large to broadcast."""
-    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
-    scattered.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    return scattered
-
-
 def skewed(spark):
     key = "CASE WHEN id % 2 = 0 THEN 7 WHEN id % 5 != 0 THEN id END AS key"
     table = spark.range(1000).selectExpr("nullif(id, 0) AS key", "-id AS value")
