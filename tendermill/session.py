@@ -16,6 +16,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join partition even when the next step then needs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # No job adds jars to its session, and a class loader per session slows code generation.
+    "spark.sql.artifact.isolation.enabled": "false",
     # A job runs dozens of small plans, more than the default cache of generated code can hold.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",

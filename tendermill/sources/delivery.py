@@ -26,6 +26,8 @@ SURPLUS_FIELDS = "Surplus fields"
 # Spark reads a file with quoted line breaks in one task. Larger files are split by read_records.
 MAX_UNSPLIT_BYTES = 128 * 1024 * 1024
 
+_MIN_TASK_BYTES = 4 * 1024 * 1024
+
 
 def first_records(records: DataFrame) -> DataFrame:
     """Per ``file`` of a table of records, its ``header`` and its non-empty ``data_records``."""
@@ -104,10 +106,14 @@ class Delivery:
         width = files.metrics["usual_width"] or len(header)
         # Only their number matters, but Spark warns of each file whose header has other names.
         usual = [*header.values(), *(f"extra_{index}" for index in range(width))][:width]
-        parts = [_parsed_by_spark(spark, patterns, usual, max_unsplit_bytes)]
-        if files.rows and files.metrics["largest"] > max_unsplit_bytes:
-            parts.append(_split(read_records(spark, patterns, larger_than=max_unsplit_bytes)))
-        return cls(header, files, stack(parts))
+        records = _parsed_by_spark(spark, patterns, usual, max_unsplit_bytes)
+        largest, cores = files.metrics["largest"] or 0, spark.sparkContext.defaultParallelism
+        if largest > max_unsplit_bytes:
+            records = stack([records, _split(read_records(spark, patterns, max_unsplit_bytes))])
+        elif (tasks := min(cores, largest // _MIN_TASK_BYTES)) > 2 * files.rows:
+            # So few files would leave most cores idle during the typing, which costs the most.
+            records = records.repartition(tasks)
+        return cls(header, files, records)
 
     def require_valid_headers(self) -> None:
         if self.files.metrics["refused"]:

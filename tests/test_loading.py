@@ -132,6 +132,24 @@ def test_a_database_table_is_replaced_or_appended_to(spark, database, warehouse)
     assert appended == LoadReport(2, 2, 4, 1)
 
 
+def test_rows_inserted_twice_restart_a_replacing_load_and_fail_an_append(
+    spark, database, warehouse, monkeypatch
+):
+    staging, quarantine = frame(spark, STAGING, [NEW]), warehouse.table("refused")
+    create_staging_table(spark, database, "target")
+    write, lost_after_commit = Database.write, iter([True, False, True])
+
+    def write_and_maybe_repeat(self, rows, table, append):
+        write(self, rows, table, append)
+        if next(lost_after_commit):
+            write(self, rows, table, True)
+
+    monkeypatch.setattr(Database, "write", write_and_maybe_repeat)
+    assert load_database(staging, database, "target", quarantine) == LoadReport(0, 1, 1, 0)
+    with pytest.raises(ReconciliationError, match="expected 2 rows but found 3"):
+        load_database(staging, database, "target", quarantine, append=True)
+
+
 def test_a_database_table_keeps_its_own_definition(spark, database, warehouse):
     staging = frame(spark, STAGING, [NEW])
     own_layout = staging.withColumnsRenamed(CLEANED_HEADER).selectExpr("int(null) AS LOTE", "*")
