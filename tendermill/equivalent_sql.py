@@ -1,35 +1,34 @@
 """Plain SQL statements of what the queries return, in DuckDB's dialect.
 
-Each ``sql/<name>.sql`` beside a package's ``queries.py`` computes the result of the query of that
-name in the most direct way, on one machine. The tests hold the Spark code to these statements. In
-them, ``$name`` stands for the shared fragment ``sources/sql/<name>.sql`` in parentheses.
+A file ``sql/<name>.sql`` that is named after a query computes its result in the most direct way, on
+one machine. The other files hold shared fragments, and the fixed parts of results that SQL cannot
+state in full. In any statement, ``$name`` stands for the file of that name in parentheses. The
+tests hold the Spark code to these statements.
 """
 
+from functools import cache
 from importlib.resources import files
 from string import Template
 
-from tendermill.catalog import QUERY_PACKAGES
+from tendermill.catalog import QUERY_PACKAGES, all_queries
 
 
-def _statements(package: str) -> dict[str, str]:
-    folder = files(f"tendermill.{package}") / "sql"
+@cache
+def _statements() -> dict[str, str]:
     return {
         entry.name.removesuffix(".sql"): entry.read_text(encoding="utf-8")
-        for entry in sorted(folder.iterdir(), key=lambda entry: entry.name)
+        for package in ("sources", *QUERY_PACKAGES)
+        for entry in (files(f"tendermill.{package}") / "sql").iterdir()
     }
 
 
 def expand(statement: str) -> str:
-    """The statement with the shared fragments written out."""
-    template, shared = Template(statement), _statements("sources")
+    """The statement with the files that it names written out."""
+    template = Template(statement)
     used = template.get_identifiers()
-    return template.substitute({name: f"(\n{expand(shared[name])})" for name in used})
+    return template.substitute({name: f"(\n{expand(_statements()[name])})" for name in used})
 
 
 def equivalent_sql() -> dict[str, str]:
     """Query name -> one self-contained statement over views named after a dataset's tables."""
-    return {
-        name: expand(statement)
-        for package in QUERY_PACKAGES
-        for name, statement in _statements(package).items()
-    }
+    return {name: expand(_statements()[name]) for name in all_queries() if name in _statements()}

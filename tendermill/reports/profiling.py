@@ -1,11 +1,11 @@
 """What an export holds, exactly as it is written."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tendermill.functions import notation
 from tendermill.functions.amounts import percentage
-from tendermill.functions.text import quoted
+from tendermill.functions.text import null_if_missing, quoted
 from tendermill.operators.cleaning import STANDARD_RULES, Rules, trim_text
 from tendermill.operators.ranking import most_frequent_first, ranked, top
 from tendermill.operators.reshape import constant_rows, named, one_row_each
@@ -26,15 +26,19 @@ def preview(rows: DataFrame, size: int = 5) -> DataFrame:
     return top(rows, [F.asc_nulls_last(quoted(name)) for name in rows.columns], size)
 
 
+def _each_cell(rows: DataFrame) -> Column:
+    """A generator of each column's index and its value as text."""
+    return F.posexplode(F.array(*(F.col(quoted(name)).cast("string") for name in rows.columns)))
+
+
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Per column: place, type, filled rows, null percentage and exact number of distinct values.
 
     The table is unpivoted and its values counted, so each distinct value is shuffled about once per
     task, where one ``count_distinct`` per column would shuffle rows as wide as the table.
     """
-    as_text = F.array(*(F.col(quoted(name)).cast("string") for name in rows.columns))
     counts = (
-        rows.select(F.posexplode(as_text).alias("index", "value"))
+        rows.select(_each_cell(rows).alias("index", "value"))
         .groupBy("index", "value")
         .count()
         .groupBy((F.col("index") + 1).alias("position"))
@@ -59,6 +63,30 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     )
 
 
+def profile_notations(rows: DataFrame) -> DataFrame:
+    """Per column, its ``records`` in each ``notation``: what type the column really has.
+
+    Type inference would call a column text for the sake of one bad value. This shows how many.
+    """
+    notation_of_text = (
+        F.when(null_if_missing("text").isNull(), "missing")
+        .when(notation.flag("text").isNotNull(), "flag")
+        .when(notation.whole_number("text").isNotNull(), "whole number")
+        .when(notation.number("text").isNotNull(), "number")
+        .when(notation.date("text").isNotNull(), "date")
+        .otherwise("text")
+    )
+    cells = trim_text(rows.select(_each_cell(rows).alias("index", "text")))
+    counts = cells.groupBy("index", notation_of_text.alias("notation")).count()
+    share = F.col("count") / F.sum("count").over(Window.partitionBy("index"))
+    return counts.select(*named(
+        column_name=F.get(F.lit(rows.columns), "index"),
+        notation=F.col("notation"),
+        records=F.col("count"),
+        share=share,
+    ))
+
+
 def date_range(raw: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """The earliest and latest publication date, and how many dates can be read."""
     written = "fecha_publicacion"

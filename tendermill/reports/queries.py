@@ -57,6 +57,11 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.profile_columns(_export(spark, data_dir))
 
 
+def column_notations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many values of each export column read as numbers, dates, flags or other text."""
+    return profiling.profile_notations(_export(spark, data_dir))
+
+
 def publication_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The period that the export covers, and how many of its dates can be read."""
     return profiling.date_range(_export(spark, data_dir))

@@ -1,16 +1,12 @@
 -- The 18 text columns of source_rows, trimmed, with what their notations mean.
 WITH trimmed AS (
-    SELECT context, regexp_replace(
-        COLUMNS(* EXCLUDE (context)),
-        '^[\t-\r\x1c-\x1f\x{85}\p{Z}]+|[\t-\r\x1c-\x1f\x{85}\p{Z}]+\z', '', 'g'
-    )
+    SELECT context, regexp_replace(COLUMNS(* EXCLUDE (context)), $outer_white_space, '', 'g')
     FROM source_rows
 )
 SELECT
     *,
-    CASE WHEN regexp_full_match(
-        lower(monto_estimado), '[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|inf|infinity)'
-    ) THEN try_cast(monto_estimado AS DOUBLE) END AS amount,
+    CASE WHEN regexp_full_match(lower(monto_estimado), $number_pattern)
+        THEN try_cast(monto_estimado AS DOUBLE) END AS amount,
     coalesce(amount >= 0 AND amount < 1e11, false) AS kept,
     CASE
         WHEN amount IS NULL THEN 'Null amount'
@@ -20,9 +16,11 @@ SELECT
     CASE WHEN kept THEN try_cast(monto_estimado AS DECIMAL(18, 2)) END AS cents,
     CASE WHEN regexp_full_match(codigo_unidad_compra, '[+-]?[0-9]+(\.0*)?')
         THEN try_cast(split_part(codigo_unidad_compra, '.', 1) AS BIGINT) END AS unit_code,
-    CASE WHEN fecha_publicacion NOT LIKE '0000%' AND regexp_full_match(
-        fecha_publicacion, '\d{4}-\d\d-\d\d( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?'
-    ) THEN try_cast(fecha_publicacion[:10] AS DATE) END AS published,
+    CASE
+        WHEN fecha_publicacion NOT LIKE '0000%'
+            AND regexp_full_match(fecha_publicacion, $date_pattern)
+        THEN try_cast(fecha_publicacion[:10] AS DATE)
+    END AS published,
     MAP {'SI': true, 'SÍ': true, 'NO': false} AS flag_words,
     flag_words[upper(dirigido_mipymes)] AS is_mipymes,
     flag_words[upper(dirigido_mipymes_mujeres)] AS is_mipymes_women,

@@ -78,12 +78,7 @@ def test_dimensions_with_a_repeated_natural_key_are_not_written(warehouse):
 
 def test_the_merged_fact_keeps_old_ids_and_numbers_new_rows_above_them(spark, awkward_dir):
     merged = queries.merge_fact_from_staging(spark, awkward_dir)
-    expected = """
-        WITH loaded AS $loadable_facts
-        SELECT * RENAME (fact_id AS kept_fact_id)
-        FROM fact_procurement ANTI JOIN loaded USING (process_code)
-        UNION ALL SELECT NULL, * FROM loaded
-    """
+    expected = "FROM $merged_facts_without_new_ids"
     assert_matches_sql(merged.drop("fact_id"), awkward_dir, expected)
     ((last_old_id,),) = sql_rows(awkward_dir, "SELECT max(fact_id) FROM fact_procurement")
     ids = merged.select("fact_id", "kept_fact_id").collect()

@@ -144,11 +144,7 @@ def test_segments_are_compact_and_do_not_depend_on_partitioning(dataset):
 
 
 def test_segmented_units_show_their_own_shares(spark, awkward_dir):
-    expected = sql_rows(awkward_dir, """
-        SELECT unit_code, count(*), avg(if(is_mipymes, 1, 0)), avg(if(dop >= 1000000, 1, 0)),
-            avg(if(process_object = 'Suministros', 1, 0))
-        FROM $star WHERE unit_code IS NOT NULL GROUP BY unit_code
-    """)
+    expected = sql_rows(awkward_dir, "FROM $unit_buying_shares")
     assert_same_rows(queries.segment_purchasing_units(spark, awkward_dir).drop("segment"), expected)
 
 
@@ -162,10 +158,7 @@ def test_the_forecast_beats_last_years_mean_without_seeing_the_future(spark, dat
     folder = str(data_root / "sf0.1")
     tables = Dataset(spark, folder)
     rows = forecast_volume(Star(tables)).rows
-    recent_means = dict(sql_rows(folder, """
-        SELECT modality_name, count(*) FILTER (publication_date >= '2024-07-01') / 12 FROM $star
-        WHERE publication_date < '2025-07-01' AND modality_name IS NOT NULL GROUP BY ALL
-    """))
+    recent_means = dict(sql_rows(folder, "FROM $baseline_monthly_volume"))
     assert rows.count() == 18 * len(recent_means)
     tested = rows.where(F.col("month_start") < date(2026, 7, 1)).collect()
     error = sum(abs(row.forecast_rows - row.actual_rows) for row in tested)
@@ -186,10 +179,7 @@ def test_one_month_of_bulk_copies_does_not_bend_the_forecast(spark, data_root):
 
 def test_the_forecast_shows_the_actual_counts(spark, awkward_dir):
     rows = queries.forecast_monthly_volume(spark, awkward_dir)
-    expected = sql_rows(awkward_dir, """
-        SELECT modality_name, date_trunc('month', publication_date)::DATE, count(*) FROM $star
-        WHERE publication_date >= '2025-07-01' AND modality_name IS NOT NULL GROUP BY ALL
-    """)
+    expected = sql_rows(awkward_dir, "FROM $actual_monthly_volume")
     assert_same_rows(rows.where("actual_rows > 0").drop("forecast_rows"), expected)
     assert all(0 <= forecast < math.inf for forecast in column(rows, "forecast_rows"))
 

@@ -195,11 +195,7 @@ def test_estimated_quantiles_have_nearly_the_right_rank(spark, data_dir):
 
 
 def test_process_sketches_roll_up_to_every_level(spark, data_dir):
-    exact = sql_rows(data_dir, """
-        SELECT ['unit_year', 'unit', 'year', 'total'][grouping(unit_key, pub_year) + 1],
-            unit_key, pub_year, count(*), count(DISTINCT process_code)
-        FROM fact_procurement GROUP BY CUBE (unit_key, pub_year)
-    """)
+    exact = sql_rows(data_dir, "FROM $exact_process_counts")
     estimates = {row[:4]: row[4] for row in jobs.approx_process_counts(spark, data_dir).collect()}
     assert set(estimates) == {row[:4] for row in exact}
     assert all(close_count(estimates[row[:4]], row[4]) for row in exact)
