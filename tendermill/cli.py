@@ -23,7 +23,7 @@ from tendermill.plans.create_warehouse import create_warehouse
 from tendermill.plans.explore_export import explore_export
 from tendermill.plans.full_refresh import STAGES, FullRefresh, account_for_rows
 from tendermill.plans.lineage import record_lineage
-from tendermill.plans.load_database import load_database
+from tendermill.plans.load_database import load_database, verify_database
 from tendermill.plans.load_staging import load_staging
 from tendermill.plans.refresh_star import refresh_star
 from tendermill.reports.dashboard import CORE_MEASURES
@@ -150,6 +150,7 @@ def _load_staging(spark, args):
     _argument("table", "existing table of the database"),
     _argument("--url", f"JDBC URL; by default ${URL_VARIABLE}"),
     _argument("--connections", "connections to open at once", type=int, default=8),
+    _switch("--verify", "then read the table back and fail unless it equals staging"),
     APPEND,
 )
 def _load_database(spark, args):
@@ -157,7 +158,10 @@ def _load_database(spark, args):
     warehouse = Warehouse(spark, args.warehouse)
     database = Database.from_environment(args.url, args.connections)
     quarantine = warehouse.table("quarantine_database")
-    return load_database(warehouse[STAGING], database, args.table, quarantine, args.append)
+    report = load_database(warehouse[STAGING], database, args.table, quarantine, args.append)
+    if args.verify:
+        verify_database(warehouse[STAGING], database, args.table)
+    return report
 
 
 @_command(

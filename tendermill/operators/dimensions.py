@@ -128,8 +128,8 @@ def dimension_tables(members: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def _assign_keys(members: DataFrame, **metrics: Column) -> Saved:
-    """Keep each ``stored_key``; number the others in natural order above their dimension's keys."""
+def _assign_keys(members: DataFrame, taken: Mapping[str, int], **metrics: Column) -> Saved:
+    """Keep each ``stored_key``; number the others in natural order above stored and taken keys."""
     is_new = F.col("stored_key").isNull()
     for dimension in DIMENSIONS:
         within = F.col("dimension") == dimension
@@ -139,7 +139,7 @@ def _assign_keys(members: DataFrame, **metrics: Column) -> Saved:
 
     shifts, numbered_before = [], 0
     for dimension in sorted(DIMENSIONS):
-        last_key = max(numbered.metrics[f"last_{dimension}"] or 0, 0)
+        last_key = max(numbered.metrics[f"last_{dimension}"] or 0, taken.get(dimension, 0))
         shifts += [F.lit(dimension), F.lit(last_key - numbered_before)]
         numbered_before += numbered.metrics[f"new_{dimension}"]
     new_key = F.col("position") + F.create_map(*shifts)[F.col("dimension")]
@@ -151,14 +151,27 @@ def build_members(staging: DataFrame, collation: str | None = None) -> DataFrame
     """Staging's members with a ``member_key`` from 1 that does not depend on row order."""
     members = staging_members(staging, collation)
     unkeyed = members.withColumn("stored_key", F.lit(None).cast("bigint"))
-    return _assign_keys(unkeyed).frame.select(*MEMBER_COLUMNS, "member_key", "staging_rows")
+    return _assign_keys(unkeyed, {}).frame.select(*MEMBER_COLUMNS, "member_key", "staging_rows")
 
 
-def merge_members(tables: Tables, staging: DataFrame, keep_greater_names: bool = False) -> Saved:
+def keys_in_use(fact: DataFrame) -> dict[str, int]:
+    """Per dimension, the fact's greatest key, ignoring those too large for numbering to reach."""
+    keys = {dimension: F.col(f"{dimension}_key") for dimension in DIMENSIONS}
+    greatest = {name: F.max(F.when(key.between(0, 2**62), key)) for name, key in keys.items()}
+    return fact.agg(*named(**greatest)).fillna(0).first().asDict()
+
+
+def merge_members(
+    tables: Tables,
+    staging: DataFrame,
+    keep_greater_names: bool = False,
+    taken_keys: Mapping[str, int] | None = None,
+) -> Saved:
     """Stored members brought up to date from staging, each with the ``action`` taken.
 
     No stored row is dropped and no key changes. A unit takes staging's name for it. When staging
     is only one batch of many, ``keep_greater_names`` lets the stored name compete with that one.
+    New keys also lie above ``taken_keys``, so that no new member adopts orphaned facts.
     The metrics count the ``inserted`` and the ``updated`` members.
     """
     stored = stored_members(tables).select(
@@ -180,7 +193,7 @@ def merge_members(tables: Tables, staging: DataFrame, keep_greater_names: bool =
         action.alias("action"),
     )
     counts = {done: F.count_if(F.col("action") == done) for done in ("inserted", "updated")}
-    keyed = _assign_keys(merged, **counts)
+    keyed = _assign_keys(merged, taken_keys or {}, **counts)
     return Saved(keyed.frame.select("dimension", "member_key", *merged.columns[1:]), keyed.metrics)
 
 

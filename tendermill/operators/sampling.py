@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tendermill.functions.hashing import row_hash
 from tendermill.functions.text import quoted
 from tendermill.operators.joins import lookup
 from tendermill.sources.scratch import materialize
@@ -17,9 +18,7 @@ def sample_rows(rows: DataFrame, size: int, seed: int) -> DataFrame:
     rate n - i + 1, so only the first ``size`` of them need to be generated: no later one can win.
     """
     columns = [quoted(name) for name in rows.columns]
-    # xxhash64 skips nulls, so their places are hashed too.
-    fingerprint = F.xxhash64(*columns, *map(F.isnull, columns))
-    marked = rows.withColumn("_row", fingerprint)
+    marked = rows.withColumn("_row", row_hash(rows.columns))
 
     copies, copy = F.col("count"), F.col("copy")
     bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "_row", copy), 12)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tendermill.errors import reconcile
 from tendermill.operators.cleaning import STANDARD_RULES, Rules
 from tendermill.operators.constraints import require_constraints
-from tendermill.operators.dimensions import dimension_tables, merge_members
+from tendermill.operators.dimensions import dimension_tables, keys_in_use, merge_members
 from tendermill.operators.facts import map_to_keys
 from tendermill.operators.joins import lookup
 from tendermill.operators.ranking import newest_versions
@@ -114,8 +114,12 @@ def upsert_dimensions(warehouse: Warehouse, changed: DataFrame | None = None) ->
     unless they bring a greater one. Returns all members with the ``action`` taken.
     """
     warehouse.require_ready([STAGING, *DIMENSION_KEYS.values()])
-    staging = warehouse[STAGING] if changed is None else changed
-    members = merge_members(warehouse, staging, keep_greater_names=changed is not None)
+    members = merge_members(
+        warehouse,
+        warehouse[STAGING] if changed is None else changed,
+        keep_greater_names=changed is not None,
+        taken_keys=keys_in_use(warehouse[FACT]),
+    )
     tables = dimension_tables(members.frame)
     require_constraints(tables, tables, rules=["unique"])
     warehouse.replace(tables)

@@ -155,7 +155,7 @@ def load_staging_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_staging_external_database(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load staging into a trial table of a database and read it back.
+    """Load staging into a trial table of a database, and read it back verified.
 
     The database is the one that the environment names, or else one embedded in this process.
     """
@@ -165,7 +165,7 @@ def load_staging_external_database(spark: SparkSession, data_dir: str) -> DataFr
     load_database.create_staging_table(spark, database, table)
     quarantine = warehouse.table(REFUSED_RECORDS)
     load_database.load_database(warehouse[STAGING], database, table, quarantine)
-    return load_database.read_staging_table(spark, database, table)
+    return load_database.verify_database(warehouse[STAGING], database, table)
 
 
 def build_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,11 @@ WITH stored AS (
     FROM dim_purchasing_unit
     UNION ALL SELECT 'modality', modality_key, NULL, modality_name, exception_type FROM dim_modality
     UNION ALL SELECT 'status', status_key, NULL, status_name, NULL FROM dim_process_status
+), taken AS (
+    SELECT split_part(key_name, '_', 1) AS dimension, max(used_key) AS last_used_key
+    FROM fact_procurement UNPIVOT (used_key FOR key_name IN (unit_key, modality_key, status_key))
+    WHERE used_key <= 1::BIGINT << 62
+    GROUP BY ALL
 ), merged AS (
     SELECT
         coalesce(stored.dimension, used.dimension) AS dimension,
@@ -26,8 +31,8 @@ SELECT
     dimension,
     coalesce(
         stored_key,
-        greatest(max(stored_key) OVER (PARTITION BY dimension), 0) + row_number()
+        greatest(max(stored_key) OVER (PARTITION BY dimension), last_used_key, 0) + row_number()
             OVER (PARTITION BY dimension, action ORDER BY unit_code, member_name, exception_type)
     ) AS member_key,
-    * EXCLUDE (dimension)
-FROM merged
+    merged.* EXCLUDE (dimension)
+FROM merged LEFT JOIN taken USING (dimension)

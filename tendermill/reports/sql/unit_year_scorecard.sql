@@ -21,7 +21,7 @@ SELECT
     unit_code, pub_year, unit_name, processes,
     coalesce((
         SELECT other.processes FROM years AS other
-        WHERE other.unit_code = years.unit_code AND other.pub_year = years.pub_year - 1
+        WHERE other.unit_code = years.unit_code AND other.pub_year = years.pub_year::BIGINT - 1
     ), 0) AS previous_processes,
     dop_total, dop_median, mipymes_share, top_modality,
     CASE WHEN dop_total IS NOT NULL THEN 1 + (

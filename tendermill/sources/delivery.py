@@ -90,16 +90,18 @@ class Delivery:
         for path in paths:
             Location(spark, path).require("CSV input")
         patterns = [escape_glob(path) for path in paths]
+        # Only read_records copes with a header that spans lines, or with an empty one.
+        unusual = ends_in_quotes(F.col("header"), starts_in_quotes=False) | (F.col("header") == "")
         files = _save_checked(
             _first_lines(spark, patterns),
             header,
             usual_width=F.mode(F.size("names")),
             largest=F.max("bytes"),
-            header_continues=F.bool_or(ends_in_quotes(F.col("header"), starts_in_quotes=False)),
+            unusual_header=F.bool_or(unusual),
         )
         if not files.rows and not allow_empty:
             raise FileNotFoundError(f"No CSV files found in {', '.join(paths)}")
-        if files.metrics["header_continues"]:
+        if files.metrics["unusual_header"]:
             records = read_records(spark, patterns)
             return cls(header, _save_checked(first_records(records), header), _split(records))
 

@@ -13,7 +13,9 @@ SELECT
         WHEN amount < 0 THEN 'Negative amount'
         WHEN amount >= 1e11 THEN 'Extreme amount (>=100B)'
     END AS removal_reason,
-    CASE WHEN kept THEN try_cast(monto_estimado AS DECIMAL(18, 2)) END AS cents,
+    -- DuckDB cannot cast text with many digits before a negative exponent.
+    CASE WHEN kept THEN coalesce(try_cast(monto_estimado AS DECIMAL(18, 2)), amount::DECIMAL(18, 2))
+        END AS cents,
     CASE WHEN regexp_full_match(codigo_unidad_compra, '[+-]?[0-9]+(\.0*)?')
         THEN try_cast(split_part(codigo_unidad_compra, '.', 1) AS BIGINT) END AS unit_code,
     CASE

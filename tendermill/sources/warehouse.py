@@ -68,8 +68,13 @@ class Warehouse:
 
     @classmethod
     def copy_of(cls, dataset: Dataset) -> "Warehouse":
-        """A scratch warehouse that starts with a dataset's tables and never changes them there."""
-        return cls(dataset.spark, scratch_path(dataset.spark, "warehouse"), origin=dataset)
+        """A scratch warehouse that starts with a dataset's tables and never changes them there.
+
+        Any of the five tables that the dataset lacks starts empty.
+        """
+        copy = cls(dataset.spark, scratch_path(dataset.spark, "warehouse"), origin=dataset)
+        copy.create(keep_existing=True)
+        return copy
 
     def table(self, name: str) -> Table:
         if name not in self._tables:

@@ -4,6 +4,7 @@ import math
 
 from pyspark.sql import DataFrame
 
+from tendermill.session import defaults
 from tendermill.sources.files import count_files
 from tendermill.sources.scratch import scratch_path
 from tendermill.streaming.job import FILES_PER_BATCH, StreamJob
@@ -14,7 +15,10 @@ REPLAY_BATCHES = 3
 def replay_folder(job: StreamJob, folder: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """Run a job over a folder's files in about so many batches, or more if they are very many."""
     share = math.ceil(count_files(job.spark, folder) / batches)
-    return job.catch_up(folder, max(1, min(share, FILES_PER_BATCH)))
+    # State stores are never merged adaptively, and one per core is enough for a single run.
+    per_core = {"spark.sql.shuffle.partitions": str(job.spark.sparkContext.defaultParallelism)}
+    with defaults(job.spark, per_core):
+        return job.catch_up(folder, max(1, min(share, FILES_PER_BATCH)))
 
 
 def replay_feed(job: StreamJob, feed: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:

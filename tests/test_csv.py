@@ -103,6 +103,11 @@ def test_a_header_may_hold_a_line_break(spark, tmp_path):
     assert_same_rows(delivery.rows().select(*HEADER), [("1", "3", "4")])
 
 
+def test_an_empty_first_line_is_the_header(spark, tmp_path):
+    delivery = delivered(spark, tmp_path, ["\nA,B,C\n1,2,3\n"], MAX_UNSPLIT_BYTES)
+    assert column(delivery.rows(), "refusal_reason") == ["Missing required columns"] * 2
+
+
 def test_refusals_name_their_reason(spark, tmp_path):
     texts = ["A,B,C,A\n1,NA,3,9\n1,2,3,4,\n", "A,b\n7,8\n"]
     delivery = delivered(spark, tmp_path, texts, MAX_UNSPLIT_BYTES)

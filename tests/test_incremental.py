@@ -69,6 +69,13 @@ def test_dimension_keys_survive_an_upsert_and_a_second_one_changes_nothing(wareh
     assert set(column(incremental.upsert_dimensions(warehouse), "action")) == {"unchanged"}
 
 
+def test_a_new_member_does_not_take_the_key_of_orphaned_facts(warehouse):
+    orphans = [fact_row(1, status_key=2), fact_row(2, status_key=2**63 - 1)]
+    fill(warehouse, DIMENSIONS | {FACT: orphans, STAGING: [staging_row(estado_proceso="Nuevo")]})
+    incremental.upsert_dimensions(warehouse)
+    assert_same_rows(warehouse[STATUSES], [(1, "Abierto"), (3, "Nuevo")])
+
+
 def test_dimensions_with_a_repeated_natural_key_are_not_written(warehouse):
     fill(warehouse, {STAGING: staged("A"), STATUSES: [(1, "Abierto"), (2, "Abierto")]})
     with pytest.raises(DataQualityError, match="status_name unique"):

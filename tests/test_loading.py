@@ -10,7 +10,12 @@ from tendermill.errors import (
     WarehouseNotReadyError,
 )
 from tendermill.plans.create_warehouse import create_warehouse
-from tendermill.plans.load_database import create_staging_table, load_database, read_staging_table
+from tendermill.plans.load_database import (
+    create_staging_table,
+    load_database,
+    read_staging_table,
+    verify_database,
+)
 from tendermill.plans.load_staging import REFUSED_FILES, REFUSED_RECORDS, LoadReport, load_staging
 from tendermill.schema import CLEANED_HEADER, FACT, STAGING
 from tendermill.sources.jdbc import URL_VARIABLE, Database
@@ -150,6 +155,13 @@ def test_rows_inserted_twice_restart_a_replacing_load_and_fail_an_append(
         load_database(staging, database, "target", quarantine, append=True)
 
 
+def test_empty_text_that_arrives_as_null_fails_the_verification(spark, database):
+    staging = frame(spark, STAGING, [NEW, staging_row(modalidad="")])
+    database.write(staging.replace("", None), "target", append=True)
+    with pytest.raises(ReconciliationError, match="differ"):
+        verify_database(staging, database, "target")
+
+
 def test_a_database_table_keeps_its_own_definition(spark, database, warehouse):
     staging = frame(spark, STAGING, [NEW])
     own_layout = staging.withColumnsRenamed(CLEANED_HEADER).selectExpr("int(null) AS LOTE", "*")

@@ -43,6 +43,11 @@ def test_the_refreshed_star_resolves_to_stagings_rows(spark, awkward_dir):
         assert len(set(keys) - {None}) == len(set(members)) == len(pairs)
 
 
+def test_a_trial_refresh_needs_only_the_staging_table(spark, tmp_path):
+    frame(spark, STAGING, [staging_row()]).write.parquet(str(tmp_path / f"{STAGING}.parquet"))
+    assert queries.refresh_star(spark, str(tmp_path)).count() == 1
+
+
 def test_keys_do_not_depend_on_partitioning(spark, scattered, awkward_dir):
     spread = Dataset(scattered, awkward_dir)[STAGING].repartition(9)
     assert_same_rows(build_members(spread), build_members(Dataset(spark, awkward_dir)[STAGING]))
