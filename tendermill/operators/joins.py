@@ -56,10 +56,16 @@ def join_groups(
     return rows.join(other.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def hashable_keys(rows: DataFrame, keys: Sequence[str]) -> list[str]:
+    """The keys whose equal values have equal hashes, which rules out collated text."""
+    kinds = dict(rows.dtypes)
+    return [key for key in keys if "collate" not in kinds[key]]
+
+
 def _can_salt(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> bool:
     """Whether the rows can be scanned beforehand, and equal keys hash alike on both sides."""
     own, other = ([dict(side.dtypes)[key] for key in keys] for side in (rows, table))
-    return not rows.isStreaming and own == other and not any("collate" in kind for kind in own)
+    return not rows.isStreaming and own == other and hashable_keys(rows, keys) == list(keys)
 
 
 def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:

@@ -7,7 +7,7 @@ facts, since distinct counts, medians and ratios cannot be added up from finer g
 
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial, reduce
+from functools import reduce
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +19,6 @@ from tendermill.operators.quantiles import exact_median
 from tendermill.operators.repeats import without_singles
 from tendermill.operators.reshape import constant_rows, named, one_row_each, side_by_side
 from tendermill.operators.star import Star
-from tendermill.session import run_together
 
 # Attribute -> a condition on it, a collection of allowed values, or the one allowed value.
 Filters = Mapping[str, object]
@@ -121,13 +120,16 @@ def evaluate_levels(
         # Something has to list the groups that have facts.
         unreplaced["_rows"] = Measure("rows")
 
+    # Finding the repeated codes first pays once they would be grouped in more than one way.
+    groupings = sum(len(levels) for chosen in by_replaced.values() if _family(chosen, "processes"))
+    repeats = without_singles(star.fact, "process_code") if groupings > 1 else star.fact
+
     def aggregate(replaced: frozenset[str]) -> DataFrame:
         own_levels = {name: [a for a in by if a not in replaced] for name, by in levels.items()}
         own_filters = {a: wanted for a, wanted in filters.items() if a not in replaced}
-        return _aggregate(star, by_replaced[replaced], own_levels, own_filters)
+        return _aggregate(star, repeats, by_replaced[replaced], own_levels, own_filters)
 
-    plans = {", ".join(replaced): partial(aggregate, replaced) for replaced in by_replaced}
-    result, *others = run_together(star.fact.sparkSession, plans).values()
+    result, *others = map(aggregate, by_replaced)
     for figures in others:
         result = join_groups(result, figures, [key for key in figures.columns if key not in needed])
     values = {name: _value(name, catalog) for name in measures}
@@ -170,41 +172,41 @@ def _at_each_level(rows: DataFrame, levels: Levels) -> DataFrame:
     return rows.select(variants, *(name for name in rows.columns if name not in attributes))
 
 
+def _family(measures: Mapping[str, Measure], *aggregates: str) -> dict[str, Measure]:
+    return {name: measure for name, measure in measures.items() if measure.aggregate in aggregates}
+
+
 def _aggregate(
-    star: Star, measures: Mapping[str, Measure], levels: Levels, filters: Filters
+    star: Star,
+    repeats: DataFrame,
+    measures: Mapping[str, Measure],
+    levels: Levels,
+    filters: Filters,
 ) -> DataFrame:
     """Each family of aggregates has its own plan, which reads and shuffles only what it needs.
 
-    Distinct codes are counted as rows, less the surplus rows of the codes that repeat.
+    Distinct codes are counted as rows, less the surplus among ``repeats``: facts that include all
+    those whose code occurs more than once.
     """
     attributes = _attributes(levels)
-    keys = ["level", *attributes]
     used = [*attributes, *filters, *(name for m in measures.values() for name in m.where)]
 
-    def family(*aggregates: str) -> dict[str, Measure]:
-        return {name: m for name, m in measures.items() if m.aggregate in aggregates}
-
     def passing(fact: DataFrame) -> DataFrame:
         return star.describe(fact, used).where(_condition(filters))
 
-    def surplus() -> DataFrame:
-        # Finding the repeated codes first pays once each row would be expanded to several levels.
-        fact = without_singles(star.fact, "process_code") if len(levels) > 1 else star.fact
-        return _surplus_rows(passing(fact), family("processes"), levels)
-
-    spark, facts = star.fact.sparkSession, passing(star.fact)
-    plans = {name: partial(_median, facts, name, m, levels) for name, m in family("median").items()}
-    if additive := family("rows", "processes", "amounts", "total"):
-        plans["_sums"] = partial(_sums, facts, additive, levels)
-    if family("processes"):
-        plans["_surplus"] = surplus
-    parts = list(run_together(spark, plans).values())
+    facts = passing(star.fact)
+    parts = [_median(facts, name, m, levels) for name, m in _family(measures, "median").items()]
+    if additive := _family(measures, "rows", "processes", "amounts", "total"):
+        parts.append(_sums(facts, additive, levels))
+    if distinct := _family(measures, "processes"):
+        parts.append(_surplus_rows(passing(repeats), distinct, levels))
     if grand_totals := [{"level": level} for level, by in levels.items() if not by]:
         # A grand total is reported even when there are no facts.
-        parts.append(constant_rows(spark, grand_totals, "level string"))
+        parts.append(constant_rows(facts.sparkSession, grand_totals, "level string"))
+    keys = ["level", *attributes]
     figures = side_by_side(parts, keys) if len(parts) > 1 else parts[0]
-    distinct = {name: f"{name} - nvl({name}_surplus, 0) AS {name}" for name in family("processes")}
-    return figures.selectExpr(*keys, *(distinct.get(name, name) for name in measures))
+    net = {name: f"{name} - coalesce({name}_surplus, 0) AS {name}" for name in distinct}
+    return figures.selectExpr(*keys, *(net.get(name, name) for name in measures))
 
 
 def _counted(measure: Measure) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tendermill.functions.amounts import whole_quotient
-from tendermill.operators.joins import lookup
+from tendermill.operators.joins import hashable_keys, lookup
 from tendermill.operators.reshape import named
 from tendermill.sources.scratch import materialize
 
@@ -40,7 +40,7 @@ def values_at_ranks(
     result has the keys, ``group_rows``, ``rank`` and ``value``, and on request the
     ``running_total`` up to that rank.
     """
-    cell = f"floor(signum(value) * log1p(abs(value)) * {cells_per_log_unit}) AS cell"
+    cell = f"floor(signum(value) * log1p(abs(double(value))) * {cells_per_log_unit}) AS cell"
     values = rows.selectExpr(*keys, f"{value} AS value").where("value IS NOT NULL")
     values = values.selectExpr("*", cell)
     sums = {"rows": "count(*)"} | ({"total": "sum(value)"} if running_totals else {})
@@ -52,8 +52,7 @@ def values_at_ranks(
         wanted = materialize(
             holding.where("size(ranks) > 0"), fullest=F.expr("max(if(low < high, rows, 0))")
         )
-        inside = lookup(values, wanted.frame, [*keys, "cell"], "inner", null_matches=True)
-        inside = inside.where("value BETWEEN low AND high")
+        inside = _within(values, wanted.frame, [*keys, "cell"])
         if (wanted.metrics["fullest"] or 0) <= max_rows_per_range:
             break
         inside = materialize(inside).frame
@@ -84,6 +83,14 @@ def _cells(values: DataFrame, keys: Sequence[str], sums: Mapping[str, str]) -> D
     })
 
 
+def _within(values: DataFrame, ranges: DataFrame, cell_keys: Sequence[str]) -> DataFrame:
+    """The values that lie in a range, each beside it. One hash screens out most of the others."""
+    cell_hash = F.xxhash64(*hashable_keys(values, cell_keys)).alias("cell_hash")
+    likely = lookup(values.select("*", cell_hash), ranges.select(cell_hash), ["cell_hash"], "semi")
+    beside = lookup(likely.drop("cell_hash"), ranges, cell_keys, "inner", null_matches=True)
+    return beside.where("value BETWEEN low AND high")
+
+
 def _parts(inside: DataFrame, keys: Sequence[str], sums: Mapping[str, str], part: str) -> DataFrame:
     """The finer ranges into which an expression that rises with the value cuts each range."""
     inherited = [*keys, "cell", "group_rows", "ranks", *(f"{name}_before" for name in sums)]

@@ -40,34 +40,46 @@ def calendar_days(fact: DataFrame) -> DataFrame:
     ))
 
 
+def _monthly_figures(facts: DataFrame) -> DataFrame:
+    """Per modality and month with facts: the DOP ``amount``, its ``codes`` and ``first_codes``.
+
+    The months of a year in which a code occurs are the bits of one number, so codes are shuffled
+    only once. A code counts among the first ones in the month of its lowest bit.
+    """
+    day, months, month = F.col("publication_date"), F.col("months"), F.col("month")
+    patterns = (
+        facts.groupBy("modality_name", F.year(day).alias("year"), "process_code")
+        .agg(F.expr("bit_or(1 << month(publication_date))").alias("months"))
+        .groupBy("modality_name", "year", months)
+        .count()
+    )
+    is_first = F.expr("months & -months = 1 << month")
+    counts = (
+        patterns.withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12))))
+        .where(F.bit_get(months, month) == 1)
+        .groupBy("modality_name", F.make_date("year", month, F.lit(1)).alias("month_start"))
+        .agg(*named(codes=F.sum("count"), first_codes=F.sum(F.when(is_first, F.col("count")))))
+    )
+    by_month = facts.groupBy("modality_name", F.trunc(day, "month").alias("month_start"))
+    amounts = by_month.agg(F.sum(dop_amount()).alias("amount"))
+    return counts.join(amounts, ["modality_name", "month_start"])
+
+
 def time_intelligence(star: Star) -> DataFrame:
     """Per modality and month: the month's, year-to-date, rolling and year-on-year figures.
 
     A code adds to the year-to-date count only in the first month of the year in which it occurs.
     """
     keys = ["modality_name", "month_start"]
-    code_months = (
-        star.facts_with("modality_name", how="inner")
-        .dropna(subset="publication_date")
-        .withColumn("month_start", F.trunc("publication_date", "month"))
-        .groupBy(*keys, "process_code")
-        .agg(F.sum(dop_amount()).alias("amount"))
-    )
-    year = F.year("month_start")
-    code_in_year = Window.partitionBy("modality_name", year, "process_code")
-    first_month = F.min("month_start").over(code_in_year)
-    monthly = (
-        code_months.withColumn("is_first", F.col("month_start") == first_month)
-        .groupBy(*keys)
-        .agg(*named(codes=F.count("*"), first_codes=F.count_if("is_first"), amount=F.sum("amount")))
-    )
+    facts = star.facts_with("modality_name", how="inner").dropna(subset="publication_date")
+    monthly = _monthly_figures(facts)
     as_text = F.col("month_start").cast("string")
     saved = materialize(monthly, first=F.min(as_text), last=F.max(as_text))
     months = each_month(F.lit(saved.metrics["first"]), F.lit(saved.metrics["last"]))
     grid = saved.frame.select("modality_name").distinct().withColumn("month_start", months)
 
     in_order = Window.partitionBy("modality_name").orderBy("month_start")
-    this_year = Window.partitionBy("modality_name", year).orderBy("month_start")
+    this_year = Window.partitionBy("modality_name", F.year("month_start")).orderBy("month_start")
     amount, zero = or_zero("amount"), F.lit(0)
     figures = grid.join(saved.frame, keys, "left").select(*keys, *named(
         processes=F.coalesce("codes", zero),

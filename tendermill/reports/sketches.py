@@ -74,8 +74,10 @@ def estimate_amount_quantiles(
 
 def sketch_processes(fact: DataFrame) -> DataFrame:
     """Per unit and year, the exact ``fact_rows`` and a sketch of the process ``codes``."""
-    summaries = named(fact_rows=F.count("*"), codes=_distinct_sketch("process_code"))
-    return fact.groupBy("unit_key", "pub_year").agg(*summaries)
+    # Spark sorts the rows that feed this many sketches, and hashes make them narrow.
+    hashed = fact.select("unit_key", "pub_year", F.xxhash64("process_code").alias("code"))
+    summaries = named(fact_rows=F.count("*"), codes=F.hll_sketch_agg("code", REGISTER_BITS))
+    return hashed.groupBy("unit_key", "pub_year").agg(*summaries)
 
 
 def roll_up_processes(summaries: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from tendermill.operators.dimensions import unit_name
 from tendermill.operators.joins import lookup
 from tendermill.operators.measures import evaluate
 from tendermill.operators.ranking import first_per_key, most_frequent_first, top
-from tendermill.operators.reshape import named, one_row_each
+from tendermill.operators.reshape import named, one_row_each, stack
 from tendermill.operators.star import Star
 from tendermill.schema import UNSPECIFIED
 from tendermill.sources.scratch import materialize
@@ -85,20 +85,19 @@ def trailing_activity(fact: DataFrame, days: int = 90) -> DataFrame:
     again. Those spans never overlap, so the distinct count is a running sum of starts and ends.
     """
     day = F.col("day")
-    occurrences = (
-        fact.dropna(subset=["unit_key", "publication_date"])
-        .groupBy("unit_key", "process_code", F.unix_date("publication_date").alias("day"))
-        .agg(*named(rows=F.count("*"), amount=F.sum(dop_amount())))
-    )
+    dated = fact.withColumn("day", F.unix_date("publication_date"))
+    dated = dated.dropna(subset=["unit_key", "day"])
     next_day = F.lead(day).over(Window.partitionBy("unit_key", "process_code").orderBy(day))
-    start = {"day": day, "codes": F.lit(1), "rows": F.col("rows"), "amount": F.col("amount")}
-    end = {"day": F.col("until"), "codes": F.lit(-1), "rows": F.lit(0), "amount": F.lit(None)}
-    daily = (
-        occurrences.withColumn("until", F.least(day + days, next_day))
+    start, end = {"day": day, "codes": F.lit(1)}, {"day": F.col("until"), "codes": F.lit(-1)}
+    spans = (
+        dated.select("unit_key", "process_code", day)
+        .distinct()
+        .withColumn("until", F.least(day + days, next_day))
         .select("unit_key", one_row_each([start, end]))
-        .groupBy("unit_key", "day")
-        .agg(*(F.sum(name).alias(name) for name in ("codes", "rows", "amount")))
     )
+    rows = dated.select("unit_key", day, *named(rows=F.lit(1), amount=dop_amount()))
+    sums = (F.sum(name).alias(name) for name in ("codes", "rows", "amount"))
+    daily = stack([spans, rows]).groupBy("unit_key", day).agg(*sums)
     so_far = Window.partitionBy("unit_key").orderBy(day)
     trailing = so_far.rangeBetween(1 - days, 0)
     activity = daily.select("unit_key", *named(

@@ -48,6 +48,12 @@ def test_decimal_quantiles_are_exact_beyond_the_precision_of_doubles(spark):
     assert found.q1 == base + Decimal("0.0075")
 
 
+def test_a_collated_key_groups_its_spellings(spark):
+    rows = spark.createDataFrame([("a", 1), ("A", 2), ("a", 3)], "key string, x int")
+    collated = rows.withColumn("key", F.collate("key", "UTF8_LCASE"))
+    assert [row.median for row in exact_median(collated, ["key"], "x", "median").collect()] == [2]
+
+
 def test_no_values_give_no_median(spark):
     assert exact_median(spark.range(0), [], "id", "median").isEmpty()
 
