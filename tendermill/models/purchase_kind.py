@@ -16,6 +16,7 @@ from tendermill.models.holdout import (
 )
 from tendermill.operators.ranking import most_frequent_first
 from tendermill.operators.reshape import named
+from tendermill.sources.scratch import materialize
 
 # The model holds a weight per kind and hashed word, and every task needs all of it.
 MAX_KINDS = 1000
@@ -26,9 +27,9 @@ SMOOTHING = 0.01
 _SHOWN = ("codigo_proceso", "caratula", "objeto_proceso", "row_use")
 
 
-def _kinds(training: DataFrame) -> list[str]:
+def _kinds(wordings: DataFrame) -> list[str]:
     """The labels, the commonest first."""
-    counts = training.groupBy("objeto_proceso").count()
+    counts = wordings.groupBy("objeto_proceso").agg(F.sum("count").alias("count"))
     found = counts.orderBy(*most_frequent_first("count", "objeto_proceso")).take(MAX_KINDS + 1)
     if len(found) > MAX_KINDS:
         raise DataQualityError(f"objeto_proceso has over {MAX_KINDS} values, so it is no category")
@@ -43,22 +44,24 @@ def classify_titles(staging: DataFrame, test_from: int = FIRST_TEST_YEAR) -> Pre
     """
     kind = F.col("objeto_proceso")
     rows = with_row_use(staging, kind != "", "unlabelled", test_from).select(*_SHOWN)
-    kinds = _kinds(rows.where(used_for("train")))
+    # Going through upper case also joins the letters that have two lower-case forms.
+    title = F.lower(F.upper(F.coalesce("caratula", F.lit(""))))
+    worded = rows.withColumn("words", F.regexp_extract_all(title, F.lit(r"[\p{L}\p{M}]+"), 0))
+    wordings = materialize(worded.where(used_for("train")).groupBy("words", kind).count()).frame
+    kinds = _kinds(wordings)
     if not kinds:
         unanswered = ["string(null) AS predicted_object", "double(null) AS confidence"]
         return Predictions(rows.selectExpr("*", *unanswered), {})
 
-    # Going through upper case also joins the letters that have two lower-case forms.
-    title = F.lower(F.upper(F.coalesce("caratula", F.lit(""))))
-    words = F.regexp_extract_all(title, F.lit(r"[\p{L}\p{M}]+"), 0)
+    labels = F.lit(kinds)
+    training = wordings.withColumns({
+        "label": F.array_position(labels, kind) - 1,
+        "weight": 1 + F.log("count"),
+    })
     hashing = HashingTF(
         numFeatures=HASHED_FEATURES, binary=True, inputCol="words", outputCol="features"
     )
-    worded, labels = rows.withColumn("words", words), F.lit(kinds)
-    wordings = worded.where(used_for("train")).groupBy("words", kind).agg(*named(
-        label=F.array_position(labels, kind) - 1, weight=1 + F.log(F.count("*"))
-    ))
-    model = NaiveBayes(smoothing=SMOOTHING, weightCol="weight").fit(hashing.transform(wordings))
+    model = NaiveBayes(smoothing=SMOOTHING, weightCol="weight").fit(hashing.transform(training))
     answers = model.transform(hashing.transform(worded)).select(*_SHOWN, *named(
         predicted_object=F.get(labels, F.col("prediction").cast("int")),
         confidence=F.least(F.array_max(vector_to_array(F.col("probability"))), F.lit(1.0)),
