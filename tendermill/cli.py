@@ -197,7 +197,7 @@ def _check(spark, args):
 def _full_refresh(spark, args):
     """Run every stage from the export to a checked star."""
     warehouse = Warehouse(spark, args.warehouse, args.run_id)
-    raw = clean_export.read_export(spark, args.export)
+    raw = clean_export.read_export(spark, args.export, warehouse.table("quarantine_malformed"))
     return FullRefresh(warehouse, raw, _rules(args)).run(args.stop_after)
 
 

@@ -16,7 +16,7 @@ from tendermill.operators.staging import accepted, refuse, type_saved_rows
 from tendermill.schema import CLEANED_HEADER, FLAG_COLUMNS, SOURCE_HEADER
 from tendermill.sources.csv_files import read_csv, write_csv
 from tendermill.sources.delivery import Delivery, refused_records
-from tendermill.sources.files import Location
+from tendermill.sources.files import Location, escape_glob
 from tendermill.sources.scratch import materialize, observed
 from tendermill.sources.tables import Table
 
@@ -129,17 +129,23 @@ def read_cleaned(spark: SparkSession, path: str) -> DataFrame:
     return type_saved_rows(read_csv(spark, path, CLEANED_HEADER))
 
 
-def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """The 18 text columns of an export: a ``.parquet`` table, or else well-formed CSV records."""
+def read_export(spark: SparkSession, path: str, quarantine: Table | None = None) -> DataFrame:
+    """The 18 text columns of an export: a ``.parquet`` table, or else well-formed CSV records.
+
+    CSV is parsed once, into scratch space. Records with surplus fields go to ``quarantine``.
+    """
     if path.rstrip("/").endswith(".parquet"):
         Location(spark, path).require("Export")
-        return spark.read.parquet(path)
+        return spark.read.parquet(escape_glob(path))
     delivery = Delivery.read(spark, [path], SOURCE_HEADER)
     delivery.require_valid_headers()
-    parsed = materialize(delivery.rows().drop("origin"), malformed=F.count("refusal_reason"))
+    records = delivery.rows().withColumn("origin", F.expr("nvl2(refusal_reason, origin, NULL)"))
+    parsed = materialize(records, malformed=F.count("refusal_reason"))
     if malformed := parsed.metrics["malformed"]:
         log.warning("Skipped %d records of %s with surplus fields", malformed, path)
-    return accepted(parsed.frame)
+    if quarantine:
+        quarantine.replace(refused_records(parsed.frame))
+    return accepted(parsed.frame).drop("origin")
 
 
 def write_sample(

@@ -4,7 +4,7 @@ Overwriting a folder in place destroys the old rows before the new ones are safe
 goes to a ``load=`` partition of its own, and a small numbered file in ``_published`` then lists the
 folders that make up the table. A job that fails or stops before that leaves the table as it was, a
 job may read the table that it changes, and folders that a change does not touch are not rewritten.
-Each table expects one writer at a time.
+Each table expects one writer at a time; a change that another writer has overtaken is refused.
 """
 
 import time
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tendermill.errors import WarehouseNotReadyError
+from tendermill.errors import TendermillError, WarehouseNotReadyError
 from tendermill.sources.files import Location, OwnLocation, escape_glob, fresh_folder
 from tendermill.sources.scratch import observed
 
@@ -26,12 +26,16 @@ OWN_VERSIONS_KEPT = 5
 
 @dataclass(frozen=True)
 class Version:
-    """Completely written ``folders`` under a table's path, and the ``rows`` of the last write."""
+    """Completely written ``folders`` under a table's path, and the ``rows`` of the last write.
+
+    ``number`` is that of the published version, or of the one that a draft builds on, if any.
+    """
 
     folders: list[str]
     schema: dict
     rows: int = 0
     partition_column: str | None = None
+    number: int | None = None
     notes: dict = field(default_factory=dict)
 
     @property
@@ -56,7 +60,8 @@ class Version:
         known = {column["name"] for column in self.schema["fields"]}
         added = [column for column in later.schema["fields"] if column["name"] not in known]
         schema = self.schema | {"fields": self.schema["fields"] + added}
-        return replace(later, folders=self.folders + later.folders, schema=schema)
+        folders = self.folders + later.folders
+        return replace(later, folders=folders, schema=schema, number=self.number)
 
 
 def folder_of_row() -> Column:
@@ -182,7 +187,9 @@ class Table:
         """Make a draft the table. The notes are published in the same step."""
         latest = self._log.last_name("*.json")
         number = int(latest.removesuffix(".json")) + 1 if latest else 1
-        content = asdict(replace(version, notes=notes))
+        if version.number not in (None, number - 1):
+            raise TendermillError(f"Another job has changed {self.path} meanwhile; run this again")
+        content = asdict(replace(version, number=number, notes=notes))
         entry = (self._log / f"{number:012d}.json").create_json(content)
         self._own_versions.append((entry, version))
         if len(self._own_versions) > OWN_VERSIONS_KEPT:

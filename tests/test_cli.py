@@ -5,8 +5,11 @@ from decimal import Decimal
 import pytest
 
 from tendermill.cli import main
+from tendermill.schema import FACT
+from tendermill.sources.dataset import FEED
+from tendermill.sources.warehouse import Warehouse
 from tests.comparing import assert_same_rows
-from tests.rows import raw_row, write_csv_file
+from tests.rows import column, frame, raw_row, update_row, write_csv_file
 
 
 def test_the_steps_of_a_load_follow_one_another(spark, tmp_path, capsys):
@@ -34,6 +37,34 @@ def test_the_steps_of_a_load_follow_one_another(spark, tmp_path, capsys):
     assert_same_rows(spark.read.parquet(years), expected)
 
 
+def test_a_refresh_is_resumed_and_then_kept_current(spark, tmp_path, capsys):
+    rows = [raw_row(codigo_proceso="A"), raw_row(codigo_proceso="A"), raw_row(monto_estimado="-1")]
+    export = write_csv_file(tmp_path / "export.csv", rows)
+    with open(export, "a") as file:
+        file.write("x," * 30 + "\n")
+    warehouse, feed = Warehouse(spark, str(tmp_path / "warehouse")), str(tmp_path / "feed")
+    frame(spark, FEED, [update_row(1, codigo_proceso="B")]).write.parquet(feed)
+    for command in (
+        f"full-refresh {warehouse.location} {export} --run-id july --stop-after staging",
+        f"full-refresh {warehouse.location} {export} --run-id july",
+        f"account {warehouse.location}",
+        f"apply-changes {warehouse.location} {feed}",
+        f"restore-grain {warehouse.location}",
+        f"compact {warehouse.location} {FACT}",
+        f"stream unmapped-members {warehouse.location} {feed}",
+    ):
+        assert main(command.split()) == 0
+    assert "Negative amount" in capsys.readouterr().out
+    assert column(warehouse[FACT], "process_code") == ["A", "B"]
+    assert column(warehouse["quarantine_malformed"], "refusal_reason") == ["Surplus fields"]
+    assert warehouse["unmapped_members"].isEmpty()
+
+
+def test_the_queries_are_listed_with_their_purposes(spark, capsys):
+    assert main(["queries"]) == 0
+    assert "yearly_kpis: Facts, processes and DOP total" in capsys.readouterr().out
+
+
 def test_a_refused_input_is_reported_without_a_traceback(spark, tmp_path, capsys):
     assert main(["refresh-star", str(tmp_path)]) == 1
     assert "create-warehouse" in capsys.readouterr().err

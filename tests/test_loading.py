@@ -105,6 +105,12 @@ def test_an_empty_folder_does_not_empty_staging(loaded, tmp_path):
     assert codes(loaded) == ["old"]
 
 
+def test_refusing_every_file_does_not_empty_staging(loaded, tmp_path):
+    with pytest.raises(MissingColumnsError, match="columns: QUARTER"):
+        load_staging(loaded, write_csv_file(tmp_path / "bad.csv", [without(NEW, "pub_quarter")]))
+    assert codes(loaded) == ["old"]
+
+
 def test_absent_tables_and_columns_are_named_with_the_remedy(spark, warehouse, tmp_path):
     source = write_csv_file(tmp_path / "cleaned.csv", [NEW])
     with pytest.raises(WarehouseNotReadyError, match=f"{STAGING}, .*{FACT}.*create-warehouse"):

@@ -6,7 +6,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tendermill.errors import WarehouseNotReadyError
+from tendermill.errors import TendermillError, WarehouseNotReadyError
+from tendermill.plans.maintenance import compact
 from tendermill.session import defaults, run_together
 from tendermill.sources.files import Location
 from tendermill.sources.scratch import materialize, short_lived_scratch
@@ -50,6 +51,23 @@ def test_a_repeated_batch_is_added_once(spark, table):
     assert column(table.read(), "id") == [0, 1, 10, 11]
 
 
+def test_an_append_that_another_writer_has_overtaken_is_refused(spark, table):
+    table.replace(spark.range(1))
+    slower = table.appended(table.draft(spark.range(1, 2)))
+    Table(spark, table.path).append_once(spark.range(2, 3), "faster")
+    with pytest.raises(TendermillError, match="Another job has changed"):
+        table.publish(slower)
+    assert column(table.read(), "id") == [0, 2]
+
+
+def test_a_batch_is_still_known_after_compaction(spark, warehouse):
+    table = warehouse.table("log")
+    table.append_once(spark.range(1), "batch-1")
+    compact(warehouse, "log")
+    table.append_once(spark.range(1), "batch-1")
+    assert column(table.read(), "id") == [0]
+
+
 def test_the_origin_of_a_working_copy_is_never_changed(spark, tmp_path):
     origin = PlainParquet(spark, str(tmp_path / "origin"))
     spark.range(2).write.parquet(origin.path)
