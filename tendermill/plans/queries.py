@@ -40,7 +40,7 @@ from tendermill.schema import (
 from tendermill.sources import csv_files, delivery, jdbc
 from tendermill.sources.archive import archived_records, file_id_of, unpack
 from tendermill.sources.dataset import CLEANED_ARCHIVE, EXPORT, EXPORT_ARCHIVE, FEED, Dataset
-from tendermill.sources.scratch import scratch_path
+from tendermill.sources.scratch import scratch_path, short_lived_scratch
 from tendermill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -62,10 +62,11 @@ def _saved(name: str, rows: DataFrame) -> DataFrame:
 
 def etl_export_to_cleaned_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver the export as CSV, run the cleaning job, and read the cleaned files back."""
-    source, cleaned = scratch_path(spark, "export"), scratch_path(spark, "cleaned")
-    raw = Dataset(spark, data_dir)[EXPORT]
-    csv_files.write_csv(raw, source, {name: name.upper() for name in raw.columns})
-    clean_export(spark, source, cleaned)
+    raw, cleaned = Dataset(spark, data_dir)[EXPORT], scratch_path(spark, "cleaned")
+    with short_lived_scratch():
+        source = scratch_path(spark, "export")
+        csv_files.write_csv(raw, source, {name: name.upper() for name in raw.columns})
+        clean_export(spark, source, cleaned)
     return read_cleaned(spark, cleaned)
 
 
@@ -140,7 +141,8 @@ def create_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _load_archive(spark: SparkSession, data_dir: str, append: bool) -> DataFrame:
     warehouse = _working_copy(spark, data_dir)
-    load_staging(warehouse, unpack(warehouse[CLEANED_ARCHIVE]), append, allow_empty=True)
+    with short_lived_scratch():
+        load_staging(warehouse, unpack(warehouse[CLEANED_ARCHIVE]), append, allow_empty=True)
     return warehouse[STAGING]
 
 

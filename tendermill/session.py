@@ -1,5 +1,7 @@
 """Starting a Spark session, and small helpers for running work in one."""
 
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -26,6 +28,10 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# (session, setting) -> the running blocks that rely on the default that was applied there.
+_relying_blocks: Counter[tuple[SparkSession, str]] = Counter()
+_settings_lock = threading.Lock()
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults. Master and sizing come from ``spark-submit``."""
@@ -35,15 +41,25 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 @contextmanager
 def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of a block, those of the settings that the user has not chosen."""
-    unchosen = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unchosen:
-        spark.conf.set(key, settings[key])
+    """Apply, for the length of a block, those of the settings that the user has not chosen.
+
+    Where blocks of several threads overlap, a setting lasts until the last of them ends.
+    """
+    with _settings_lock:
+        unchosen = [key for key in settings if spark.conf.get(key, None) is None]
+        for key in unchosen:
+            spark.conf.set(key, settings[key])
+        applied = [key for key in settings if key in unchosen or _relying_blocks[spark, key]]
+        _relying_blocks.update((spark, key) for key in applied)
     try:
         yield
     finally:
-        for key in unchosen:
-            spark.conf.unset(key)
+        with _settings_lock:
+            for key in applied:
+                _relying_blocks[spark, key] -= 1
+                if not _relying_blocks[spark, key]:
+                    del _relying_blocks[spark, key]
+                    spark.conf.unset(key)
 
 
 def run_together(

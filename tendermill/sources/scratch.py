@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
+from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -23,22 +24,25 @@ _application_folders: dict[str, str] = {}
 _short_lived: ContextVar[list[OwnLocation] | None] = ContextVar("short_lived", default=None)
 
 
-def is_local(spark: SparkSession) -> bool:
-    """Whether all tasks run inside this process."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
-
-
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not is_local(spark):
-        raise TendermillError("Set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tendermill-"))
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    context.setCheckpointDir(fallback_folder(context.master, warehouse))
     return context.getCheckpointDir()
 
 
+def fallback_folder(master: str, sql_warehouse: str) -> str:
+    """Where to keep intermediate results if the session does not say. All tasks must see it."""
+    if master.startswith("local"):
+        return tempfile.mkdtemp(prefix="tendermill-")
+    if urlsplit(sql_warehouse).scheme in ("", "file"):
+        raise TendermillError("Set spark.checkpoint.dir to a folder that all executors share")
+    return f"{sql_warehouse}/_scratch"
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path on shared storage. What is written there lasts until the application ends."""
     shared = _shared_folder(spark)
@@ -55,7 +59,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def short_lived_scratch() -> Iterator[None]:
-    """Free the scratch space of a block when it ends, so that a stream does not fill the store."""
+    """Free the scratch space that a block takes as soon as it ends, not with the application."""
     handed_out: list[OwnLocation] = []
     token = _short_lived.set(handed_out)
     try:

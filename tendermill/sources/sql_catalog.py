@@ -4,6 +4,7 @@ import logging
 
 from pyspark.sql import SparkSession
 
+from tendermill.errors import TendermillError
 from tendermill.functions.text import literal, quoted
 from tendermill.schema import TABLE_SCHEMAS
 from tendermill.sources.files import Location
@@ -30,6 +31,8 @@ def register(warehouse: Warehouse, database: str) -> None:
 
 
 def _register_table(spark: SparkSession, table: Table, name: str) -> None:
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
+        raise TendermillError(f"{name} is not an external table, and dropping it could lose data")
     version, root = table.base(), Location(spark, table.path).qualified()
     columns = ", ".join(f"{column} {kind}" for column, kind in table.read(version).dtypes)
     layout = ", ".join(filter(None, ["load", table.partition_column]))

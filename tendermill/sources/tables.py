@@ -17,12 +17,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tendermill.errors import TendermillError, WarehouseNotReadyError
+from tendermill.session import defaults
 from tendermill.sources.files import Location, OwnLocation, escape_glob, fresh_folder
 from tendermill.sources.scratch import observed
 
 # A long-running job keeps this many of its own versions for queries that are still reading them.
 OWN_VERSIONS_KEPT = 5
 
+# By default Spark sorts all rows of a partitioned write, even if it has only two partitions.
+_WRITE_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
+
 
 @dataclass(frozen=True)
 class Version:
@@ -69,6 +73,13 @@ def folder_of_row() -> Column:
     return F.regexp_extract("_metadata.file_path", "/(load=[^/]+/kept=true.*)/", 1)
 
 
+def _write(rows: DataFrame, path: str, by: str | list[str] | None, **metrics: Column) -> dict:
+    counted, observation = observed(rows, **metrics)
+    with defaults(rows.sparkSession, _WRITE_SETTINGS):
+        counted.write.parquet(path, partitionBy=by)
+    return observation.get
+
+
 @dataclass(frozen=True)
 class PlainParquet:
     """A Parquet file or folder that something else wrote."""
@@ -141,9 +152,8 @@ class Table:
     def draft(self, rows: DataFrame, label: str | None = None) -> Version:
         """Write rows that no reader sees until they are published."""
         load = self._new_load(label)
-        counted, observation = observed(rows)
-        counted.write.parquet(f"{load.path}/kept=true", partitionBy=self.partition_column)
-        return self._written(load, rows.schema, observation.get["rows"])
+        counts = _write(rows, f"{load.path}/kept=true", self.partition_column)
+        return self._written(load, rows.schema, counts["rows"])
 
     def draft_apart(
         self, rows: DataFrame, aside: str, label: str | None = None
@@ -156,12 +166,12 @@ class Table:
         partitions = {"kept": kept}
         if self.partition_column:
             partitions[self.partition_column] = F.when(kept, F.col(self.partition_column))
-        counted, observation = observed(rows.withColumns(partitions), kept=F.count_if(kept))
-        counted.write.parquet(load.path, partitionBy=list(partitions))
+        parted = rows.withColumns(partitions)
+        counts = _write(parted, load.path, list(partitions), kept=F.count_if(kept))
 
         table_schema = StructType([column for column in rows.schema if column.name != aside])
-        version = self._written(load, table_schema, observation.get["kept"])
-        others = [f"{load.path}/kept=false"] if version.rows < observation.get["rows"] else []
+        version = self._written(load, table_schema, counts["kept"])
+        others = [f"{load.path}/kept=false"] if counts["kept"] < counts["rows"] else []
         reader = self.spark.read.schema(StructType([rows.schema[aside]]))
         return version, reader.parquet(*map(escape_glob, others)).select(f"{aside}.*")
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tendermill.operators.star import DIMENSION_ATTRIBUTES
 from tendermill.sources.archive import file_id_of, unpack
 from tendermill.sources.dataset import EXPORT_ARCHIVE, FEED, Dataset
+from tendermill.sources.scratch import short_lived_scratch
 from tendermill.sources.warehouse import Warehouse
 from tendermill.streaming.arriving_files import ArrivingFiles
 from tendermill.streaming.clean_updates import CleanUpdates
@@ -26,8 +27,9 @@ def _replayed(job: type[StreamJob], spark: SparkSession, data_dir: str) -> DataF
 
 def stream_export_files_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load source files into staging as they arrive, and return the ledger per archived file."""
-    folder = unpack(Dataset(spark, data_dir)[EXPORT_ARCHIVE])
-    ledger = replay_folder(ArrivingFiles(Warehouse.scratch(spark)), folder)
+    job = ArrivingFiles(Warehouse.scratch(spark))
+    with short_lived_scratch():
+        ledger = replay_folder(job, unpack(Dataset(spark, data_dir)[EXPORT_ARCHIVE]))
     figures = ("records", "malformed", "bad_amount", "too_long", "loaded", "dop_total")
     return ledger.groupBy(file_id_of("file").alias("file_id")).agg(
         F.bool_and("accepted").alias("accepted"), *(F.sum(name).alias(name) for name in figures)

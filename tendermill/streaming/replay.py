@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tendermill.session import defaults
 from tendermill.sources.files import count_files
-from tendermill.sources.scratch import scratch_path
+from tendermill.sources.scratch import scratch_path, short_lived_scratch
 from tendermill.streaming.job import FILES_PER_BATCH, StreamJob
 
 REPLAY_BATCHES = 3
@@ -23,6 +23,7 @@ def replay_folder(job: StreamJob, folder: str, batches: int = REPLAY_BATCHES) ->
 
 def replay_feed(job: StreamJob, feed: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:
     """Cut a stored change feed into consecutive files and run a job over them."""
-    folder = scratch_path(job.spark, "feed")
-    feed.write.option("maxRecordsPerFile", math.ceil(feed.count() / batches)).parquet(folder)
-    return replay_folder(job, folder, batches)
+    with short_lived_scratch():
+        folder = scratch_path(job.spark, "feed")
+        feed.write.option("maxRecordsPerFile", math.ceil(feed.count() / batches)).parquet(folder)
+        return replay_folder(job, folder, batches)

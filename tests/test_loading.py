@@ -69,6 +69,14 @@ def test_registered_tables_show_appended_rows_but_no_replaced_ones(spark, loaded
     assert len(set(column(registered, "load"))) == 2
 
 
+def test_registering_never_drops_a_managed_table(spark, warehouse):
+    spark.sql("CREATE DATABASE ajena")
+    spark.range(2).write.saveAsTable(f"ajena.{STAGING}")
+    with pytest.raises(TendermillError, match="not an external table"):
+        register(warehouse, "ajena")
+    assert spark.table(f"ajena.{STAGING}").count() == 2
+
+
 def test_replacing_twice_changes_nothing_and_appending_twice_doubles(loaded, tmp_path):
     source = write_csv_file(tmp_path / "cleaned.csv", [NEW])
     for _ in range(2):

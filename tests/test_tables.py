@@ -1,5 +1,6 @@
 """Tables are replaced whole or not at all, and scratch space is where the session says."""
 
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,7 @@ from tendermill.errors import TendermillError, WarehouseNotReadyError
 from tendermill.plans.maintenance import compact
 from tendermill.session import defaults, run_together
 from tendermill.sources.files import Location
-from tendermill.sources.scratch import materialize, short_lived_scratch
+from tendermill.sources.scratch import fallback_folder, materialize, short_lived_scratch
 from tendermill.sources.tables import OWN_VERSIONS_KEPT, PlainParquet, Table
 from tests.comparing import assert_same_rows
 from tests.rows import column
@@ -123,6 +124,12 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     assert written.is_relative_to(shared.removeprefix("file:"))
 
 
+def test_a_cluster_never_falls_back_to_a_local_disk():
+    assert fallback_folder("yarn", "hdfs://lake/warehouse") == "hdfs://lake/warehouse/_scratch"
+    with pytest.raises(TendermillError, match="spark.checkpoint.dir"):
+        fallback_folder("yarn", "file:/home/etl/spark-warehouse")
+
+
 def test_short_lived_scratch_is_freed_also_where_other_threads_took_it(spark):
     def save() -> Path:
         return Path(materialize(spark.range(1)).frame.inputFiles()[0].removeprefix("file:"))
@@ -139,3 +146,13 @@ def test_defaults_yield_to_the_users_settings_and_do_not_linger(session_with):
     with defaults(session, {"chosen": "default", "open": "default"}):
         assert [session.conf.get(key) for key in ("chosen", "open")] == ["by the user", "default"]
     assert [session.conf.get(key, None) for key in ("chosen", "open")] == ["by the user", None]
+
+
+def test_a_default_lasts_until_the_last_overlapping_block_ends(session_with):
+    session = session_with({})
+    with ExitStack() as first, ExitStack() as second:
+        for block in (first, second):
+            block.enter_context(defaults(session, {"open": "default"}))
+        first.close()
+        assert session.conf.get("open") == "default"
+    assert session.conf.get("open", None) is None
