@@ -21,11 +21,12 @@ from tendermill.sources.warehouse import Warehouse
 
 FILES_PER_BATCH = 1000
 
+# Changelog checkpointing stays off: with it, Spark 4.1 may fail to reload the store of a task that
+# was interrupted, however often the task is retried.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
