@@ -8,35 +8,49 @@ any size around its least member collapses at once. Finished groups cost nothing
 """
 
 from collections.abc import Iterator
-from itertools import count
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tendermill.functions.union_find import least_connected
 from tendermill.operators.joins import lookup
 from tendermill.operators.reshape import named, one_row_each
 from tendermill.sources.scratch import materialize
 
+# A task unites about this many edges at once. Contraction goes on until no more are left.
+EDGES_PER_UNION = 200_000
+
 
 def linked_groups(pairs: DataFrame, member: str, link: str) -> DataFrame:
     """``member`` and a ``group`` label for every member that shares a link with another.
 
-    The label is one of the group's own members. Null members and links connect nothing.
+    The label is the group's least member. Null members and links connect nothing.
     """
     stars = _edges_to_hubs(pairs.select(member, link).dropna(), member, link)
-    edges = materialize(_shortened(stars))
+    return connected_components(stars).toDF(member, "group")
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Each ``node`` of a two-column table of edges, and its ``component``: the least node in reach.
+
+    Loops and edges with a null end are ignored.
+    """
+    proper = edges.toDF("a", "b").where(F.col("a") != F.col("b"))
+    remaining = materialize(_shortened(proper))
     merges = []
-    for step in count():
-        merges.append(materialize(_merge_targets(edges.frame, step)).frame)
-        edges = materialize(_shortened(_contracted(edges.frame, merges[-1])))
-        if not edges.rows:
-            break
+    while remaining.rows > EDGES_PER_UNION:
+        merges.append(materialize(_merge_targets(remaining.frame, len(merges))).frame)
+        remaining = materialize(_shortened(_contracted(remaining.frame, merges[-1])))
 
-    labels = merges.pop()
-    while merges:
-        labels = _relabelled(merges.pop(), "target", labels)
-    return materialize(labels.toDF(member, "group")).frame
+    labels = materialize(_stars(remaining.frame.coalesce(1)).toDF("node", "target")).frame
+    if merges:
+        for merged in reversed(merges):
+            labels = materialize(_relabelled(merged, "target", labels)).frame
+        least = materialize(labels.groupBy("target").agg(F.min("node").alias("least"))).frame
+        labels = materialize(_relabelled(labels, "target", least)).frame
+    return labels.toDF("node", "component")
 
 
 def _edges_to_hubs(pairs: DataFrame, member: str, link: str) -> DataFrame:
@@ -48,26 +62,30 @@ def _edges_to_hubs(pairs: DataFrame, member: str, link: str) -> DataFrame:
 
 
 def _shortened(edges: DataFrame) -> DataFrame:
-    """The same groups, with the chains inside each Arrow batch turned into stars.
+    """The same groups in fewer and shorter chains. Like a map-side combiner it needs no shuffle."""
+    return _stars(edges).where(F.col("a") != F.col("b"))
 
-    Like a map-side combiner it needs no shuffle. It saves the many last passes over few edges.
-    """
+
+def _stars(edges: DataFrame) -> DataFrame:
+    """An edge from every node to the least node that it reaches within one batch of edges."""
+    limit = EDGES_PER_UNION
+
+    def unite(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        left, right = pa.Table.from_batches(held).columns
+        nodes = pa.chunked_array(left.chunks + right.chunks).unique().sort()
+        ends = (pc.index_in(end, nodes).to_numpy() for end in (left, right))
+        roots = nodes.take(least_connected(len(nodes), *ends))
+        return pa.record_batch([nodes, roots], schema=held[0].schema)
 
     def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
         for batch in batches:
-            parents = {}
-            for ends in zip(*batch.to_pydict().values()):
-                least, other = sorted(root(parents, node) for node in ends)
-                if least != other:
-                    parents[other] = least
-            columns = [list(parents), [root(parents, node) for node in parents]]
-            yield pa.record_batch(columns, schema=batch.schema)
-
-    def root(parents: dict, node: object) -> object:
-        while node in parents:
-            parents[node] = parents.get(parents[node], parents[node])
-            node = parents[node]
-        return node
+            held.append(batch)
+            if sum(map(len, held)) >= limit:
+                yield unite(held)
+                held = []
+        if held:
+            yield unite(held)
 
     return edges.mapInArrow(to_stars, edges.schema)
 

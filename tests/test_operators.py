@@ -132,9 +132,10 @@ def test_runs_continue_across_the_cuts_of_a_hot_key(scattered, stickiness):
     assert_same_rows(state_runs(rows, "key", ["time", "id"], "state"), expected)
 
 
-@pytest.mark.parametrize("edges_per_batch", ["3", "10000"])
-def test_linked_groups_follow_long_chains_and_hot_links(session_with, edges_per_batch):
-    spark = session_with({"spark.sql.execution.arrow.maxRecordsPerBatch": edges_per_batch})
+@pytest.mark.parametrize("edges", [3, 10000])
+def test_linked_groups_follow_long_chains_and_hot_links(session_with, monkeypatch, edges):
+    spark = session_with({"spark.sql.execution.arrow.maxRecordsPerBatch": str(edges)})
+    monkeypatch.setattr("tendermill.operators.components.EDGES_PER_UNION", edges)
     draw = random.Random(4)
     chain = draw.sample(range(300), 300)
     pairs = [(member, f"chain {n + step}") for n, member in enumerate(chain) for step in (0, 1)]
@@ -149,9 +150,9 @@ def test_linked_groups_follow_long_chains_and_hot_links(session_with, edges_per_
     unlinked = [(5000, None), (5001, None), (None, "hot"), (None, "chain 0")]
     rows = spark.createDataFrame(pairs + unlinked, "member int, link string")
     found = linked_groups(rows, "member", "link").groupBy("group").agg(F.collect_list("member"))
-    assert sorted(sorted(members) for _, members in found.collect()) == sorted(
-        sorted(group) for group in set(groups.values()) if len(group) > 1
-    )
+    assert {label: sorted(members) for label, members in found.collect()} == {
+        min(group): sorted(group) for group in groups.values() if len(group) > 1
+    }
 
 
 def population(spark):
