@@ -68,6 +68,21 @@ def remove_repeated_passages(
     )
 
 
+def without_repeated_passages(
+    docs: DataFrame, length: int = 50, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """The same columns, with the repeats cut from the texts at character boundaries.
+
+    A document that loses all its text is dropped. Null and empty texts stay as they are.
+    """
+    keyed = docs.select(*named(own=F.struct("*"), doc_id=F.col(id_column), text=F.col(text_column)))
+    cut = remove_repeated_passages(keyed, length, whole_characters=True)
+    untouched = F.size("spans") == 0
+    text = F.when(untouched, F.col("text")).otherwise(F.col("kept").cast("string"))
+    rest = cut.where(untouched | (F.length("kept") > 0))
+    return rest.select(F.col("own").withField(text_column, text).alias("own")).select("own.*")
+
+
 def _repeats(passages: DataFrame, length: int, group_bytes: int) -> DataFrame:
     """Spans, which may overlap, that cover exactly the repeated bytes of the passages."""
     is_hot, is_copy = F.col("route") == HOT, F.col("content").isNull()

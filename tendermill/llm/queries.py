@@ -1,15 +1,33 @@
 """The corpus operators with production parameters, on the whole tables of a dataset folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tendermill.llm.embedding_dedup import embedding_groups
+from tendermill.llm.html_extraction import extract_main_text
+from tendermill.llm.labelled import held_out, training_sample
 from tendermill.llm.minhash_dedup import near_duplicate_groups
+from tendermill.llm.packing import pack_pieces
 from tendermill.llm.passage_dedup import remove_repeated_passages
+from tendermill.llm.piece_sampling import PieceModel, decode_pieces, encode_pieces
+from tendermill.llm.quality import train_classifier
 from tendermill.llm.sharding import assign_shards, rendezvous_shard
+from tendermill.llm.tokenizing import token_pieces
+from tendermill.llm.toxicity import train_toxicity
 from tendermill.operators.reshape import named
 
 SHARDS = 8
+SEQUENCE_TOKENS = 2048
+
+# A document counts as good, or as toxic, from these scores on.
+QUALITY_THRESHOLD = 0.3
+TOXICITY_THRESHOLD = 0.5
+
+# The classifiers learn from at most so many labelled documents.
+QUALITY_EXAMPLES = 5_000
+TOXICITY_EXAMPLES = 12_000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -47,3 +65,75 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         n_spans=F.size("spans").cast("long"),
         kept_sha256=F.sha2("kept", 256),
     ))
+
+
+def quality_score(spark: SparkSession, folder: str) -> Column:
+    """The quality of the column ``text``, by a classifier trained on the folder's labels."""
+    sample = _labelled(spark, folder, "quality", QUALITY_EXAMPLES)
+    return train_classifier(sample).probability(F.col("text"))
+
+
+def toxicity_score(spark: SparkSession, folder: str) -> Column:
+    """The toxicity of the column ``text``, by a classifier trained on the folder's labels."""
+    sample = _labelled(spark, folder, "toxic", TOXICITY_EXAMPLES)
+    return train_toxicity(sample).probability(F.col("text"))
+
+
+def _labelled(spark: SparkSession, folder: str, label: str, max_rows: int) -> DataFrame:
+    documents, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    return training_sample(documents, labels, label, max_rows)
+
+
+def _predictions(documents: DataFrame, score: Column, threshold: float) -> DataFrame:
+    scored = documents.select("doc_id", *named(held_out=held_out(F.col("doc_id")), score=score))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality score, and whether its label was held out of the training."""
+    documents = read_table(spark, folder, "documents")
+    return _predictions(documents, quality_score(spark, folder), QUALITY_THRESHOLD)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity score, and whether its label was held out of the training."""
+    documents = read_table(spark, folder, "documents")
+    return _predictions(documents, toxicity_score(spark, folder), TOXICITY_THRESHOLD)
+
+
+def _tokenizer_file(tokenizer_folder: str | None, name: str) -> str:
+    return os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def packing_layout(documents: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in the sequences, with a checksum of its ids."""
+    tokenizer = _tokenizer_file(tokenizer_folder, "byte_bpe_50k.json")
+    pieces = token_pieces(documents, tokenizer, SEQUENCE_TOKENS)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents, packed into sequences of 2,048 tokens."""
+    return packing_layout(read_table(spark, folder, "documents"))
+
+
+def sampled_segmentations(
+    spark: SparkSession, folder: str, tokenizer_folder: str | None = None
+) -> DataFrame:
+    """A sampled segmentation of each document, and whether it decodes to the same text."""
+    model = PieceModel.load(_tokenizer_file(tokenizer_folder, "piece_bpe_32k.model"))
+    digest = F.sha2("text", 256)
+    documents = read_table(spark, folder, "documents")
+    encoded = encode_pieces(documents.select("doc_id", "text", digest.alias("text_sha256")), model)
+    return decode_pieces(encoded, model).select("doc_id", "ids", *named(
+        n_pieces=F.coalesce(F.array_size("ids"), F.lit(0)).cast("long"),
+        decoded_sha256=digest,
+        lossless=digest.eqNullSafe(F.col("text_sha256")),
+    ))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    extracted = extract_main_text(read_table(spark, folder, "pages"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)
