@@ -14,6 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tendermill.llm.steps import columns_except
 from tendermill.operators.reshape import named
 
 # A table has this many sections of equal width, and a digest takes one cell in each.
@@ -129,7 +130,7 @@ def compare_versions(
 
     sketches = F.array(sketch(old, width), sketch(new, width))
     results = F.inline(F.array(_let(sketches, lambda both: describe(both[0], both[1]))))
-    return versions.select(*versions.drop(*versions.select(results).columns), results)
+    return versions.select(*columns_except(versions, *versions.select(results).columns), results)
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:

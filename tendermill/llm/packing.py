@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tendermill.llm.arrays import offsets_of
 from tendermill.llm.packing_patterns import Pattern, plan_patterns
-from tendermill.llm.steps import save
+from tendermill.llm.steps import columns_except, save
 from tendermill.operators.ranking import number_rows
 from tendermill.operators.reshape import named
 
@@ -24,7 +24,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, length_column: str = "l
     results are replaced, and an empty table stays empty. A length that is null, or not between 1
     and the capacity, is an error.
     """
-    record = F.struct(*pieces.drop("sequence_id", "offset"))
+    record = F.struct(*columns_except(pieces, "sequence_id", "offset"))
     wrapped = pieces.select(*named(record=record, length=F.col(length_column)))
     lengths = F.col("length").between(1, capacity)
     saved = save(wrapped, fitting=F.count_if(lengths))

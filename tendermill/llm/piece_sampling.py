@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tendermill.llm.arrays import GOLDEN, binary_array, changes, mix, offsets_of, portions, ranges
+from tendermill.llm.steps import columns_except
 from tendermill.llm.texts import PORTION_BYTES, SPACE, Texts, batch_portions, distinct
+from tendermill.operators.reshape import named
 
 # How the vocabulary spells a space.
 _SPACE_SIGN = "▁"
@@ -95,7 +97,7 @@ def encode_pieces(
             lists = pa.ListArray.from_arrays(offsets, ids, mask=batch["text"].is_null())
             yield pa.record_batch({"row": batch["row"], "ids": lists})
 
-    row = F.struct(*docs.drop(text_column, "ids")).alias("row")
+    row = F.struct(*columns_except(docs, text_column, "ids")).alias("row")
     seeds = F.xxhash64(F.lit(seed), F.col(key_column).cast("string")).alias("seed")
     inputs = docs.select(row, seeds, F.col(text_column).cast("string").alias("text"))
     schema = docs.select(row, F.lit(None).cast("array<int>").alias("ids")).schema
@@ -113,17 +115,18 @@ def decode_pieces(
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = pc.list_value_length(batch[ids_column]).fill_null(0).to_numpy()
+            sizes = pc.list_value_length(batch["ids"]).fill_null(0).to_numpy()
             for first, end in portions(sizes + 1, PORTION_BYTES // 8):
-                lists = batch[ids_column][first:end]
+                lists = batch["ids"][first:end]
                 texts = _spell(spellings, lists.flatten(), sizes[first:end])
                 texts = pc.if_else(lists.is_valid(), texts, None)
-                yield batch[first:end].append_column(text_column, texts)
+                yield batch[first:end].append_column("text", texts)
 
-    inputs = encoded.drop(text_column)
-    schema = inputs.withColumn(text_column, F.lit(None).cast("binary")).schema
-    decoded = inputs.mapInArrow(decode, schema)
-    return decoded.withColumn(text_column, F.make_valid_utf8(F.col(text_column).cast("string")))
+    row = F.struct(*columns_except(encoded, ids_column, text_column))
+    inputs = encoded.select(*named(row=row, ids=F.col(ids_column)))
+    decoded = inputs.mapInArrow(decode, inputs.withColumn("text", F.expr("binary(null)")).schema)
+    text = F.make_valid_utf8(F.col("text").cast("string"))
+    return decoded.select("row.*", F.col("ids").alias(ids_column), text.alias(text_column))
 
 
 def _spell(spellings: Texts, flat: pa.Array, sizes: np.ndarray) -> pa.BinaryArray:

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tendermill.llm.steps import save
+from tendermill.llm.steps import columns_except, save
 from tendermill.operators.ranking import number_rows
 from tendermill.operators.reshape import named
 
@@ -46,7 +46,7 @@ def assign_shards(records: DataFrame, key: str, weights: Sequence[float]) -> Dat
     numbered by many tasks. Repeated records each get a slot, an empty table stays empty, and
     columns named ``shard`` or ``slot`` are replaced.
     """
-    record = F.struct(*records.drop("shard", "slot"))
+    record = F.struct(*columns_except(records, "shard", "slot"))
     shard, order = rendezvous_shard(F.col(key), weights), F.xxhash64(F.col(key).cast("string"))
     wrapped = records.select(*named(record=record, shard=shard, order=order))
     # The serial number lets the sort cut through the records of one hot key.

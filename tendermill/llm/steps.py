@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tendermill.functions.text import quoted
 from tendermill.llm.texts import Texts, text_portions
 from tendermill.session import defaults
 from tendermill.sources.scratch import Saved, materialize
@@ -25,6 +26,11 @@ def save(rows: DataFrame, **metrics: Column) -> Saved:
         return materialize(rows, **metrics)
 
 
+def columns_except(rows: DataFrame, *names: str) -> list[Column]:
+    """The other columns of some rows, whatever characters their names hold."""
+    return [F.col(quoted(name)) for name in rows.drop(*names).columns]
+
+
 def score_texts(text: Column, score: Callable[[Texts], np.ndarray]) -> Column:
     """A double per text, from a function that scores a bounded portion of whole texts at once."""
 
