@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tendermill.functions.union_find import least_connected
 from tendermill.llm.arrays import list_array, mix, offsets_of, ranges, row_sums
-from tendermill.llm.steps import deal_into_tiles, save, tile_sides, with_components
+from tendermill.llm.steps import deal_into_tiles, join_few, save, screened, tile_sides, with_components
 from tendermill.llm.superminhash import band_keys, shingle_sets, signatures
 from tendermill.llm.texts import Texts, batch_portions
 from tendermill.operators.components import connected_components
@@ -61,12 +61,12 @@ def near_duplicate_groups(
     linkable = signed.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     copies = save(_later_copies(linkable)).frame
     candidates = save(_bucket_members(linkable.join(copies, _MEMBER, "left_anti"))).frame
-    sets = save(_shingle(_of_members(texts, candidates, ["doc_id"]), shingle_words)).frame
+    sets = save(_shingle(screened(texts, "doc_id", candidates), shingle_words)).frame
 
     links = copies.select("doc_id", "first_id").union(_confirmed(candidates, sets, least))
     components = connected_components(links)
-    unsettled = _of_members(sets, _across_components(candidates, components), _MEMBER)
-    further = save(_exact_links(with_components(unsettled, "doc_id", components), least))
+    unsettled = join_few(sets, _across_components(candidates, components), _MEMBER)
+    further = save(_exact_links(save(unsettled).frame, least))
     if further.rows:
         components = connected_components(components.union(further.frame))
 
@@ -136,11 +136,7 @@ def _bucket_members(representatives: DataFrame) -> DataFrame:
     members = representatives.select(*_MEMBER, F.explode("buckets").alias("bucket"))
     ends = members.groupBy("bucket").agg(*named(hub_id=F.min("doc_id"), last_id=F.max("doc_id")))
     hubs = save(ends.where("hub_id < last_id").drop("last_id")).frame
-    return members.join(hubs, "bucket").select(*_MEMBER, "hub_id").distinct()
-
-
-def _of_members(rows: DataFrame, members: DataFrame, keys: list[str]) -> DataFrame:
-    return rows.join(members.select(*keys), keys, "left_semi")
+    return join_few(members, hubs, ["bucket"]).select(*_MEMBER, "hub_id").distinct()
 
 
 def _confirmed(candidates: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
@@ -148,7 +144,8 @@ def _confirmed(candidates: DataFrame, sets: DataFrame, least: Fraction) -> DataF
     hubs = sets.select(
         *named(hub_id=F.col("doc_id"), hub_size=F.col("n_shingles"), hub_set=F.col("shingles"))
     )
-    pairs = candidates.where("doc_id != hub_id").join(sets, _MEMBER).join(hubs, "hub_id")
+    members = join_few(sets, candidates.where("doc_id != hub_id"), _MEMBER)
+    pairs = members.join(screened(hubs, "hub_id", candidates).hint("merge"), "hub_id")
     size, hub_size = F.col("n_shingles"), F.col("hub_size")
     possible = _similar(F.least(size, hub_size), size, hub_size, least)
     shared = F.when(possible, F.size(F.array_intersect("shingles", "hub_set")).cast("long"))
@@ -158,29 +155,30 @@ def _confirmed(candidates: DataFrame, sets: DataFrame, least: Fraction) -> DataF
 
 
 def _across_components(candidates: DataFrame, components: DataFrame) -> DataFrame:
-    """The members of those hubs whose members do not all lie in one component."""
+    """The members, with their components, of the hubs whose members lie in more than one."""
     placed = with_components(candidates, "doc_id", components)
     spread = (F.min("component_id") < F.max("component_id")).alias("spread")
     hubs = save(placed.groupBy("hub_id").agg(spread).where("spread")).frame
-    return candidates.join(hubs, "hub_id", "left_semi")
+    return save(placed.join(hubs, "hub_id", "left_semi").drop("hub_id").distinct()).frame
 
 
 def _exact_links(sets: DataFrame, least: Fraction) -> DataFrame:
     """Enough links to unite all components that hold two similar sets."""
-    sets = save(sets).frame
     prefixes = save(_prefixes(sets, least)).frame
-    members = prefixes.join(save(_meeting_points(prefixes)).frame, "shingle")
-    size = F.col("n_shingles")
-    hopeful = members.where(_similar(F.col("remaining"), size, F.col("least_size"), least))
-    # The members of the largest component need not be compared with one another.
-    is_home = (F.col("component_id") != F.col("largest")).alias("is_home")
-    sided = hopeful.select("shingle", *_MEMBER, "homes", "guests", is_home).join(sets, _MEMBER)
-    tiles = deal_into_tiles(sided, F.xxhash64(*_MEMBER), SETS_PER_BLOCK)
+    met = join_few(prefixes, save(_meeting_points(prefixes)).frame, ["shingle"])
+    hopeful = met.where(_similar(*map(F.col, ("remaining", "n_shingles", "least_size")), least))
+    # A family of similar texts meets on hundreds of shingles, but these lead to one group. The
+    # members of the component that names it need not be compared with one another.
+    is_home = (F.col("component_id") != F.col("group")).alias("is_home")
+    members = save(hopeful.select("group", *_MEMBER, is_home).distinct()).frame
+    counts = named(homes=F.count_if("is_home"), guests=F.count_if(~F.col("is_home")))
+    sized = members.join(save(members.groupBy("group").agg(*counts)).frame, "group")
+    tiles = deal_into_tiles(join_few(sets, sized, _MEMBER), F.xxhash64(*_MEMBER), SETS_PER_BLOCK)
 
     def link(tile: pa.Table) -> pa.Table:
         return _links_in_tile(tile, least)
 
-    return tiles.groupBy("shingle", "left", "right").applyInArrow(link, "a long, b long")
+    return tiles.groupBy("group", "left", "right").applyInArrow(link, "a long, b long")
 
 
 def _prefixes(sets: DataFrame, least: Fraction) -> DataFrame:
@@ -198,24 +196,15 @@ def _prefixes(sets: DataFrame, least: Fraction) -> DataFrame:
 
 
 def _meeting_points(prefixes: DataFrame) -> DataFrame:
-    """The shingles on which several components meet; of those with the same members, the rarest."""
-    parts = prefixes.groupBy("shingle", "component_id").agg(*named(
-        size=F.count("*"),
-        least_size=F.min("n_shingles"),
-        remaining=F.sum("remaining"),
-        members=F.bit_xor(F.xxhash64(*_MEMBER)),
-    ))
+    """The shingles on which several components meet, with the largest of those as their ``group``."""
+    sizes = named(members=F.count("*"), least_size=F.min("n_shingles"))
+    parts = prefixes.groupBy("shingle", "component_id").agg(*sizes)
     points = parts.groupBy("shingle").agg(*named(
-        largest=F.max_by("component_id", "size"),
-        guests=F.max("size"),
-        homes=F.sum("size") - F.max("size"),
+        components=F.count("*"),
+        group=F.max(F.struct("members", "component_id"))["component_id"],
         least_size=F.min("least_size"),
-        remaining=F.sum("remaining"),
-        members=F.bit_xor("members"),
     ))
-    rarest_first = Window.partitionBy("members").orderBy(F.desc("remaining"))
-    ranked = points.where("homes > 0").withColumn("place", F.row_number().over(rarest_first))
-    return ranked.where("place = 1").select("shingle", "largest", "homes", "guests", "least_size")
+    return points.where("components > 1")
 
 
 def _links_in_tile(tile: pa.Table, least: Fraction) -> pa.Table:

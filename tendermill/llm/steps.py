@@ -19,6 +19,9 @@ _STEP_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# A screen has at most this many 64-bit words, however many keys it stands for.
+_SCREEN_WORDS = 1 << 20
+
 
 def save(rows: DataFrame, **metrics: Column) -> Saved:
     """Write a step's rows to the shared checkpoint folder, where no lost executor takes them."""
@@ -42,6 +45,24 @@ def score_texts(text: Column, score: Callable[[Texts], np.ndarray]) -> Column:
     return scores(text.cast("string"))
 
 
+def screened(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """The rows whose value of a column a saved table has, and few others, without a shuffle.
+
+    The screen is a bitmap of hashes, of a fixed size, and so can be broadcast. The more values it
+    stands for, the more rows it lets through to the exact join that must follow.
+    """
+    word = F.pmod(F.shiftright(F.xxhash64(column), 6), _SCREEN_WORDS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(column), 64).cast("int"))
+    screen = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    passes = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(screen), passes, "left_semi")
+
+
+def join_few(rows: DataFrame, few: DataFrame, keys: list[str]) -> DataFrame:
+    """An inner join with a saved table that few rows match. Hardly any others are shuffled."""
+    return screened(rows, keys[0], few).join(few.hint("merge"), keys)
+
+
 def deal_into_tiles(members: DataFrame, identity: Column, block_size: int) -> DataFrame:
     """Copy the members of groups into tiles of two blocks, so that no task holds a whole group.
 
@@ -70,5 +91,7 @@ def tile_sides(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 def with_components(rows: DataFrame, id_column: str, components: DataFrame) -> DataFrame:
     """Add ``component_id``, which is the row's own id if it has no links."""
-    joined = rows.join(components.toDF(id_column, "component_id"), id_column, "left")
+    # Components grow with the corpus, so they are never broadcast.
+    labels = components.toDF(id_column, "component_id").hint("merge")
+    joined = rows.join(labels, id_column, "left")
     return joined.withColumn("component_id", F.coalesce("component_id", id_column))
