@@ -1,73 +1,88 @@
-"""The kind of purchase, learned from the words of the title by multinomial naive Bayes."""
+"""The kind of purchase, learned from the words of the title by multinomial naive Bayes.
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+The model is two tables, of kinds and of the words seen with each, and titles are scored by joining
+them. So neither the number of kinds nor that of words is limited.
+"""
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tendermill.errors import DataQualityError
-from tendermill.models.holdout import (
-    FIRST_TEST_YEAR,
-    HASHED_FEATURES,
-    Predictions,
-    used_for,
-    with_row_use,
-)
-from tendermill.operators.ranking import most_frequent_first
+from tendermill.models.holdout import FIRST_TEST_YEAR, Predictions, used_for, with_row_use
+from tendermill.operators.joins import lookup
+from tendermill.operators.ranking import first_per_key, most_frequent_first
 from tendermill.operators.reshape import named
 from tendermill.sources.scratch import materialize
 
-# The model holds a weight per kind and hashed word, and every task needs all of it.
-MAX_KINDS = 1000
-
-# Every hashed slot gets this pseudo-count, used or not. The usual 1 would drown the rarer kinds.
+# The pseudo-count of every word with every kind. The usual 1 would drown the rarer kinds.
 SMOOTHING = 0.01
+ASSUMED_VOCABULARY = 2**15
 
-_SHOWN = ("codigo_proceso", "caratula", "objeto_proceso", "row_use")
-
+# A word has counts of its own for the kinds that use it most, and all further kinds share the next
+# count. This keeps a title from meeting every kind through a word like "de".
+KINDS_PER_WORD = 32
 
-def _kinds(wordings: DataFrame) -> list[str]:
-    """The labels, the commonest first."""
-    counts = wordings.groupBy("objeto_proceso").agg(F.sum("count").alias("count"))
-    found = counts.orderBy(*most_frequent_first("count", "objeto_proceso")).take(MAX_KINDS + 1)
-    if len(found) > MAX_KINDS:
-        raise DataQualityError(f"objeto_proceso has over {MAX_KINDS} values, so it is no category")
-    return [kind for kind, _ in found]
+_KIND = "objeto_proceso"
+_SHOWN = ("codigo_proceso", "caratula", _KIND, "row_use")
 
 
-def classify_titles(staging: DataFrame, test_from: int = FIRST_TEST_YEAR) -> Predictions:
+def classify_titles(
+    staging: DataFrame, test_from: int = FIRST_TEST_YEAR, kinds_per_word: int = KINDS_PER_WORD
+) -> Predictions:
     """Every staging row with the ``predicted_object`` for its title and a ``confidence``.
 
     Rows with the same words and kind are merged and weigh by the logarithm of their number, so
-    that a title which is repeated in bulk does not drown the other words of its kind.
+    that a title which is repeated in bulk does not drown the other words of its kind. The
+    confidence is the winner's share among the commonest kinds and those that share a word with it.
     """
-    kind = F.col("objeto_proceso")
+    kind = F.col(_KIND)
     rows = with_row_use(staging, kind != "", "unlabelled", test_from).select(*_SHOWN)
     # Going through upper case also joins the letters that have two lower-case forms.
     title = F.lower(F.upper(F.coalesce("caratula", F.lit(""))))
-    worded = rows.withColumn("words", F.regexp_extract_all(title, F.lit(r"[\p{L}\p{M}]+"), 0))
-    wordings = materialize(worded.where(used_for("train")).groupBy("words", kind).count()).frame
-    kinds = _kinds(wordings)
-    if not kinds:
+    words = F.array_distinct(F.regexp_extract_all(title, F.lit(r"[\p{L}\p{M}]+"), 0))
+    # Every title also has the empty word, which brings the commonest kinds into play.
+    worded = rows.withColumn("wording", F.concat_ws(" ", F.lit(""), F.sort_array(words)))
+    word = F.explode(F.split("wording", " ")).alias("word")
+
+    examples = worded.where(used_for("train")).groupBy("wording", kind).count()
+    counts = named(weight=F.sum(1 + F.log("count")), titles=F.sum("count"))
+    seen = materialize(examples.select(word, kind, "count").groupBy("word", kind).agg(*counts))
+    if not seen.rows:
         unanswered = ["string(null) AS predicted_object", "double(null) AS confidence"]
         return Predictions(rows.selectExpr("*", *unanswered), {})
 
-    labels = F.lit(kinds)
-    training = wordings.withColumns({
-        "label": F.array_position(labels, kind) - 1,
-        "weight": 1 + F.log("count"),
-    })
-    hashing = HashingTF(
-        numFeatures=HASHED_FEATURES, binary=True, inputCol="words", outputCol="features"
-    )
-    model = NaiveBayes(smoothing=SMOOTHING, weightCol="weight").fit(hashing.transform(training))
-    answers = model.transform(hashing.transform(worded)).select(*_SHOWN, *named(
-        predicted_object=F.get(labels, F.col("prediction").cast("int")),
-        confidence=F.least(F.array_max(vector_to_array(F.col("probability"))), F.lit(1.0)),
-    ))
+    votes = worded.select("wording").distinct().select("wording", word)
+    answered = materialize(_best_kinds(votes, _evidence(seen.frame, kinds_per_word))).frame
+    answers = lookup(worded, answered, ["wording"]).drop("wording")
+    commonest = seen.frame.where("word = ''").orderBy(*most_frequent_first("titles", _KIND)).first()
     figures = answers.where(used_for("test")).agg(*named(
         test_accuracy=F.avg((F.col("predicted_object") == kind).cast("int")),
-        baseline_accuracy=F.avg((kind == kinds[0]).cast("int")),
+        baseline_accuracy=F.avg((kind == commonest[_KIND]).cast("int")),
     ))
     return Predictions(answers, figures.first().asDict())
+
+
+def _evidence(seen: DataFrame, kinds_per_word: int) -> DataFrame:
+    """Per word and kind, as logarithms: the ``prior``, an ``unseen`` word, this word's ``gain``."""
+    is_word, weight = F.col("word") != "", F.col("weight")
+    all_words = F.sum(F.when(is_word, weight).otherwise(0)) + SMOOTHING * ASSUMED_VOCABULARY
+    kinds = seen.groupBy(_KIND).agg(*named(
+        prior=F.log(F.max(F.when(~is_word, weight))), unseen=F.log(SMOOTHING / all_words)
+    ))
+    ranked = first_per_key(seen, ["word"], most_frequent_first("weight", _KIND), kinds_per_word + 1)
+    is_leading = F.col("position") <= kinds_per_word
+    shared = F.max(F.when(is_leading, 0).otherwise(weight)).over(Window.partitionBy("word"))
+    gain = F.when(is_word, F.log((weight + SMOOTHING) / (shared + SMOOTHING))).otherwise(0)
+    leading = ranked.withColumn("gain", gain).where(is_leading).select("word", _KIND, "gain")
+    return materialize(lookup(leading, materialize(kinds).frame, [_KIND], "inner")).frame
+
+
+def _best_kinds(votes: DataFrame, evidence: DataFrame) -> DataFrame:
+    size = F.size(F.split("wording", " ")) - 1
+    score = F.max("prior") + size * F.max("unseen") + F.sum("gain")
+    met = lookup(votes, evidence, ["word"], "inner")
+    scored = met.groupBy("wording", _KIND).agg(score.alias("score"))
+    behind = F.max("score").over(Window.partitionBy("wording")) - F.col("score")
+    return scored.withColumn("behind", behind).groupBy("wording").agg(*named(
+        predicted_object=F.min(F.when(F.col("behind") == 0, F.col(_KIND))),
+        confidence=1 / F.sum(F.exp(-F.col("behind"))),
+    ))

@@ -21,13 +21,18 @@ CATEGORIES = ["unit_key", "modality_key", "process_object", "currency", "magnitu
 # Strength of the pull towards no effect, which matters for categories with few rows.
 PRIOR_PRECISION = 8
 
+# Facts that are equal in all predictors and the flag weigh in full up to this share of all
+# training rows, or up to ten of them. Beyond that, their weight grows only logarithmically.
+FULL_WEIGHT_SHARE = 0.0005
+
 _SHOWN = ("fact_id", "is_mipymes", "row_use")
 
 
 def score_flags(fact: DataFrame, test_from: int = FIRST_TEST_YEAR) -> Predictions:
     """Every fact with the ``probability`` that ``is_mipymes`` is true, judged without any flag.
 
-    Rows with equal predictors and flag are first merged into one weighted row.
+    Rows with equal predictors and flag are first merged into one weighted row, whose weight is
+    damped if it is so large that it must come from a fact copied in bulk.
     """
     rows = with_row_use(fact, F.col("is_mipymes").isNotNull(), "unknown", test_from).withColumns({
         "magnitude": F.floor(2 * F.log10("estimated_amount")),
@@ -44,9 +49,12 @@ def score_flags(fact: DataFrame, test_from: int = FIRST_TEST_YEAR) -> Prediction
     if share in (None, 0, 1):
         scored, probability = rows, F.lit(share).cast("double")
     else:
-        penalty = PRIOR_PRECISION / cells.metrics["facts"]
+        count, full = F.col("count"), max(10, FULL_WEIGHT_SHARE * cells.metrics["facts"])
+        weight = F.when(count > full, full * (1 + F.log(count / full))).otherwise(count)
+        cells = materialize(cells.frame.withColumn("weight", weight), weight=F.sum("weight"))
+        penalty = PRIOR_PRECISION / cells.metrics["weight"]
         regression = LogisticRegression(
-            weightCol="count", regParam=penalty, standardization=False, maxIter=40, tol=1e-4
+            weightCol="weight", regParam=penalty, standardization=False, maxIter=40, tol=1e-4
         )
         scored = fit_on_hashed(regression, cells.frame, CATEGORIES, ["age"]).transform(rows)
         probability = vector_to_array(F.col("probability"))[1]

@@ -67,6 +67,28 @@ def test_kinds_come_from_training_rows_and_ignore_case(spark):
     assert found[None][-3:] == found[""][-3:] and found[None].row_use == "unlabelled"
 
 
+def test_every_title_gets_its_kind_among_thousands(spark):
+    def word(number: int) -> str:
+        return "".join("abcdefghij"[int(digit)] for digit in f"{number:04}")
+
+    rows = [
+        staging_row(caratula=f"Compra de {word(n)}", objeto_proceso=f"Rubro {n}", pub_year=year)
+        for n in range(2000)
+        for year in (2020, 2025)
+    ]
+    predictions = classify_titles(frame(spark, STAGING, rows))
+    assert predictions.rows.dropna(subset="predicted_object").count() == len(rows)
+    assert predictions.figures["test_accuracy"] == 1
+
+
+def test_a_fact_copied_in_bulk_does_not_spoil_the_flag_scores(dataset):
+    fact = dataset[FACT]
+    large = F.col("estimated_amount") > 10**7
+    unlikely = (F.col("pub_year") == 2024) & F.col("is_mipymes") & large
+    plain, copied = (score_flags(rows).figures for rows in (fact, flooded(fact, unlikely)))
+    assert copied["test_auc"] >= max(0.6, plain["test_auc"] - 0.02)
+
+
 def test_typical_amounts_beat_the_median(dataset):
     rows = estimate_amounts(dataset[FACT]).rows.toPandas().astype({"estimated_amount": float})
     train, test = (rows[rows.row_use == use] for use in ("train", "test"))
