@@ -3,21 +3,34 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tendermill.operators.joins import stored_bytes
 from tendermill.sources.scratch import materialize
 
 MAX_BROADCAST_HASHES = 4_000_000
 
+# Whether narrowing pays is judged on the keys of about this much of a table's files.
+_TRIAL_BYTES = 64 * 1024 * 1024
+_MOST_TRIAL_PARTS = 4096
+
 
 def without_singles(rows: DataFrame, key: str, max_hashes: int = MAX_BROADCAST_HASHES) -> DataFrame:
     """At least all rows whose key occurs more than once, and usually hardly any others.
 
     Only an eight-byte hash of each key is shuffled. A collision merely lets a single row through,
     so what is computed from the result stays exact. If too many keys repeat for their hashes to be
-    broadcast, all rows are returned.
+    broadcast, all rows are returned. In a large table, a small share of the keys shows that first.
     """
     key_hash = F.xxhash64(key)
-    counts = rows.groupBy(key_hash.alias("_hash")).count()
-    repeated = materialize(counts.where(F.col("count") > 1).drop("count"))
+
+    def repeated_hashes(among: DataFrame) -> DataFrame:
+        counts = among.groupBy(key_hash.alias("_hash")).count()
+        return counts.where(F.col("count") > 1).drop("count")
+
+    parts = min(stored_bytes(rows) // _TRIAL_BYTES, _MOST_TRIAL_PARTS)
+    trial = repeated_hashes(rows.where(key_hash % parts == 0))
+    if parts > 1 and trial.count() * parts > max_hashes / 2:
+        return rows
+    repeated = materialize(repeated_hashes(rows))
     if repeated.rows > max_hashes:
         return rows
     return rows.join(F.broadcast(repeated.frame), key_hash == F.col("_hash"), "left_semi")

@@ -100,6 +100,13 @@ def test_single_keys_are_left_out_unless_too_many_repeat(spark):
     assert_same_rows(without_singles(rows, "key", max_hashes=1), rows)
 
 
+def test_a_table_with_too_many_repeats_is_not_shuffled_in_vain(spark, monkeypatch):
+    monkeypatch.setattr("tendermill.operators.repeats._TRIAL_BYTES", 1000)
+    monkeypatch.delattr("tendermill.operators.repeats.materialize")
+    rows = spark.range(10_000).selectExpr("id % 5000 AS key")
+    assert without_singles(rows, "key", max_hashes=1000) is rows
+
+
 def test_numbering_is_dense_across_partitions(scattered):
     rows = scattered.range(1000).repartition(5)
     numbered = number_rows(rows, [F.desc("id")]).frame
