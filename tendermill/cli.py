@@ -29,8 +29,8 @@ from tendermill.plans.refresh_star import refresh_star
 from tendermill.reports.dashboard import CORE_MEASURES
 from tendermill.schema import FACT_COLUMNS, STAGING
 from tendermill.session import build_session
+from tendermill.sources.dataset import Dataset
 from tendermill.sources.jdbc import URL_VARIABLE, Database
-from tendermill.sources.sql_catalog import register
 from tendermill.sources.warehouse import Warehouse
 from tendermill.streaming.arriving_files import ArrivingFiles
 from tendermill.streaming.clean_updates import CleanUpdates
@@ -118,15 +118,16 @@ def _sample(spark, args):
     _argument("output", "folder for the report's tables"),
     _argument("--sample", "explored instead if the export is absent"),
     _argument("--cleaned", "cleaned CSV folder to compare with a fresh cleaning"),
+    _switch("--strict", "fail if an integrity check or that comparison fails"),
     *RULES,
 )
 def _explore(spark, args):
     """Profile the export, audit its cleaning and report the executive KPIs."""
     paths = (args.export, args.output, args.sample, args.cleaned)
-    return explore_export(spark, *paths, _rules(args))
+    return explore_export(spark, *paths, _rules(args), args.strict)
 
 
-@_command("create-warehouse", WAREHOUSE, _argument("--database", "also register the tables here"))
+@_command("create-warehouse", WAREHOUSE, _argument("--database", "catalog database of the tables"))
 def _create_warehouse(spark, args):
     """Recreate staging, the dimensions and the fact, empty."""
     return create_warehouse(Warehouse(spark, args.warehouse), args.database)
@@ -134,8 +135,8 @@ def _create_warehouse(spark, args):
 
 @_command("register", WAREHOUSE, _argument("database", "catalog database, created if absent"))
 def _register(spark, args):
-    """Point catalog tables at the warehouse's current data, for SQL clients."""
-    register(Warehouse(spark, args.warehouse), args.database)
+    """Show the warehouse to SQL clients as catalog tables, which later jobs keep current."""
+    Warehouse(spark, args.warehouse).register(args.database)
 
 
 @_command("load-staging", WAREHOUSE, _argument("cleaned", "cleaned CSV folder"), APPEND, STRICT)
@@ -197,8 +198,8 @@ def _check(spark, args):
 def _full_refresh(spark, args):
     """Run every stage from the export to a checked star."""
     warehouse = Warehouse(spark, args.warehouse, args.run_id)
-    raw = clean_export.read_export(spark, args.export, warehouse.table("quarantine_malformed"))
-    return FullRefresh(warehouse, raw, _rules(args)).run(args.stop_after)
+    export = clean_export.Export.open(spark, args.export)
+    return FullRefresh(warehouse, export, _rules(args)).run(args.stop_after)
 
 
 @_command("account", WAREHOUSE)
@@ -258,10 +259,11 @@ def _compact(spark, args):
     return "\n".join(maintenance.compact(Warehouse(spark, args.warehouse), args.table))
 
 
-@_command("lineage", WAREHOUSE, EXPORT, SAVE)
+@_command("lineage", WAREHOUSE, _argument("--export", "also look the rows up in this one"), SAVE)
 def _lineage(spark, args):
     """Record where each warehouse column and measure comes from."""
-    return record_lineage(Warehouse(spark, args.warehouse), args.export)
+    export = clean_export.read_export(spark, args.export) if args.export else None
+    return record_lineage(Warehouse(spark, args.warehouse), export)
 
 
 def _filter(text: str) -> tuple[str, str]:
@@ -284,7 +286,7 @@ def _measures(spark, args):
     filters: dict[str, list[str]] = {}
     for attribute, value in args.where:
         filters.setdefault(attribute, []).append(value)
-    figures = evaluate(Star(Warehouse(spark, args.warehouse)), args.show, args.by, filters)
+    figures = evaluate(Star(Dataset(spark, args.warehouse)), args.show, args.by, filters)
     return figures.orderBy(*args.by) if args.by else figures
 
 

@@ -1,40 +1,40 @@
-"""The CSV dialect of the source: commas, doubled quotes, and line breaks inside quoted fields.
+"""The fields of single CSV records, by Spark's own parser.
 
-A quote opens a quoted field only at the start of a field, so ``12" pipe`` is ordinary text.
+The dialect has commas, doubled quotes, and line breaks inside quoted fields. A quote opens a quoted
+field only at the start of a field, so ``12" pipe`` is ordinary text.
 """
 
-from pyspark.sql import Column
+import uuid
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
-_INSIDE_QUOTES = '(?:[^"]++|"")*+'
-_QUOTED_FIELD = f'"{_INSIDE_QUOTES}"[^,]*+'
-_FIELD_AND_COMMA = f"({_QUOTED_FIELD}|[^,]*+),"
-_UNCLOSED_LAST_FIELD = f'^(?:(?:{_QUOTED_FIELD}|(?!")[^,]*+),)*+"{_INSIDE_QUOTES}\\z'
-
-
-def ends_in_quotes(line: Column, starts_in_quotes: bool) -> Column:
-    """Whether a quoted field is still open at the end of a line."""
-    text = F.concat(F.lit('"'), line) if starts_in_quotes else line
-    return F.when(line.contains('"'), text.rlike(_UNCLOSED_LAST_FIELD)).otherwise(starts_in_quotes)
-
-
-def _unquoted(field: Column) -> Column:
-    inner = F.regexp_replace(field, f'^"({_INSIDE_QUOTES})"', "$1")
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
-
-def fields(record: Column) -> Column:
-    """All fields of a record as an array.
-
-    ``from_csv`` needs their number in advance and cannot tell an empty surplus field from none.
-    """
-    written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    with_quotes = F.transform(written, _unquoted)
-    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
-
-
-def header_names(record: Column) -> Column:
-    """The fields of a header record, without a leading byte order mark."""
-    return fields(F.regexp_replace(record, f"^{BYTE_ORDER_MARK}", ""))
+# Left to itself, the parser takes backslash, NUL and U+FFFF for control characters.
+_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
+
+# The parser cannot tell an empty last field from none, so every record is given this one.
+_END_MARK = uuid.uuid4().hex
+
+
+def most_fields(record: Column) -> Column:
+    """No fewer than the fields of a record."""
+    return F.size(F.split(record, ","))
+
+
+def with_fields(rows: DataFrame, record: Column, width: int) -> DataFrame:
+    """Add a record's ``fields``. Of more than ``width``, just one more is kept to show that."""
+    places = [f"field_{place}" for place in range(width + 1)]
+    marked = F.concat(record, F.lit(f",{_END_MARK}"))
+    schema = ", ".join(f"{place} string" for place in places)
+    parsed = F.from_csv(marked, schema, _OPTIONS)
+    every = ", ".join(f"coalesce(parsed.{place}, '')" for place in places)
+    end = f"coalesce(nullif(int(array_position(marked, '{_END_MARK}')), 0) - 1, {width + 1})"
+    # Each generator keeps Catalyst from copying the expression before it into those after it.
+    return (
+        rows.withColumn("parsed", F.explode(F.array(parsed)))
+        .withColumn("marked", F.expr(f"explode(array(array({every})))"))
+        .withColumn("fields", F.expr(f"slice(marked, 1, {end})"))
+        .drop("parsed", "marked")
+    )

@@ -3,7 +3,9 @@
 import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +13,10 @@ from pyspark.sql import functions as F
 from tendermill.errors import TendermillError
 from tendermill.functions.notation import flag_text
 from tendermill.operators.cleaning import STANDARD_RULES, Rules, kept, type_export
+from tendermill.operators.reshape import constant_rows
 from tendermill.operators.sampling import sample_rows
 from tendermill.operators.staging import accepted, refuse, type_saved_rows
+from tendermill.reports.cleaning_audit import list_unexpected_flags
 from tendermill.schema import CLEANED_HEADER, FLAG_COLUMNS, SOURCE_HEADER
 from tendermill.sources.csv_files import read_csv, write_csv
 from tendermill.sources.delivery import Delivery, refused_records
@@ -24,9 +28,6 @@ log = logging.getLogger(__name__)
 
 FLAG_VALUES_SHOWN = 10
 
-# The warning picks from this many of a flag's most frequent unexpected spellings.
-FLAG_SPELLINGS_TRACKED = 1000
-
 SAMPLE_ROWS = 1000
 SAMPLE_SEED = 2015
 
@@ -72,45 +73,61 @@ def clean_export(
     cleaned = kept(accepted(counted)).withColumns({name: flag_text(name) for name in FLAG_COLUMNS})
     header = SOURCE_HEADER | dict(zip(extras, _distinct_labels(extra_names))) | CLEANED_HEADER
     write_csv(cleaned, output_path, header)
+
+    counts = observation.get
+    wanted = counts["with_odd_flags"] or (quarantine_path and counts["kept"] < counts["rows"])
+    faulty = _faulty_records(typed, with_left_out=bool(quarantine_path)).where(F.lit(bool(wanted)))
     if quarantine_path:
-        left_out = refused_records(refuse(typed, F.col("removal_reason")))
+        faulty = materialize(faulty).frame
+        left_out = refused_records(refuse(faulty, F.col("removal_reason")))
         Table(spark, quarantine_path).replace(left_out)
 
-    report = _report(observation.get)
+    report = CleaningReport(
+        rows_read=counts["rows"],
+        malformed_rows=counts["rows"] - counts["well_formed"],
+        rows_removed=counts["well_formed"] - counts["kept"],
+        rows_kept=counts["kept"],
+        zero_amounts_kept=counts["zeros"],
+        unexpected_flags=_first_odd_flags(faulty) if counts["with_odd_flags"] else {},
+    )
     for name, values in report.unexpected_flags.items():
         log.warning("Values of %s that are neither yes nor no became null: %s", name, values)
     log.info("Cleaned %s into %s: %s", input_path, output_path, report)
     return report
 
 
+def _has_odd_flag() -> Column:
+    odd = (F.col(name).isNull() & F.col(f"written.{name}").isNotNull() for name in FLAG_COLUMNS)
+    return reduce(or_, odd)
+
+
 def _cleaning_metrics() -> dict[str, Column]:
-    """What the report needs, gathered during the write so that the input is parsed only once."""
+    """Exact counts, gathered during the write so that faultless input is parsed only once."""
     well_formed = F.col("refusal_reason").isNull()
     stays = well_formed & F.col("removal_reason").isNull()
-    unexpected = "approx_top_k(if({0} IS NULL AND refusal_reason IS NULL, written.{0}, NULL), {1})"
     return {
         "well_formed": F.count_if(well_formed),
         "kept": F.count_if(stays),
         "zeros": F.count_if(stays & (F.col("monto_estimado") == 0)),
-        **{name: F.expr(unexpected.format(name, FLAG_SPELLINGS_TRACKED)) for name in FLAG_COLUMNS},
+        "with_odd_flags": F.count_if(well_formed & _has_odd_flag()),
     }
 
 
-def _report(metrics: dict) -> CleaningReport:
-    flag_values = {
-        name: sorted({text.strip().upper() for text, _ in metrics[name] if text is not None})
-        for name in FLAG_COLUMNS
-    }
-    return CleaningReport(
-        rows_read=metrics["rows"],
-        malformed_rows=metrics["rows"] - metrics["well_formed"],
-        rows_removed=metrics["well_formed"] - metrics["kept"],
-        rows_kept=metrics["kept"],
-        zero_amounts_kept=metrics["zeros"],
-        unexpected_flags={
-            name: values[:FLAG_VALUES_SHOWN] for name, values in flag_values.items() if values
-        },
-    )
+def _faulty_records(typed: DataFrame, with_left_out: bool) -> DataFrame:
+    """What the flag warning and, on request, the quarantine need from one further parse."""
+    if not with_left_out:
+        return typed.select("written", "refusal_reason")
+    reasons = ("refusal_reason", "removal_reason")
+    noted = typed.where(_has_odd_flag() | F.coalesce(*reasons).isNotNull())
+    return noted.select("origin", "written", *reasons)
+
+
+def _first_odd_flags(records: DataFrame) -> dict[str, list[str]]:
+    found = list_unexpected_flags(accepted(records).select("written.*"), FLAG_VALUES_SHOWN)
+    values: dict[str, list[str]] = {}
+    for row in sorted(found.collect(), key=lambda row: (row.flag_column, row.position)):
+        values.setdefault(row.flag_column, []).append(row.flag_value)
+    return values
 
 
 def _distinct_labels(names: Iterable[str]) -> list[str]:
@@ -129,23 +146,39 @@ def read_cleaned(spark: SparkSession, path: str) -> DataFrame:
     return type_saved_rows(read_csv(spark, path, CLEANED_HEADER))
 
 
-def read_export(spark: SparkSession, path: str, quarantine: Table | None = None) -> DataFrame:
-    """The 18 text columns of an export: a ``.parquet`` table, or else well-formed CSV records.
+@dataclass(frozen=True)
+class Export:
+    """An export's well-formed ``rows`` as 18 text columns, its other records, and its ``files``."""
 
-    CSV is parsed once, into scratch space. Records with surplus fields go to ``quarantine``.
-    """
-    if path.rstrip("/").endswith(".parquet"):
-        Location(spark, path).require("Export")
-        return spark.read.parquet(escape_glob(path))
-    delivery = Delivery.read(spark, [path], SOURCE_HEADER)
-    delivery.require_valid_headers()
-    records = delivery.rows().withColumn("origin", F.expr("nvl2(refusal_reason, origin, NULL)"))
-    parsed = materialize(records, malformed=F.count("refusal_reason"))
-    if malformed := parsed.metrics["malformed"]:
-        log.warning("Skipped %d records of %s with surplus fields", malformed, path)
-    if quarantine:
-        quarantine.replace(refused_records(parsed.frame))
-    return accepted(parsed.frame).drop("origin")
+    rows: DataFrame
+    malformed: DataFrame
+    malformed_rows: int
+    files: list[str]
+
+    @classmethod
+    def of_table(cls, rows: DataFrame) -> "Export":
+        schema = "file string, record_text string, refusal_reason string"
+        return cls(rows, constant_rows(rows.sparkSession, [], schema), 0, rows.inputFiles())
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "Export":
+        """A ``.parquet`` table, or else CSV files, which are parsed once, into scratch space."""
+        if path.rstrip("/").endswith(".parquet"):
+            Location(spark, path).require("Export")
+            return cls.of_table(spark.read.parquet(escape_glob(path)))
+        delivery = Delivery.read(spark, [path], SOURCE_HEADER)
+        delivery.require_valid_headers()
+        records = delivery.rows().withColumn("origin", F.expr("nvl2(refusal_reason, origin, NULL)"))
+        parsed = materialize(records, malformed=F.count("refusal_reason"))
+        if malformed := parsed.metrics["malformed"]:
+            log.warning("%d records of %s have surplus fields", malformed, path)
+        rows = accepted(parsed.frame).drop("origin")
+        return cls(rows, refused_records(parsed.frame), malformed, delivery.paths)
+
+
+def read_export(spark: SparkSession, path: str) -> DataFrame:
+    """The well-formed rows of an export."""
+    return Export.open(spark, path).rows
 
 
 def write_sample(

@@ -1,48 +1,60 @@
-"""The setup job: five empty tables with their constraints on record."""
+"""The setup job: a catalog database of five empty tables, with their constraints on record."""
 
-from pyspark.sql import DataFrame
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tendermill.functions.text import quoted
 from tendermill.operators.reshape import constant_rows, stack
+from tendermill.operators.star import Tables
 from tendermill.schema import TABLE_SCHEMAS
-from tendermill.sources.sql_catalog import register
+from tendermill.sources.sql_catalog import recorded_constraints
 from tendermill.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def create_warehouse(warehouse: Warehouse, database: str | None = None) -> DataFrame:
-    """Recreate staging, the dimensions and the fact, empty, and describe the result.
+    """Recreate staging, the dimensions and the fact, empty, and describe them from the catalog.
 
-    With ``database``, they are also registered in that catalog database, created if absent.
+    The rows that this drops are logged. The ``database`` is created if absent, and later jobs keep
+    it current. Without a name, it is named after the run and lies in the warehouse's folder.
     """
+    existing = {name: name for name in TABLE_SCHEMAS if warehouse.table(name).exists()}
+    dropped = dict(count_rows(warehouse, existing, "table_name").collect()) if existing else {}
     warehouse.create()
-    if database:
-        register(warehouse, database)
-    return describe_warehouse(warehouse)
+    own_folder = None if database else f"{warehouse.location}/_catalog"
+    database = database or f"tendermill_{warehouse.run_id}"
+    warehouse.register(database, own_folder)
+    log.info("Created %s in %s; rows dropped: %s", database, warehouse.location, dropped)
+    return describe_database(warehouse.spark, database)
 
 
-def count_rows(warehouse: Warehouse, names: dict[str, str], label: str) -> DataFrame:
+def count_rows(tables: Tables, names: dict[str, str], label: str) -> DataFrame:
     """The ``row_count`` found in each table, under the name that ``names`` gives it."""
     return stack(
-        warehouse[table].agg(F.lit(name).alias(label), F.count("*").alias("row_count"))
+        tables[table].agg(F.lit(name).alias(label), F.count("*").alias("row_count"))
         for table, name in names.items()
     )
 
 
-def describe_warehouse(warehouse: Warehouse) -> DataFrame:
-    """One row per table and column as stored: type, recorded constraints and the table's size."""
+def describe_database(spark: SparkSession, database: str) -> DataFrame:
+    """One row per table and column in the catalog: type, constraints and the table's size."""
+    tables = {name: spark.table(f"{quoted(database)}.{name}") for name in TABLE_SCHEMAS}
     columns = [
         {
             "table_name": name,
-            "column_name": field.name,
-            "data_type": field.dataType.simpleString(),
-            "required": field.metadata.get("required", False),
-            "max_length": field.metadata.get("max_length"),
+            "column_name": column.name,
+            "data_type": column.dataType.simpleString(),
+            "required": False,
+            **recorded_constraints(column),
         }
-        for name in TABLE_SCHEMAS
-        for field in warehouse[name].schema
+        for name, table in tables.items()
+        for column in table.schema
     ]
     schema = (
         "table_name string, column_name string, data_type string, required boolean, max_length int"
     )
-    sizes = count_rows(warehouse, {name: name for name in TABLE_SCHEMAS}, "table_name")
-    return constant_rows(warehouse.spark, columns, schema).join(sizes, "table_name", "left")
+    sizes = count_rows(tables, {name: name for name in tables}, "table_name")
+    return constant_rows(spark, columns, schema).join(sizes, "table_name", "left")

@@ -2,8 +2,8 @@
 
 Each stage writes drafts and then records them, with their row counts, in the run's journal. A
 stage without a journal entry counts as not done, whatever it left on disk. The tables are published
-together once the fact is written and reconciled, so readers never see new dimensions beside an old
-fact while a run is stopped. Running again under the same ``run_id`` continues where it left off.
+as one unit once the fact is written and reconciled, so readers never see new dimensions beside an
+old fact. Running again under the same ``run_id`` continues where it left off.
 """
 
 import logging
@@ -20,28 +20,42 @@ from tendermill.operators.reshape import named, stack
 from tendermill.operators.staging import stage_typed
 from tendermill.operators.star import DIMENSION_KEYS
 from tendermill.plans.check_warehouse import quality_reports
+from tendermill.plans.clean_export import Export
 from tendermill.plans.refresh_star import UNLOADABLE_ROWS, guarded_facts
-from tendermill.schema import FACT, SOURCE_COLUMNS, STAGING, STAGING_COLUMNS
+from tendermill.schema import FACT, LOAD_NUMBER, SOURCE_COLUMNS, STAGING, STAGING_COLUMNS
 from tendermill.sources.files import Location
-from tendermill.sources.tables import Version
-from tendermill.sources.warehouse import Drafts, Screened, Warehouse
+from tendermill.sources.tables import Draft
+from tendermill.sources.warehouse import FROM_EXPORT, Drafts, Load, Screened, Warehouse
 
 log = logging.getLogger(__name__)
 
 CLEANED = "cleaned_processes"
+MALFORMED = "quarantine_malformed"
 REJECTED = "quarantine_rejected"
 OVERLONG = "quarantine_overlong"
 
 STAGES = ("clean", "staging", "dimensions", "fact", "publish", "checks")
 
+# What can become of a record of the export -> the table that holds it, and its column of reasons.
+_OUTCOMES = {
+    "malformed in the file": (MALFORMED, "refusal_reason"),
+    "rejected by cleaning": (REJECTED, "removal_reason"),
+    "refused by staging": (OVERLONG, "refusal_reason"),
+    "refused by the fact": (UNLOADABLE_ROWS, "refusal_reason"),
+    "loaded": (FACT, "NULL"),
+}
+
 
 class FullRefresh:
     """One run of all stages, identified by the warehouse's ``run_id``."""
 
-    def __init__(self, warehouse: Warehouse, raw: DataFrame, rules: Rules = STANDARD_RULES):
-        validate_source(raw)
+    def __init__(
+        self, warehouse: Warehouse, export: Export | DataFrame, rules: Rules = STANDARD_RULES
+    ):
+        self._export = export if isinstance(export, Export) else Export.of_table(export)
+        validate_source(self._export.rows)
         self.warehouse = warehouse
-        self._raw = raw.selectExpr(*SOURCE_COLUMNS)
+        self._raw = self._export.rows.selectExpr(*SOURCE_COLUMNS)
         self._rules = rules
         self._journal = Location(warehouse.spark, f"{warehouse.location}/_runs/{warehouse.run_id}")
         self._written: Drafts = {}
@@ -51,31 +65,32 @@ class FullRefresh:
         steps = (self._clean, self._stage, self._dimensions, self._fact, self._publish, self._check)
         for stage, step in zip(STAGES[: STAGES.index(stop_after) + 1], steps):
             self._written |= self._once(stage, step)
-        return {name: version.rows for name, version in self._written.items()}
+        return {name: draft.rows for name, draft in self._written.items()}
 
     def _once(self, stage: str, step: Callable[[], Drafts]) -> Drafts:
         entry = self._journal / f"{stage}.json"
         if entry.exists():
             log.info("Stage %s of run %s is already done", stage, self.warehouse.run_id)
-            return {name: Version(**version) for name, version in entry.read_json().items()}
+            return {name: Draft(**draft) for name, draft in entry.read_json().items()}
         drafts = step()
-        entry.create_json({name: asdict(version) for name, version in drafts.items()})
+        entry.create_json({name: asdict(draft) for name, draft in drafts.items()})
         log.info("Stage %s wrote %s", stage, {name: draft.rows for name, draft in drafts.items()})
         return drafts
 
     def _read(self, name: str) -> DataFrame:
-        return self.warehouse.table(name).read(self._written[name])
+        return self.warehouse.table(name).preview(self._written[name])
 
     def _clean(self) -> Drafts:
         typed = type_export(self._raw.selectExpr("*", "struct(*) AS written"), self._rules)
         columns = [*STAGING_COLUMNS, "rounded_amount"]
         cleaned = Screened(typed, columns, REJECTED, ["written.*"], "removal_reason")
-        return self.warehouse.draft({CLEANED: cleaned})
+        malformed = self.warehouse.with_run_id(self._export.malformed)
+        return self.warehouse.draft({MALFORMED: malformed, CLEANED: cleaned})
 
     def _stage(self) -> Drafts:
         self.warehouse.create(keep_existing=True)
-        judged = stage_typed(self._read(CLEANED))
-        staged = Screened(judged, STAGING_COLUMNS, OVERLONG, STAGING_COLUMNS)
+        judged = self.warehouse.with_load_number(stage_typed(self._read(CLEANED)))
+        staged = Screened(judged, [*STAGING_COLUMNS, LOAD_NUMBER], OVERLONG, STAGING_COLUMNS)
         return self.warehouse.draft({STAGING: staged})
 
     def _dimensions(self) -> Drafts:
@@ -86,12 +101,14 @@ class FullRefresh:
         facts, _ = guarded_facts(self._read(STAGING), dimensions)
         drafts = self.warehouse.draft({FACT: facts})
         written = self._written | drafts
-        accounted = sum(written[name].rows for name in (FACT, REJECTED, OVERLONG, UNLOADABLE_ROWS))
-        reconcile("Facts with rejected and quarantined rows", self._raw.count(), accounted)
+        accounted = sum(written[table].rows for table, _ in _OUTCOMES.values())
+        records = self._raw.count() + self._export.malformed_rows
+        reconcile("Facts with rejected and quarantined rows", records, accounted)
         return drafts
 
     def _publish(self) -> Drafts:
-        self.warehouse.publish(self._written)
+        load = Load("full_refresh", FROM_EXPORT, asdict(self._rules))
+        self.warehouse.publish(self._written, load, self._export.files)
         return {}
 
     def _check(self) -> Drafts:
@@ -105,14 +122,8 @@ def account_for_rows(warehouse: Warehouse) -> DataFrame:
 
     One row per ``outcome`` and ``reason``. Their ``records`` add up to the export's rows.
     """
-    outcomes = {
-        "rejected by cleaning": (REJECTED, F.col("removal_reason")),
-        "refused by staging": (OVERLONG, F.col("refusal_reason")),
-        "refused by the fact": (UNLOADABLE_ROWS, F.col("refusal_reason")),
-        "loaded": (FACT, F.lit(None)),
-    }
     rows = stack(
-        warehouse[table].select(*named(outcome=F.lit(outcome), reason=reason))
-        for outcome, (table, reason) in outcomes.items()
+        warehouse[table].select(*named(outcome=F.lit(outcome), reason=F.expr(reason)))
+        for outcome, (table, reason) in _OUTCOMES.items()
     )
     return rows.groupBy("outcome", "reason").agg(F.count("*").alias("records"))

@@ -1,11 +1,11 @@
 """Loads that change part of the warehouse and keep the rest.
 
-Each merge writes its result aside and publishes it only after the counts reconcile, so a job that
-stops midway loses nothing and can simply be run again.
+Each load writes its changes aside and publishes them together once the counts reconcile, so a job
+that stops midway loses nothing and can simply be run again. Quarantines are added to, by run.
 """
 
 import logging
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,16 +20,18 @@ from tendermill.operators.ranking import newest_versions
 from tendermill.operators.staging import accepted, refused, stage_updates
 from tendermill.operators.star import DIMENSION_KEYS
 from tendermill.plans.refresh_star import UNLOADABLE_ROWS, StarReport, screened_facts
-from tendermill.schema import FACT, STAGING, STAGING_COLUMNS
+from tendermill.schema import BOOKKEEPING, FACT, STAGING, STAGING_COLUMNS, VERSION
 from tendermill.session import run_together
 from tendermill.sources.scratch import materialize
-from tendermill.sources.tables import folder_of_row
-from tendermill.sources.warehouse import Drafts, Warehouse
+from tendermill.sources.tables import Table
+from tendermill.sources.warehouse import FROM_FEED, FROM_STAGING, Drafts, Load, Warehouse
 
 log = logging.getLogger(__name__)
 
 UNUSABLE_UPDATES = "quarantine_updates"
 
+_CODE_COLUMNS = {STAGING: "codigo_proceso", FACT: "process_code"}
+
 
 @dataclass(frozen=True)
 class MergeReport:
@@ -44,19 +46,17 @@ class MergeReport:
     quarantined_rows: int
 
 
-def merge_by_code(warehouse: Warehouse, name: str, code: str, drafts: Drafts) -> MergeReport:
-    """Let the rows drafted for a table replace all its rows of their codes, and publish the drafts.
+def merge_by_code(warehouse: Warehouse, name: str, drafts: Drafts) -> tuple[Drafts, MergeReport]:
+    """Let a table's drafted rows replace all its rows of their codes; append the other drafts.
 
-    A scan of the code column finds the folders with rows to replace. Only those are rewritten.
+    A scan of the code column finds the files with rows to replace. Only those are rewritten.
     """
-    table, loaded = warehouse.table(name), drafts[name]
-    old, loaded_codes = table.read(), materialize(table.read(loaded).select(code).distinct())
-    placed = old.select(code, folder_of_row().alias("folder"))
+    table, loaded, code = warehouse.table(name), drafts[name], _CODE_COLUMNS[name]
+    old, loaded_codes = table.read(), materialize(table.preview(loaded).select(code).distinct())
+    placed = old.select(code, table.file_of_row().alias("file"))
     matches = lookup(placed, loaded_codes.frame, [code], "left_semi")
     replaced = materialize(
-        matches.groupBy(code, "folder").count(),
-        old_rows=F.sum("count"),
-        folders=F.collect_set("folder"),
+        matches.groupBy(code, "file").count(), old_rows=F.sum("count"), files=F.collect_set("file")
     )
     replaced_codes, replaced_rows = replaced.frame.select(code), replaced.metrics["old_rows"] or 0
 
@@ -64,15 +64,15 @@ def merge_by_code(warehouse: Warehouse, name: str, code: str, drafts: Drafts) ->
         return lookup(rows, replaced_codes, [code], "left_anti").selectExpr(*rows.columns)
 
     found = run_together(warehouse.spark, {
-        "remainder": lambda: table.rewritten(replaced.metrics["folders"], others),
+        "remainder": lambda: table.rewritten(replaced.metrics["files"], others),
         "old_rows": old.count,
         "replaced_codes": replaced_codes.distinct().count,
     })
     merged = found["remainder"].plus(loaded)
-    final_rows = table.read(merged).count()
+    final_rows = table.preview(merged).count()
     reconcile(name, found["old_rows"] - replaced_rows + loaded.rows, final_rows)
-    warehouse.publish(drafts | {name: merged})
 
+    quarantines = {other: draft for other, draft in drafts.items() if other != name}
     report = MergeReport(
         old_rows=found["old_rows"],
         replaced_rows=replaced_rows,
@@ -80,19 +80,33 @@ def merge_by_code(warehouse: Warehouse, name: str, code: str, drafts: Drafts) ->
         final_rows=final_rows,
         inserted_codes=loaded_codes.rows - found["replaced_codes"],
         replaced_codes=found["replaced_codes"],
-        quarantined_rows=sum(draft.rows for other, draft in drafts.items() if other != name),
+        quarantined_rows=sum(draft.rows for draft in quarantines.values()),
     )
-    log.info("Merged into %s: %s", name, report)
-    return report
-
-
-def _draft_updates(warehouse: Warehouse, feed: DataFrame, rules: Rules) -> Drafts:
-    updates = stage_updates(feed, rules)
-    newest = newest_versions(accepted(updates), "codigo_proceso")
-    return warehouse.draft({
-        UNUSABLE_UPDATES: refused(updates).distinct(),
-        STAGING: newest.selectExpr(*STAGING_COLUMNS, "update_id"),
+    log.info("Merging into %s: %s", name, report)
+    return warehouse.appended(quarantines) | {name: merged}, report
+
+
+def current_updates(updates: DataFrame, table: Table) -> DataFrame:
+    """Each process's newest update with its version, unless the table holds a later one already."""
+    code, version = _CODE_COLUMNS[STAGING], F.struct("changed_at", "update_id")
+    version = version.cast("struct<changed_at: timestamp_ntz, update_id: bigint>")
+    newest = materialize(newest_versions(updates, code).withColumn(VERSION, version)).frame
+    if VERSION not in table.columns():
+        return newest
+    stored = table.read().select(_CODE_COLUMNS[table.folder.name], VERSION).toDF(code, "stored")
+    rivals = lookup(stored.dropna(), newest.select(code, VERSION), [code], "inner")
+    overtaken = materialize(rivals.where(F.col("stored") > F.col(VERSION)).select(code)).frame
+    return lookup(newest, overtaken, [code], "left_anti")
+
+
+def _merge_into_staging(warehouse: Warehouse, updates: DataFrame) -> tuple[Drafts, MergeReport]:
+    current = current_updates(accepted(updates), warehouse.table(STAGING))
+    columns = [*STAGING_COLUMNS, "update_id", *BOOKKEEPING]
+    drafts = warehouse.draft({
+        UNUSABLE_UPDATES: warehouse.with_run_id(refused(updates).distinct()),
+        STAGING: warehouse.with_load_number(current).selectExpr(*columns),
     })
+    return merge_by_code(warehouse, STAGING, drafts)
 
 
 def upsert_staging(
@@ -100,47 +114,52 @@ def upsert_staging(
 ) -> MergeReport:
     """Let each process's newest usable update replace its staging rows, or become its first.
 
-    Rows from the feed keep their ``update_id``; unusable updates are quarantined.
+    An update that arrives after a later one changes nothing. Rows from the feed keep their
+    ``update_id``; unusable updates are quarantined.
     """
     warehouse.require_ready([STAGING])
-    drafts = _draft_updates(warehouse, feed, rules)
-    return merge_by_code(warehouse, STAGING, "codigo_proceso", drafts)
-
+    drafts, report = _merge_into_staging(warehouse, stage_updates(feed, rules))
+    load = Load("upsert_staging", FROM_FEED, asdict(rules), incremental=True)
+    warehouse.publish(drafts, load, feed.inputFiles())
+    return report
 
-def upsert_dimensions(warehouse: Warehouse, changed: DataFrame | None = None) -> DataFrame:
-    """Add staging's new members and rename its units, keeping every key that facts may use.
 
-    Given the ``changed`` staging rows, only those are read, and a unit keeps its stored name
-    unless they bring a greater one. Returns all members with the ``action`` taken.
-    """
-    warehouse.require_ready([STAGING, *DIMENSION_KEYS.values()])
-    members = merge_members(
-        warehouse,
-        warehouse[STAGING] if changed is None else changed,
-        keep_greater_names=changed is not None,
-        taken_keys=keys_in_use(warehouse[FACT]),
-    )
+def _merged_members(warehouse: Warehouse, rows: DataFrame, keep_greater_names: bool) -> DataFrame:
+    members = merge_members(warehouse, rows, keep_greater_names, keys_in_use(warehouse[FACT]))
     tables = dimension_tables(members.frame)
     require_constraints(tables, tables, rules=["unique"])
-    warehouse.replace(tables)
     log.info("Dimension members: %(inserted)d inserted, %(updated)d updated", members.metrics)
     return members.frame
 
 
+def upsert_dimensions(warehouse: Warehouse) -> DataFrame:
+    """Add staging's new members and rename its units, keeping every key that facts may use.
+
+    Returns all members with the ``action`` taken.
+    """
+    warehouse.require_ready([STAGING, *DIMENSION_KEYS.values()])
+    members = _merged_members(warehouse, warehouse[STAGING], keep_greater_names=False)
+    load = Load("upsert_dimensions", FROM_STAGING, incremental=True)
+    warehouse.replace(dimension_tables(members), load)
+    return members
+
+
 def last_fact_id(warehouse: Warehouse) -> int:
     """The greatest id in the fact; new facts are numbered above it."""
     return warehouse[FACT].agg(F.max("fact_id")).first()[0] or 0
 
 
-def merge_fact(warehouse: Warehouse, changed: DataFrame | None = None) -> MergeReport:
-    """Replace the facts of the processes in staging, or in its ``changed`` rows alone.
+def _draft_facts(warehouse: Warehouse, mapped: DataFrame) -> Drafts:
+    return warehouse.draft({FACT: screened_facts(mapped, last_fact_id(warehouse))})
 
-    All other facts keep their ids.
-    """
+
+def merge_fact(warehouse: Warehouse) -> MergeReport:
+    """Replace the facts of the processes in staging. All other facts keep their ids."""
     warehouse.require_ready()
-    mapped = map_to_keys(warehouse[STAGING] if changed is None else changed, warehouse)
-    drafts = warehouse.draft({FACT: screened_facts(mapped, last_fact_id(warehouse))})
-    return merge_by_code(warehouse, FACT, "process_code", drafts)
+    mapped = map_to_keys(warehouse.table(STAGING).read(), warehouse)
+    drafts, report = merge_by_code(warehouse, FACT, _draft_facts(warehouse, mapped))
+    warehouse.publish(drafts, Load("merge_fact", FROM_STAGING, incremental=True))
+    return report
 
 
 def apply_changes(
@@ -148,25 +167,41 @@ def apply_changes(
 ) -> dict[str, MergeReport]:
     """Carry a change feed through staging and the dimensions into the fact: the daily load.
 
-    Only the changed processes are typed and mapped. Members are published before the facts that
-    use them, so the star is consistent wherever the job stops.
+    Staging gets each process's newest usable update, and the fact its newest one with a unit code.
+    A unit keeps its name unless an update brings a greater one. So it makes no difference how the
+    feed is split into deliveries, or in which order they arrive.
     """
     warehouse.require_ready()
-    drafts = _draft_updates(warehouse, feed, rules)
-    changed = warehouse.table(STAGING).read(drafts[STAGING])
-    staged = merge_by_code(warehouse, STAGING, "codigo_proceso", drafts)
-    upsert_dimensions(warehouse, changed)
-    return {STAGING: staged, FACT: merge_fact(warehouse, changed)}
+    updates = materialize(stage_updates(feed, rules)).frame
+    usable, has_unit = accepted(updates), F.col("codigo_unidad_compra").isNotNull()
+
+    def merge_into_star() -> tuple[Drafts, MergeReport]:
+        members = _merged_members(warehouse, usable.where(has_unit), keep_greater_names=True)
+        dimensions = dimension_tables(members)
+        current = current_updates(usable.where(has_unit), warehouse.table(FACT))
+        rows = current.unionByName(usable.where(~has_unit).distinct(), allowMissingColumns=True)
+        mapped = map_to_keys(warehouse.with_load_number(rows), dimensions)
+        facts, report = merge_by_code(warehouse, FACT, _draft_facts(warehouse, mapped))
+        return warehouse.draft(dimensions) | facts, report
+
+    merges = {STAGING: lambda: _merge_into_staging(warehouse, updates), FACT: merge_into_star}
+    (staged, staging_report), (star, fact_report) = run_together(warehouse.spark, merges).values()
+    load = Load("apply_changes", FROM_FEED, asdict(rules), incremental=True)
+    warehouse.publish(staged | star, load, feed.inputFiles())
+    return {STAGING: staging_report, FACT: fact_report}
 
 
 def reload_year(warehouse: Warehouse, year: int) -> StarReport:
     """Replace one publication year of the fact from staging. Other years' files are untouched."""
     warehouse.require_ready()
-    mapped = map_to_keys(warehouse[STAGING].where(F.col("pub_year") == year), warehouse)
-    drafts = warehouse.draft({FACT: screened_facts(mapped, last_fact_id(warehouse))})
-    other_years = warehouse.table(FACT).base().without_partition(year)
-    warehouse.publish(drafts | {FACT: other_years.plus(drafts[FACT])})
-
+    fact, in_year = warehouse.table(FACT), F.col("pub_year").eqNullSafe(year)
+    mapped = map_to_keys(warehouse.table(STAGING).read().where(in_year), warehouse)
+    drafts = _draft_facts(warehouse, mapped)
     report = StarReport(drafts[FACT].rows, drafts[UNLOADABLE_ROWS].rows)
+
+    files = [name for name in fact.files() if name.startswith(f"pub_year={year}/")]
+    reloaded = fact.rewritten(files, lambda rows: rows.where(~in_year)).plus(drafts.pop(FACT))
+    load = Load("reload_year", FROM_STAGING, {"year": year}, incremental=True)
+    warehouse.publish(warehouse.appended(drafts) | {FACT: reloaded}, load)
     log.info("Reloaded %d: %s", year, report)
     return report

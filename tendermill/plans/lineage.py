@@ -1,13 +1,18 @@
-"""The lineage catalog: where each warehouse column and measure comes from."""
+"""The lineage catalog: where each warehouse column and measure comes from.
 
-from collections.abc import Iterator
+Every load records its job, run, rules and input files when it publishes, and every table notes the
+loads behind its present rows. The catalog is read from those records.
+"""
+
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from tendermill.functions.text import trimmed
 from tendermill.operators.measures import MEASURED_COLUMNS, MEASURES, Ratio
-from tendermill.operators.reshape import constant_rows, metric_rows, named, stack
+from tendermill.operators.reshape import constant_rows, metric_rows, named, side_by_side, stack
 from tendermill.schema import (
     DATE_PARTS,
     FACT,
@@ -23,13 +28,19 @@ from tendermill.schema import (
     UNSPECIFIED,
     declared,
 )
-from tendermill.sources.dataset import EXPORT
-from tendermill.sources.files import Location, count_files
-from tendermill.sources.warehouse import Warehouse
+from tendermill.sources.files import escape_glob
+from tendermill.sources.warehouse import FROM_CLEANED, FROM_EXPORT, FROM_FEED, Warehouse
 
 LINEAGE = "lineage_catalog"
+LINEAGE_FILES = "lineage_files"
 MEASURE_TABLE = "measures"
 
+_SOURCES = (FROM_EXPORT, FROM_CLEANED, FROM_FEED)
+_RECORD = """
+    id string, run_id string, job string, source string, files array<string>,
+    rules struct<amount_limit: double, other_date_formats: array<string>, collation: string>
+"""
+
 # A column, as (table, name).
 Node = tuple[str, str]
 
@@ -42,24 +53,41 @@ class Derivation:
     inputs: tuple[Node, ...] = ()
 
 
-def _staging_derivations() -> Iterator[tuple[Node, Derivation]]:
+def _staging_derivation(name: str, source: str, rules: Mapping) -> Derivation:
+    """How a load from one kind of source, under its rules, makes a staging column."""
+    is_cleaned = source == FROM_CLEANED
+    if name in DATE_PARTS and not is_cleaned:
+        day = (STAGING, "fecha_publicacion")
+        return Derivation(f"{name.removeprefix('pub_')} of the date", (day,))
+    limit = f"{rules['amount_limit']:,.0f}" if rules.get("amount_limit") else "the limit"
+    kept = "" if is_cleaned else f", keep rows from 0 up to {limit}"
+    layouts = rules.get("other_date_formats") or ()
     typed = {
-        "codigo_unidad_compra": "read as a whole number",
-        "monto_estimado": "read as a number, keep rows from 0 up to the limit, round to cents",
-        "fecha_publicacion": "read as a date",
-        **dict.fromkeys(FLAG_COLUMNS, "read as yes or no"),
+        "monto_estimado": f"read as a number{kept}, round to cents",
+        "fecha_publicacion": " or ".join(["read as a date", *layouts]),
+        **dict.fromkeys(["codigo_unidad_compra", *DATE_PARTS], "read as a whole number"),
+        **dict.fromkeys(FLAG_COLUMNS, f"read as {'true or false' if is_cleaned else 'yes or no'}"),
     }
-    limits = declared(STAGING, "max_length")
-    for name in SOURCE_COLUMNS:
-        rule = f"trim, {typed.get(name, 'missing words to null')}"
-        rule += f", refuse rows over {limits[name]} characters" if name in limits else ""
-        yield (STAGING, name), Derivation(rule, ((EXPORT, name),))
-    for name in DATE_PARTS:
-        rule = f"{name.removeprefix('pub_')} of the date"
-        yield (STAGING, name), Derivation(rule, ((STAGING, "fecha_publicacion"),))
-
-
-def _star_derivations() -> Iterator[tuple[Node, Derivation]]:
+    steps = {FROM_EXPORT: ["trim"], FROM_FEED: ["take the newest change", "trim"]}.get(source, [])
+    steps.append(typed.get(name, "missing words to null"))
+    if length := declared(STAGING, "max_length").get(name):
+        steps.append(f"refuse rows over {length} characters")
+    return Derivation(", ".join(steps), ((source, name),))
+
+
+def _staging_derivations(loads: Sequence[Row]) -> Iterator[tuple[Node, Derivation]]:
+    """The ways of all loads that brought rows in; if none is on record, that of a full refresh."""
+    ways = [(load.source, load.rules.asDict()) for load in loads if load.source in _SOURCES]
+    for name in (*SOURCE_COLUMNS, *DATE_PARTS):
+        each = [_staging_derivation(name, *way) for way in ways or [(FROM_EXPORT, {})]]
+        rule = " | ".join(dict.fromkeys(derivation.rule for derivation in each))
+        inputs = dict.fromkeys(node for derivation in each for node in derivation.inputs)
+        yield (STAGING, name), Derivation(rule, tuple(inputs))
+
+
+def _star_derivations(loads: Sequence[Row]) -> Iterator[tuple[Node, Derivation]]:
+    collations = dict.fromkeys(filter(None, (load.rules.collation for load in loads)))
+    keying = " under ".join(["one surrogate key per member", *collations])
     defaulted = f"null or empty to '{UNSPECIFIED}'"
     attributes = {
         (UNITS, "unit_code"): ("one member per non-null code", "codigo_unidad_compra"),
@@ -72,7 +100,7 @@ def _star_derivations() -> Iterator[tuple[Node, Derivation]]:
         yield node, Derivation(rule, ((STAGING, source),))
     for key, table in declared(FACT, "key_of").items():
         natural = tuple(node for node in attributes if node[0] == table and node[1] != "unit_name")
-        yield (table, key), Derivation("one surrogate key per member", natural)
+        yield (table, key), Derivation(keying, natural)
         yield (FACT, key), Derivation("look up the row's member", ((table, key),))
     yield (FACT, "fact_id"), Derivation("one generated id per row")
     for name, source in FACT_SOURCES.items():
@@ -91,13 +119,37 @@ def _measure_derivations() -> Iterator[tuple[Node, Derivation]]:
         yield (MEASURE_TABLE, name), Derivation(rule, tuple(inputs))
 
 
-DERIVATIONS = dict([*_staging_derivations(), *_star_derivations(), *_measure_derivations()])
+def derivations(loads: Sequence[Row] = ()) -> dict[Node, Derivation]:
+    """How each column and measure is made from what some loads brought."""
+    return dict([*_staging_derivations(loads), *_star_derivations(loads), *_measure_derivations()])
+
+
+def ancestry(node: Node, made: Mapping[Node, Derivation]) -> list[Node]:
+    """A column and everything it is derived from, the source's columns first."""
+    inputs = made[node].inputs if node in made else ()
+    older = (step for parent in inputs for step in ancestry(parent, made))
+    return list(dict.fromkeys([*older, node]))
 
 
-def ancestry(node: Node) -> list[Node]:
-    """A column and everything it is derived from, the export's columns first."""
-    inputs = DERIVATIONS[node].inputs if node in DERIVATIONS else ()
-    return list(dict.fromkeys([*(older for parent in inputs for older in ancestry(parent)), node]))
+def _entries(table: str, loads: Sequence[Row], run_id: str | None) -> Iterator[dict]:
+    """The catalog's rows for a table's columns and, with the fact, for the measures."""
+    made = derivations(loads)
+    for node, derivation in made.items():
+        if node[0] == table or (node[0], table) == (MEASURE_TABLE, FACT):
+            steps = ancestry(node, made)
+            sources = dict.fromkeys(name for place, name in steps if place in _SOURCES)
+            rules = dict.fromkeys(made[step].rule for step in steps if step in made)
+            yield {
+                "table_name": node[0],
+                "column_name": node[1],
+                "inputs": ", ".join(map(".".join, derivation.inputs)),
+                "source_columns": ", ".join(sources),
+                "rules": "; ".join(rules),
+                "jobs": ", ".join(dict.fromkeys(load.job for load in loads)) or None,
+                "run_id": run_id,
+                "stored_table": table,
+                "stored_column": node[1] if node[0] == table else "fact_id",
+            }
 
 
 def _contents(rows: DataFrame, table: str) -> DataFrame:
@@ -106,52 +158,80 @@ def _contents(rows: DataFrame, table: str) -> DataFrame:
     filled = {name: F.count(name) for name in rows.columns}
     per_file = rows.groupBy(file.alias("_file")).agg(*named(table_rows=F.count("*"), **filled))
     return per_file.agg(
-        *(F.sum(name).alias(name) for name in ("table_rows", *filled)),
-        *named(table_files=F.count("*"), first_table_file=F.min("_file.file_path")),
+        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("table_rows", *filled)),
         F.hex(F.bit_xor(F.xxhash64("_file"))).alias("fingerprint"),
     ).select(
         F.lit(table).alias("stored_table"),
         metric_rows("stored_column", "filled_rows", {name: F.col(name) for name in filled}),
-        *("table_rows", "table_files", "first_table_file", "fingerprint"),
+        *("table_rows", "fingerprint"),
     )
 
 
-def _entry(node: Node, run_ids: dict[str, str | None]) -> dict[str, str | None]:
-    steps = ancestry(node)
-    rules = dict.fromkeys(DERIVATIONS[step].rule for step in steps if step in DERIVATIONS)
-    stored_table, stored_column = (FACT, "fact_id") if node[0] == MEASURE_TABLE else node
-    return {
-        "table_name": node[0],
-        "column_name": node[1],
-        "inputs": ", ".join(map(".".join, DERIVATIONS[node].inputs)),
-        "source_columns": ", ".join(name for table, name in steps if table == EXPORT),
-        "rules": "; ".join(rules),
-        "run_id": run_ids[stored_table],
-        "stored_table": stored_table,
-        "stored_column": stored_column,
-    }
-
-
-def record_lineage(warehouse: Warehouse, export_path: str) -> DataFrame:
-    """Save and return one row per warehouse column and measure.
-
-    A row names the direct ``inputs``, the export's ``source_columns``, the ``rules`` in between,
-    the files and rows now in the table, and the ``run_id`` that published it. A table that no run
-    published is identified by a fingerprint of its files. A measure shows those of the fact.
+def _files(warehouse: Warehouse, records: DataFrame, notes: Mapping[str, dict]) -> DataFrame:
+    """Each ``source`` file that a load behind a table read, and each ``table`` file."""
+    parts = []
+    for name, own in notes.items():
+        table = F.lit(name).alias("table_name")
+        read = records.where(F.col("id").isin(own.get("loads", [])))
+        source = named(role=F.lit("source"), file=F.explode("files"))
+        stored = named(role=F.lit("table"), file=F.col("_metadata.file_path"))
+        parts.append(read.select(table, *source, "job", "run_id"))
+        parts.append(warehouse[name].select(table, *stored))
+    return stack(parts).distinct()
+
+
+def _rows_in_export(warehouse: Warehouse, export: DataFrame) -> DataFrame:
+    """For staging and the fact, the rows whose process code an export holds."""
+    codes = {STAGING: "codigo_proceso", FACT: "process_code"}
+    sides = [
+        warehouse[name].select(*named(code=F.col(code), side=F.lit(name)))
+        for name, code in codes.items()
+    ]
+    sides.append(export.select(*named(code=trimmed("codigo_proceso"), side=F.lit(FROM_EXPORT))))
+    counts = {side: F.count_if(F.col("side") == side) for side in (*codes, FROM_EXPORT)}
+    found = stack(sides).dropna().groupBy("code").agg(*named(**counts)).where(f"{FROM_EXPORT} > 0")
+    totals = {name: F.coalesce(F.sum(name), F.lit(0)) for name in codes}
+    return found.select(metric_rows("stored_table", "rows_in_export", totals))
+
+
+def record_lineage(
+    warehouse: Warehouse, export: DataFrame | None = None, target: Warehouse | None = None
+) -> DataFrame:
+    """Save and return one row per warehouse column and measure, and save all file names beside it.
+
+    A row names the direct ``inputs``, the ``source_columns``, the ``rules`` between, the ``jobs``
+    behind the table, the ``run_id`` that last published it, and counts its files and rows. A
+    measure shows those of the fact. A table that no job loaded has no jobs or source files, shows
+    the standard rules and is identified by a fingerprint of its files; ``rows_in_export`` then
+    tells how much of it a given export accounts for. The tables are saved in ``target``, if given.
     """
-    spark = warehouse.spark
+    spark, target = warehouse.spark, target or warehouse
     warehouse.require_ready()
-    versions = {name: warehouse.table(name).current() for name in TABLE_SCHEMAS}
-    run_ids = {name: version and version.notes.get("run_id") for name, version in versions.items()}
-    entries = [_entry(node, run_ids) for node in DERIVATIONS]
+    notes = {name: warehouse.table(name).description() for name in TABLE_SCHEMAS}
+    ids = {load for own in notes.values() for load in own.get("loads", [])}
+    folders = [escape_glob((warehouse.load_records / load).path) for load in ids]
+    records = spark.read.schema(_RECORD).json(folders)
+    loads = {load.id: load for load in records.drop("files").distinct().collect()}
+    entries = [
+        entry
+        for name, own in notes.items()
+        for entry in _entries(name, [loads[n] for n in own.get("loads", [])], own.get("run_id"))
+    ]
     described = constant_rows(spark, entries, ", ".join(f"{key} string" for key in entries[0]))
 
+    drafts = target.draft({LINEAGE_FILES: _files(warehouse, records, notes)})
+    files = target.table(LINEAGE_FILES).preview(drafts[LINEAGE_FILES])
+    counts = {f"{role}_files": F.count_if(F.col("role") == role) for role in ("source", "table")}
+    figures = [files.groupBy(F.col("table_name").alias("stored_table")).agg(*named(**counts))]
+    if export is not None:
+        figures.append(_rows_in_export(warehouse, export))
     stored = ["stored_table", "stored_column"]
     contents = stack(_contents(warehouse[name], name) for name in TABLE_SCHEMAS)
-    catalog = described.join(contents, stored, "left").withColumns({
-        "run_id": F.coalesce("run_id", F.concat(F.lit("files-"), "fingerprint")),
-        "source_path": F.lit(Location(spark, export_path).qualified()),
-        "source_files": F.lit(count_files(spark, export_path)),
-    })
-    warehouse.replace({LINEAGE: catalog.drop(*stored, "fingerprint").fillna(0)})
-    return warehouse[LINEAGE]
+    catalog = (
+        described.join(contents, stored, "left")
+        .join(side_by_side(figures, ["stored_table"]), "stored_table", "left")
+        .withColumn("run_id", F.coalesce("run_id", F.concat(F.lit("files-"), "fingerprint")))
+        .fillna(0, list(counts))
+    )
+    target.publish(drafts | target.draft({LINEAGE: catalog.drop(*stored, "fingerprint")}))
+    return target[LINEAGE]

@@ -9,9 +9,9 @@ from tendermill.errors import reconcile
 from tendermill.operators.ranking import first_per_key
 from tendermill.operators.repeats import without_singles
 from tendermill.plans.incremental import MergeReport, merge_by_code
-from tendermill.schema import FACT, FACT_COLUMNS, STAGING, STAGING_COLUMNS
+from tendermill.schema import BOOKKEEPING, FACT, LOAD_NUMBER, STAGING, STAGING_COLUMNS
 from tendermill.sources.scratch import materialize
-from tendermill.sources.warehouse import Warehouse
+from tendermill.sources.warehouse import Load, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -19,37 +19,38 @@ log = logging.getLogger(__name__)
 def undo_repeated_append(warehouse: Warehouse) -> DataFrame:
     """Keep one copy of each staging row. Returns the rows with the ``copies`` that there were."""
     warehouse.require_ready([STAGING])
-    staging = warehouse[STAGING]
+    staging = warehouse.table(STAGING).read()
     others = [F.max(name).alias(name) for name in staging.columns if name not in STAGING_COLUMNS]
     counted = staging.groupBy(*STAGING_COLUMNS).agg(*others, F.count("*").alias("copies"))
     distinct = materialize(counted, old_rows=F.sum("copies"))
-    warehouse.replace({STAGING: distinct.frame.drop("copies")})
+    load = Load("undo_repeated_append", incremental=True)
+    warehouse.replace({STAGING: distinct.frame.drop("copies")}, load)
     removed = (distinct.metrics["old_rows"] or 0) - distinct.rows
     log.info("Removed %d repeated rows from %s; %d remain", removed, STAGING, distinct.rows)
-    return distinct.frame
+    return distinct.frame.drop(*BOOKKEEPING)
 
 
 def restore_grain(warehouse: Warehouse) -> MergeReport:
-    """Leave one fact per process code: the one with the greatest id, which was loaded last."""
+    """Leave one fact per process code: that of the latest staging load, then the greatest id."""
     warehouse.require_ready([FACT])
-    code = "process_code"
-    candidates = without_singles(warehouse[FACT], code)
-    last_two = first_per_key(candidates, [code], [F.desc("fact_id")], size=2)
+    code, fact = "process_code", warehouse.table(FACT).read()
+    last_first = [F.desc(name) for name in (LOAD_NUMBER, "fact_id") if name in fact.columns]
+    last_two = first_per_key(without_singles(fact, code), [code], last_first, size=2)
     marked = last_two.withColumn("repeats", F.max("position").over(Window.partitionBy(code)) > 1)
-    survivors = marked.where("repeats AND position = 1").selectExpr(*FACT_COLUMNS)
-    return merge_by_code(warehouse, FACT, code, warehouse.draft({FACT: survivors}))
+    survivors = marked.where("repeats AND position = 1").selectExpr(*fact.columns)
+    drafts, report = merge_by_code(warehouse, FACT, warehouse.draft({FACT: survivors}))
+    warehouse.publish(drafts, Load("restore_grain", incremental=True))
+    return report
 
 
 def compact(warehouse: Warehouse, name: str) -> list[str]:
     """Rewrite a table as well-sized files, and return the folders that it no longer uses.
 
-    Run it while no other job is writing the table. A stopped stream can be resumed afterwards, as
-    the rewritten rows keep the label of its last batch.
+    Run it while no other job is writing the table. A stopped stream can be resumed afterwards.
     """
     table = warehouse.table(name)
-    layout = [table.partition_column] if table.partition_column else []
-    current = table.base()
-    draft = table.draft(table.read(current).hint("rebalance", *layout), current.last_label)
-    reconcile(name, table.read(current).count(), draft.rows)
-    table.publish(draft, **current.notes)
+    rows, layout = table.read(), filter(None, [table.partition_column])
+    draft = table.draft(rows.hint("rebalance", *layout))
+    reconcile(name, rows.count(), draft.rows)
+    warehouse.publish({name: draft}, Load("compact", incremental=True))
     return table.unused_folders()

@@ -6,7 +6,6 @@ changes, and the function returns what the job wrote.
 
 import logging
 import os
-from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from tendermill.functions.amounts import dop_amount, total
 from tendermill.operators import cleaning, staging
 from tendermill.operators.dimensions import build_members, dimension_tables
-from tendermill.operators.reshape import named
+from tendermill.operators.reshape import named, stack
 from tendermill.operators.star import DIMENSION_KEYS, Star
 from tendermill.plans import create_warehouse as setup
 from tendermill.plans import incremental, load_database, maintenance
@@ -38,7 +37,7 @@ from tendermill.schema import (
     UNITS,
 )
 from tendermill.sources import csv_files, delivery, jdbc
-from tendermill.sources.archive import archived_records, file_id_of, unpack
+from tendermill.sources.archive import check_archive, file_id_of, unpack
 from tendermill.sources.dataset import CLEANED_ARCHIVE, EXPORT, EXPORT_ARCHIVE, FEED, Dataset
 from tendermill.sources.scratch import scratch_path, short_lived_scratch
 from tendermill.sources.warehouse import Warehouse
@@ -104,22 +103,25 @@ def read_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_file_headers(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Check the header of every archived source and cleaned file; ``strict`` fails on a fault."""
-
-    def check(layer: str, archive: str, header: Mapping[str, str]) -> DataFrame:
-        records = archived_records(Dataset(spark, data_dir)[archive])
-        files = delivery.check_headers(delivery.first_records(records), header.values())
-        if strict:
-            delivery.require_valid_headers(files, header.values())
-        return files.select(
-            *named(layer=F.lit(layer), file_id=F.col("file"), header_columns=F.size("names")),
-            "data_records",
-            delivery.listed("missing"),
-            delivery.listed("extra"),
-            "is_valid",
-        )
-
-    exports = check("export", EXPORT_ARCHIVE, SOURCE_HEADER)
-    return exports.union(check("processed", CLEANED_ARCHIVE, CLEANED_HEADER))
+    dataset = Dataset(spark, data_dir)
+    layers = {
+        "export": (EXPORT_ARCHIVE, SOURCE_HEADER),
+        "processed": (CLEANED_ARCHIVE, CLEANED_HEADER),
+    }
+    files = stack(
+        check_archive(dataset[archive], header.values()).withColumn("layer", F.lit(layer))
+        for layer, (archive, header) in layers.items()
+    )
+    if strict:
+        delivery.require_valid_headers(files, CLEANED_HEADER.values())
+    return files.select(
+        "layer",
+        *named(file_id=F.col("file"), header_columns=F.size("names")),
+        "data_records",
+        delivery.listed("missing"),
+        delivery.listed("extra"),
+        "is_valid",
+    )
 
 
 def source_exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +137,7 @@ def source_exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def create_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recreate the five tables, empty, and list their columns and constraints."""
+    """Drop a copy of the five tables, recreate them in a new database, and list their columns."""
     return setup.create_warehouse(_working_copy(spark, data_dir))
 
 
@@ -230,7 +232,10 @@ def cross_layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lineage_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record the source columns, rules, files and run behind every column and measure."""
-    return record_lineage(_working_copy(spark, data_dir), _export_path(data_dir))
+    dataset = Dataset(spark, data_dir)
+    export = dataset[EXPORT] if dataset.table(EXPORT).exists() else None
+    described = Warehouse(spark, data_dir, origin=dataset)
+    return record_lineage(described, export, target=Warehouse.scratch(spark))
 
 
 def upsert_staging(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,12 +11,12 @@ from tendermill.operators.dimensions import build_members, dimension_tables
 from tendermill.operators.facts import FACT_VALUES, guard_mappings, map_to_keys, with_fact_ids
 from tendermill.operators.staging import count_refusals
 from tendermill.operators.star import Tables
-from tendermill.schema import FACT, STAGING, STAGING_COLUMNS
-from tendermill.sources.warehouse import Screened, Warehouse
+from tendermill.schema import BOOKKEEPING, FACT, STAGING, STAGING_COLUMNS
+from tendermill.sources.warehouse import FROM_STAGING, Load, Screened, Warehouse
 
 log = logging.getLogger(__name__)
 
-# The staging rows that the latest load of the fact had to leave out.
+# The staging rows that loads of the fact have left out since its last refresh.
 UNLOADABLE_ROWS = "quarantine_facts"
 
 
@@ -29,9 +29,17 @@ class StarReport:
 
 
 def screened_facts(mapped: DataFrame, ids_above: int = 0) -> Screened:
-    """Mapped staging rows as facts with new ids; those that cannot load are for the quarantine."""
-    numbered = with_fact_ids(mapped, ids_above)
-    return Screened(numbered, ["fact_id", *FACT_VALUES], UNLOADABLE_ROWS, STAGING_COLUMNS)
+    """Mapped staging rows as facts with new ids; those that cannot load are for the quarantine.
+
+    The narrow rows are gathered by year first, so that the number of files follows their size.
+    """
+
+    def finish(rows: DataFrame) -> DataFrame:
+        numbered = with_fact_ids(rows.hint("rebalance", "pub_year"), ids_above)
+        return numbered.selectExpr("fact_id", *rows.columns)
+
+    columns = [*FACT_VALUES, *(name for name in BOOKKEEPING if name in mapped.columns)]
+    return Screened(mapped, columns, UNLOADABLE_ROWS, STAGING_COLUMNS, finish=finish)
 
 
 def guarded_facts(
@@ -53,7 +61,7 @@ def refresh_star(
     instead, as does overlong text. A ``collation`` merges members that it holds equal.
     """
     warehouse.require_ready([STAGING])
-    staging = warehouse[STAGING]
+    staging = warehouse.table(STAGING).read()
     dimensions = dimension_tables(build_members(staging, collation))
     facts, expected_rows = guarded_facts(staging, dimensions, strict, collation)
     if strict:
@@ -61,7 +69,7 @@ def refresh_star(
 
     drafts = warehouse.draft(dimensions | {FACT: facts})
     reconcile(FACT, expected_rows, drafts[FACT].rows)
-    warehouse.publish(drafts)
+    warehouse.publish(drafts, Load("refresh_star", FROM_STAGING, {"collation": collation}))
 
     report = StarReport(drafts[FACT].rows, drafts[UNLOADABLE_ROWS].rows)
     log.info("Refreshed the star in %s: %s", warehouse.location, report)

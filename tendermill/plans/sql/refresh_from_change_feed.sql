@@ -1,10 +1,19 @@
-WITH changed AS (FROM $newest_updates WHERE codigo_unidad_compra IS NOT NULL),
+WITH loadable AS (
+    FROM $staged_feed
+    WHERE about.kept AND about.fits
+        AND codigo_proceso IS NOT NULL AND codigo_unidad_compra IS NOT NULL
+),
+changed AS (
+    FROM loadable
+    QUALIFY row_number()
+        OVER (PARTITION BY codigo_proceso ORDER BY about.changed_at DESC, about.update_id DESC) = 1
+),
 names AS (
     SELECT unit_code, max(unit_name) AS unit_name
     FROM (
         SELECT unit_code, unit_name FROM dim_purchasing_unit
         UNION ALL
-        SELECT codigo_unidad_compra, coalesce(unidad_compra, 'No especificado') FROM changed
+        SELECT codigo_unidad_compra, coalesce(unidad_compra, 'No especificado') FROM loadable
     )
     GROUP BY unit_code
 ),

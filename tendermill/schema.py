@@ -137,3 +137,7 @@ def declared(table: str, constraint: str) -> dict:
         for field in TABLE_SCHEMAS[table]
         if constraint in field.metadata
     }
+
+# Columns that loads keep in staging and the fact for their own use, and that readers do not see:
+# the number of the staging load that brought a row, and the time and id of the change behind it.
+LOAD_NUMBER, VERSION = BOOKKEEPING = ("_load_number", "_version")

@@ -1,18 +1,27 @@
 """Archives of CSV files: tables of ``file_id``, ``record_no`` and ``record_text``."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tendermill.functions.csv_text import most_fields
 from tendermill.operators.joins import lookup
 from tendermill.operators.reshape import named
+from tendermill.sources.delivery import check_headers
 from tendermill.sources.scratch import materialize, scratch_path
 
 RECORDS_PER_PART = 50_000
 
 
-def archived_records(archive: DataFrame) -> DataFrame:
-    """An archive in the shape in which records are read from files, with the id as ``file``."""
-    return archive.withColumnRenamed("file_id", "file")
+def check_archive(archive: DataFrame, required: Iterable[str]) -> DataFrame:
+    """Per archived ``file``, its checked header and its non-empty ``data_records``."""
+    header = F.min_by("record_text", "record_no")
+    others = F.count_if(F.col("record_text") != "") - (header != "").cast("int")
+    by_file = archive.groupBy(F.col("file_id").alias("file"))
+    files = by_file.agg(*named(header=header, data_records=others))
+    saved = materialize(files, widest=F.max(most_fields(F.col("header"))))
+    return check_headers(saved.frame, required, saved.metrics["widest"] or 0)
 
 
 def unpack(archive: DataFrame, records_per_part: int = RECORDS_PER_PART) -> str:

@@ -1,132 +1,208 @@
-"""Splitting CSV files of any size into records, in parallel.
+"""Splitting CSV files of any size into records, in parallel and by one rule.
 
-Quoted fields may hold line breaks, and for such files Spark's CSV reader gives a whole file to one
-task. Here files are read as lines, which Spark splits into blocks. A block cannot know whether it
-starts inside a quoted field, so its lines are numbered for both cases. One summary row per block
-then settles which case holds, and only the lines of multi-line records are brought together.
+A record ends at a line feed or carriage return outside quotes. Since quoted fields may hold both,
+Spark's CSV reader would give each file to one task. Here files are read as lines, which Spark cuts
+into blocks. A block cannot know whether it starts inside a quoted field, so a first scan sums it up
+for both cases. Those summaries settle which case holds, and yield the headers and the few records
+that span blocks. The second scan then needs no shuffle and no copy of the data.
 """
 
-from collections.abc import Iterator, Sequence
+import sys
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tendermill.errors import DataQualityError
-from tendermill.functions.csv_text import ends_in_quotes
-from tendermill.operators.joins import lookup
-from tendermill.operators.reshape import named
+from tendermill.functions.csv_text import most_fields
+from tendermill.operators.reshape import named, one_row_each
 from tendermill.sources.scratch import materialize
 
-# A record that runs on through this many bytes of whole blocks has lost its closing quote.
-MAX_RECORD_BYTES = 64 * 1024 * 1024
-
-_PLACE = "struct<starts_open boolean, ends_open boolean, records_before bigint>"
-_NUMBERED_LINES = (
-    "file string, block bigint, line_no bigint, line string, size int, "
-    f"outside {_PLACE}, inside {_PLACE}"
-)
-_ACTUAL_PLACE = "if(starts_inside, inside, outside)"
-
-
-def read_records(spark: SparkSession, patterns: Sequence[str], larger_than: int = 0) -> DataFrame:
-    """``file``, ``record_no`` from 0 and ``record_text`` for the files above a size in bytes."""
-    text = spark.read.text(list(patterns), lineSep="\n", recursiveFileLookup=True)
-    large = text.where(F.col("_metadata.file_size") > larger_than)
-    lines = materialize(_numbered_lines(large)).frame
-    placed = (
-        lookup(lines, _block_starts(lines), ["file", "block"], "inner")
-        .withColumn("place", F.expr(_ACTUAL_PLACE))
-        .withColumn("record_no", F.col("offset") + F.col("place.records_before"))
+# Tasks receive this code with their closure, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# A longer record has lost its closing quote, and fails the delivery before anything is loaded.
+MAX_RECORD_BYTES = 16 * 1024 * 1024
+
+_QUOTE, _COMMA, _LINE_FEED, _RETURN = b'",\n\r'
+
+# A block under one assumption: its text before the first and after the last record end.
+_CASE = pa.struct({
+    "head": pa.binary(),
+    "tail": pa.binary(),
+    "has_end": pa.bool_(),
+    "ends_inside": pa.bool_(),
+    "longest": pa.int64(),
+})
+_SUMMARY = pa.schema({"file": pa.string(), "block": pa.int64(), "outside": _CASE, "inside": _CASE})
+
+
+@dataclass(frozen=True)
+class CsvRecords:
+    """Each ``file``'s first record as its ``header``, and the ``record_text`` of its other ones.
+
+    Empty records are left out, except as a header. No header has more fields than the widest.
+    """
+
+    paths: list[str]
+    headers: DataFrame
+    widest_header: int
+    records: DataFrame
+
+
+def read_records(spark: SparkSession, patterns: Sequence[str]) -> CsvRecords:
+    """Read the files at or under some paths."""
+    reader = _with_fixed_blocks(spark).read
+    text = reader.text(list(patterns), lineSep="\n", recursiveFileLookup=True)
+    lines = text.select(*named(
+        file=F.col("_metadata.file_path"),
+        block=F.col("_metadata.file_block_start"),
+        line=F.concat("value", F.lit("\n")).cast("binary"),
+    ))
+    is_header, record = F.col("record_no") == 0, F.col("record_text")
+    spanning = materialize(
+        _spanning_records(lines.mapInArrow(_summarize, from_arrow_schema(_SUMMARY))),
+        widest=F.max(F.when(is_header, most_fields(record))),
+        broken=F.max(F.when(F.col("longest") > MAX_RECORD_BYTES, F.col("file"))),
+        inside=F.flatten(F.collect_list("blocks_inside")),
     )
-    continued = F.col("place.starts_open") | F.col("place.ends_open")
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))
-    stitched = (
-        placed.where(continued)
-        .groupBy("file", "record_no")
-        .agg(F.array_join(in_order["line"], "\n").alias("line"))
+    if spanning.metrics["broken"]:
+        raise DataQualityError(f"A quoted field is never closed in {spanning.metrics['broken']}")
+
+    inner = _inner_records(lines, set(spanning.metrics["inside"]))
+    # Read in the caller's session, which the union and all later steps then belong to.
+    saved = spark.read.schema(spanning.frame.schema).parquet(spanning.path)
+    others = saved.where(~is_header & (record != "")).select("file", "record_text")
+    headers = saved.where(is_header).select("file", record.alias("header"))
+    return CsvRecords(
+        text.inputFiles(), headers, spanning.metrics["widest"] or 0, others.union(inner)
     )
-    records = placed.where(~continued).select(*stitched.columns).unionByName(stitched)
-    line = F.col("line")
-    record = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return records.select("file", "record_no", record.alias("record_text"))
 
 
-def _numbered_lines(text: DataFrame) -> DataFrame:
-    """Each line with its place in its block, for a start ``outside`` and ``inside`` quotes.
+def _with_fixed_blocks(spark: SparkSession) -> SparkSession:
+    """A session that cuts files at the same places in every scan, even if executors come and go."""
+    fixed = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    key = "spark.sql.files.minPartitionNum"
+    fixed.conf.set(key, spark.conf.get(key, None) or spark.sparkContext.defaultParallelism)
+    return fixed
+
 
-    A line keeps the quoting state, flips it, or ends the same way regardless, so the state is the
-    last such fixed end and the flips since. A window would shuffle all lines to work that out;
-    here it is done on Arrow batches in the task that reads them.
+def record_ends(data: np.ndarray, starts_inside: bool) -> tuple[np.ndarray, bool]:
+    """Where records end in some whole lines, and whether a quoted field is open after them.
+
+    Only runs of an odd number of quotes matter. At the start of a field such a run opens or closes
+    a quoted field, and anywhere else it leaves none open.
     """
+    edges = np.flatnonzero(np.diff(data == _QUOTE, prepend=False, append=False))
+    runs = edges[::2][(edges[1::2] - edges[::2]) % 2 == 1]
+    # A run at position 0 sees the final line feed as the byte before it.
+    flips = np.append(starts_inside, np.isin(data[runs - 1], (_COMMA, _LINE_FEED, _RETURN)))
+    flipped = np.cumsum(flips)
+    inside = (flipped - np.maximum.accumulate(flipped * ~flips)) % 2 == 1
+    breaks = np.flatnonzero((data == _LINE_FEED) | (data == _RETURN))
+    return breaks[~inside[np.searchsorted(runs, breaks)]], bool(inside[-1])
+
+
+def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, int, Iterator[np.ndarray]]]:
+    """Each block's file, its start, and its bytes in pieces of whole lines."""
 
-    def one_block_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pieces() -> Iterator[pa.RecordBatch]:
         for batch in batches:
             runs = (pc.run_end_encode(batch[key]).run_ends for key in ("file", "block"))
             yield from (batch[start:end] for start, end in pairwise([0, *np.union1d(*runs)]))
 
-    def number_block(pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        carried = {"outside": (False, 0), "inside": (True, 0)}
-        for lines in pieces:
-            outside, inside = (lines[case].to_numpy(zero_copy_only=False) for case in carried)
-            flipped = np.logical_xor.accumulate(outside & ~inside)
-            last_fixed = np.maximum.accumulate((outside == inside) * np.arange(1, len(lines) + 1))
-            for case, (was_open, records) in carried.items():
-                ends_open = np.r_[was_open, outside ^ flipped][last_fixed] ^ flipped
-                ended = records + np.cumsum(~ends_open)
-                place = pa.StructArray.from_arrays(
-                    [np.r_[was_open, ends_open[:-1]], ends_open, ended - ~ends_open],
-                    ["starts_open", "ends_open", "records_before"],
-                )
-                lines = lines.drop_columns(case).append_column(case, place)
-                carried[case] = ends_open[-1], ended[-1]
-            yield lines
-
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = one_block_each(batches)
-        for _, block in groupby(pieces, key=lambda lines: (lines["file"][0], lines["block"][0])):
-            yield from number_block(block)
-
-    line = F.col("value")
-    return text.select(*named(
-        file=F.col("_metadata.file_path"),
-        block=F.col("_metadata.file_block_start"),
-        line_no=F.monotonically_increasing_id(),
-        line=line,
-        size=F.octet_length(line),
-        outside=ends_in_quotes(line, starts_in_quotes=False),
-        inside=ends_in_quotes(line, starts_in_quotes=True),
-    )).mapInArrow(number, _NUMBERED_LINES)
+    def joined(lines: pa.Array) -> np.ndarray:
+        whole = pc.binary_join(pa.ListArray.from_arrays([0, len(lines)], lines), b"")[0]
+        return np.frombuffer(whole.as_buffer(), np.uint8)
 
+    def place(piece: pa.RecordBatch) -> tuple[str, int]:
+        return piece["file"][0].as_py(), piece["block"][0].as_py()
 
-def _block_starts(lines: DataFrame) -> DataFrame:
-    """Per block, whether it ``starts_inside`` quotes and the ``offset`` of its record numbers.
+    for (file, block), own in groupby(pieces(), key=place):
+        yield file, block, (joined(piece["line"]) for piece in own)
 
-    The state is carried from block to block in the same way as from line to line.
-    """
-    last_line = F.max_by(F.struct("outside", "inside"), "line_no")
-    blocks = lines.groupBy("file", "block").agg(*named(last_line=last_line, size=F.sum("size")))
 
+def _extend(case: dict, data: np.ndarray, ends: np.ndarray, ends_inside: bool) -> None:
+    """Take a further piece of a block into its summary. Text is cut just beyond the limit."""
+    before = case["tail"]
+    if len(ends):
+        if not case["has_end"]:
+            case["head"] = (before + data[: ends[0]].tobytes())[: MAX_RECORD_BYTES + 1]
+        sizes = np.diff(ends, prepend=-1 - len(before)) - 1
+        case |= {"has_end": True, "longest": max(case["longest"], sizes.max())}
+        before, data = b"", data[ends[-1] + 1 :]
+    tail = before + data[: MAX_RECORD_BYTES + 1 - len(before)].tobytes()
+    case |= {"tail": tail, "ends_inside": ends_inside}
+
+
+def _summarize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for file, block, pieces in _blocks(batches):
+        blank = {"head": b"", "tail": b"", "has_end": False, "longest": 0}
+        cases = {name: blank | {"ends_inside": name == "inside"} for name in ("outside", "inside")}
+        for data in pieces:
+            states = {case["ends_inside"] for case in cases.values()}
+            found = {state: record_ends(data, state) for state in states}
+            for case in cases.values():
+                _extend(case, data, *found[case["ends_inside"]])
+        yield pa.RecordBatch.from_pylist([{"file": file, "block": block, **cases}], _SUMMARY)
+
+
+def _spanning_records(summaries: DataFrame) -> DataFrame:
+    """The records in which blocks start, numbered from 0 in each file, from heads and tails.
+
+    A block keeps the quoting state, flips it, or ends the same way regardless. So the state after
+    it is the last such fixed end, and the flips since.
+    """
     in_file = Window.partitionBy("file").orderBy("block")
-    outside, inside, flipped = map(F.col, ("outside.ends_open", "inside.ends_open", "flipped"))
+    outside, inside, flipped = map(F.col, ("outside.ends_inside", "inside.ends_inside", "flipped"))
     fixed = F.last(F.when(outside == inside, outside != flipped), ignorenulls=True).over(in_file)
-    ended = F.col("end.records_before") + (~F.col("end.ends_open")).cast("int")
-    one_record = Window.partitionBy("file", "offset")
-    starts = (
-        blocks.select("file", "block", "size", "last_line.*")
-        .withColumn("flipped", F.count_if(outside & ~inside).over(in_file).bitwiseAND(1) == 1)
+    blocks = (
+        summaries.withColumn("flipped", F.count_if(outside & ~inside).over(in_file) % 2 == 1)
         .withColumn("ends_inside", F.coalesce(fixed, F.lit(False)) != flipped)
         .withColumn("starts_inside", F.lag("ends_inside", default=False).over(in_file))
-        .withColumn("end", F.expr(_ACTUAL_PLACE))
-        .withColumn("offset", F.sum(ended).over(in_file) - ended)
-        .withColumn("run_on", F.sum(F.when(ended == 0, F.col("size"))).over(one_record))
-        .select("file", "block", "starts_inside", "offset", "run_on")
+        .withColumn("case", F.expr("if(starts_inside, inside, outside)"))
+        .select("file", "block", "starts_inside", "case.*")
+        .withColumn("ended", F.count_if("has_end").over(in_file))
     )
-    broken = F.max(F.when(F.col("run_on") > MAX_RECORD_BYTES, F.col("file")))
-    saved = materialize(starts, broken=broken)
-    if saved.metrics["broken"]:
-        raise DataQualityError(f"A quoted field is never closed in {saved.metrics['broken']}")
-    return saved.frame.drop("run_on")
+    parts = blocks.select("file", "block", "starts_inside", "longest", one_row_each([
+        {"record_no": F.when(F.col("has_end"), F.col("ended") - 1), "part": F.col("head")},
+        {"record_no": F.col("ended"), "part": F.col("tail")},
+    ]))
+    so_far = F.sum(F.length("part")).over(Window.partitionBy("file", "record_no").orderBy("block"))
+    sized = parts.dropna(subset="record_no").withColumn("size", so_far)
+    fitting = F.when(F.col("size") <= MAX_RECORD_BYTES, F.struct("block", "part"))
+    in_order = F.sort_array(F.collect_list(fitting))["part"].cast("array<string>")
+    opened = F.when(F.col("starts_inside"), F.concat_ws("#", "file", "block"))
+    return sized.groupBy("file", "record_no").agg(*named(
+        record_text=F.array_join(in_order, ""),
+        longest=F.max(F.greatest("longest", "size")),
+        blocks_inside=F.collect_set(opened),
+    ))
+
+
+def _inner_records(lines: DataFrame, blocks_inside: set[str]) -> DataFrame:
+    """The non-empty records between the first and the last record end of each block."""
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file, block, pieces in _blocks(batches):
+            inside, unfinished, skipped = f"{file}#{block}" in blocks_inside, b"", 1
+            for data in pieces:
+                ends, inside = record_ends(data, inside)
+                text = unfinished + np.delete(data, ends).tobytes()
+                offsets = np.append(0, len(unfinished) + ends - np.arange(len(ends)))
+                unfinished = text[offsets[-1] :]
+                if len(ends):
+                    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(text)]
+                    records = pa.Array.from_buffers(pa.binary(), len(ends), buffers)[skipped:]
+                    skipped = 0
+                    yield pa.record_batch({"file": pa.repeat(file, len(records)), "text": records})
+
+    records = lines.mapInArrow(cut, "file string, text binary").where(F.length("text") > 0)
+    return records.select("file", F.col("text").cast("string").alias("record_text"))

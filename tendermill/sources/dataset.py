@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tendermill.schema import BOOKKEEPING
 from tendermill.sources.tables import PlainParquet, Table
 
 EXPORT = "raw_processes"
@@ -21,9 +22,10 @@ class Dataset:
 
     def table(self, name: str) -> Table:
         path = f"{self.folder}/{name}"
-        return Table(self.spark, path, origin=PlainParquet(self.spark, f"{path}.parquet"))
+        file = PlainParquet(self.spark, f"{path}.parquet")
+        return Table(self.spark, path, origin=file, read_only=True)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = self.table(name).read()
+            self._opened[name] = self.table(name).read().drop(*BOOKKEEPING)
         return self._opened[name]

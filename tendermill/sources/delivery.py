@@ -11,11 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tendermill.errors import MissingColumnsError
-from tendermill.functions.csv_text import ends_in_quotes, fields, header_names
+from tendermill.functions.csv_text import BYTE_ORDER_MARK, with_fields
 from tendermill.functions.text import null_if_missing
 from tendermill.operators.joins import lookup
-from tendermill.operators.reshape import named, stack, with_computed, with_many
-from tendermill.sources.csv_files import DIALECT
+from tendermill.operators.reshape import named, with_computed, with_many
 from tendermill.sources.csv_records import read_records
 from tendermill.sources.files import Location, escape_glob
 from tendermill.sources.scratch import Saved, materialize
@@ -23,24 +22,13 @@ from tendermill.sources.scratch import Saved, materialize
 MISSING_COLUMNS = "Missing required columns"
 SURPLUS_FIELDS = "Surplus fields"
 
-# Spark reads a file with quoted line breaks in one task. Larger files are split by read_records.
-MAX_UNSPLIT_BYTES = 128 * 1024 * 1024
 
-_MIN_TASK_BYTES = 4 * 1024 * 1024
-
-
-def first_records(records: DataFrame) -> DataFrame:
-    """Per ``file`` of a table of records, its ``header`` and its non-empty ``data_records``."""
-    header = F.min_by("record_text", "record_no")
-    others = F.count_if(F.col("record_text") != "") - (header != "").cast("int")
-    return records.groupBy("file").agg(*named(header=header, data_records=others))
-
-
-def check_headers(files: DataFrame, required: Iterable[str]) -> DataFrame:
+def check_headers(files: DataFrame, required: Iterable[str], widest: int) -> DataFrame:
     """Add each ``header``'s ``names``, the ``missing`` and ``extra`` ones, and ``is_valid``."""
     wanted = F.lit(list(required))
     return (
-        files.withColumn("names", header_names(F.col("header")))
+        with_fields(files, F.regexp_replace("header", f"^{BYTE_ORDER_MARK}", ""), widest)
+        .withColumnRenamed("fields", "names")
         .withColumns({
             "missing": F.array_except(wanted, "names"),
             "extra": F.filter("names", lambda name: ~F.array_contains(wanted, name)),
@@ -74,6 +62,7 @@ class Delivery:
     """
 
     header: Mapping[str, str]
+    paths: list[str]
     files: Saved
     records: DataFrame
 
@@ -84,38 +73,20 @@ class Delivery:
         paths: Sequence[str],
         header: Mapping[str, str],
         allow_empty: bool = False,
-        max_unsplit_bytes: int = MAX_UNSPLIT_BYTES,
     ) -> "Delivery":
         """Open files or folders. Finding no file is an error unless ``allow_empty`` is set."""
         for path in paths:
             Location(spark, path).require("CSV input")
-        patterns = [escape_glob(path) for path in paths]
-        # Only read_records copes with a header that spans lines, or with an empty one.
-        unusual = ends_in_quotes(F.col("header"), starts_in_quotes=False) | (F.col("header") == "")
-        files = _save_checked(
-            _first_lines(spark, patterns),
-            header,
-            usual_width=F.mode(F.size("names")),
-            largest=F.max("bytes"),
-            unusual_header=F.bool_or(unusual),
+        found = read_records(spark, [escape_glob(path) for path in paths])
+        files = materialize(
+            check_headers(found.headers, header.values(), found.widest_header),
+            refused=F.count_if(~F.col("is_valid")),
+            with_extras=F.count_if(F.size("extra") > 0),
         )
         if not files.rows and not allow_empty:
             raise FileNotFoundError(f"No CSV files found in {', '.join(paths)}")
-        if files.metrics["unusual_header"]:
-            records = read_records(spark, patterns)
-            return cls(header, _save_checked(first_records(records), header), _split(records))
-
-        width = files.metrics["usual_width"] or len(header)
-        # Only their number matters, but Spark warns of each file whose header has other names.
-        usual = [*header.values(), *(f"extra_{index}" for index in range(width))][:width]
-        records = _parsed_by_spark(spark, patterns, usual, max_unsplit_bytes)
-        largest, cores = files.metrics["largest"] or 0, spark.sparkContext.defaultParallelism
-        if largest > max_unsplit_bytes:
-            records = stack([records, _split(read_records(spark, patterns, max_unsplit_bytes))])
-        elif (tasks := min(cores, largest // _MIN_TASK_BYTES)) > 2 * files.rows:
-            # So few files would leave most cores idle during the typing, which costs the most.
-            records = records.repartition(tasks)
-        return cls(header, files, records)
+        records = with_fields(found.records, F.col("record_text"), found.widest_header)
+        return cls(header, found.paths, files, records)
 
     def require_valid_headers(self) -> None:
         if self.files.metrics["refused"]:
@@ -132,7 +103,7 @@ class Delivery:
     def rows(self, extras: Mapping[str, str] | None = None) -> DataFrame:
         """Every data record as untrimmed text columns, with missing words as null.
 
-        ``origin`` holds the record's file and fields. ``refusal_reason`` is set for records with
+        ``origin`` holds the record's file and text. ``refusal_reason`` is set for records with
         surplus fields and for all records of a file that lacks a required column.
         """
         columns = {**self.header, **(extras or {})}
@@ -146,7 +117,7 @@ class Delivery:
         laid_out = lookup(self.records, layouts, ["file"], "inner")
         by_name = with_computed(laid_out, refusal_reason=reason).selectExpr(
             *(f"get(fields, places[{index}] - 1) AS {name}" for index, name in enumerate(columns)),
-            "struct(file, fields) AS origin",
+            "struct(file, record_text) AS origin",
             "refusal_reason",
         )
         return with_many(by_name, {name: null_if_missing(name) for name in columns})
@@ -159,42 +130,3 @@ class Delivery:
 def refused_records(rows: DataFrame) -> DataFrame:
     """File, fields and reason of the refused among a delivery's rows."""
     return rows.where(F.col("refusal_reason").isNotNull()).select("origin.*", "refusal_reason")
-
-
-def _save_checked(files: DataFrame, header: Mapping[str, str], **metrics: Column) -> Saved:
-    return materialize(
-        check_headers(files, header.values()),
-        refused=F.count_if(~F.col("is_valid")),
-        with_extras=F.count_if(F.size("extra") > 0),
-        **metrics,
-    )
-
-
-def _first_lines(spark: SparkSession, patterns: Sequence[str]) -> DataFrame:
-    text = spark.read.text(patterns, recursiveFileLookup=True)
-    lines = text.where(F.col("_metadata.file_block_start") == 0).select("value", *named(
-        file=F.col("_metadata.file_path"),
-        bytes=F.col("_metadata.file_size"),
-        line_no=F.monotonically_increasing_id(),
-    ))
-    # With mode() among the aggregates, Spark groups by hashing instead of sorting every line.
-    first = named(bytes=F.mode("bytes"), header=F.min_by("value", "line_no"))
-    return lines.groupBy("file").agg(*first)
-
-
-def _parsed_by_spark(
-    spark: SparkSession, patterns: Sequence[str], usual: Sequence[str], max_bytes: int
-) -> DataFrame:
-    """The records of files up to a size. Spark hands back whole those of another width."""
-    parsed = spark.read.options(
-        **DIALECT, multiLine=True, recursiveFileLookup=True, columnNameOfCorruptRecord="unusual"
-    ).csv(patterns, schema=", ".join(f"{name} string" for name in (*usual, "unusual")))
-    usual_fields = ", ".join(f"coalesce({name}, '')" for name in usual)
-    all_fields = F.coalesce(fields(F.col("unusual")), F.expr(f"array({usual_fields})"))
-    small = parsed.where(F.col("_metadata.file_size") <= max_bytes)
-    return small.select(*named(file=F.col("_metadata.file_path"), fields=all_fields))
-
-
-def _split(records: DataFrame) -> DataFrame:
-    data = records.where((F.col("record_no") > 0) & (F.col("record_text") != ""))
-    return data.select("file", fields(F.col("record_text")).alias("fields"))

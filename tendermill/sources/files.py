@@ -1,6 +1,7 @@
 """File operations through Hadoop, so that they work on every store that Spark can read."""
 
 import json
+import posixpath
 import re
 import uuid
 from functools import cached_property
@@ -37,6 +38,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
+    @cached_property
+    def parent(self) -> "Location":
+        return Location(self.spark, posixpath.dirname(self.path) or ".")
+
     def exists(self) -> bool:
         return self._store.exists(self._handle)
 
@@ -62,11 +67,22 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._store.listStatus(self._handle))
 
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest entry name that matches a glob pattern, without fetching the others."""
-        wanted = Location(self.spark, f"{escape_glob(self.path)}/{pattern}")
-        matches = self._store.globStatus(wanted._handle)
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def data_files(self) -> list[str]:
+        """The Parquet files of a folder and of its partitions, by their paths within it."""
+        found = []
+        for name in self.names():
+            if "=" in name:
+                found += [f"{name}/{file}" for file in (self / name).data_files()]
+            elif name.endswith(".parquet"):
+                found.append(name)
+        return found
+
+    def move_to(self, target: "Location") -> None:
+        """Rename a file, making the target's folder if need be."""
+        if not target.parent.exists():
+            target.parent.make_folder()
+        if not self._store.rename(self._handle, target._handle):
+            raise OSError(f"Could not move {self.path} to {target.path}")
 
     def read_json(self) -> dict:
         stream = self._store.open(self._handle)

@@ -83,6 +83,7 @@ class Saved:
 
     frame: DataFrame
     metrics: dict
+    path: str | None = None
 
     @property
     def rows(self) -> int:
@@ -95,4 +96,4 @@ def materialize(rows: DataFrame, **metrics: Column) -> Saved:
     path = scratch_path(spark, "step")
     counted, observation = observed(rows, **metrics)
     counted.write.parquet(path)
-    return Saved(spark.read.schema(rows.schema).parquet(path), observation.get)
+    return Saved(spark.read.schema(rows.schema).parquet(path), observation.get, path)

@@ -1,56 +1,45 @@
-"""Making a warehouse's tables known to Spark's catalog, for SQL clients and dashboards."""
+"""Making tables known to Spark's catalog, for SQL clients and dashboards."""
 
-import logging
+import json
+from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql.types import StructField, StructType
 
 from tendermill.errors import TendermillError
 from tendermill.functions.text import literal, quoted
-from tendermill.schema import TABLE_SCHEMAS
-from tendermill.sources.files import Location
+from tendermill.schema import BOOKKEEPING
 from tendermill.sources.tables import Table
-from tendermill.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+def register_tables(tables: Sequence[Table], database: str, folder: str | None = None) -> None:
+    """Bring external tables of a database up to date. It is created, in ``folder``, if absent.
 
-
-def register(warehouse: Warehouse, database: str) -> None:
-    """Point five tables of a database, which is created if absent, at the published folders.
-
-    They are external tables, so dropping them removes no files. Each has a further column ``load``
-    that names the write which brought the row. Register again after the warehouse has changed.
+    Dropping them removes no files. Without a metastore they last as long as the application.
     """
-    warehouse.require_ready()
-    if warehouse.spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
-        log.warning("Without a metastore, %s is known only to this application", database)
-    warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
-    for name in TABLE_SCHEMAS:
-        _register_table(warehouse.spark, warehouse.table(name), f"{quoted(database)}.{name}")
-
-
-def _register_table(spark: SparkSession, table: Table, name: str) -> None:
-    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
-        raise TendermillError(f"{name} is not an external table, and dropping it could lose data")
-    version, root = table.base(), Location(spark, table.path).qualified()
-    columns = ", ".join(f"{column} {kind}" for column, kind in table.read(version).dtypes)
-    layout = ", ".join(filter(None, ["load", table.partition_column]))
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(
-        f"CREATE TABLE {name} ({columns}, load string) USING parquet "
-        f"PARTITIONED BY ({layout}) LOCATION {literal(root)}"
-    )
-    if version.folders:
-        partitions = " ".join(_partition(root, folder) for folder in version.folders)
-        spark.sql(f"ALTER TABLE {name} ADD {partitions}")
-
-
-def _partition(root: str, folder: str) -> str:
-    parts = (part.split("=") for part in folder.split("/"))
-    values = (
-        f"{column} = {'NULL' if value == _NULL_PARTITION else literal(value)}"
-        for column, value in parts
-        if column != "kept"
+    location = f" LOCATION {literal(folder)}" if folder else ""
+    tables[0].spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}{location}")
+    for table in tables:
+        _register(table, f"{quoted(database)}.{table.folder.name}")
+
+
+def recorded_constraints(column: StructField) -> dict:
+    """The constraints of a registered table's column, which the catalog holds as its comment."""
+    return json.loads(column.metadata.get("comment", "{}"))
+
+
+def _register(table: Table, name: str) -> None:
+    spark, partition = table.spark, table.partition_column
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise TendermillError(f"{name} is not an external table; dropping it could lose data")
+        spark.sql(f"DROP TABLE {name}")
+    columns = ", ".join(
+        f"{column.name} {column.dataType.simpleString()} COMMENT '{json.dumps(column.metadata)}'"
+        for column in StructType.fromJson(table.description()["schema"])
+        if column.name not in BOOKKEEPING
     )
-    return f"PARTITION ({', '.join(values)}) LOCATION {literal(f'{root}/{folder}')}"
+    layout = f"PARTITIONED BY ({partition})" if partition else ""
+    location = literal(table.folder.qualified())
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION {location}")
+    if partition and table.files():
+        spark.catalog.recoverPartitions(name)

@@ -1,76 +1,53 @@
-"""Parquet tables that change by writing, auditing and only then publishing.
+"""Tables as plain Parquet folders, which change by writing aside, checking and then switching.
 
-Overwriting a folder in place destroys the old rows before the new ones are safe. Here each write
-goes to a ``load=`` partition of its own, and a small numbered file in ``_published`` then lists the
-folders that make up the table. A job that fails or stops before that leaves the table as it was, a
-job may read the table that it changes, and folders that a change does not touch are not rewritten.
-Each table expects one writer at a time; a change that another writer has overtaken is refused.
+Overwriting a folder in place destroys the old rows before the new ones are safe. Here new rows are
+drafted under ``_aside``, next to the table, and their files are moved in only once the job has
+checked them. A job may thus read the table that it changes, files that a change does not touch stay
+where they are, and any Parquet reader finds just the current rows in the table's folder.
 """
 
-import time
-from collections.abc import Callable, Collection
-from dataclasses import asdict, dataclass, field, replace
+import uuid
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tendermill.errors import TendermillError, WarehouseNotReadyError
+from tendermill.errors import WarehouseNotReadyError
+from tendermill.operators.reshape import stack
 from tendermill.session import defaults
 from tendermill.sources.files import Location, OwnLocation, escape_glob, fresh_folder
 from tendermill.sources.scratch import observed
+from tendermill.sources.switching import ASIDE, Switch, settled
 
-# A long-running job keeps this many of its own versions for queries that are still reading them.
-OWN_VERSIONS_KEPT = 5
+# The file in a table's folder that holds its schema, and the notes of the last change.
+_DESCRIPTION = "_table.json"
 
 # By default Spark sorts all rows of a partitioned write, even if it has only two partitions.
 _WRITE_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
 
 
 @dataclass(frozen=True)
-class Version:
-    """Completely written ``folders`` under a table's path, and the ``rows`` of the last write.
+class Draft:
+    """Completely written ``folders``, and the ``rows`` of the last of them.
 
-    ``number`` is that of the published version, or of the one that a draft builds on, if any.
+    They take the place of the files that ``replaces`` names or, if it is None, of the whole table.
     """
 
     folders: list[str]
     schema: dict
     rows: int = 0
-    partition_column: str | None = None
-    number: int | None = None
-    notes: dict = field(default_factory=dict)
+    replaces: list[str] | None = None
+    id: str = field(default_factory=lambda: uuid.uuid4().hex)
 
-    @property
-    def loads(self) -> set[str]:
-        return {folder.partition("/")[0] for folder in self.folders}
-
-    @property
-    def last_label(self) -> str | None:
-        """The label under which the newest folder was written."""
-        newest = self.folders[-1].partition("/")[0] if self.folders else ""
-        return newest.removeprefix("load=").rpartition("-")[0] or None
-
-    def without(self, folders: Collection[str]) -> "Version":
-        return replace(self, folders=[name for name in self.folders if name not in folders])
-
-    def without_partition(self, value: int) -> "Version":
-        suffix = f"/{self.partition_column}={value}"
-        return self.without({name for name in self.folders if name.endswith(suffix)})
-
-    def plus(self, later: "Version") -> "Version":
-        """The rows of both. A column that only one has is null in the rows of the other."""
+    def plus(self, later: "Draft") -> "Draft":
+        """This change with further rows. A column that only one has is null in the other's rows."""
         known = {column["name"] for column in self.schema["fields"]}
         added = [column for column in later.schema["fields"] if column["name"] not in known]
         schema = self.schema | {"fields": self.schema["fields"] + added}
-        folders = self.folders + later.folders
-        return replace(later, folders=folders, schema=schema, number=self.number)
-
-
-def folder_of_row() -> Column:
-    """The folder from which a table's row was read, as its version lists it."""
-    return F.regexp_extract("_metadata.file_path", "/(load=[^/]+/kept=true.*)/", 1)
+        return replace(self, folders=self.folders + later.folders, schema=schema, rows=later.rows)
 
 
 def _write(rows: DataFrame, path: str, by: str | list[str] | None, **metrics: Column) -> dict:
@@ -100,10 +77,11 @@ class PlainParquet:
 
 
 class Table:
-    """One table in the folder ``path``.
+    """One table in the folder ``path``, which expects one writer at a time.
 
     ``origin`` stands for the table until it is first written, and is never changed. It makes a
-    working copy of a large table free.
+    working copy of a large table free. A ``read_only`` table waits for a switch that is under way,
+    where any other would complete it.
     """
 
     def __init__(
@@ -112,154 +90,165 @@ class Table:
         path: str,
         partition_column: str | None = None,
         origin: "Table | PlainParquet | None" = None,
+        read_only: bool = False,
     ):
         self.spark = spark
-        self.path = str(path)
+        self.folder = Location(spark, str(path).rstrip("/"))
+        self.path = self.folder.path
         self.partition_column = partition_column
         self.origin = origin
-        self._log = Location(spark, f"{path}/_published")
-        self._own_loads: dict[str, OwnLocation] = {}
-        self._own_versions: list[tuple[OwnLocation, Version]] = []
-
-    def current(self) -> Version | None:
-        """The version that was published last."""
-        entry = self._log.last_name("*.json")
-        return Version(**(self._log / entry).read_json()) if entry else None
+        self._read_only = read_only
+        self._aside = self.folder.parent / ASIDE / self.folder.name
+        self._own_drafts: dict[str, OwnLocation] = {}
+        self._own_files: set[str] = set()
+        self._own_change: str | None = None
+
+    def description(self) -> dict:
+        """The ``schema``, the ``number`` of changes and their notes; empty if never written."""
+        with settled(self.folder, complete=not self._read_only):
+            file = self.folder / _DESCRIPTION
+            return file.read_json() if file.exists() else {}
 
     def exists(self) -> bool:
-        return bool(self._log.last_name("*.json")) or self._has_origin()
+        return bool(self.description()) or self._has_origin()
 
     def columns(self) -> list[str]:
-        """The column names, without listing the files of a published table."""
-        version = self.current()
-        return StructType.fromJson(version.schema).names if version else self.read().columns
-
-    def read(self, version: Version | None = None) -> DataFrame:
-        """The published rows, or those of a given version, such as a draft under audit."""
-        version = version or self.current()
-        if version:
-            schema = StructType.fromJson(version.schema)
-            folders = [escape_glob(f"{self.path}/{folder}") for folder in version.folders]
-            reader = self.spark.read.schema(schema)
-            if version.partition_column:
-                reader = reader.option("basePath", self.path)
-                return reader.parquet(*folders).selectExpr(*schema.names)
-            return reader.parquet(*folders)
+        """The column names, without listing the files of a written table."""
+        schema = self.description().get("schema")
+        return StructType.fromJson(schema).names if schema else self.read().columns
+
+    def read(self) -> DataFrame:
+        """The current rows. Use them before the table's next change, which may move their files."""
+        if description := self.description():
+            return self._read(self.path, description["schema"])
         if self._has_origin():
             return self.origin.read()
         raise WarehouseNotReadyError(f"There is no table at {self.path}")
 
-    def draft(self, rows: DataFrame, label: str | None = None) -> Version:
-        """Write rows that no reader sees until they are published."""
-        load = self._new_load(label)
-        counts = _write(rows, f"{load.path}/kept=true", self.partition_column)
-        return self._written(load, rows.schema, counts["rows"])
-
-    def draft_apart(
-        self, rows: DataFrame, aside: str, label: str | None = None
-    ) -> tuple[Version, DataFrame]:
+    def files(self) -> list[str]:
+        """The data files, by their paths within the table's folder."""
+        return self.folder.data_files()
+
+    def file_of_row(self) -> Column:
+        """The file from which a row of the table was read, as :meth:`files` names it."""
+        return F.substring_index("_metadata.file_path", "/", -2 if self.partition_column else -1)
+
+    def preview(self, draft: Draft) -> DataFrame:
+        """The rows that the table will hold once a draft is published."""
+        parts = [self._read(folder, draft.schema) for folder in draft.folders]
+        if draft.replaces is not None or not parts:
+            staying = [] if draft.replaces is None else set(self.files()) - set(draft.replaces)
+            parts.append(self._read(self.path, draft.schema, staying))
+        return stack(parts)
+
+    def draft(self, rows: DataFrame) -> Draft:
+        """Write new rows for the whole table, which no reader sees until they are published."""
+        folder = self._new_folder()
+        counts = _write(rows, folder.path, self.partition_column)
+        return Draft([folder.path], rows.schema.jsonValue(), counts["rows"])
+
+    def draft_apart(self, rows: DataFrame, aside: str) -> tuple[Draft, DataFrame]:
         """Draft the rows whose struct ``aside`` is null, and return that struct of the others.
 
         Both are partitions of one write, so the input is read and parsed only once.
         """
-        load, kept = self._new_load(label), F.col(aside).isNull()
+        folder, kept = self._new_folder(), F.col(aside).isNull()
         partitions = {"kept": kept}
         if self.partition_column:
             partitions[self.partition_column] = F.when(kept, F.col(self.partition_column))
         parted = rows.withColumns(partitions)
-        counts = _write(parted, load.path, list(partitions), kept=F.count_if(kept))
+        counts = _write(parted, folder.parent.path, list(partitions), kept=F.count_if(kept))
+        folder.make_folder()
 
-        table_schema = StructType([column for column in rows.schema if column.name != aside])
-        version = self._written(load, table_schema, counts["kept"])
-        others = [f"{load.path}/kept=false"] if counts["kept"] < counts["rows"] else []
+        schema = StructType([column for column in rows.schema if column.name != aside])
+        others = [f"{folder.parent.path}/kept=false"] if counts["kept"] < counts["rows"] else []
         reader = self.spark.read.schema(StructType([rows.schema[aside]]))
-        return version, reader.parquet(*map(escape_glob, others)).select(f"{aside}.*")
-
-    def base(self) -> Version:
-        """The version for a change to build on. Rows still in the origin are copied first."""
-        return self.current() or self.draft(self.read())
+        draft = Draft([folder.path], schema.jsonValue(), counts["kept"])
+        return draft, reader.parquet(*map(escape_glob, others)).select(f"{aside}.*")
 
-    def appended(self, draft: Version) -> Version:
-        """A draft of the table with the rows of another draft added."""
-        return self.base().plus(draft) if self.exists() else draft
+    def rewritten(self, files: list[str], change: Callable[[DataFrame], DataFrame]) -> Draft:
+        """A draft of a change that affects only the rows of some files.
 
-    def rewritten(self, folders: list[str], change: Callable[[DataFrame], DataFrame]) -> Version:
-        """A draft of the table after a change that affects only the rows of some folders."""
-        current = self.current()
-        if current is None:
+        Rows that are still in the origin are all copied.
+        """
+        if not (description := self.description()):
             return self.draft(change(self.read()))
-        if not folders:
-            return current
-        affected = self.read(replace(current, folders=folders))
-        return current.without(set(folders)).plus(self.draft(change(affected)))
-
-    def publish(self, version: Version, **notes) -> None:
-        """Make a draft the table. The notes are published in the same step."""
-        latest = self._log.last_name("*.json")
-        number = int(latest.removesuffix(".json")) + 1 if latest else 1
-        if version.number not in (None, number - 1):
-            raise TendermillError(f"Another job has changed {self.path} meanwhile; run this again")
-        content = asdict(replace(version, number=number, notes=notes))
-        entry = (self._log / f"{number:012d}.json").create_json(content)
-        self._own_versions.append((entry, version))
-        if len(self._own_versions) > OWN_VERSIONS_KEPT:
-            self._drop_oldest_own_version()
+        without = Draft([], description["schema"], replaces=files)
+        if not files:
+            return without
+        return without.plus(self.draft(change(self._read(self.path, without.schema, files))))
 
-    def replace(self, rows: DataFrame, **notes) -> int:
-        """Write and publish at once. Returns the number of rows."""
-        version = self.draft(rows)
-        self.publish(version, **notes)
-        return version.rows
+    def appended(self, draft: Draft) -> Draft:
+        """A draft that adds the rows of another to the table instead of replacing it."""
+        return self.rewritten([], lambda rows: rows).plus(draft) if self.exists() else draft
 
-    def recreate(self, schema: StructType) -> None:
-        """Make the table empty, with this schema, whatever it was before."""
-        self.publish(Version([], schema.jsonValue(), partition_column=self.partition_column))
+    def publish(self, draft: Draft, **notes) -> None:
+        publish_together({self: (draft, notes)})
 
-    def holds(self, label: str) -> bool:
-        """Whether the table includes a draft that was written under this label."""
-        current = self.current()
-        return bool(current) and any(load.startswith(f"load={label}-") for load in current.loads)
-
-    def append_once(self, rows: DataFrame, label: str) -> None:
-        """Add a stream's batch, unless a run that stopped before committing it has done so."""
-        if not self.holds(label):
-            self.publish(self.appended(self.draft(rows, label)))
+    def replace(self, rows: DataFrame, **notes) -> int:
+        """Write and publish at once. Returns the number of rows."""
+        draft = self.draft(rows)
+        self.publish(draft, **notes)
+        return draft.rows
 
     def unused_folders(self) -> list[str]:
-        """Superseded folders and unpublished drafts, for the owner's retention policy."""
-        current = self.current()
-        used = {f"{self.path}/{folder}" for folder in (current.folders if current else ())}
-        above_used = {folder.rsplit("/", depth)[0] for folder in used for depth in (1, 2)}
-
-        def unused_in(parent: str) -> list[str]:
-            found = []
-            for name in Location(self.spark, parent).names():
-                folder = f"{parent}/{name}"
-                if "=" in name and folder not in used:
-                    found += unused_in(folder) if folder in above_used else [folder]
-            return found
+        """Files of earlier runs that were switched out, and unpublished drafts.
 
-        return unused_in(self.path)
+        A run removes only what it wrote itself; these are left to the owner's retention policy.
+        """
+        return [(self._aside / name).path for name in self._aside.names()]
 
     def _has_origin(self) -> bool:
         return self.origin is not None and self.origin.exists()
 
-    def _new_load(self, label: str | None) -> OwnLocation:
-        label = label or time.strftime("%Y%m%dT%H%M%SZ", time.gmtime())
-        load = fresh_folder(self.spark, self.path, f"load={label}")
-        self._own_loads[load.name] = load
-        return load
-
-    def _written(self, load: Location, schema: StructType, rows: int) -> Version:
-        kept = f"{load.name}/kept=true"
-        folders = [kept] if rows else []
-        if self.partition_column:
-            folders = [f"{kept}/{name}" for name in (load / "kept=true").names() if "=" in name]
-        return Version(folders, schema.jsonValue(), rows, self.partition_column)
-
-    def _drop_oldest_own_version(self) -> None:
-        entry, oldest = self._own_versions.pop(0)
-        entry.remove()
-        superseded = oldest.loads.difference(*(version.loads for _, version in self._own_versions))
-        for name in superseded.intersection(self._own_loads):
-            self._own_loads.pop(name).remove()
+    def _read(self, folder: str, schema: dict, files: Collection[str] | None = None) -> DataFrame:
+        columns = StructType.fromJson(schema)
+        reader = self.spark.read.schema(columns)
+        paths = [folder] if files is None else [f"{folder}/{name}" for name in files]
+        if files:
+            reader = reader.option("basePath", folder)
+        rows = reader.parquet(*map(escape_glob, paths))
+        # Spark puts a partition column last.
+        return rows if rows.columns == columns.names else rows.selectExpr(*columns.names)
+
+    def _new_folder(self) -> Location:
+        own = fresh_folder(self.spark, self._aside.path, "draft")
+        folder = own / "kept=true"
+        self._own_drafts[folder.path] = own
+        return folder
+
+    def _plan(self, switch: Switch, draft: Draft, notes: Mapping) -> None:
+        """Add the moves that publish a draft, unless a run that stopped afterwards has done so."""
+        old = self.description()
+        if old.get("change") == draft.id:
+            return
+        if not old and self.folder.names():
+            raise FileExistsError(f"{self.path} holds something other than a table")
+        folders = [Location(self.spark, path) for path in draft.folders] or [self._new_folder()]
+        description = folders[0].parent / f"{uuid.uuid4().hex}.json"
+        change = {"schema": draft.schema, "number": old.get("number", 0) + 1, "change": draft.id}
+        description.create_json({**notes, **change})
+
+        own, others = (fresh_folder(self.spark, self._aside.path, "superseded") for _ in range(2))
+        for name in self.files() if draft.replaces is None else draft.replaces:
+            switch.take_out(self.folder / name, (own if name in self._own_files else others) / name)
+            self._own_files.discard(name)
+        if old:
+            retired = own if old["change"] == self._own_change else others
+            switch.take_out(self.folder / _DESCRIPTION, retired / _DESCRIPTION)
+        for folder in folders:
+            for name in folder.data_files():
+                switch.put_in(folder / name, self.folder / name)
+                self._own_files.add(name)
+        switch.put_in(description, self.folder / _DESCRIPTION)
+        self._own_change = draft.id
+        emptied = (self._own_drafts.pop(folder.path, None) for folder in folders)
+        switch.leftovers += [own, *filter(None, emptied)]
+
+
+def publish_together(changes: Mapping[Table, tuple[Draft, Mapping]]) -> None:
+    """Switch tables of one parent folder to their drafts and notes, as one unit."""
+    switch = Switch([table.folder for table in changes])
+    for table, (draft, notes) in changes.items():
+        table._plan(switch, draft, notes)
+    switch.run()

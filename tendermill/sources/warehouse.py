@@ -1,23 +1,34 @@
 """The warehouse: staging, three dimensions, the fact and their side tables under one folder."""
 
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tendermill.errors import WarehouseNotReadyError, require_columns
-from tendermill.schema import FACT, TABLE_SCHEMAS
+from tendermill.schema import BOOKKEEPING, FACT, LOAD_NUMBER, STAGING, TABLE_SCHEMAS
 from tendermill.session import run_together
 from tendermill.sources.dataset import Dataset
+from tendermill.sources.files import Location
 from tendermill.sources.scratch import scratch_path
-from tendermill.sources.tables import Table, Version
+from tendermill.sources.sql_catalog import register_tables
+from tendermill.sources.tables import Draft, Table, publish_together
 
 _PARTITION_COLUMNS = {FACT: "pub_year"}
 _REMEDY = "Run the create-warehouse job to set the tables up."
 
-Drafts = dict[str, Version]
+# What a load can take its rows from.
+FROM_EXPORT = "export"
+FROM_CLEANED = "cleaned_files"
+FROM_FEED = "change_feed"
+FROM_STAGING = STAGING
+
+Drafts = dict[str, Draft]
 
 
 @dataclass(frozen=True)
@@ -25,7 +36,7 @@ class Screened:
     """Rows for a table, of which those with a ``reason`` go to the table ``quarantine`` instead.
 
     ``columns`` are the SQL expressions that the table gets, and ``evidence`` those that the
-    quarantine gets beside the reason.
+    quarantine gets beside the reason and the run. ``finish`` is the last step before the write.
     """
 
     rows: DataFrame
@@ -33,13 +44,35 @@ class Screened:
     quarantine: str
     evidence: Sequence[str]
     reason: str = "refusal_reason"
+    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
+
+
+@dataclass(frozen=True)
+class Load:
+    """What a job records for the lineage: its ``source``, if it has one, and its ``rules``.
+
+    A load that is ``incremental`` builds on the rows of the loads before it.
+    """
+
+    job: str
+    source: str | None = None
+    rules: Mapping = field(default_factory=dict)
+    incremental: bool = False
+    id: str = field(default_factory=lambda: uuid.uuid4().hex)
+
 
+class Batch(NamedTuple):
+    """A batch of a stream, which has the same name when it is repeated after a restart."""
 
-def _with_constraints(name: str, version: Version) -> Version:
-    """The version with the table's declared constraints recorded in its schema."""
-    constraints = {field.name: field.metadata for field in TABLE_SCHEMAS.get(name, ())}
-    fields = [f | {"metadata": constraints.get(f["name"], {})} for f in version.schema["fields"]]
-    return replace(version, schema=version.schema | {"fields": fields})
+    stream: str
+    number: int
+
+
+def _with_constraints(name: str, draft: Draft) -> Draft:
+    """The draft with the table's declared constraints recorded in its schema."""
+    constraints = {column.name: column.metadata for column in TABLE_SCHEMAS.get(name, ())}
+    fields = [f | {"metadata": constraints.get(f["name"], {})} for f in draft.schema["fields"]]
+    return replace(draft, schema=draft.schema | {"fields": fields})
 
 
 class Warehouse:
@@ -58,6 +91,8 @@ class Warehouse:
         self.spark = spark
         self.location = str(location).rstrip("/")
         self.run_id = run_id or uuid.uuid4().hex
+        self.load_records = Location(spark, f"{self.location}/_loads")
+        self._databases = Location(spark, f"{self.location}/_databases")
         self._origin = origin
         self._tables: dict[str, Table] = {}
 
@@ -72,6 +107,7 @@ class Warehouse:
 
         Any of the five tables that the dataset lacks starts empty.
         """
+        Location(dataset.spark, dataset.folder).require("Dataset")
         copy = cls(dataset.spark, scratch_path(dataset.spark, "warehouse"), origin=dataset)
         copy.create(keep_existing=True)
         return copy
@@ -84,13 +120,29 @@ class Warehouse:
         return self._tables[name]
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.table(name).read()
-
-    def create(self, keep_existing: bool = False) -> None:
-        """Set up the five tables, empty. Other tables in the folder are left alone."""
-        for name, schema in TABLE_SCHEMAS.items():
-            if not (keep_existing and self.table(name).exists()):
-                self.table(name).recreate(schema)
+        return self.table(name).read().drop(*BOOKKEEPING)
+
+    def create(
+        self, keep_existing: bool = False, schemas: Mapping[str, StructType] = TABLE_SCHEMAS
+    ) -> None:
+        """Set up the five tables, or the given ones, empty. Other tables are left alone."""
+        self.publish({
+            name: Draft([], schema.jsonValue())
+            for name, schema in schemas.items()
+            if not (keep_existing and self.table(name).exists())
+        })
+
+    def register(self, database: str, database_folder: str | None = None) -> None:
+        """Show the five tables in a catalog database, and let every later job keep them current."""
+        self.require_ready()
+        entry = {"database": database, "folder": database_folder}
+        register_tables(list(map(self.table, TABLE_SCHEMAS)), **entry)
+        if entry not in self._registrations():
+            (self._databases / f"{uuid.uuid4().hex}.json").create_json(entry)
+
+    def _registrations(self) -> list[dict]:
+        names = (name for name in self._databases.names() if name.endswith(".json"))
+        return [(self._databases / name).read_json() for name in names]
 
     def require_ready(self, used_tables: Iterable[str] = tuple(TABLE_SCHEMAS)) -> None:
         """Raise unless all five tables exist and the used ones have their declared columns."""
@@ -100,28 +152,74 @@ class Warehouse:
         for name in used_tables:
             require_columns(self.table(name).columns(), TABLE_SCHEMAS[name].names, name, _REMEDY)
 
-    def draft(self, tables: Mapping[str, DataFrame | Screened], label: str | None = None) -> Drafts:
+    def with_load_number(self, rows: DataFrame) -> DataFrame:
+        """Mark rows as those of staging's next load, which has a greater number than all before."""
+        number = self.table(STAGING).description().get("number", 0) + 1
+        return rows.withColumn(LOAD_NUMBER, F.lit(number).cast("long"))
+
+    def with_run_id(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("run_id", F.lit(self.run_id))
+
+    def draft(self, tables: Mapping[str, DataFrame | Screened]) -> Drafts:
         """Write new rows for several tables and their quarantines side by side, publishing none."""
-        writes = {name: partial(self._draft, name, rows, label) for name, rows in tables.items()}
+        writes = {name: partial(self._draft, name, rows) for name, rows in tables.items()}
         written = run_together(self.spark, writes).values()
-        return {name: version for drafts in written for name, version in drafts.items()}
+        return {name: draft for drafts in written for name, draft in drafts.items()}
 
-    def _draft(self, name: str, content: DataFrame | Screened, label: str | None) -> Drafts:
+    def _draft(self, name: str, content: DataFrame | Screened) -> Drafts:
         if isinstance(content, DataFrame):
-            return {name: self.table(name).draft(content, label)}
+            return {name: self.table(name).draft(content)}
         evidence = ", ".join([*content.evidence, content.reason])
         aside = f"if({content.reason} IS NULL, NULL, struct({evidence})) AS refused"
-        rows = content.rows.selectExpr(*content.columns, aside)
-        version, refused = self.table(name).draft_apart(rows, "refused", label)
-        return self._draft(content.quarantine, refused, label) | {name: version}
+        rows = content.finish(content.rows.selectExpr(*content.columns, aside))
+        draft, refused = self.table(name).draft_apart(rows, "refused")
+        return self._draft(content.quarantine, self.with_run_id(refused)) | {name: draft}
+
+    def appended(self, drafts: Drafts) -> Drafts:
+        """Drafts that add their rows to their tables instead of replacing them."""
+        return {name: self.table(name).appended(draft) for name, draft in drafts.items()}
 
-    def publish(self, drafts: Drafts) -> None:
-        """Switch the tables to their drafts, in the order given."""
-        for name, version in drafts.items():
-            self.table(name).publish(_with_constraints(name, version), run_id=self.run_id)
+    def holds(self, name: str, batch: Batch) -> bool:
+        """Whether a table includes a batch, as it does if a stream stopped after publishing."""
+        batches = self.table(name).description().get("batches", {})
+        return batches.get(batch.stream, -1) >= batch.number
 
-    def replace(self, tables: Mapping[str, DataFrame]) -> dict[str, int]:
+    def publish(
+        self,
+        drafts: Drafts,
+        load: Load | None = None,
+        files: Sequence[str] = (),
+        batch: Batch | None = None,
+    ) -> None:
+        """Switch the tables to their drafts as one unit, and record the load and its inputs."""
+        if load:
+            record = asdict(load) | {"run_id": self.run_id, "files": list(files)}
+            (self.load_records / load.id / f"{uuid.uuid4().hex}.json").create_json(record)
+        publish_together({
+            self.table(name): (_with_constraints(name, draft), self._notes(name, load, batch))
+            for name, draft in drafts.items()
+        })
+        if changed := [self.table(name) for name in drafts if name in TABLE_SCHEMAS]:
+            for entry in self._registrations():
+                register_tables(changed, **entry)
+
+    def _notes(self, name: str, load: Load | None, batch: Batch | None) -> dict:
+        """The run, each stream's last batch, and the ids of all loads behind a table's rows."""
+        before, loads = self.table(name).description(), []
+        if load and load.incremental:
+            loads += before.get("loads", [])
+        if load and load.source == FROM_STAGING:
+            loads += self.table(STAGING).description().get("loads", [])
+        return {
+            "run_id": self.run_id,
+            "batches": before.get("batches", {}) | dict([batch] if batch else []),
+            "loads": list(dict.fromkeys([*loads, load.id])) if load else [],
+        }
+
+    def replace(
+        self, tables: Mapping[str, DataFrame], load: Load | None = None
+    ) -> dict[str, int]:
         """Replace several tables once all of them are written. Returns their row counts."""
         drafts = self.draft(tables)
-        self.publish(drafts)
-        return {name: version.rows for name, version in drafts.items()}
+        self.publish(drafts, load)
+        return {name: draft.rows for name, draft in drafts.items()}

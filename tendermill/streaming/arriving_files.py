@@ -1,8 +1,11 @@
 """Source CSV files, cleaned and appended to staging as they arrive."""
 
+from dataclasses import asdict
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tendermill.errors import reconcile
@@ -16,10 +19,10 @@ from tendermill.functions.amounts import (
 from tendermill.operators.reshape import named, stack
 from tendermill.operators.staging import TEXT_TOO_LONG, stage_export
 from tendermill.plans.load_staging import REFUSED_RECORDS
-from tendermill.schema import SOURCE_HEADER, STAGING, STAGING_COLUMNS
+from tendermill.schema import LOAD_NUMBER, SOURCE_HEADER, STAGING, STAGING_COLUMNS, TABLE_SCHEMAS
 from tendermill.sources.delivery import SURPLUS_FIELDS, Delivery, listed
 from tendermill.sources.scratch import observed
-from tendermill.sources.warehouse import Screened
+from tendermill.sources.warehouse import FROM_EXPORT, Batch, Load, Screened
 from tendermill.streaming.job import BatchwiseJob
 
 _LEDGER_SCHEMA = """
@@ -37,41 +40,37 @@ class ArrivingFiles(BatchwiseJob):
 
     name = "file_ledger"
 
-    def read(self, folder: str, files_per_batch: int) -> DataFrame:
-        listing = self.spark.readStream.format("binaryFile").schema(
-            "path string, modificationTime timestamp, length long, content binary"
-        )
-        options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True}
-        # By default a file is ignored if it is a week older than the newest one.
-        return listing.load(folder, maxFileAge="36500d", **options).select("path")
+    @cached_property
+    def load(self) -> Load:
+        return Load("arriving_files", FROM_EXPORT, asdict(self.rules), incremental=True)
+
+    def read(self, reader: DataStreamReader) -> DataFrame:
+        schema = "path string, modificationTime timestamp, length long, content binary"
+        listing = reader.load(self.folder, "binaryFile", schema, recursiveFileLookup=True)
+        return listing.select("path")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        self.warehouse.create(keep_existing=True)
+        tables = TABLE_SCHEMAS | {self.name: StructType.fromDDL(_LEDGER_SCHEMA)}
+        self.warehouse.create(keep_existing=True, schemas=tables)
         self.warehouse.require_ready([STAGING])
-        if not self.warehouse.table(self.name).exists():
-            self.warehouse.table(self.name).recreate(StructType.fromDDL(_LEDGER_SCHEMA))
         return super().writer(stream)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        paths = [file.path for file in batch.collect()]
-        if not paths:
+    def apply(self, rows: DataFrame, batch: Batch) -> None:
+        warehouse, paths = self.warehouse, [file.path for file in rows.collect()]
+        if not paths or warehouse.holds(self.name, batch):
             return
         delivery = Delivery.read(self.spark, paths, SOURCE_HEADER, allow_empty=True)
-        judged = stage_export(delivery.rows(), self.rules)
-        records = Screened(judged, [*STAGING_COLUMNS, "origin.file"], REFUSED_RECORDS, ["origin.*"])
-        label, table = self.label(batch_id), self.warehouse.table
-        drafts = self.warehouse.draft({STAGING: records}, label)
+        judged = warehouse.with_load_number(stage_export(delivery.rows(), self.rules))
+        columns = [*STAGING_COLUMNS, "origin.file", LOAD_NUMBER]
+        records = Screened(judged, columns, REFUSED_RECORDS, ["origin.*"])
+        drafts = warehouse.draft({STAGING: records})
 
-        written = stack(table(name).read(draft) for name, draft in drafts.items())
+        written = stack(warehouse.table(name).preview(draft) for name, draft in drafts.items())
         ledger, entered = observed(self._ledger(delivery, written), loaded=F.sum("loaded"))
-        drafts |= self.warehouse.draft({self.name: ledger}, label)
+        drafts |= warehouse.draft({self.name: ledger})
         in_ledger = entered.get["loaded"] or 0
-        reconcile(f"Batch {batch_id} of {STAGING}", in_ledger, drafts[STAGING].rows)
-        self.warehouse.publish({
-            name: table(name).appended(draft)
-            for name, draft in drafts.items()
-            if not table(name).holds(label)
-        })
+        reconcile(f"Batch {batch.number} of {STAGING}", in_ledger, drafts[STAGING].rows)
+        warehouse.publish(warehouse.appended(drafts), self.load, paths, batch)
 
     def _ledger(self, delivery: Delivery, judged: DataFrame) -> DataFrame:
         reason = F.col("refusal_reason")

@@ -10,17 +10,20 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from tendermill.operators.cleaning import STANDARD_RULES, Rules
 from tendermill.schema import FEED_SCHEMA
 from tendermill.session import defaults
 from tendermill.sources.files import Location
 from tendermill.sources.scratch import short_lived_scratch
-from tendermill.sources.warehouse import Warehouse
+from tendermill.sources.warehouse import Batch, Warehouse
 
 FILES_PER_BATCH = 1000
 
+# By default Spark silently skips a file that is a week older than the newest one it has seen.
+_ANY_AGE = "365000d"
+
 # Changelog checkpointing stays off: with it, Spark 4.1 may fail to reload the store of a task that
 # was interrupted, however often the task is retried.
 _STATE_SETTINGS = {
@@ -60,10 +63,11 @@ class StreamJob(ABC):
         self.warehouse = warehouse
         self.rules = rules
         self.checkpoint = f"{warehouse.location}/_checkpoints/{self.name}"
+        self.folder: str | None = None
 
-    def read(self, folder: str, files_per_batch: int) -> DataFrame:
-        reader = self.spark.readStream.schema(FEED_SCHEMA)
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    def read(self, reader: DataStreamReader) -> DataFrame:
+        """The stream of what arrives in the job's ``folder``."""
+        return reader.schema(FEED_SCHEMA).parquet(self.folder)
 
     @abstractmethod
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -78,7 +82,9 @@ class StreamJob(ABC):
     ) -> StreamingQuery:
         """Look for new files at an ``interval`` such as ``"1 minute"``, or take those present."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.writer(self.read(folder, files_per_batch)).trigger(**trigger)
+        self.folder = folder
+        options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": _ANY_AGE}
+        writer = self.writer(self.read(self.spark.readStream.options(**options))).trigger(**trigger)
         with defaults(self.spark, _STATE_SETTINGS):
             return writer.start(checkpointLocation=self.checkpoint)
 
@@ -92,21 +98,17 @@ class BatchwiseJob(StreamJob):
     """A job that applies each batch to tables. Applying the last batch again must do no harm."""
 
     @abstractmethod
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Bring the job's tables up to date with one batch."""
+    def apply(self, rows: DataFrame, batch: Batch) -> None:
+        """Bring the job's tables up to date with the rows of one batch."""
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        def apply_and_tidy(rows: DataFrame, number: int) -> None:
+            stream_id = Location(self.spark, f"{self.checkpoint}/metadata").read_json()["id"]
             with short_lived_scratch():
-                self.apply(batch, batch_id)
+                self.apply(rows, Batch(stream_id, number))
 
         return stream.writeStream.foreachBatch(apply_and_tidy)
 
-    def label(self, batch_id: int) -> str:
-        """A name for the batch that is the same after a restart and differs between streams."""
-        stream_id = Location(self.spark, f"{self.checkpoint}/metadata").read_json()["id"]
-        return f"batch-{stream_id}-{batch_id}"
-
 
 class SummaryJob(StreamJob):
     """A job whose small result is a streaming aggregation, published whole after each batch."""
@@ -116,9 +118,8 @@ class SummaryJob(StreamJob):
         """The aggregation."""
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        summary, table = self.summarize(stream), self.warehouse.table(self.name)
-        if not table.exists():
-            table.recreate(summary.schema)
+        summary = self.summarize(stream)
+        self.warehouse.create(keep_existing=True, schemas={self.name: summary.schema})
         return summary.writeStream.outputMode("complete").foreachBatch(self.publish)
 
     def publish(self, summary: DataFrame, batch_id: int) -> None:

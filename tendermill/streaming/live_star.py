@@ -1,5 +1,8 @@
 """A star that follows the change feed, with one fact per process."""
 
+from dataclasses import asdict
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -7,75 +10,56 @@ from pyspark.sql.streaming import DataStreamWriter
 from tendermill.errors import TendermillError
 from tendermill.operators.dimensions import dimension_tables, merge_members
 from tendermill.operators.facts import fact_values, map_to_keys
-from tendermill.operators.ranking import newest_versions
 from tendermill.operators.staging import accepted, null_unit_code, refuse, refused, stage_updates
-from tendermill.operators.star import DIMENSION_KEYS, Star
-from tendermill.plans.incremental import UNUSABLE_UPDATES
-from tendermill.schema import FACT, FACT_COLUMNS, TABLE_SCHEMAS
-from tendermill.session import run_together
+from tendermill.operators.star import Star
+from tendermill.plans.incremental import UNUSABLE_UPDATES, current_updates, merge_by_code
+from tendermill.schema import FACT, VERSION
 from tendermill.sources.scratch import materialize
-from tendermill.streaming.job import FILES_PER_BATCH, BatchwiseJob
-from tendermill.streaming.versions import ProcessVersions, compaction_is_due
+from tendermill.sources.warehouse import FROM_FEED, Batch, Load
+from tendermill.streaming.job import BatchwiseJob
 
 
 class LiveStar(BatchwiseJob):
     """Add members as they appear, never changing a key, and upsert the facts by process code.
 
-    :meth:`star` is current after every batch. The warehouse's plain fact table is refreshed from
-    it at each compaction and at the end of :meth:`catch_up`. A fact's id is that of its update.
+    Each batch rewrites only the fact files that hold its processes, and the dimensions, the fact
+    and the quarantine take it up together. A fact's id is that of its update.
     """
 
     name = "live_star"
 
-    @property
-    def facts(self) -> ProcessVersions:
-        return ProcessVersions(self.warehouse.table("fact_versions"))
+    @cached_property
+    def load(self) -> Load:
+        return Load(self.name, FROM_FEED, asdict(self.rules), incremental=True)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         self.warehouse.create(keep_existing=True)
-        if not self.facts.table.exists():
-            if not self.warehouse[FACT].isEmpty():
-                location = self.warehouse.location
-                raise TendermillError(f"{location} already holds facts of other jobs")
-            ordering = TABLE_SCHEMAS[FACT][1:].add("update_id", "long")
-            self.facts.table.recreate(ordering.add("changed_at", "timestamp_ntz"))
+        streamed = self.warehouse.table(FACT).description().get("batches")
+        if not streamed and not self.warehouse[FACT].isEmpty():
+            raise TendermillError(f"{self.warehouse.location} already holds facts of other jobs")
         return super().writer(refuse(stage_updates(stream, self.rules), null_unit_code()))
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Publish the dimensions before the facts, so that no fact is ever without its members."""
-        label, updates = self.label(batch_id), materialize(batch).frame
-        usable, quarantine = accepted(updates), self.warehouse.table(UNUSABLE_UPDATES)
-        run_together(self.spark, {
-            "dimensions": lambda: self._upsert_dimensions(usable),
-            "quarantine": lambda: quarantine.append_once(refused(updates).distinct(), label),
+    def apply(self, rows: DataFrame, batch: Batch) -> None:
+        warehouse = self.warehouse
+        if warehouse.holds(FACT, batch):
+            return
+        updates = materialize(rows).frame
+        members = merge_members(warehouse, accepted(updates), keep_greater_names=True)
+        dimensions = dimension_tables(members.frame)
+        mapped = map_to_keys(current_updates(accepted(updates), warehouse.table(FACT)), dimensions)
+        facts = fact_values(mapped, "update_id AS fact_id", VERSION)
+        drafts = warehouse.draft({
+            UNUSABLE_UPDATES: warehouse.with_run_id(refused(updates).distinct()),
+            FACT: facts.hint("rebalance", "pub_year"),
         })
-        mapped = map_to_keys(newest_versions(usable, "codigo_proceso"), self.warehouse)
-        self.facts.upsert(fact_values(mapped, "update_id", "changed_at"), label)
-        if compaction_is_due(batch_id):
-            self.facts.compact()
-            self._publish_fact()
-
-    def _upsert_dimensions(self, usable: DataFrame) -> None:
-        members = merge_members(self.warehouse, usable, keep_greater_names=True)
+        merged, _ = merge_by_code(warehouse, FACT, drafts)
         if members.metrics["inserted"] or members.metrics["updated"]:
-            self.warehouse.replace(dimension_tables(members.frame))
-
-    def _publish_fact(self) -> None:
-        self.warehouse.replace({FACT: self.star().fact.selectExpr(*FACT_COLUMNS)})
-
-    def catch_up(self, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-        result = super().catch_up(folder, files_per_batch)
-        self._publish_fact()
-        return result
-
-    def star(self) -> Star:
-        """The star as of the last batch."""
-        fact = self.facts.current().withColumn("fact_id", F.col("update_id"))
-        return Star({FACT: fact} | {name: self.warehouse[name] for name in DIMENSION_KEYS.values()})
+            merged = warehouse.draft(dimensions) | merged
+        warehouse.publish(merged, self.load, [self.folder], batch)
 
     def result(self) -> DataFrame:
-        return self.star().flattened()
+        return Star(self.warehouse).flattened().withColumn("update_id", F.col("fact_id"))
 
     def unusable_updates(self) -> DataFrame:
         """The quarantined updates with their reasons, each once."""
-        return self.warehouse[UNUSABLE_UPDATES].distinct()
+        return self.warehouse[UNUSABLE_UPDATES].drop("run_id").distinct()

@@ -15,7 +15,9 @@ from tendermill.operators.dimensions import (
     without_stored_member,
 )
 from tendermill.operators.reshape import named, one_row_each, stack
+from tendermill.operators.star import DIMENSION_KEYS
 from tendermill.schema import UNSPECIFIED
+from tendermill.sources.scratch import materialize
 from tendermill.streaming.job import SummaryJob, first_deliveries
 
 
@@ -88,7 +90,9 @@ class UnmappedMembers(SummaryJob):
         used = feed.select(*change, unit, "modalidad", "tipo_excepcion", "estado_proceso")
         typed = null_missing_words(trim_text(used)).withColumn(unit, notation.whole_number(unit))
         members = one_row_each(looked_up_members(natural_keys()).values())
-        unmapped = without_stored_member(typed.select(*change, members), self.warehouse)
+        # A copy, so that a load which switches the dimensions does not fail the running stream.
+        stored = {name: materialize(self.warehouse[name]).frame for name in DIMENSION_KEYS.values()}
+        unmapped = without_stored_member(typed.select(*change, members), stored)
         # Repeats are dropped only now, so that state is kept for findings alone.
         findings = first_deliveries(unmapped, ["update_id", "dimension"])
         return findings.groupBy(error_code(), *MEMBER_COLUMNS[1:]).agg(*named(

@@ -108,6 +108,13 @@ def test_the_job_reports_its_rows_and_keeps_what_it_leaves_out(spark, tmp_path,
     assert (tmp_path / "export.csv").read_bytes() == before
 
 
+def test_the_flag_warning_is_exact_even_for_a_shifted_column(spark, tmp_path):
+    rows = [raw_row(compra_verde=f" v{number:05}") for number in range(20_000)]
+    source = write_csv_file(tmp_path / "export.csv", rows + rows[10:2000])
+    report = clean_export(spark, source, str(tmp_path / "cleaned"))
+    assert report.unexpected_flags == {"compra_verde": [f"V{number:05}" for number in range(10)]}
+
+
 def test_the_job_matches_columns_by_name_and_passes_extras_through(spark, tmp_path):
     reordered = dict(reversed(raw_row(codigo_proceso="B").items()))
     extras = {"NOTA": " urgente ", "Url": "otra", "YEAR": "1999"}

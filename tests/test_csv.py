@@ -9,20 +9,19 @@ import pytest
 
 from tendermill.errors import DataQualityError, MissingColumnsError
 from tendermill.plans.queries import validate_file_headers
+from tendermill.schema import CLEANED_HEADER
 from tendermill.sources import csv_records
 from tendermill.sources.archive import unpack
 from tendermill.sources.csv_files import read_csv, write_csv
 from tendermill.sources.csv_records import read_records
-from tendermill.sources.dataset import EXPORT_ARCHIVE
-from tendermill.sources.delivery import MAX_UNSPLIT_BYTES, Delivery
+from tendermill.sources.dataset import CLEANED_ARCHIVE, EXPORT_ARCHIVE
+from tendermill.sources.delivery import Delivery
 from tests.comparing import assert_same_rows
-from tests.rows import column, frame
+from tests.rows import column, frame, write_dataset
 
 HEADER = {"a": "A", "b": "B", "c": "C"}
 PIECES = ["x", "yz", "ñ", "😀", " ", ",", '"', '""', "\n", "\n\n", "\\", "#", "'", "\t", '",', ',"']
 
-whole_and_split = pytest.mark.parametrize("limit", [MAX_UNSPLIT_BYTES, 0], ids=["whole", "split"])
-
 
 @pytest.fixture
 def small_blocks(session_with):
@@ -33,6 +32,11 @@ def small_blocks(session_with):
     })
 
 
+@pytest.fixture(params=["spark", "small_blocks"], ids=["whole", "split"])
+def reader(request):
+    return request.getfixturevalue(request.param)
+
+
 def random_records(seed: int, count: int, widths=(3,), pieces=PIECES) -> list[list[str]]:
     draw = random.Random(seed)
     return [
@@ -47,18 +51,17 @@ def as_csv(records: list[list[str]], line_end: str = "\n", **dialect) -> str:
     return text.getvalue()
 
 
-def delivered(spark, folder: Path, texts: list[str], limit: int) -> Delivery:
+def delivered(spark, folder: Path, texts: list[str]) -> Delivery:
     for number, text in enumerate(texts):
         (folder / f"file [{number}].csv").write_bytes(text.encode())
-    return Delivery.read(spark, [str(folder)], HEADER, max_unsplit_bytes=limit)
+    return Delivery.read(spark, [str(folder)], HEADER)
 
 
-@whole_and_split
-def test_records_of_any_width_come_back_field_for_field(small_blocks, tmp_path, limit):
+def test_records_of_any_width_come_back_field_for_field(reader, tmp_path):
     records = random_records(seed=1, count=600, widths=(3, 3, 3, 1, 2, 4))
     lines = [["A", "B", "C"], *records]
     texts = [as_csv(lines), "\ufeff" + as_csv(lines, quoting=csv.QUOTE_ALL).removesuffix("\n")]
-    found = delivered(small_blocks, tmp_path, texts, limit).records.select("fields")
+    found = delivered(reader, tmp_path, texts).records.select("fields")
     assert_same_rows(found, [(record,) for record in records * 2])
 
 
@@ -66,51 +69,74 @@ def test_odd_widths_survive_the_readers_buffer_boundaries(spark, tmp_path):
     records = [[field * 60 for field in record] for record in random_records(2, 6000, (2, 4))]
     text = as_csv([["A", "B", "C"], *records])
     assert len(text) > 3 * 2**20
-    found = delivered(spark, tmp_path, [text], MAX_UNSPLIT_BYTES).records.select("fields")
+    found = delivered(spark, tmp_path, [text]).records.select("fields")
     assert_same_rows(found, [(record,) for record in records])
 
 
-def test_a_split_file_keeps_its_record_numbers_across_blocks(small_blocks, tmp_path):
+def test_records_that_span_many_blocks_stay_whole(small_blocks, tmp_path):
     spanning_blocks = ["x", "line without quotes\n" * 150, "y"]
     records = [*random_records(3, 100), spanning_blocks, *[["x", "y", "z"]] * 300, spanning_blocks]
-    (tmp_path / "large.csv").write_bytes(as_csv(records).encode())
-    found = read_records(small_blocks, [str(tmp_path)]).select("record_no", "record_text")
-    assert_same_rows(found, [(n, as_csv([record])[:-1]) for n, record in enumerate(records)])
+    (tmp_path / "large.csv").write_bytes(as_csv([spanning_blocks, *records]).encode())
+    found = read_records(small_blocks, [str(tmp_path)])
+    assert column(found.headers, "header") == [as_csv([spanning_blocks])[:-1]]
+    assert column(found.records, "record_text") == sorted(as_csv([row])[:-1] for row in records)
 
 
 def test_files_that_share_a_task_do_not_share_their_quoting_state(small_blocks, tmp_path):
     for name in "abc":
-        (tmp_path / f"{name}.csv").write_text(f'{name}\n"open\n{name}')
-    found = read_records(small_blocks, [str(tmp_path)]).select("record_no", "record_text")
-    assert_same_rows(found, [row for n in "abc" for row in [(0, n), (1, f'"open\n{n}')]])
-
-
-def test_large_and_small_files_are_each_read_once(spark, tmp_path):
-    texts = ["A,B,C\n1,2,3\n", "C,B,A\n" + "6,5,4\n" * 50]
-    assert column(delivered(spark, tmp_path, texts, limit=100).rows(), "a") == ["1"] + ["4"] * 50
+        (tmp_path / f"{name}.csv").write_text(f'{name}\n"open\n{name}\n')
+    found = read_records(small_blocks, [str(tmp_path)])
+    assert column(found.headers, "header") == list("abc")
+    assert column(found.records, "record_text") == [f'"open\n{name}\n' for name in "abc"]
+
+
+def test_large_and_small_files_are_each_read_once_even_if_the_block_size_changes(
+    small_blocks, tmp_path
+):
+    texts = ["A,B,C\n1,2,3\n", "C,B,A\n" + '6,"5\n5",4\n' * 500]
+    delivery = delivered(small_blocks, tmp_path, texts)
+    small_blocks.conf.set("spark.sql.files.maxPartitionBytes", "333")
+    assert column(delivery.rows(), "a") == ["1"] + ["4"] * 500
+
+
+def test_any_mix_of_line_ends_gives_the_rows_of_pythons_csv_module(reader, tmp_path):
+    draw = random.Random(5)
+    quoted = random_records(5, 400, pieces=[*PIECES, "\r", "\r\n", "\0", "\uffff"])
+    ends = ["\n", "\r", "\r\n", "\n\r\n"]
+    mixed = [as_csv([row], draw.choice(ends), quoting=csv.QUOTE_ALL) for row in quoted]
+    texts = [
+        "A,B,C\r\n1,2,3\n4,5,6\n7,8,9\r\n",
+        "A,B,C\r1,2,3\r4,5,6\r",
+        'A,B,C\r\n1,"x\r\ny",3\r\n',
+        "A,B,C\n1,2,3\r\n4,5,6\n",
+        'A,B,C,"ODD\nHEADER"\n1,2,3',
+        "A,B,C\n" + "".join(mixed),
+    ]
+    parsed = (list(csv.reader(io.StringIO(text, newline="")))[1:] for text in texts)
+    expected = [(row,) for rows in parsed for row in rows if row]
+    assert_same_rows(delivered(reader, tmp_path, texts).records.select("fields"), expected)
 
 
-@whole_and_split
-def test_windows_line_ends_blank_lines_and_stray_quotes(spark, tmp_path, limit):
+def test_windows_line_ends_blank_lines_and_stray_quotes(reader, tmp_path):
     text = 'A,B,C\r\n1,12" pipe,x\r\n\r\n2,"p,q","y"\r\n3,4\r\n'
-    rows = delivered(spark, tmp_path, [text], limit).rows().select(*HEADER)
+    rows = delivered(reader, tmp_path, [text]).rows().select(*HEADER)
     assert_same_rows(rows, [("1", '12" pipe', "x"), ("2", "p,q", "y"), ("3", "4", None)])
 
 
 def test_a_header_may_hold_a_line_break(spark, tmp_path):
-    delivery = delivered(spark, tmp_path, ['A,"LONG\nNAME",B,C\n1,2,3,4\n'], MAX_UNSPLIT_BYTES)
+    delivery = delivered(spark, tmp_path, ['A,"LONG\nNAME",B,C\n1,2,3,4\n'])
     assert delivery.extra_names() == ["LONG\nNAME"]
     assert_same_rows(delivery.rows().select(*HEADER), [("1", "3", "4")])
 
 
 def test_an_empty_first_line_is_the_header(spark, tmp_path):
-    delivery = delivered(spark, tmp_path, ["\nA,B,C\n1,2,3\n"], MAX_UNSPLIT_BYTES)
+    delivery = delivered(spark, tmp_path, ["\nA,B,C\n1,2,3\n"])
     assert column(delivery.rows(), "refusal_reason") == ["Missing required columns"] * 2
 
 
 def test_refusals_name_their_reason(spark, tmp_path):
     texts = ["A,B,C,A\n1,NA,3,9\n1,2,3,4,\n", "A,b\n7,8\n"]
-    delivery = delivered(spark, tmp_path, texts, MAX_UNSPLIT_BYTES)
+    delivery = delivered(spark, tmp_path, texts)
     assert column(delivery.refused_files(), "missing_columns") == ["B, C"]
     assert_same_rows(
         delivery.rows().select("a", "b", "refusal_reason"),
@@ -118,11 +144,11 @@ def test_refusals_name_their_reason(spark, tmp_path):
     )
 
 
-def test_a_quote_that_is_never_closed_cannot_swallow_a_file(small_blocks, tmp_path, monkeypatch):
+def test_a_quote_that_is_never_closed_cannot_swallow_a_file(reader, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_records, "MAX_RECORD_BYTES", 2000)
     (tmp_path / "broken.csv").write_text('A,B,C\n1,"oops,3\n' + "4,5,6\n" * 1000)
     with pytest.raises(DataQualityError, match="never closed in .*broken.csv"):
-        read_records(small_blocks, [str(tmp_path)])
+        read_records(reader, [str(tmp_path)])
 
 
 def test_written_files_round_trip(spark, tmp_path):
@@ -151,3 +177,12 @@ def test_strict_header_validation_names_the_absent_columns(spark, awkward_dir):
     absent = "missing required columns: CODIGO_PROCESO, .*URL"
     with pytest.raises(MissingColumnsError, match=absent):
         validate_file_headers(spark, awkward_dir, strict=True)
+
+
+def test_strict_header_validation_covers_both_layers(spark, tmp_path):
+    def lacking(absent: str) -> list[tuple]:
+        return [(1, 0, ",".join(name for name in CLEANED_HEADER.values() if name != absent))]
+
+    archives = {EXPORT_ARCHIVE: lacking("URL"), CLEANED_ARCHIVE: lacking("QUARTER")}
+    with pytest.raises(MissingColumnsError, match="columns: URL, QUARTER"):
+        validate_file_headers(spark, write_dataset(tmp_path, archives), strict=True)

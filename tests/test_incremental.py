@@ -7,12 +7,14 @@ from tendermill.operators.star import Star
 from tendermill.plans import incremental, maintenance, queries
 from tendermill.plans.incremental import UNUSABLE_UPDATES, MergeReport
 from tendermill.plans.load_staging import load_staging
-from tendermill.plans.refresh_star import UNLOADABLE_ROWS, StarReport
+from tendermill.plans.refresh_star import UNLOADABLE_ROWS, StarReport, refresh_star
 from tendermill.schema import FACT, MODALITIES, STAGING, STATUSES, UNITS
 from tendermill.sources.dataset import FEED
+from tendermill.sources.files import Location
 from tendermill.sources.warehouse import Warehouse
 from tests.comparing import assert_matches_sql, assert_same_rows, sql_rows
 from tests.rows import column, fact_row, fill, frame, staging_row, update_row, write_csv_file
+from tests.stopping import stopped_after
 
 DIMENSIONS = {
     UNITS: [(1, 7, "Hospital Norte")],
@@ -123,20 +125,13 @@ def test_a_merge_rewrites_only_the_years_that_lose_rows(warehouse):
     assert column(warehouse[FACT], "process_code") == ["P1", "P2", "P3", "P4", "P5", "P9"]
 
 
-def test_the_daily_load_is_completed_by_a_rerun_and_then_changes_nothing(
-    spark, warehouse, monkeypatch
-):
+def test_the_daily_load_is_completed_by_a_rerun_and_then_changes_nothing(spark, warehouse):
     fill(warehouse, DIMENSIONS | {FACT: [fact_row(1), fact_row(2)], STAGING: staged("P1", "P8")})
     feed = frame(spark, FEED, [
         update_row(1, codigo_proceso="P1", estado_proceso="Cerrado"),
         update_row(2, codigo_proceso="P3", unidad_compra="Clínica"),
     ])
-
-    def stop(*_):
-        raise KeyboardInterrupt
-
-    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
-        patched.setattr(incremental, "merge_fact", stop)
+    with stopped_after(3):
         incremental.apply_changes(warehouse, feed)
     for _ in range(2):
         incremental.apply_changes(warehouse, feed)
@@ -146,6 +141,36 @@ def test_the_daily_load_is_completed_by_a_rerun_and_then_changes_nothing(
     assert_same_rows(warehouse[UNITS], DIMENSIONS[UNITS])
 
 
+def test_a_late_change_never_overwrites_a_newer_one(spark, warehouse):
+    newest_without_unit = update_row(1, day=20, estado_proceso="Anulado", codigo_unidad_compra="")
+    newer = update_row(2, day=9, estado_proceso="Cerrado")
+    for update in (newest_without_unit, newer, update_row(3, day=1)):
+        incremental.apply_changes(warehouse, frame(spark, FEED, [update]))
+    assert column(warehouse[STAGING], "estado_proceso") == ["Anulado"]
+    assert column(Star(warehouse).flattened(), "status_name") == ["Cerrado"]
+    assert column(warehouse[UNLOADABLE_ROWS], "refusal_reason") == ["Null unit code"]
+
+
+def test_one_changed_code_rewrites_one_staging_file(spark, warehouse):
+    rows = frame(spark, STAGING, staged(*"ABCDEFGH"))
+    warehouse.replace({STAGING: rows.coalesce(1).repartition(4)})
+    before = set(warehouse[STAGING].inputFiles())
+    incremental.upsert_staging(warehouse, frame(spark, FEED, [update_row(1, codigo_proceso="C")]))
+    assert (len(before), len(before & set(warehouse[STAGING].inputFiles()))) == (4, 3)
+    assert column(warehouse[STAGING], "codigo_proceso") == list("ABCDEFGH")
+
+
+def test_restoring_the_grain_keeps_the_row_that_was_appended(warehouse, tmp_path):
+    for status, others in [("Abierto", 0), ("Cerrado", 300)]:
+        rows = [staging_row(codigo_proceso="A", estado_proceso=status)]
+        rows += staged(*map(str, range(others)))
+        load_staging(warehouse, write_csv_file(tmp_path / f"{status}.csv", rows), append=True)
+    refresh_star(warehouse)
+    maintenance.restore_grain(warehouse)
+    repaired = Star(warehouse).flattened().where("process_code = 'A'")
+    assert column(repaired, "status_name") == ["Cerrado"]
+
+
 def test_restoring_the_grain_keeps_the_last_fact_and_then_rewrites_nothing(warehouse):
     repeats = [fact_row(number, process_code="A", pub_year=2020 + number) for number in (1, 2, 3)]
     fill(warehouse, {FACT: [*repeats, fact_row(4)]})
@@ -159,9 +184,9 @@ def test_restoring_the_grain_keeps_the_last_fact_and_then_rewrites_nothing(wareh
 def test_compacting_keeps_the_rows_and_lists_what_it_has_superseded(warehouse):
     fill(warehouse, DIMENSIONS | {FACT: [fact_row(1)], STAGING: staged("A", "B")})
     incremental.merge_fact(warehouse)
-    rows, table = warehouse[FACT].collect(), warehouse.table(FACT)
-    loads = sorted(f"{table.path}/{load}" for load in table.current().loads)
-    assert len(loads) == 2 and maintenance.compact(warehouse, FACT) == loads
+    rows, files = warehouse[FACT].collect(), warehouse.table(FACT).files()
+    (superseded,) = maintenance.compact(Warehouse(warehouse.spark, warehouse.location), FACT)
+    assert len(files) == 2 and Location(warehouse.spark, superseded).data_files() == files
     assert len(warehouse[FACT].inputFiles()) == 1
     assert_same_rows(warehouse[FACT], rows)
 

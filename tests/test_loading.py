@@ -1,6 +1,9 @@
 """Setting the warehouse up and loading staging, in Parquet and through JDBC."""
 
+import logging
+
 import pytest
+from pyspark.sql import functions as F
 
 from tendermill.errors import (
     DataQualityError,
@@ -9,6 +12,7 @@ from tendermill.errors import (
     TendermillError,
     WarehouseNotReadyError,
 )
+from tendermill.plans import queries
 from tendermill.plans.create_warehouse import create_warehouse
 from tendermill.plans.load_database import (
     create_staging_table,
@@ -17,9 +21,9 @@ from tendermill.plans.load_database import (
     verify_database,
 )
 from tendermill.plans.load_staging import REFUSED_FILES, REFUSED_RECORDS, LoadReport, load_staging
+from tendermill.plans.refresh_star import refresh_star
 from tendermill.schema import CLEANED_HEADER, FACT, STAGING
 from tendermill.sources.jdbc import URL_VARIABLE, Database
-from tendermill.sources.sql_catalog import register
 from tendermill.sources.tables import Table
 from tendermill.sources.warehouse import Warehouse
 from tests.comparing import assert_same_rows
@@ -51,29 +55,38 @@ def test_constraints_stay_on_record_after_a_load(loaded):
     assert loaded[STAGING].schema["moneda"].metadata == {"max_length": 50}
 
 
+def test_a_trial_setup_starts_from_the_given_tables(spark, awkward_dir, tmp_path, caplog):
+    with caplog.at_level(logging.INFO):
+        queries.create_warehouse(spark, awkward_dir)
+    rows = spark.read.parquet(f"{awkward_dir}/{FACT}.parquet").count()
+    assert rows and f"'{FACT}': {rows}" in caplog.text
+    with pytest.raises(FileNotFoundError):
+        queries.create_warehouse(spark, str(tmp_path / "absent"))
+
+
 def test_registered_tables_answer_sql(spark, warehouse):
-    register(warehouse, "compras")
+    create_warehouse(warehouse, "compras")
     assert spark.table(f"compras.{FACT}").count() == 0
     fill(warehouse, {FACT: [fact_row(1), fact_row(2, pub_year=None)]})
-    register(warehouse, "compras")
     assert column(spark.sql(f"SELECT pub_year FROM compras.{FACT}"), "pub_year") == [2025, None]
 
 
-def test_registered_tables_show_appended_rows_but_no_replaced_ones(spark, loaded, tmp_path):
+def test_every_later_run_keeps_registered_tables_current(spark, loaded, tmp_path):
+    loaded.register("cargas")
     source = write_csv_file(tmp_path / "cleaned.csv", [NEW])
-    for append in (False, True):
-        load_staging(loaded, source, append)
-    register(loaded, "cargas")
-    registered = spark.table(f"cargas.{STAGING}")
-    assert column(registered, "codigo_proceso") == ["new", "new"]
-    assert len(set(column(registered, "load"))) == 2
+    for expected in (["new"], ["new", "new"]):
+        later = Warehouse(spark, loaded.location)
+        load_staging(later, source, append=len(expected) > 1)
+        refresh_star(later)
+        assert column(spark.table(f"cargas.{STAGING}"), "codigo_proceso") == expected
+        assert column(spark.table(f"cargas.{FACT}"), "process_code") == expected
 
 
 def test_registering_never_drops_a_managed_table(spark, warehouse):
     spark.sql("CREATE DATABASE ajena")
     spark.range(2).write.saveAsTable(f"ajena.{STAGING}")
     with pytest.raises(TendermillError, match="not an external table"):
-        register(warehouse, "ajena")
+        warehouse.register("ajena")
     assert spark.table(f"ajena.{STAGING}").count() == 2
 
 
@@ -95,6 +108,14 @@ def test_faulty_files_and_records_are_quarantined(loaded, tmp_path):
     assert reasons == ["Missing required columns", "Text too long: moneda"]
 
 
+def test_quarantines_outlive_an_append_and_name_their_run(spark, loaded, tmp_path):
+    faulty = write_csv_file(tmp_path / "faulty.csv", [NEW, OVERLONG])
+    sound = write_csv_file(tmp_path / "sound.csv", [NEW])
+    for run, source in [("may", faulty), ("june", sound), ("july", faulty)]:
+        load_staging(Warehouse(spark, loaded.location, run), source, append=run != "may")
+    assert column(loaded[REFUSED_RECORDS], "run_id") == ["july", "may"]
+
+
 @pytest.mark.parametrize("append", [False, True])
 @pytest.mark.parametrize(
     ("rows", "error"),
@@ -129,7 +150,7 @@ def test_absent_tables_and_columns_are_named_with_the_remedy(spark, warehouse, t
 
 
 def test_rows_that_do_not_arrive_fail_the_load(loaded, tmp_path, monkeypatch):
-    monkeypatch.setattr(Table, "appended", lambda table, draft: table.current())
+    monkeypatch.setattr(Table, "appended", lambda table, draft: draft)
     with pytest.raises(ReconciliationError, match="expected 2 rows but found 1"):
         load_staging(loaded, write_csv_file(tmp_path / "cleaned.csv", [NEW]), append=True)
 
@@ -169,6 +190,13 @@ def test_rows_inserted_twice_restart_a_replacing_load_and_fail_an_append(
         load_database(staging, database, "target", quarantine, append=True)
 
 
+def test_the_read_back_is_balanced_even_within_one_month(spark, database):
+    staging = frame(spark, STAGING, [staging_row(monto_estimado=n * n) for n in range(80)])
+    database.write(staging, "target", append=True)
+    shares = verify_database(staging, database, "target").groupBy(F.input_file_name()).count()
+    assert column(shares, "count") == [9, *[10] * 6, 11]
+
+
 def test_empty_text_that_arrives_as_null_fails_the_verification(spark, database):
     staging = frame(spark, STAGING, [NEW, staging_row(modalidad="")])
     database.write(staging.replace("", None), "target", append=True)

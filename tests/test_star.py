@@ -1,15 +1,20 @@
 """Building the star: the full refresh, its guards, and resuming it after a stop."""
 
+from pathlib import Path
+
 import pytest
 
 from tendermill.errors import DataQualityError, ReconciliationError, UnmappedMemberError
+from tendermill.operators.cleaning import Rules
 from tendermill.operators.constraints import constraint_violations, require_constraints
 from tendermill.operators.dimensions import build_members, require_mapped, unmapped_members
-from tendermill.operators.star import DIMENSION_KEYS
+from tendermill.operators.star import DIMENSION_KEYS, Star
 from tendermill.plans import queries
 from tendermill.plans.check_warehouse import QUALITY
-from tendermill.plans.full_refresh import CLEANED, OVERLONG, REJECTED, FullRefresh
-from tendermill.plans.lineage import DERIVATIONS, record_lineage
+from tendermill.plans.clean_export import Export
+from tendermill.plans.full_refresh import CLEANED, OVERLONG, REJECTED, FullRefresh, account_for_rows
+from tendermill.plans.lineage import LINEAGE_FILES, derivations, record_lineage
+from tendermill.plans.load_staging import load_staging
 from tendermill.plans.refresh_star import UNLOADABLE_ROWS, StarReport, guarded_facts, refresh_star
 from tendermill.reports.star_checks import orphans
 from tendermill.schema import FACT, MODALITIES, STAGING, STATUSES, TABLE_SCHEMAS, UNITS
@@ -17,6 +22,7 @@ from tendermill.sources.dataset import EXPORT, Dataset
 from tendermill.sources.warehouse import Warehouse
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.rows import column, fact_row, fill, frame, raw_row, staging_row, write_csv_file
+from tests.stopping import stopped_after
 
 RAW_ROWS = [
     raw_row(),
@@ -137,19 +143,64 @@ def test_a_stopped_run_resumes_without_repeating_a_stage(spark, warehouse):
     FullRefresh(warehouse, raw).run(stop_after="dimensions")
     warehouse.table(FACT).draft(frame(spark, FACT, [fact_row(1, process_code="half-written")]))
     assert column(warehouse[UNITS], "unit_name") == ["Old"]
-    (cleaned_before_the_stop,) = warehouse.table(CLEANED).unused_folders()
+    (draft,) = warehouse.table(CLEANED).unused_folders()
+    cleaned_before_the_stop = sorted(file.name for file in Path(draft).glob("kept=true/part-*"))
 
     restarted = Warehouse(spark, warehouse.location, warehouse.run_id)
     counts = FullRefresh(restarted, raw).run()
 
     expected = {CLEANED: 4, REJECTED: 1, OVERLONG: 1, STAGING: 3, UNLOADABLE_ROWS: 1, FACT: 2}
     assert {name: counts[name] for name in expected} == expected
-    assert all(cleaned_before_the_stop in path for path in restarted[CLEANED].inputFiles())
+    assert restarted.table(CLEANED).files() == cleaned_before_the_stop
     assert "half-written" not in column(restarted[FACT], "process_code")
     assert tuple(orphans(restarted).first()) == (0, 0, 0)
     assert restarted[QUALITY].first().row_difference == 1
 
 
+def test_a_run_stopped_while_switching_credits_no_fact_to_another_unit(spark, warehouse):
+    fill(warehouse, {UNITS: [(1, 7, "Hospital Norte")], FACT: [fact_row(1, process_code="7")]})
+    rows = [raw_row(codigo_proceso=code, codigo_unidad_compra=code) for code in "37"]
+    with stopped_after(25):
+        FullRefresh(warehouse, frame(spark, EXPORT, rows)).run()
+
+    restarted = Warehouse(spark, warehouse.location, warehouse.run_id)
+    for _ in range(2):
+        facts = Star(restarted).flattened().select("process_code", "unit_code")
+        assert_same_rows(facts, [("3", 3), ("7", 7)])
+        FullRefresh(restarted, frame(spark, EXPORT, rows)).run(stop_after="publish")
+
+
+def test_the_fact_has_as_many_files_as_its_size_needs(spark, warehouse):
+    rows = [staging_row(codigo_proceso=str(n), pub_year=2020 + n % 3) for n in range(90)]
+    warehouse.replace({STAGING: frame(spark, STAGING, rows).repartition(6)})
+    refresh_star(warehouse)
+    assert len(warehouse.table(FACT).files()) == 3
+
+
+def test_every_record_of_a_csv_export_is_accounted_for_and_traced(spark, warehouse, tmp_path):
+    source = write_csv_file(tmp_path / "export.csv", RAW_ROWS)
+    with open(source, "a") as file:
+        file.write("x," * 30 + "\n")
+    FullRefresh(warehouse, Export.open(spark, source), Rules(5000)).run(stop_after="publish")
+    assert_same_rows(account_for_rows(warehouse), [
+        ("malformed in the file", "Surplus fields", 1),
+        ("rejected by cleaning", "Negative amount", 1),
+        ("refused by staging", "Text too long: moneda", 1),
+        ("refused by the fact", "Null unit code", 1),
+        ("loaded", None, 2),
+    ])
+
+    catalog = {row[:2]: row for row in record_lineage(warehouse).collect()}
+    assert set(catalog) == set(derivations())
+    assert catalog["measures", "dop_mean"].source_columns == "monto_estimado, moneda"
+    assert catalog[FACT, "modality_key"].source_columns == "modalidad, tipo_excepcion"
+    amount = catalog[FACT, "estimated_amount"]
+    assert (amount.table_rows, amount.filled_rows, amount.source_files) == (2, 2, 1)
+    assert amount.run_id == warehouse.run_id and "up to 5,000, round to cents" in amount.rules
+    unit_code = catalog[STAGING, "codigo_unidad_compra"]
+    assert (unit_code.table_rows, unit_code.filled_rows) == (3, 2)
+
+
 def test_a_run_cannot_be_finished_with_another_export(spark, warehouse):
     FullRefresh(warehouse, frame(spark, EXPORT, RAW_ROWS)).run(stop_after="clean")
     with pytest.raises(ReconciliationError):
@@ -159,19 +210,25 @@ def test_a_run_cannot_be_finished_with_another_export(spark, warehouse):
 
 def test_lineage_covers_every_warehouse_column():
     columns = {(table, name) for table, schema in TABLE_SCHEMAS.items() for name in schema.names}
-    assert columns <= set(DERIVATIONS)
+    assert columns <= set(derivations())
 
 
-def test_lineage_traces_measures_back_to_the_export(warehouse, tmp_path):
-    fill(warehouse, {FACT: [fact_row(1), fact_row(2, amount=None)]})
-    export = write_csv_file(tmp_path / "export.csv", RAW_ROWS)
-    catalog = {row[:2]: row for row in record_lineage(warehouse, export).collect()}
-    assert set(catalog) == set(DERIVATIONS)
-    assert catalog["measures", "dop_mean"].source_columns == "monto_estimado, moneda"
-    assert catalog[FACT, "modality_key"].source_columns == "modalidad, tipo_excepcion"
-    amount = catalog[FACT, "estimated_amount"]
-    assert (amount.table_rows, amount.filled_rows, amount.source_files) == (2, 1, 1)
-    assert amount.run_id == warehouse.run_id and "round to cents" in amount.rules
+def test_lineage_names_the_files_and_rules_of_the_loads_behind_each_table(warehouse, tmp_path):
+    def load(name: str, append: bool) -> None:
+        load_staging(warehouse, write_csv_file(tmp_path / name, [staging_row()]), append)
+
+    load("may.csv", append=False)
+    refresh_star(warehouse)
+    load("june.csv", append=False)
+    load("july.csv", append=True)
+
+    currency = record_lineage(warehouse).where("column_name = 'currency'").first()
+    assert currency.jobs == "load_staging, refresh_star" and "trim" not in currency.rules
+    sources = warehouse[LINEAGE_FILES].where("role = 'source' AND table_name NOT LIKE 'dim%'")
+    assert_same_rows(
+        sources.selectExpr("table_name", "substring_index(file, '/', -1)"),
+        [(FACT, "may.csv"), (STAGING, "june.csv"), (STAGING, "july.csv")],
+    )
 
 
 def test_lineage_identifies_tables_that_no_run_published_by_their_files(spark, awkward_dir):

@@ -1,7 +1,7 @@
 """Streaming jobs give the same result however they are stopped, restarted and batched."""
 
 import os
-import shutil
+import time
 from decimal import Decimal
 from pathlib import Path
 
@@ -14,14 +14,12 @@ from tendermill.plans.load_staging import REFUSED_RECORDS
 from tendermill.schema import FACT, STAGING, UNITS
 from tendermill.sources.dataset import FEED, Dataset
 from tendermill.sources.warehouse import Warehouse
-from tendermill.streaming import versions
 from tendermill.streaming.arriving_files import ArrivingFiles
 from tendermill.streaming.clean_updates import CleanUpdates
 from tendermill.streaming.job import StreamJob
 from tendermill.streaming.live_star import LiveStar
 from tendermill.streaming.monitors import DailyActivity, DeliveryQuality, UnmappedMembers
 from tendermill.streaming.status_totals import StatusTotals
-from tendermill.streaming.versions import ProcessVersions
 from tests.comparing import assert_matches_sql, assert_same_rows, duck_over
 from tests.rows import (
     arrow_table,
@@ -33,6 +31,7 @@ from tests.rows import (
     without,
     write_csv_file,
 )
+from tests.stopping import stopped_after
 
 JOBS = {
     "stream_clean_updates": CleanUpdates,
@@ -50,9 +49,11 @@ def inbox(tmp_path) -> Path:
     return tmp_path / "inbox"
 
 
-def deliver(inbox: Path, *updates: dict) -> str:
-    number = len(list(inbox.iterdir()))
-    pq.write_table(arrow_table(FEED, list(updates)), inbox / f"{number}.parquet")
+def deliver(inbox: Path, *updates: dict, days_old: int = 0) -> str:
+    number, arriving = len(list(inbox.iterdir())), inbox / "_arriving"
+    pq.write_table(arrow_table(FEED, list(updates)), arriving)
+    os.utime(arriving, (time.time() - days_old * 86_400,) * 2)
+    arriving.rename(inbox / f"{number}.parquet")
     return str(inbox)
 
 
@@ -65,10 +66,9 @@ def forget_last_commit(job: StreamJob) -> None:
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_a_restart_in_mid_batch_neither_loses_nor_doubles(
-    spark, awkward_dir, tmp_path, inbox, monkeypatch, name
+def test_a_restart_in_mid_batch_and_a_month_old_file_neither_lose_nor_double(
+    spark, awkward_dir, tmp_path, inbox, name
 ):
-    monkeypatch.setattr(versions, "BATCHES_PER_COMPACTION", 2)
     feed = pq.read_table(f"{awkward_dir}/{FEED}.parquet").to_pylist()
 
     def new_job() -> StreamJob:
@@ -78,7 +78,7 @@ def test_a_restart_in_mid_batch_neither_loses_nor_doubles(
     deliver(inbox, *feed[:200])
     new_job().catch_up(deliver(inbox, *feed[200:500]), files_per_batch=1)
     forget_last_commit(new_job())
-    result = new_job().catch_up(deliver(inbox, *feed[500:]))
+    result = new_job().catch_up(deliver(inbox, *feed[500:], days_old=30))
 
     statement = equivalent_sql()[name]
     columns = duck_over(awkward_dir).sql(statement).columns
@@ -114,15 +114,10 @@ def test_the_live_star_does_not_take_over_other_facts(warehouse, inbox):
         LiveStar(warehouse).catch_up(str(inbox))
 
 
-def test_totals_survive_a_stop_between_their_two_writes(warehouse, inbox, monkeypatch):
+def test_totals_survive_a_stop_while_they_are_published(warehouse, inbox):
     StatusTotals(warehouse).catch_up(deliver(inbox, update_row(1)))
     deliver(inbox, update_row(2, day=2, estado_proceso="Cerrado", monto_estimado="9"))
-
-    def stop(*_):
-        raise OSError("storage is unreachable")
-
-    with monkeypatch.context() as patched, pytest.raises(Exception, match="unreachable"):
-        patched.setattr(ProcessVersions, "upsert", stop)
+    with stopped_after(1):
         StatusTotals(warehouse).catch_up(str(inbox))
 
     deliver(inbox, update_row(3, day=3, estado_proceso="Anulado", monto_estimado="4"))
@@ -130,15 +125,17 @@ def test_totals_survive_a_stop_between_their_two_writes(warehouse, inbox, monkey
     assert_same_rows(totals, [("Anulado", "DOP", 1, Decimal("4.00"))])
 
 
-def test_a_running_job_keeps_its_table_current(warehouse, inbox):
-    job = DailyActivity(warehouse)
-    query = job.start(str(inbox), interval="100 milliseconds")
+@pytest.mark.parametrize(
+    ("job", "table", "figure"),
+    [(DailyActivity, DailyActivity.name, "updates"), (LiveStar, FACT, "fact_id")],
+)
+def test_a_running_job_keeps_its_table_current(warehouse, inbox, job, table, figure):
+    query = job(warehouse).start(str(inbox), interval="100 milliseconds")
     try:
         for count in (1, 2):
-            pq.write_table(arrow_table(FEED, [update_row(count)]), inbox / "_arriving")
-            shutil.move(inbox / "_arriving", inbox / f"{count}.parquet")
+            deliver(inbox, update_row(count))
             query.processAllAvailable()
-            assert column(job.result(), "updates") == [count]
+            assert column(warehouse[table], figure) == [count]
     finally:
         query.stop()
 

@@ -3,6 +3,7 @@
 from contextlib import ExitStack
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -10,11 +11,15 @@ from pyspark.sql import functions as F
 from tendermill.errors import TendermillError, WarehouseNotReadyError
 from tendermill.plans.maintenance import compact
 from tendermill.session import defaults, run_together
+from tendermill.sources import switching
+from tendermill.sources.dataset import Dataset
 from tendermill.sources.files import Location
 from tendermill.sources.scratch import fallback_folder, materialize, short_lived_scratch
-from tendermill.sources.tables import OWN_VERSIONS_KEPT, PlainParquet, Table
+from tendermill.sources.tables import PlainParquet, Table
+from tendermill.sources.warehouse import Batch, Warehouse
 from tests.comparing import assert_same_rows
 from tests.rows import column
+from tests.stopping import stopped_after
 
 
 @pytest.fixture
@@ -29,7 +34,7 @@ def test_a_table_does_not_exist_until_it_is_published(spark, table):
         table.read()
     table.publish(draft, run_id="first")
     assert column(table.read(), "id") == [0, 1, 2]
-    assert (table.current().rows, table.current().notes) == (3, {"run_id": "first"})
+    assert (draft.rows, table.description()["run_id"]) == (3, "first")
 
 
 def test_a_failed_write_leaves_the_old_rows(spark, table):
@@ -46,56 +51,88 @@ def test_a_table_can_be_replaced_from_itself(spark, table):
     assert column(table.read(), "id") == [0, 2, 4]
 
 
-def test_a_repeated_batch_is_added_once(spark, table):
-    for label, start in [("first", 0), ("second", 10), ("second", 10)]:
-        table.append_once(spark.range(start, start + 2), label)
-    assert column(table.read(), "id") == [0, 1, 10, 11]
+def append(table: Table, rows) -> None:
+    table.publish(table.appended(table.draft(rows)))
 
 
-def test_an_append_that_another_writer_has_overtaken_is_refused(spark, table):
+def test_any_parquet_reader_finds_just_the_current_rows(spark, tmp_path):
+    path = str(tmp_path / "numbers")
+    for size in (5, 2):
+        Table(spark, path).replace(spark.range(size))
+    append(Table(spark, path), spark.range(7, 8))
+    Table(spark, path).draft(spark.range(100))
+    assert column(spark.read.parquet(path), "id") == [0, 1, 7]
+    assert sorted(pq.read_table(path)["id"].to_pylist()) == [0, 1, 7]
+
+
+def test_an_overtaken_append_loses_nothing_and_an_overtaken_rewrite_is_refused(spark, table):
     table.replace(spark.range(1))
     slower = table.appended(table.draft(spark.range(1, 2)))
-    Table(spark, table.path).append_once(spark.range(2, 3), "faster")
+    append(Table(spark, table.path), spark.range(2, 3))
+    table.publish(slower)
+    assert column(table.read(), "id") == [0, 1, 2]
+
+    slower = table.rewritten(table.files(), lambda rows: rows.where("id > 0"))
+    Table(spark, table.path).replace(spark.range(5, 6))
     with pytest.raises(TendermillError, match="Another job has changed"):
         table.publish(slower)
-    assert column(table.read(), "id") == [0, 2]
+    assert column(table.read(), "id") == [5]
 
 
-def test_a_batch_is_still_known_after_compaction(spark, warehouse):
-    table = warehouse.table("log")
-    table.append_once(spark.range(1), "batch-1")
+def test_a_batch_is_known_once_published_and_still_after_compaction(spark, warehouse):
+    warehouse.publish(warehouse.draft({"log": spark.range(1)}), batch=Batch("feed", 1))
     compact(warehouse, "log")
-    table.append_once(spark.range(1), "batch-1")
-    assert column(table.read(), "id") == [0]
+    batches = Batch("feed", 1), Batch("feed", 2), Batch("other", 1)
+    assert [warehouse.holds("log", batch) for batch in batches] == [True, False, False]
 
 
 def test_the_origin_of_a_working_copy_is_never_changed(spark, tmp_path):
     origin = PlainParquet(spark, str(tmp_path / "origin"))
     spark.range(2).write.parquet(origin.path)
     copy = Table(spark, str(tmp_path / "copy"), origin=origin)
-    copy.append_once(spark.range(5, 6), "added")
+    append(copy, spark.range(5, 6))
     assert column(copy.read(), "id") == [0, 1, 5]
     assert spark.read.parquet(origin.path).count() == 2
+    with pytest.raises(FileExistsError):
+        Table(spark, origin.path).replace(spark.range(1))
 
 
-def test_a_run_removes_only_versions_that_it_wrote_itself(spark, table):
-    table.replace(spark.range(1))
-    (earlier_run,) = table.current().loads
-    later = Table(spark, table.path)
-    for _ in range(OWN_VERSIONS_KEPT + 3):
+def test_a_run_removes_only_files_that_it_wrote_itself(spark, tmp_path):
+    Table(spark, str(tmp_path / "numbers")).replace(spark.range(70, 71))
+    later = Table(spark, str(tmp_path / "numbers"))
+    for _ in range(3):
         later.replace(spark.range(1))
-    assert f"{table.path}/{earlier_run}" in later.unused_folders()
-    assert len(later.unused_folders()) == OWN_VERSIONS_KEPT
+    (of_the_earlier_run,) = later.unused_folders()
+    assert column(spark.read.parquet(of_the_earlier_run), "id") == [70]
 
 
-def test_appended_rows_outlive_the_versions_that_added_them(spark, table):
-    batches = range(OWN_VERSIONS_KEPT + 7)
-    for number in reversed(batches):
-        table.append_once(spark.range(number, number + 1), f"batch-{number}")
-    assert column(table.read(), "id") == list(batches)
+def test_appends_leave_nothing_behind(spark, table):
+    for number in range(3):
+        append(table, spark.range(number, number + 1))
+    assert column(table.read(), "id") == [0, 1, 2]
     assert table.unused_folders() == []
 
 
+@pytest.mark.parametrize("moves", [0, 1, 3, 4, 6, 7])
+def test_a_stop_at_any_move_never_shows_old_beside_new_and_is_completed(
+    spark, warehouse, monkeypatch, moves
+):
+    def generation(number: int) -> dict:
+        return {name: spark.range(number, number + 1, numPartitions=1) for name in ("one", "two")}
+
+    warehouse.replace(generation(1))
+    with stopped_after(moves):
+        warehouse.replace(generation(2))
+    files = Path(warehouse.location).glob("*/part-*")
+    assert len({pq.read_table(file)["id"][0].as_py() for file in files}) <= 1
+
+    monkeypatch.setattr(switching, "PATIENCE_SECONDS", 0)
+    with pytest.raises(WarehouseNotReadyError, match="stopped while switching"):
+        Dataset(spark, warehouse.location)["one"].count()
+    reopened = Warehouse(spark, warehouse.location)
+    assert [column(reopened[name], "id") for name in ("one", "two")] == [[2], [2]]
+
+
 @pytest.mark.parametrize("kept_below", [0, 4, 6])
 def test_one_write_parts_the_kept_rows_from_the_others(spark, tmp_path, kept_below):
     table = Table(spark, str(tmp_path / "a [table]"), partition_column="half")
@@ -104,7 +141,7 @@ def test_one_write_parts_the_kept_rows_from_the_others(spark, tmp_path, kept_bel
     draft, others = table.draft_apart(rows, "aside")
     expected = [(number, number // 3 or None) for number in range(6)]
     assert draft.rows == kept_below
-    assert_same_rows(table.read(draft), expected[:kept_below])
+    assert_same_rows(table.preview(draft), expected[:kept_below])
     assert_same_rows(others, expected[kept_below:])
 
 
