@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from tendermill.reports import star_checks
 from tendermill.schema import FACT
 from tendermill.session import run_together
+from tendermill.sources.scratch import materialize
 from tendermill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -20,11 +21,11 @@ FLAG_SHARES = "report_flag_shares"
 def quality_reports(warehouse: Warehouse) -> dict[str, DataFrame]:
     """The quality summary, the currency distribution and the flag shares, by table name."""
     warehouse.require_ready()
-    fact = warehouse[FACT]
+    tallies = materialize(star_checks.tally(warehouse[FACT])).frame
     return run_together(warehouse.spark, {
-        QUALITY: partial(star_checks.quality_summary, warehouse),
-        CURRENCIES: partial(star_checks.distribution_by_currency, fact),
-        FLAG_SHARES: partial(star_checks.flag_shares, fact),
+        QUALITY: partial(star_checks.quality_summary, warehouse, tallies),
+        CURRENCIES: partial(star_checks.distribution_by_currency, tallies),
+        FLAG_SHARES: partial(star_checks.flag_shares, tallies),
     })
 
 

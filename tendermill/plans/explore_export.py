@@ -5,8 +5,10 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tendermill.operators.cleaning import STANDARD_RULES, Rules, clean
+from tendermill.errors import DataQualityError
+from tendermill.operators.cleaning import STANDARD_RULES, Rules, kept, type_export
 from tendermill.plans.clean_export import read_cleaned, read_export
 from tendermill.reports import cleaned_kpis, cleaning_audit, profiling, reconciliation
 from tendermill.session import run_together
@@ -17,7 +19,7 @@ from tendermill.sources.tables import Table
 log = logging.getLogger(__name__)
 
 # The widest columns, which no section on the cleaned data reads.
-_UNREPORTED = ("caratula", "url", "unidad_compra")
+_UNREPORTED = ("caratula", "url", "unidad_compra", "rounded_amount")
 
 
 def explore_export(
@@ -27,11 +29,13 @@ def explore_export(
     sample_path: str | None = None,
     cleaned_path: str | None = None,
     rules: Rules = STANDARD_RULES,
+    strict: bool = False,
 ) -> dict[str, DataFrame]:
     """Save every section of the report as a table under ``output_path``, and return them by name.
 
     The sample is explored if the full export is absent. If the export has been cleaned into
-    ``cleaned_path`` before, that folder is compared with a fresh cleaning.
+    ``cleaned_path`` before, that folder is compared with a fresh cleaning. With ``strict`` the job
+    fails, once the report is saved, if an integrity check or that comparison does.
     """
     candidates = [path for path in (export_path, sample_path) if path]
     source = next((path for path in candidates if Location(spark, path).exists()), None)
@@ -52,24 +56,33 @@ def explore_export(
         table.replace(sections[name](), source=source)
         return table.read()
 
-    return run_together(spark, {name: partial(deliver, name) for name in sections})
+    report = run_together(spark, {name: partial(deliver, name) for name in sections})
+    if strict:
+        cleaning_audit.require_passed(report["integrity_checks"])
+        if "saved_comparison" in report and not report["saved_comparison"].first().sides_equal:
+            raise DataQualityError(f"{cleaned_path} differs from a fresh cleaning of {source}")
+    return report
 
 
 def _sections(raw: DataFrame, rules: Rules) -> dict[str, Callable[[], DataFrame]]:
-    cleaned = materialize(clean(raw, rules).drop(*_UNREPORTED)).frame
+    """All rows are typed once. Only the profiles of the text as written read the export again."""
+    written = F.struct("codigo_proceso", "monto_estimado", "moneda")
+    typed = materialize(type_export(raw.withColumn("written", written), rules).drop(*_UNREPORTED))
+    cleaned = kept(typed.frame)
+    judged = typed.frame.selectExpr("written.*", "monto_estimado AS amount", "removal_reason")
     return {
-        "executive_kpis": lambda: cleaned_kpis.executive_kpis(cleaned, raw.count()),
+        "executive_kpis": partial(cleaned_kpis.executive_kpis, cleaned, typed.rows),
         "column_profile": partial(profiling.profile_columns, raw),
-        "amount_statistics": partial(cleaning_audit.describe_amounts, raw, rules),
+        "amount_statistics": partial(cleaning_audit.describe_amounts, judged),
         "currency_summary": partial(cleaned_kpis.summarize_currencies, cleaned),
         "shape": partial(profiling.shape, raw),
         "preview": partial(profiling.preview, raw),
         "date_range": partial(profiling.date_range, raw, rules),
         "currency_counts": partial(profiling.count_values, raw, "moneda"),
         "top_modalities": partial(profiling.top_values, raw, "modalidad"),
-        "amount_quality": partial(cleaning_audit.amount_quality, raw, rules),
-        "removal_reasons": partial(cleaning_audit.count_removal_reasons, raw, rules),
-        "rejected_sample": partial(cleaning_audit.first_rejected, raw, rules),
+        "amount_quality": partial(cleaning_audit.amount_quality, judged, rules),
+        "removal_reasons": partial(cleaning_audit.count_removal_reasons, judged),
+        "rejected_sample": partial(cleaning_audit.first_rejected, judged),
         "integrity_checks": partial(cleaning_audit.integrity_checks, cleaned, rules),
         "procurement_profile": partial(cleaned_kpis.profile_procurement, cleaned),
         "modality_concentration": partial(cleaned_kpis.leading_modalities, cleaned),

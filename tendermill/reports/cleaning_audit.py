@@ -1,23 +1,21 @@
-"""What cleaning does to an export, and whether the cleaned data is sound."""
+"""What cleaning does to an export, and whether the cleaned data is sound.
 
-from collections.abc import Sequence
+Reports on amounts take ``judged`` rows, as ``judge_amounts`` gives them, so that a job which makes
+several of them parses the amounts once.
+"""
+
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tendermill.errors import DataQualityError
 from tendermill.functions import notation
 from tendermill.functions.amounts import DOP, limit_label, percentage
 from tendermill.functions.text import null_if_empty, trimmed
-from tendermill.operators.cleaning import (
-    STANDARD_RULES,
-    Rules,
-    judge_amounts,
-    rejected_rows,
-    trim_text,
-)
+from tendermill.operators.cleaning import STANDARD_RULES, Rules, judge_amounts, trim_text
 from tendermill.operators.quantiles import exact_median, exact_quantiles
 from tendermill.operators.ranking import first_per_key, most_frequent_first, top
 from tendermill.operators.reshape import metric_rows, named, one_row_each, side_by_side
@@ -28,18 +26,19 @@ TRIAL_LIMITS = tuple(10**power for power in range(8, 13))
 _REMOVAL_REASONS = 3
 
 
-def count_removal_reasons(raw: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
+def count_removal_reasons(judged: DataFrame) -> DataFrame:
     """Removed rows per reason, ranked, each beside the ``total_removed``."""
-    counts = rejected_rows(raw, rules).groupBy("removal_reason").agg(F.count("*").alias("records"))
+    rejected = judged.dropna(subset="removal_reason")
+    counts = rejected.groupBy("removal_reason").agg(F.count("*").alias("records"))
     reasons = top(counts, most_frequent_first("records", "removal_reason"), _REMOVAL_REASONS)
     total_removed = F.sum("records").over(Window.partitionBy()).alias("total_removed")
     return reasons.select("removal_reason", "records", total_removed, "position")
 
 
-def first_rejected(raw: DataFrame, rules: Rules = STANDARD_RULES, size: int = 20) -> DataFrame:
+def first_rejected(judged: DataFrame, size: int = 20) -> DataFrame:
     """The first rejected rows by code, amount and currency as written."""
     shown = ["codigo_proceso", "monto_estimado", "moneda"]
-    rejected = rejected_rows(raw.select(*shown), rules)
+    rejected = judged.dropna(subset="removal_reason")
     first = top(rejected, [F.asc_nulls_last(name) for name in shown], size)
     return first.select("position", *shown, "removal_reason")
 
@@ -57,10 +56,10 @@ def list_unexpected_flags(raw: DataFrame, size: int = 10) -> DataFrame:
     return first.select("flag_column", "flag_value", "position", "records")
 
 
-def amount_quality(raw: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
+def amount_quality(judged: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Null, negative, extreme and zero amounts, and the percentage of rows that cleaning keeps."""
     amount = F.col("amount")
-    counts = judge_amounts(raw, rules).agg(*named(
+    counts = judged.agg(*named(
         raw_rows=F.count("*"),
         null_amounts=F.count_if(amount.isNull()),
         negative_amounts=F.count_if(amount < 0),
@@ -89,27 +88,32 @@ def integrity_checks(cleaned: DataFrame, rules: Rules = STANDARD_RULES) -> DataF
     return checks.withColumn("passed", F.col("records") == 0)
 
 
-def require_integrity(cleaned: DataFrame, rules: Rules = STANDARD_RULES) -> None:
-    """Raise, naming each of :func:`integrity_checks` that is not passed."""
-    checks = integrity_checks(cleaned, rules).collect()
-    failed = [f"{check.check_name} ({check.records})" for check in checks if not check.passed]
+def require_passed(checks: DataFrame) -> None:
+    """Raise, naming each of the :func:`integrity_checks` that is not passed."""
+    failed = [f"{row.check_name} ({row.records})" for row in checks.collect() if not row.passed]
     if failed:
         raise DataQualityError("Cleaned data fails its checks: " + ", ".join(failed))
 
 
-def describe_amounts(raw: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
+def _without_overflow(statistic: Callable[[Column], Column]) -> Column:
+    """A statistic of ``amount``, from scaled-down amounts if their sum or squares overflow."""
+    amount, scale = F.col("amount"), 2.0**600
+    plain = statistic(amount)
+    return F.when(F.abs(plain) < float("inf"), plain).otherwise(statistic(amount / scale) * scale)
+
+
+def describe_amounts(judged: DataFrame) -> DataFrame:
     """Eight statistics of the finite amounts, in all currencies, before and after cleaning."""
     stays = F.col("removal_reason").isNull()
     stages = F.when(stays, F.lit(["raw", "cleaned"])).otherwise(F.lit(["raw"]))
     amounts = (
-        judge_amounts(raw, rules)
-        .where(stays | (F.abs("amount") < float("inf")))
+        judged.where(stays | (F.abs("amount") < float("inf")))
         # Adding zero turns -0.0 into 0.0.
         .select(F.explode(stages).alias("stage"), (F.col("amount") + 0.0).alias("amount"))
     )
     moments = amounts.groupBy("stage").agg(*named(
-        mean=F.avg("amount"),
-        spread=F.stddev_samp("amount"),
+        mean=_without_overflow(F.avg),
+        spread=_without_overflow(F.stddev_samp),
         low=F.min("amount"),
         high=F.max("amount"),
     ))

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tendermill.operators.cleaning import clean
+from tendermill.operators.cleaning import clean, judge_amounts
 from tendermill.operators.constraints import constraint_violations
 from tendermill.operators.dimensions import unmapped_members
 from tendermill.operators.exchange import ExchangeRates
@@ -99,12 +99,12 @@ def clean_procurement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def removal_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that cleaning removes, per reason and in total."""
-    return cleaning_audit.count_removal_reasons(_export(spark, data_dir))
+    return cleaning_audit.count_removal_reasons(judge_amounts(_export(spark, data_dir)))
 
 
 def rejected_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 20 rows that cleaning removes."""
-    return cleaning_audit.first_rejected(_export(spark, data_dir))
+    return cleaning_audit.first_rejected(judge_amounts(_export(spark, data_dir)))
 
 
 def unexpected_flag_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +114,7 @@ def unexpected_flag_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def amount_quality_and_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null, negative, extreme and zero amounts, and how much of the export survives."""
-    return cleaning_audit.amount_quality(_export(spark, data_dir))
+    return cleaning_audit.amount_quality(judge_amounts(_export(spark, data_dir)))
 
 
 def cleaned_integrity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +124,7 @@ def cleaned_integrity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_raw_vs_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The amount's distribution before and after cleaning, as numbers and as text."""
-    return cleaning_audit.describe_amounts(_export(spark, data_dir))
+    return cleaning_audit.describe_amounts(judge_amounts(_export(spark, data_dir)))
 
 
 def threshold_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,12 +202,13 @@ def duplicate_process_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def currency_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts, total and mean amount per currency."""
-    return star_checks.distribution_by_currency(_star(spark, data_dir).fact)
+    tallies = star_checks.tally(_star(spark, data_dir).fact, ["currency"])
+    return star_checks.distribution_by_currency(tallies)
 
 
 def fact_flag_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and percentage of the facts with each policy flag."""
-    return star_checks.flag_shares(_star(spark, data_dir).fact)
+    return star_checks.flag_shares(star_checks.tally(_star(spark, data_dir).fact, []))
 
 
 def yearly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,15 @@
 """Quality checks on the warehouse. They count fact rows, repeats included, and never raise.
 
-Each check reads its own few columns, so running them side by side reads the fact about once.
+All checks that add up come from one grouping of the fact. Only the distinct codes and the exact
+median need scans of their own.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tendermill.functions.amounts import CURRENCIES, dop_amount, mean, or_zero, percentage, total
+from tendermill.functions.amounts import CURRENCIES, dop_amount, or_zero, percentage, total
 from tendermill.functions.notation import date_parts
 from tendermill.operators.cleaning import in_currency
 from tendermill.operators.joins import lookup
@@ -25,39 +28,46 @@ _FLAG_PREFIXES = {
 }
 
 
-def _rows_where(condition: Column) -> Column:
-    """Like ``count_if``, but null for an empty fact, so that nothing to check is not a pass."""
-    return F.when(F.count("*") > 0, F.count_if(condition))
+def tally(fact: DataFrame, by: Sequence[str] = (*DIMENSION_KEYS, "currency")) -> DataFrame:
+    """The counts, sums and extremes that the checks need, per group of facts."""
+    amount, day = F.col("estimated_amount"), F.col("publication_date")
+    return fact.groupBy(*by).agg(*named(
+        rows=F.count("*"),
+        amounts=F.count(amount),
+        amount=F.sum(amount),
+        negative_amounts=F.count_if(amount < 0),
+        zero_amounts=F.count_if(amount == 0),
+        null_amounts=F.count_if(amount.isNull()),
+        null_dates=F.count_if(day.isNull()),
+        first_date=F.min(day),
+        last_date=F.max(day),
+        **{flag: F.count_if(flag) for flag in _FLAG_PREFIXES},
+    ))
 
 
-def row_counts(staging: DataFrame, fact: DataFrame) -> DataFrame:
-    """The rows of staging and of the fact, and the first minus the second."""
-    counts = side_by_side([
-        staging.agg(F.count("*").alias("staging_rows")),
-        fact.agg(F.count("*").alias("fact_rows")),
-    ])
-    return counts.withColumn("row_difference", F.col("staging_rows") - F.col("fact_rows"))
+def _rows(condition: Column | None = None) -> Column:
+    counted = F.col("rows") if condition is None else F.when(condition, F.col("rows"))
+    return F.coalesce(F.sum(counted), F.lit(0))
 
 
-def _key_combinations(fact: DataFrame) -> DataFrame:
-    return fact.groupBy(*DIMENSION_KEYS).count()
+def _mean_amount() -> Column:
+    return F.try_divide(F.sum("amount").cast("double"), F.sum("amounts"))
 
 
-def orphans(tables: Tables) -> DataFrame:
+def orphans(tables: Tables, tallies: DataFrame | None = None) -> DataFrame:
     """Per dimension, the facts whose key is null or has no row there."""
-    rows, counts = _key_combinations(tables[FACT]), []
+    rows, counts = tally(tables[FACT], DIMENSION_KEYS) if tallies is None else tallies, []
     for (key, table), name in zip(DIMENSION_KEYS.items(), ("units", "modalities", "statuses")):
         rows = lookup(rows, tables[table].select(key, F.lit(True).alias(name)), [key])
-        unknown = F.sum(F.when(F.col(name).isNull(), F.col("count")))
-        counts.append(F.coalesce(unknown, F.lit(0)).alias(f"orphan_{name}"))
+        counts.append(_rows(F.col(name).isNull()).alias(f"orphan_{name}"))
     return rows.agg(*counts)
 
 
-def members_in_use(fact: DataFrame) -> DataFrame:
+def members_in_use(tallies: DataFrame) -> DataFrame:
     """Distinct keys of each dimension in the fact, orphans included."""
     names = ("purchasing_units", "modalities", "process_statuses")
     counts = (F.count_distinct(key).alias(name) for key, name in zip(DIMENSION_KEYS, names))
-    return _key_combinations(fact).agg(*counts)
+    return tallies.agg(*counts)
 
 
 def code_uniqueness(fact: DataFrame) -> DataFrame:
@@ -67,62 +77,56 @@ def code_uniqueness(fact: DataFrame) -> DataFrame:
     return fact.agg(*named(unique_process_codes=codes, duplicate_process_codes=surplus))
 
 
-def value_validity(fact: DataFrame) -> DataFrame:
-    """Negative, zero and null amounts, null dates, and the range of dates."""
-    amount, day = F.col("estimated_amount"), F.col("publication_date")
-    return fact.agg(*named(
-        negative_amounts=_rows_where(amount < 0),
-        zero_amounts=_rows_where(amount == 0),
-        null_amounts=_rows_where(amount.isNull()),
-        null_dates=_rows_where(day.isNull()),
-        first_date=F.min(day),
-        last_date=F.max(day),
-    ))
+def value_validity(tallies: DataFrame) -> DataFrame:
+    """Negative, zero and null amounts, null dates, and the range of dates.
 
+    The counts are null for an empty fact, so that nothing to check is not a pass.
+    """
+    counts = ("negative_amounts", "zero_amounts", "null_amounts", "null_dates")
+    extremes = named(first_date=F.min("first_date"), last_date=F.max("last_date"))
+    return tallies.agg(*(F.sum(name).alias(name) for name in counts), *extremes)
 
-def dop_figures(fact: DataFrame) -> DataFrame:
+
+def dop_figures(fact: DataFrame, tallies: DataFrame | None = None) -> DataFrame:
     """Rows, total, mean and exact median in DOP, and the mean over the median."""
-    in_dop = in_currency(fact)
-    totals = in_dop.agg(*named(
-        dop_rows=F.count("*"),
-        dop_total=total("estimated_amount"),
-        dop_mean=mean("estimated_amount"),
-    ))
-    figures = side_by_side([totals, exact_median(in_dop, [], "estimated_amount", "dop_median")])
+    in_dop = in_currency(tally(fact, ["currency"]) if tallies is None else tallies)
+    sums = named(dop_rows=_rows(), dop_total=total("amount"), dop_mean=_mean_amount())
+    median = exact_median(in_currency(fact), [], "estimated_amount", "dop_median")
+    figures = side_by_side([in_dop.agg(*sums), median])
     return figures.withColumn("mean_to_median", F.try_divide("dop_mean", "dop_median"))
 
 
-def quality_summary(tables: Tables) -> DataFrame:
-    """All one-row checks of the warehouse, side by side."""
+def quality_summary(tables: Tables, tallies: DataFrame) -> DataFrame:
+    """All one-row checks of the warehouse, side by side, given the fact's saved tallies."""
     fact = tables[FACT]
-    return side_by_side([
-        row_counts(tables[STAGING], fact),
-        orphans(tables),
+    checks = side_by_side([
+        tables[STAGING].agg(F.count("*").alias("staging_rows")),
+        tallies.agg(_rows().alias("fact_rows")),
+        orphans(tables, tallies),
         code_uniqueness(fact),
-        value_validity(fact),
-        dop_figures(fact),
-        members_in_use(fact),
+        value_validity(tallies),
+        dop_figures(fact, tallies),
+        members_in_use(tallies),
     ])
+    difference = "staging_rows - fact_rows AS row_difference"
+    return checks.selectExpr(*checks.columns[:2], difference, *checks.columns[2:])
 
 
-def distribution_by_currency(fact: DataFrame) -> DataFrame:
+def distribution_by_currency(tallies: DataFrame) -> DataFrame:
     """Rows, total and mean per currency, ranked by rows."""
-    groups = fact.groupBy("currency").agg(*named(
-        process_count=F.count("*"),
-        total_amount=total("estimated_amount"),
-        average_amount=mean("estimated_amount"),
-    ))
-    return ranked(groups, "process_count", "currency")
+    figures = named(
+        process_count=_rows(), total_amount=total("amount"), average_amount=_mean_amount()
+    )
+    return ranked(tallies.groupBy("currency").agg(*figures), "process_count", "currency")
 
 
-def flag_shares(fact: DataFrame) -> DataFrame:
+def flag_shares(tallies: DataFrame) -> DataFrame:
     """The rows with each flag, and their percentage of all rows, null flags included."""
     figures = {}
     for flag, prefix in _FLAG_PREFIXES.items():
-        flagged = _rows_where(F.col(flag))
-        figures[f"{prefix}_processes"] = flagged
-        figures[f"{prefix}_share_pct"] = percentage(flagged, F.count("*")).cast("decimal(10,2)")
-    return fact.agg(*named(**figures))
+        figures[f"{prefix}_processes"] = F.sum(flag)
+        figures[f"{prefix}_share_pct"] = percentage(F.sum(flag), _rows()).cast("decimal(10,2)")
+    return tallies.where(F.col("rows") > 0).agg(*named(**figures))
 
 
 def contradictions(fact: DataFrame) -> DataFrame:

@@ -4,12 +4,13 @@ import math
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from decimal import Decimal
+from statistics import mean, stdev
 
 import numpy as np
 import pytest
 
 from tendermill.errors import DataQualityError
-from tendermill.operators.cleaning import clean
+from tendermill.operators.cleaning import clean, judge_amounts
 from tendermill.operators.exchange import ExchangeRates
 from tendermill.operators.star import Star
 from tendermill.plans import queries as jobs
@@ -26,6 +27,7 @@ from tendermill.reports import (
     star_checks,
     units,
 )
+from tendermill.reports.cleaning_audit import integrity_checks, require_passed
 from tendermill.schema import FACT, MODALITIES, SOURCE_COLUMNS, STAGING
 from tendermill.sources.dataset import EXPORT, RATES
 from tests.comparing import assert_same_rows, sql_rows
@@ -47,15 +49,16 @@ def test_one_in_eight_hundred_is_rounded_to_even_in_profiles_and_up_in_shares(sp
     rows = spark.range(800).selectExpr("nullif(id, 0) AS id")
     assert profiling.profile_columns(rows).first().null_pct == Decimal("0.12")
     facts = frame(spark, FACT, [fact_row(n, is_mipymes=n == 0) for n in range(800)])
-    assert star_checks.flag_shares(facts).first().mipymes_share_pct == Decimal("0.13")
+    shares = star_checks.flag_shares(star_checks.tally(facts))
+    assert shares.first().mipymes_share_pct == Decimal("0.13")
 
 
 def test_null_codes_are_duplicates_of_each_other_and_fail_the_strict_check(spark):
     rows = [raw_row(codigo_proceso=code) for code in ("A", " A", None, None, "")]
     message = r"Duplicated process codes \(2\), Null process codes \(2\)$"
     with pytest.raises(DataQualityError, match=message):
-        cleaning_audit.require_integrity(clean(frame(spark, EXPORT, rows)))
-    cleaning_audit.require_integrity(clean(frame(spark, EXPORT, rows[:1])))
+        require_passed(integrity_checks(clean(frame(spark, EXPORT, rows))))
+    require_passed(integrity_checks(clean(frame(spark, EXPORT, rows[:1]))))
 
 
 def test_integrity_checks_find_amounts_that_cleaning_should_have_removed(spark):
@@ -84,11 +87,18 @@ def test_amount_statistics_equal_numpys(spark, data_dir):
 
 
 def test_a_single_amount_has_no_standard_deviation(spark):
-    raw = frame(spark, EXPORT, [raw_row(monto_estimado="1234.5")])
+    raw = judge_amounts(frame(spark, EXPORT, [raw_row(monto_estimado="1234.5")]))
     texts = dict(cleaning_audit.describe_amounts(raw).select("metric", "raw_text").collect())
     assert (texts["Std Dev"], texts["Max"]) == ("NaN", "1,234.50")
 
 
+@pytest.mark.parametrize("values", [[1, 2, 1e160], [1.5e308, 1.7e308, 1.6e308]])
+def test_huge_amounts_have_a_finite_mean_and_deviation(spark, values):
+    raw = judge_amounts(frame(spark, EXPORT, [raw_row(monto_estimado=str(n)) for n in values]))
+    found = dict(cleaning_audit.describe_amounts(raw).select("metric", "raw_value").collect())
+    assert [found["Mean"], found["Std Dev"]] == pytest.approx([mean(values), stdev(values)])
+
+
 def test_the_mean_over_a_zero_median_is_null(spark):
     facts = frame(spark, FACT, [fact_row(n, amount) for n, amount in enumerate(["0", "0", "9"])])
     assert tuple(star_checks.dop_figures(facts).first()) == (3, Decimal(9), 3.0, 0.0, None)
@@ -231,3 +241,14 @@ def test_exploration_compares_the_saved_cleaned_files(spark, tmp_path):
     sections = explore_export(spark, export, str(tmp_path / "report"), cleaned_path=cleaned)
     assert tuple(sections["saved_comparison"].first()) == (2, 2, True)
     assert all(not section.isEmpty() for section in sections.values())
+
+
+@pytest.mark.parametrize(("code", "message"), [("A", "Duplicated process"), ("B", "differs from")])
+def test_a_strict_exploration_fails_after_saving_its_report(spark, tmp_path, code, message):
+    rows = [raw_row(codigo_proceso=name) for name in ("A", code)]
+    cleaned = str(tmp_path / "cleaned")
+    clean_export(spark, write_csv_file(tmp_path / "earlier.csv", rows[:1]), cleaned)
+    export = write_csv_file(tmp_path / "export.csv", rows)
+    with pytest.raises(DataQualityError, match=message):
+        explore_export(spark, export, str(tmp_path / "report"), cleaned_path=cleaned, strict=True)
+    assert spark.read.parquet(str(tmp_path / "report" / "integrity_checks")).count() == 5
