@@ -16,7 +16,7 @@ _LEAF_PENALTY = 3.0
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """For each tree, the ``features`` and ``thresholds`` of its levels and the ``leaves``' values."""
+    """For each tree, its levels' ``features`` and ``thresholds``, and its ``leaves``' values."""
 
     features: np.ndarray
     thresholds: np.ndarray
@@ -42,13 +42,15 @@ def fit_trees(
     feature_share: float = 0.3,
     seed: int = 0,
 ) -> BoostedTrees:
-    """Newton boosting of the log loss. Each level picks its question from a random share of features."""
+    """Newton boosting of the log loss. Each level chooses from a random share of the features."""
     random = np.random.default_rng(seed)
     cuts = [_cuts(column) for column in columns]
     bins = [np.searchsorted(own, column) for own, column in zip(cuts, columns)]
     offered = max(round(feature_share * len(columns)), 1)
     model = BoostedTrees(
-        np.zeros((trees, depth), int), np.zeros((trees, depth), columns.dtype), np.zeros((trees, 2**depth))
+        features=np.zeros((trees, depth), int),
+        thresholds=np.zeros((trees, depth), columns.dtype),
+        leaves=np.zeros((trees, 2**depth)),
     )
     logits = np.zeros(len(labels))
     for tree in range(trees):

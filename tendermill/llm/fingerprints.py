@@ -146,7 +146,9 @@ def _repeat(
 ) -> Column:
     """Apply a step while the condition holds, at most ``limit`` times."""
     turns = F.sequence(F.lit(1), F.lit(limit))
-    return F.aggregate(turns, state, lambda now, _: F.when(condition(now), step(now)).otherwise(now))
+    return F.aggregate(
+        turns, state, lambda now, _: F.when(condition(now), step(now)).otherwise(now)
+    )
 
 
 def _cell(place: Column, count: Column, digests: Column, checks: Column) -> Column:
@@ -213,6 +215,9 @@ def _peel(table: Column, width: Column) -> Column:
 
         return _let(F.array(alone(now["left"], 1), alone(now["left"], -1)), take_out)
 
+    def unfinished(now: Column) -> Column:
+        return now["moving"] & (F.size(now["left"]) > 0)
+
     nothing = F.array().cast("array<long>")
     start = state(table, nothing, nothing, F.lit(True))
-    return _repeat(start, lambda now: now["moving"] & (F.size(now["left"]) > 0), peel_once, _MAX_PEELS)
+    return _repeat(start, unfinished, peel_once, _MAX_PEELS)

@@ -73,16 +73,19 @@ class _Layout:
     def teasers(self) -> str:
         teasers = self.some(lambda: self.box(f"<h3>{self.link(6)}</h3>{self.line(20)}"), 1, 3)
         content = self.random.choice([teasers, self.links(6), self.line(40) + self.links(3)])
-        return self.box(self.caption() + content, "aside", self.random.choice(["furniture", "promotion"]))
+        hint = self.random.choice(["furniture", "promotion"])
+        return self.box(self.caption() + content, "aside", hint)
 
     def comments(self) -> str:
         def comment() -> str:
-            text = self.some(lambda: self.line(self.random.choice([12, 50]), ("p", "p", "span")), 1, 2)
+            typical = self.random.choice([12, 50])
+            text = self.some(lambda: self.line(typical, ("p", "p", "span")), 1, 2)
             body = self.box(text, hint="main") if self.maybe(0.15) else text
             return self.box(self.line(1) * signed + body, tag, hint) if boxed else text
 
         signed, boxed = self.maybe(0.6), self.maybe(0.85)
-        tag, hint = self.random.choice([("div", "discussion"), ("article", "discussion"), ("li", None)])
+        tag = self.random.choice(["div", "article", "li"])
+        hint = None if tag == "li" else "discussion"
         return self.box(self.caption() + self.some(comment, 1, 6), "section", "discussion")
 
     def footer(self) -> str:
@@ -99,7 +102,7 @@ class _Layout:
         return f"<{tag}>{' '.join(words)}</{tag}>"
 
     def main_part(self, paragraph: str) -> str:
-        kinds = {"paragraph": 24, "short": 4, "heading": 3, "list": 2, "quote": 2, "table": 1, "aside": 2}
+        kinds = dict(paragraph=24, short=4, heading=3, list=2, quote=2, table=1, aside=2)
         match self.random.choices(list(kinds), list(kinds.values()))[0]:
             case "short":
                 return self.main_block(paragraph, 2)
@@ -115,6 +118,8 @@ class _Layout:
                 return f"<table><tr>{'</tr><tr>'.join(rows)}</tr></table>"
             case "aside" if self.named == 1:
                 return self.random.choice([self.notice, self.teasers])()
+            case "aside" if self.semantic == 1:
+                return self.box(self.line(20), self.random.choice(["aside", "form", "footer"]))
         return self.main_block(paragraph, self.paragraph_words)
 
     def article(self) -> str:
@@ -132,11 +137,12 @@ class _Layout:
             body = self.some(lambda: self.box(section(), "section"), 2, 3)
         else:
             body = self.box(section(), hint="main") if self.maybe(0.3) else section()
-        extras = [self.comments, self.footer, self.menu, self.teasers] if self.named == 1 else [self.menu]
+        # Only a name can tell these from the article that they lie in.
+        extras = [self.menu] + [self.comments, self.footer, self.teasers] * (self.named == 1)
         end = self.random.choice(extras)() * self.maybe(0.25)
         if self.maybe(0.08):
             return title + body
-        return self.box(title + body + end, self.random.choice(["article", "article", "main"]), "main")
+        return self.box(title + body + end, "article" if self.maybe(0.7) else "main", "main")
 
     def page(self) -> str:
         def parts(*chances: tuple) -> str:
@@ -152,7 +158,8 @@ class _Layout:
         middle = "".join(columns)
         if self.maybe(0.08):
             middle = f"<table><tr><td>{'</td><td>'.join(columns)}</td></tr></table>"
-        top = parts((self.notice, 0.25), (self.masthead, 0.55), (self.menu, 0.7), (self.notice, 0.35))
+        top = parts((self.notice, 0.25), (self.masthead, 0.55))
+        top += parts((self.menu, 0.7), (self.notice, 0.35))
         page = top + middle + parts((self.notice, 0.2), (self.footer, 0.85))
         while self.maybe(0.35):
             page = self.box(page, hint=self.random.choice([None, None, "main", "furniture"]))

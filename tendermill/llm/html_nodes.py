@@ -28,14 +28,17 @@ HINTS = {
     "furniture": "bar bottom breadcrumb breadcrumbs copyright crumbs foot footer head header legal "
     "links masthead menu nav navbar navigation pager pagination rail side sidebar aside tags "
     "toolbar top topbar widget complementary contentinfo",
-    "promotion": "ad ads adsense advert adverts advertisement advertising alert banner consent cookie "
-    "cookies gdpr login modal more newsletter notice overlay popular popup promo recommended "
-    "related search share sharing signup social sponsor sponsored subscribe teaser trending",
-    "discussion": "comment comments discussion feedback forum replies reply respond responses thread",
+    "promotion": "ad ads adsense adslot advert alert announcement banner consent cookie cta "
+    "disclaimer gdpr login modal more newsletter notice overlay paywall popular popup promo "
+    "recommended related search share sharing signup social sponsor subscribe teaser trending "
+    "anzeige publicidad publicite werbung",
+    "discussion": "comment comments discussion feedback forum replies reply respond responses "
+    "thread comentario kommentar",
 }
 
 _ROLE_OF = {tag: role for role, tags in enumerate(ROLES.values()) for tag in tags.split()}
 _HINT_OF = {word: 1 << bit for bit, words in enumerate(HINTS.values()) for word in words.split()}
+_LONG_HINT = re.compile("|".join(word for word in _HINT_OF if len(word) > 5))
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
 _UNSEEN = set("audio button canvas datalist object select svg template video".split())
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
@@ -73,7 +76,7 @@ class Nodes(NamedTuple):
 
 
 def parse_pages(pages: Iterable[str | None]) -> Nodes:
-    """Any text is a page: unclosed elements end with their parent, and stray end tags are ignored."""
+    """Any text is a page: unclosed elements end with their parent; stray end tags do nothing."""
     texts, rows, descriptions = [], [], {"": (0, False)}
     for page in pages:
         _parse(page or "", texts, rows, descriptions)
@@ -83,7 +86,9 @@ def parse_pages(pages: Iterable[str | None]) -> Nodes:
 def _describe(attributes: str) -> tuple[int, bool]:
     """The hints in an element's attributes, and whether they hide it."""
     found = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
-    words = _WORD.findall(" ".join(found.get(name, "") for name in ("class", "id", "role")))
+    names = " ".join(found.get(name, "") for name in ("class", "id", "role"))
+    # A long hint also counts inside a compound such as "commentlist".
+    words = _WORD.findall(names) + _LONG_HINT.findall(names.lower())
     hidden = any(_HIDING.match(f"{name}={value.lower()}") for name, value in found.items())
     return sum({_HINT_OF.get(word.lower(), 0) for word in words}), hidden
 
@@ -112,7 +117,7 @@ def _parse(page: str, texts: list[str], rows: list[list[int]], descriptions: dic
         return tag
 
     stack.append(("#page", add("#page"), False))
-    parts = ["", "", "", "", *_MARKUP.split(page.removeprefix("﻿"))]
+    parts = ["", "", "", "", *_MARKUP.split(page.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}"))]
     for closing, tag, attributes, text in zip(parts[1::5], parts[2::5], parts[3::5], parts[4::5]):
         tag = (tag or "").lower()
         is_block = tag in _ROLE_OF
@@ -145,7 +150,7 @@ def _parse(page: str, texts: list[str], rows: list[list[int]], descriptions: dic
 
 
 def _decode(text: str) -> str:
-    """Decode character references. Python refuses to read very long numbers, so shorten them first."""
+    """Decode character references. Python refuses very long numbers, so those are cut first."""
     return unescape(re.sub(r"&#0*(\d{1,8})\d*", r"&#\1", text) if "&#" in text else text)
 
 
@@ -188,7 +193,7 @@ def node_features(nodes: Nodes) -> np.ndarray:
     is_main = role["article"] | hint["main"]
     wraps = (titles + below(is_main) - is_main > 0) & (chars > 0.5 * page_chars) & (blocks > 3)
     wraps &= ~hint["discussion"] | (titles > 0)
-    marks = [role["header"], role["furniture"], hint["furniture"], hint["promotion"], hint["discussion"]]
+    marks = [role["header"], role["furniture"], *(hint[name] for name in HINTS if name != "main")]
     within = [above(mark & ~wraps) > 0 for mark in marks]
     set_aside = np.any(within, axis=0)
 
@@ -199,9 +204,10 @@ def node_features(nodes: Nodes) -> np.ndarray:
     core, headed = mass == 1, np.bincount(parent, role["title"] & ~set_aside, size) > 0
 
     is_child = parent != index
-    following = np.where((end < size) & (parent[end % size] == parent) & is_child, end % size, index)
+    has_next = is_child & (end < size) & (parent[end % size] == parent)
+    following = np.where(has_next, end, index)
     previous = index.copy()
-    previous[following[following > index]] = index[following > index]
+    previous[end[has_next]] = index[has_next]
     alike = np.bincount(kind := parent * len(ROLES) + nodes.role)[kind]
     subtree = [chars, blocks, share(chars, blocks), share(chars, end - index), links, mass]
     columns = [

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tendermill.llm.steps import save
 from tendermill.operators.ranking import first_per_key
-from tendermill.operators.reshape import named
 
 FOLDS = 5
 
@@ -27,5 +26,6 @@ def training_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     judged = usable.where(~held_out(F.col("doc_id"))).groupBy("doc_id").agg(verdict)
     drawn = judged.withColumn("draw", F.xxhash64("doc_id")).orderBy("draw").limit(max_rows)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    matched = first_per_key(texts.join(F.broadcast(drawn), "doc_id"), ["draw"], [F.xxhash64("text")])
-    return save(matched.select("draw", "text", "label")).frame
+    matched = texts.join(F.broadcast(drawn), "doc_id")
+    single = first_per_key(matched, ["draw"], [F.xxhash64("text")])
+    return save(single.select("draw", F.make_valid_utf8("text").alias("text"), "label")).frame

@@ -12,12 +12,19 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tendermill.functions.union_find import least_connected
 from tendermill.llm.arrays import list_array, mix, offsets_of, ranges, row_sums
-from tendermill.llm.steps import deal_into_tiles, join_few, save, screened, tile_sides, with_components
+from tendermill.llm.steps import (
+    deal_into_tiles,
+    join_few,
+    save,
+    screened,
+    tile_sides,
+    with_components,
+)
 from tendermill.llm.superminhash import band_keys, shingle_sets, signatures
 from tendermill.llm.texts import Texts, batch_portions
 from tendermill.operators.components import connected_components
@@ -187,16 +194,16 @@ def _prefixes(sets: DataFrame, least: Fraction) -> DataFrame:
     From that shingle on, in order of frequency, enough must be ``remaining`` for the overlap
     (Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection", 2008).
     """
-    held = sets.select(*_MEMBER, "component_id", "n_shingles", F.explode("shingles").alias("shingle"))
+    held = sets.withColumn("shingle", F.explode("shingles")).drop("shingles")
     shared = save(held.groupBy("shingle").count().where("count > 1")).frame
     commonest_first = Window.partitionBy(*_MEMBER).orderBy(F.desc("count"), "shingle")
     remaining = F.row_number().over(commonest_first).cast("long")
     ranked = held.join(shared, "shingle").withColumn("remaining", remaining).drop("count")
-    return ranked.where(_similar(F.col("remaining"), F.col("n_shingles"), F.col("remaining"), least))
+    return ranked.where(_similar(*map(F.col, ("remaining", "n_shingles", "remaining")), least))
 
 
 def _meeting_points(prefixes: DataFrame) -> DataFrame:
-    """The shingles on which several components meet, with the largest of those as their ``group``."""
+    """The shingles on which several components meet, with the largest one as their ``group``."""
     sizes = named(members=F.count("*"), least_size=F.min("n_shingles"))
     parts = prefixes.groupBy("shingle", "component_id").agg(*sizes)
     points = parts.groupBy("shingle").agg(*named(

@@ -14,7 +14,9 @@ from tendermill.operators.ranking import number_rows
 from tendermill.operators.reshape import named
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = 2048, length_column: str = "length") -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame, capacity: int = 2048, length_column: str = "length"
+) -> DataFrame:
     """Every piece with its ``sequence_id``, and its ``offset`` there, from 0 without gaps.
 
     Only the histogram of the lengths is collected. The plan made from it lists its places in order
@@ -64,7 +66,7 @@ def _place(position: Column, patterns: Sequence[Pattern]) -> Column:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """From packed ``token_pieces``, each sequence's ``ids`` and its pieces' ``doc_ids`` and ``lengths``."""
+    """From packed ``token_pieces``, each sequence's ``ids``, ``doc_ids`` and ``lengths``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     return packed.groupBy("sequence_id").agg(parts.alias("parts")).select("sequence_id", *named(
         ids=F.aggregate("parts.ids", F.lit(b""), lambda joined, ids: F.concat(joined, ids)),

@@ -16,7 +16,7 @@ _FIT_STEPS = 150
 
 
 class Pattern(NamedTuple):
-    """So many ``sequences`` that each hold, for each of the ``runs``, so many pieces of a length."""
+    """So many equal ``sequences``. Each of their ``runs`` is a length and a number of pieces."""
 
     sequences: int
     runs: tuple[tuple[int, int], ...]
@@ -30,7 +30,7 @@ def plan_patterns(histogram: np.ndarray) -> list[Pattern]:
 
 
 def exact_fits(histogram: np.ndarray) -> np.ndarray:
-    """Three rows of lengths in descending order, whose columns add up to the capacity; 0 is none."""
+    """Three rows of descending lengths, whose columns add up to the capacity; 0 is no piece."""
     capacity = len(histogram) - 1
     usable = np.append(True, histogram[1:] > 0)
     fits = [np.empty((3, 0), np.int64)]

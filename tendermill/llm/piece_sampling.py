@@ -82,7 +82,7 @@ def encode_pieces(
     key_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Replace each text by the ``ids`` of a segmentation, drawn by its probability to the ``alpha``.
+    """Replace each text by the ``ids`` of a segmentation, drawn by ``probability ** alpha``.
 
     The same key, seed and text give the same ids, so repeated rows agree; take a new seed for each
     epoch. The whole text is encoded as it is, after the usual leading space, and characters without

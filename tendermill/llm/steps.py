@@ -42,7 +42,7 @@ def score_texts(text: Column, score: Callable[[Texts], np.ndarray]) -> Column:
         parts = [score(Texts.of(column[rows])) for rows in text_portions(column)]
         return pa.array(np.concatenate([np.empty(0), *parts]))
 
-    return scores(text.cast("string"))
+    return scores(F.make_valid_utf8(text.cast("string")))
 
 
 def screened(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
@@ -52,7 +52,8 @@ def screened(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
     stands for, the more rows it lets through to the exact join that must follow.
     """
     word = F.pmod(F.shiftright(F.xxhash64(column), 6), _SCREEN_WORDS)
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(column), 64).cast("int"))
+    place = F.pmod(F.xxhash64(column), 64).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
     screen = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     passes = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
     return rows.join(F.broadcast(screen), passes, "left_semi")

@@ -235,7 +235,7 @@ def _swapped_sentences(examples: DataFrame, identity_terms: Sequence[str]) -> Da
             if pairs := [pair for text in texts for pair in counterfactuals(text, identity_terms)]:
                 yield pa.record_batch(list(zip(*pairs)), ["original", "swapped"])
 
-    terms = F.lit([term for group in identity_terms for term in group.split()]).cast("array<string>")
+    terms = F.lit(" ".join(identity_terms).split()).cast("array<string>")
     words = F.split(F.lower("text"), r"[^\p{L}\p{N}]+")
     mentions = examples.where(F.size(F.array_intersect(words, terms)) > 0)
     swaps = mentions.mapInArrow(swap, "original string, swapped string")

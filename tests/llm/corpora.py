@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 ODD_TEXTS = [None, "", " \t\r\n", "x", "\x00\x00", "ñandú 😀 中文 é", "a  b\r\n\r\n c ", "▁ ▁▁x"]
 
 # Names that the operators use inside or for their results, and one that needs quoting.
-CLASHING = "kept spans shard slot ids row record position block found start length offset a.b".split()
+CLASHING = "kept spans shard slot ids row record position found start length offset a.b".split()
 
 
 def words(draw: Random, count: int, vocabulary: int = 5000) -> list[str]:

@@ -49,7 +49,8 @@ def test_a_wider_table_is_tried_only_when_many_paragraphs_differ(spark):
 
 
 def test_stored_fingerprints_alone_reveal_a_small_change(spark):
-    compared = compare_versions(versions(spark, [(lines(range(99)), lines(range(98)))]), "old", "new")
+    pair = lines(range(99)), lines(range(98))
+    compared = compare_versions(versions(spark, [pair]), "old", "new")
     stored = spark.createDataFrame(compared.select("old_fingerprint", "new_fingerprint").collect())
     peeled = fingerprints.subtract_and_peel(*map(fingerprints.parse_table, stored))
     found, digest = stored.select(peeled, F.xxhash64(F.lit(lines([98])))).first()

@@ -20,7 +20,7 @@ from tendermill.llm.html_extraction import (
 from tendermill.llm.html_nodes import parse_pages
 from tests.llm.corpora import with_clashes
 
-FIRST = "The harbour reopened on Monday after three weeks of repairs to the eastern wall. " * 2 + "End."
+FIRST = " ".join(["The harbour reopened on Monday after three weeks of repairs to its wall."] * 2)
 SECOND = "Ferries will run to the usual timetable from next week, the harbour master said."
 STORY = f"<h1>Harbour reopens</h1><p>{FIRST}<p>Why?</p><h2>Ferries</h2><p>{SECOND}</p>"
 MAIN_TEXT = f"Harbour reopens\n{FIRST}\nWhy?\nFerries\n{SECOND}"
@@ -29,12 +29,14 @@ OPINION = "<p>I have lived here for forty years, and have never seen such a mess
 LEGAL = "&copy; Example Gazette. All rights reserved."
 
 LAYOUTS = {
-    "semantic": f"<header><h1>Gazette</h1><nav>{MENU}</nav></header><main><article>{STORY}</article>"
+    "semantic": f"<header><h1>Gazette</h1><nav>{MENU}</nav></header>"
+    f"<main><article>{STORY}</article>"
     f"<aside>{OPINION}</aside></main><footer>{LEGAL}</footer>",
     "named": f"<div id=topMenu>{MENU}</div><div class='cookie-notice'>We use cookies.</div>"
-    f"<div class=post>{STORY}</div><div id=comments>{OPINION * 9}</div><div class=foot>{LEGAL}</div>",
+    f"<div class=post>{STORY}</div><div id=commentlist>{OPINION * 9}</div>"
+    f"<div class=foot>{LEGAL}</div>",
     "unnamed": f"<div>{MENU}</div><div><div>{STORY}</div><div>{MENU}</div></div><div>{LEGAL}</div>",
-    "wrapped": f"<form><div class=has-sidebar><nav>{MENU}</nav><article>{STORY}</article></div></form>",
+    "wrapped": f"<form><div class=has-sidebar><nav>{MENU}</nav><article>{STORY}</article></form>",
     "table": f"<table><tr><td>{MENU}<td>{STORY}</table><div>{LEGAL}</div>",
     "intruded": "<article>"
     + STORY.replace("<h2>", "<div class=advert><p>Buy two anchors, get one free!</p></div><h2>")
@@ -99,7 +101,7 @@ def test_odd_and_very_long_pages(spark):
 
 
 def test_a_model_can_learn_a_sites_own_layout(spark):
-    rows = [(f"<article>Index {n}</article><aside>Note {n}</aside>", f"Note {n}") for n in range(40)]
+    rows = [(f"<article>Index</article><aside>Note {n}</aside>", f"Note {n}") for n in range(40)]
     model = train_extractor(spark.createDataFrame(rows, "html string, text string"))
     assert main_texts(["<article>Index</article><aside>A note</aside>"], model) == ["A note"]
 

@@ -58,7 +58,7 @@ def test_estimates_are_unbiased_and_vary_less_than_those_of_independent_hashes()
     trials, size = 2000, 64
     unions = mix(np.arange(trials * 20, dtype=np.uint64)).reshape(trials, 20)
     offsets = np.arange(trials + 1) * 15
-    one, other = (signatures(part.ravel(), offsets, size) for part in (unions[:, :15], unions[:, 5:]))
+    one, other = (signatures(own.ravel(), offsets, size) for own in (unions[:, :15], unions[:, 5:]))
     estimates = (one == other).mean(axis=1)
     assert estimates.mean() == pytest.approx(0.5, abs=0.005)
     assert estimates.var() < 0.6 * 0.5 * 0.5 / size
@@ -66,7 +66,7 @@ def test_estimates_are_unbiased_and_vary_less_than_those_of_independent_hashes()
 
 @pytest.mark.parametrize("size", [1, 4, 5])
 def test_shingle_sets_have_the_sizes_and_overlaps_of_the_words_themselves(size):
-    texts = [*ODD_TEXTS, "A B c", "a\tb\x0bC", "É", "é", "a b a b a b a b", "y" * 99, "y" * 98 + "z"]
+    texts = [*ODD_TEXTS, "A B c", "a\tb\x0bC", "É", "é", "a b " * 4, "y" * 99, "y" * 98 + "z"]
     hashes, offsets = shingle_sets(Texts.of(pa.array(texts)), size)
     found = [own.tolist() for own in np.split(hashes, offsets[1:-1])]
     expected = [shingles(text, size) for text in texts]
@@ -79,7 +79,8 @@ def test_shingle_sets_have_the_sizes_and_overlaps_of_the_words_themselves(size):
 def test_groups_are_those_of_all_pairs_with_hot_buckets_and_odd_rows(spark, monkeypatch):
     monkeypatch.setattr(minhash_dedup, "SETS_PER_BLOCK", 16)
     draw = Random(2)
-    base, boilerplate, chain, long = prose(draw, 90), prose(draw, 60), words(draw, 200), prose(draw, 10**5)
+    base, boilerplate, long = (prose(draw, size) for size in (90, 60, 10**5))
+    chain = words(draw, 200)
     texts = [base] * 100 + [edited(draw, base, draw.randint(1, 4)) for _ in range(80)]
     texts += [f"{boilerplate} {prose(draw, size)}" for size in range(30, 0, -1) for _ in range(2)]
     texts += [" ".join(chain[start : start + 60]) for start in range(0, 140, 5)]

@@ -15,7 +15,7 @@ from tendermill.llm.packing_patterns import exact_fits, fit_counts, pack_best_fi
 from tendermill.llm.tokenizing import Vocabulary, WordwiseEncoder, token_pieces
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes
 
-PARTS = [*"  \n\t'sa1é©.中😀  　\x85\x1c", "'ll", " the", "<|endoftext|>", "<|"]
+PARTS = [*"  \n\t'sa1é©.中😀\u00a0\u2003\u3000\x85\x1c", "'ll", " the", "<|endoftext|>", "<|"]
 TEXTS = st.one_of(st.none(), st.text(), st.lists(st.sampled_from(PARTS), max_size=25).map("".join))
 
 

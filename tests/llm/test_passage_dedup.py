@@ -40,7 +40,7 @@ def brute_force(rows: list[tuple], length: int) -> list[tuple]:
 
 
 @settings(deadline=None, max_examples=150)
-@given(st.lists(st.text("ab\0", min_size=1, max_size=60), min_size=1, max_size=4), st.integers(1, 40))
+@given(st.lists(st.text("ab\0", min_size=1), min_size=1, max_size=4), st.integers(1, 40))
 def test_merging_gives_the_order_and_common_prefixes_of_sorting_everything(shards, depth):
     transforms = [transform(np.frombuffer(shard.encode(), np.uint8), depth) for shard in shards]
     contexts = [
@@ -50,7 +50,8 @@ def test_merging_gives_the_order_and_common_prefixes_of_sorting_everything(shard
     ]
     rows, common = merge(transforms, depth)
     assert [contexts[row] for row in rows] == sorted(contexts)
-    assert common.tolist() == [0, *(len(os.path.commonprefix(p)) for p in pairwise(sorted(contexts)))]
+    shared = map(os.path.commonprefix, pairwise(sorted(contexts)))
+    assert common.tolist() == [0, *map(len, shared)]
 
 
 @pytest.mark.parametrize("length", [1, 7, 23, 50])

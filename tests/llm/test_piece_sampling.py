@@ -36,7 +36,7 @@ def sample(model: PieceModel, texts: list[str], seeds, alpha: float = 0.5) -> li
 def test_draws_follow_the_probabilities_of_all_segmentations(model, library, alpha):
     def segmentations(rest: str) -> list[tuple]:
         firsts = ((library.piece_to_id(rest[:n]), rest[n:]) for n in range(1, len(rest) + 1))
-        found = [(first, *more) for first, after in firsts if first for more in segmentations(after)]
+        found = [(n, *more) for n, after in firsts if n for more in segmentations(after)]
         return found if rest else [()]
 
     every = segmentations("▁then▁at")
@@ -80,4 +80,5 @@ def test_ids_that_spell_nothing_are_skipped(spark, model, library):
 
 
 def test_every_sample_document_is_lossless(spark, sample_dir):
-    assert {row.lossless for row in queries.sampled_segmentations(spark, sample_dir).collect()} == {True}
+    rows = queries.sampled_segmentations(spark, sample_dir).collect()
+    assert {row.lossless for row in rows} == {True}

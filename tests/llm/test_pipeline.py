@@ -43,7 +43,8 @@ def test_each_stage_removes_its_own_faults_and_nothing_else(spark, tmp_path):
     expected = clean | {400: own_words + "|"}
     found = sorted(docs.select("doc_id", "text", "n_chars").collect())
     assert found == [(n, text, len(text)) for n, text in expected.items()]
-    assert {row.doc_id for row in corpus_pipeline.pack_sequences(spark, docs, folder).collect()} == left
+    packed = corpus_pipeline.pack_sequences(spark, docs, folder)
+    assert {row.doc_id for row in packed.collect()} == left
 
 
 def test_rows_without_an_id_or_text_reach_the_sequences(spark, tmp_path):
