@@ -36,10 +36,10 @@ class BoostedTrees:
 def fit_trees(
     columns: np.ndarray,
     labels: np.ndarray,
-    trees: int = 120,
-    depth: int = 5,
+    trees: int = 160,
+    depth: int = 6,
     learning_rate: float = 0.25,
-    feature_share: float = 0.3,
+    feature_share: float = 0.15,
     seed: int = 0,
 ) -> BoostedTrees:
     """Newton boosting of the log loss. Each level chooses from a random share of the features."""

@@ -20,7 +20,7 @@ from tendermill.llm.html_examples import example_pages
 from tendermill.llm.html_nodes import node_features, parse_pages
 from tendermill.llm.texts import text_portions
 
-EXAMPLE_PAGES = 700
+EXAMPLE_PAGES = 1500
 
 
 def extract_main_text(
