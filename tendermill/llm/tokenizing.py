@@ -25,6 +25,7 @@ _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S
 
 # No character up to U+027F has a greater byte in UTF-8.
 _LAST_LATIN_BYTE = 0xC9
+_LONGEST_LATIN_WORD = 256
 
 
 def token_pieces(
@@ -112,7 +113,7 @@ class WordwiseEncoder:
     Such a tokenizer always splits before a space that follows a visible character, so the words
     between those places can be encoded on their own. Words in Latin script go through tiktoken,
     which applies the same merges several times faster. The others go through the tokenizer itself,
-    since the two libraries may class newer characters differently.
+    since tiktoken may class newer characters differently, and fails on very long runs.
     """
 
     def __init__(self, vocabulary: Vocabulary):
@@ -143,6 +144,7 @@ class WordwiseEncoder:
         # Words from the middle of a text split again when they are joined; the others go alone.
         inner = (words.data[starts] == SPACE) & _ends_visibly(words.data, words.offsets[1:])
         is_latin = np.maximum.reduceat(words.data, starts) <= _LAST_LATIN_BYTE
+        is_latin &= words.lengths <= _LONGEST_LATIN_WORD
         order = np.lexsort([inner, is_latin])
         ordered, is_latin = Texts.of(words.to_arrow().take(order)), is_latin[order]
         opens_call = ~inner[order] | changes(inner[order]) | changes(is_latin)

@@ -51,6 +51,11 @@ def test_every_latin_character_is_classed_as_the_tokenizer_does(encoder, tokeniz
     assert encode(encoder, texts) == list(map(tokenize, texts))
 
 
+def test_very_long_runs_without_a_break_are_encoded_too(encoder, tokenize):
+    texts = ["ab" * 600_000, "a" + " " * 1_100_000 + "b"]
+    assert encode(encoder, texts) == list(map(tokenize, texts))
+
+
 def test_a_tokenizer_that_changes_the_text_is_refused(tokenizer_folder):
     with pytest.raises(ValueError, match="byte-level"):
         Vocabulary.load(str(tokenizer_folder / "word_bpe_49k.json"))
