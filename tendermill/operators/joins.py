@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 
+# Files can compress very well, so the rows of all but the smallest are counted too.
+BROADCAST_LIMIT_ROWS = 2_000_000
+_UNCOUNTED_BYTES = 256 * 1024
+
 # A key is hot if it holds over one in this many rows, so there are at most this many hot keys.
 MAX_HOT_KEYS = 500
 
@@ -24,6 +28,13 @@ def stored_bytes(rows: DataFrame) -> int:
     return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
 
 
+def _fits_broadcast(table: DataFrame) -> bool:
+    size = stored_bytes(table)
+    if size > BROADCAST_LIMIT_BYTES:
+        return False
+    return size <= _UNCOUNTED_BYTES or table.count() <= BROADCAST_LIMIT_ROWS
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -33,7 +44,7 @@ def lookup(
 ) -> DataFrame:
     """An inner, left, semi or anti join of rows, whose keys may be hot, with a stored table."""
     join = join_groups if null_matches else type(rows).join
-    if stored_bytes(table) <= BROADCAST_LIMIT_BYTES:
+    if _fits_broadcast(table):
         return join(rows, F.broadcast(table), list(keys), how)
     hot = _hot_key_hashes(rows, keys) if _can_salt(rows, table, keys) else []
     if not hot:

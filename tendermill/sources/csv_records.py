@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tendermill.errors import DataQualityError
 from tendermill.functions.csv_text import most_fields
 from tendermill.operators.reshape import named, one_row_each
-from tendermill.sources.scratch import materialize
+from tendermill.sources.scratch import Saved, materialize
 
 # Tasks receive this code with their closure, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -31,12 +31,17 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # A longer record has lost its closing quote, and fails the delivery before anything is loaded.
 MAX_RECORD_BYTES = 16 * 1024 * 1024
 
+# A summary keeps this much of a record. If a longer one spans blocks, they are summed up again.
+_SUMMARY_BYTES = 64 * 1024
+
 _QUOTE, _COMMA, _LINE_FEED, _RETURN = b'",\n\r'
 
 # A block under one assumption: its text before the first and after the last record end.
 _CASE = pa.struct({
     "head": pa.binary(),
+    "head_size": pa.int64(),
     "tail": pa.binary(),
+    "tail_size": pa.int64(),
     "has_end": pa.bool_(),
     "ends_inside": pa.bool_(),
     "longest": pa.int64(),
@@ -67,16 +72,24 @@ def read_records(spark: SparkSession, patterns: Sequence[str]) -> CsvRecords:
         line=F.concat("value", F.lit("\n")).cast("binary"),
     ))
     is_header, record = F.col("record_no") == 0, F.col("record_text")
-    spanning = materialize(
-        _spanning_records(lines.mapInArrow(_summarize, from_arrow_schema(_SUMMARY))),
-        widest=F.max(F.when(is_header, most_fields(record))),
-        broken=F.max(F.when(F.col("longest") > MAX_RECORD_BYTES, F.col("file"))),
-        inside=F.flatten(F.collect_list("blocks_inside")),
-    )
+
+    def find_spanning(blocks_inside: set[str] | None) -> Saved:
+        return materialize(
+            _spanning_records(_summaries(lines, blocks_inside)),
+            widest=F.max(F.when(is_header, most_fields(record))),
+            broken=F.max(F.when(F.col("longest") > MAX_RECORD_BYTES, F.col("file"))),
+            inside=F.flatten(F.collect_list("blocks_inside")),
+            cut=F.count_if(F.octet_length(record) < F.col("size")),
+        )
+
+    spanning = find_spanning(None)
     if spanning.metrics["broken"]:
         raise DataQualityError(f"A quoted field is never closed in {spanning.metrics['broken']}")
+    blocks_inside = set(spanning.metrics["inside"])
+    if spanning.metrics["cut"]:
+        spanning = find_spanning(blocks_inside)
 
-    inner = _inner_records(lines, set(spanning.metrics["inside"]))
+    inner = _inner_records(lines, blocks_inside)
     # Read in the caller's session, which the union and all later steps then belong to.
     saved = spark.read.schema(spanning.frame.schema).parquet(spanning.path)
     others = saved.where(~is_header & (record != "")).select("file", "record_text")
@@ -130,28 +143,44 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, int, Itera
 
 
 def _extend(case: dict, data: np.ndarray, ends: np.ndarray, ends_inside: bool) -> None:
-    """Take a further piece of a block into its summary. Text is cut just beyond the limit."""
-    before = case["tail"]
+    """Take a further piece of a block into its summary, keeping text up to the case's limit."""
+
+    def add_to_tail(more: np.ndarray) -> None:
+        case["tail"] += more[: case["limit"] - len(case["tail"])].tobytes()
+        case["tail_size"] += len(more)
+
     if len(ends):
+        add_to_tail(data[: ends[0]])
         if not case["has_end"]:
-            case["head"] = (before + data[: ends[0]].tobytes())[: MAX_RECORD_BYTES + 1]
-        sizes = np.diff(ends, prepend=-1 - len(before)) - 1
-        case |= {"has_end": True, "longest": max(case["longest"], sizes.max())}
-        before, data = b"", data[ends[-1] + 1 :]
-    tail = before + data[: MAX_RECORD_BYTES + 1 - len(before)].tobytes()
-    case |= {"tail": tail, "ends_inside": ends_inside}
-
-
-def _summarize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for file, block, pieces in _blocks(batches):
-        blank = {"head": b"", "tail": b"", "has_end": False, "longest": 0}
-        cases = {name: blank | {"ends_inside": name == "inside"} for name in ("outside", "inside")}
-        for data in pieces:
-            states = {case["ends_inside"] for case in cases.values()}
-            found = {state: record_ends(data, state) for state in states}
-            for case in cases.values():
-                _extend(case, data, *found[case["ends_inside"]])
-        yield pa.RecordBatch.from_pylist([{"file": file, "block": block, **cases}], _SUMMARY)
+            case |= {"has_end": True, "head": case["tail"], "head_size": case["tail_size"]}
+        longest = max(case["longest"], case["tail_size"], np.diff(ends).max(initial=1) - 1)
+        case |= {"longest": longest, "tail": b"", "tail_size": 0}
+        data = data[ends[-1] + 1 :]
+    add_to_tail(data)
+    case["ends_inside"] = ends_inside
+
+
+def _summaries(lines: DataFrame, blocks_inside: set[str] | None) -> DataFrame:
+    """Each block under both assumptions. Where the true one is known, its text is kept whole."""
+
+    def blank_case(name: str, inside: bool) -> dict:
+        is_true = blocks_inside is not None and inside == (name in blocks_inside)
+        limit = MAX_RECORD_BYTES if is_true else _SUMMARY_BYTES
+        empty = {"tail": b"", "tail_size": 0, "has_end": False, "longest": 0}
+        return empty | {"ends_inside": inside, "limit": limit}
+
+    def summarize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file, block, pieces in _blocks(batches):
+            outside, inside = cases = [blank_case(f"{file}#{block}", way) for way in (False, True)]
+            for data in pieces:
+                states = {case["ends_inside"] for case in cases}
+                found = {state: record_ends(data, state) for state in states}
+                for case in cases:
+                    _extend(case, data, *found[case["ends_inside"]])
+            summary = {"file": file, "block": block, "outside": outside, "inside": inside}
+            yield pa.RecordBatch.from_pylist([summary], _SUMMARY)
+
+    return lines.mapInArrow(summarize, from_arrow_schema(_SUMMARY))
 
 
 def _spanning_records(summaries: DataFrame) -> DataFrame:
@@ -171,17 +200,19 @@ def _spanning_records(summaries: DataFrame) -> DataFrame:
         .select("file", "block", "starts_inside", "case.*")
         .withColumn("ended", F.count_if("has_end").over(in_file))
     )
-    parts = blocks.select("file", "block", "starts_inside", "longest", one_row_each([
-        {"record_no": F.when(F.col("has_end"), F.col("ended") - 1), "part": F.col("head")},
-        {"record_no": F.col("ended"), "part": F.col("tail")},
-    ]))
-    so_far = F.sum(F.length("part")).over(Window.partitionBy("file", "record_no").orderBy("block"))
+    numbers = {"head": F.when(F.col("has_end"), F.col("ended") - 1), "tail": F.col("ended")}
+    parts = blocks.select("file", "block", "starts_inside", "longest", one_row_each(
+        {"record_no": number, "part": F.col(end), "size": F.col(f"{end}_size")}
+        for end, number in numbers.items()
+    ))
+    so_far = F.sum("size").over(Window.partitionBy("file", "record_no").orderBy("block"))
     sized = parts.dropna(subset="record_no").withColumn("size", so_far)
     fitting = F.when(F.col("size") <= MAX_RECORD_BYTES, F.struct("block", "part"))
     in_order = F.sort_array(F.collect_list(fitting))["part"].cast("array<string>")
     opened = F.when(F.col("starts_inside"), F.concat_ws("#", "file", "block"))
     return sized.groupBy("file", "record_no").agg(*named(
         record_text=F.array_join(in_order, ""),
+        size=F.max("size"),
         longest=F.max(F.greatest("longest", "size")),
         blocks_inside=F.collect_set(opened),
     ))

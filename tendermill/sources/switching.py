@@ -50,7 +50,7 @@ class Switch:
             if gone := next((file for file, _ in moves if not file.exists()), None):
                 raise TendermillError(f"Another job has changed {gone.path}; run this one again")
             written = (_pending(parent) / f"{uuid.uuid4().hex}.json").create_json(plan)
-            _make_moves(parent, plan)
+            _make_moves(parent, written, plan)
             written.remove()
         for folder in self.leftovers:
             folder.remove()
@@ -64,8 +64,9 @@ def settled(table: Location, complete: bool) -> Iterator[None]:
         while unfinished := _unfinished(table):
             written, plan = unfinished
             if complete:
-                _make_moves(table.parent, plan)
-                written.move_to(table.parent / ASIDE / "_completed" / written.name)
+                _make_moves(table.parent, written, plan)
+                if written.exists():
+                    written.move_to(table.parent / ASIDE / "_completed" / written.name)
             elif time.monotonic() < deadline:
                 time.sleep(0.2)
             else:
@@ -86,7 +87,8 @@ def _unfinished(table: Location) -> tuple[Location, dict] | None:
     return None
 
 
-def _make_moves(parent: Location, plan: dict) -> None:
+def _make_moves(parent: Location, written: Location, plan: dict) -> None:
+    """Make the moves that are left, unless another process finishes the plan meanwhile."""
     for file, target in plan["moves"]:
-        if not (parent / target).exists():
+        if not (parent / target).exists() and written.exists():
             (parent / file).move_to(parent / target)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tendermill.errors import WarehouseNotReadyError
+from tendermill.errors import TendermillError, WarehouseNotReadyError
 from tendermill.operators.reshape import stack
 from tendermill.session import defaults
 from tendermill.sources.files import Location, OwnLocation, escape_glob, fresh_folder
@@ -225,6 +225,9 @@ class Table:
         if not old and self.folder.names():
             raise FileExistsError(f"{self.path} holds something other than a table")
         folders = [Location(self.spark, path) for path in draft.folders] or [self._new_folder()]
+        arriving = [(folder, name) for folder in folders for name in folder.data_files()]
+        if draft.rows and not arriving:
+            raise TendermillError(f"Another job has changed {self.path} since this draft went in")
         description = folders[0].parent / f"{uuid.uuid4().hex}.json"
         change = {"schema": draft.schema, "number": old.get("number", 0) + 1, "change": draft.id}
         description.create_json({**notes, **change})
@@ -236,10 +239,9 @@ class Table:
         if old:
             retired = own if old["change"] == self._own_change else others
             switch.take_out(self.folder / _DESCRIPTION, retired / _DESCRIPTION)
-        for folder in folders:
-            for name in folder.data_files():
-                switch.put_in(folder / name, self.folder / name)
-                self._own_files.add(name)
+        for folder, name in arriving:
+            switch.put_in(folder / name, self.folder / name)
+            self._own_files.add(name)
         switch.put_in(description, self.folder / _DESCRIPTION)
         self._own_change = draft.id
         emptied = (self._own_drafts.pop(folder.path, None) for folder in folders)

@@ -73,7 +73,9 @@ def test_odd_widths_survive_the_readers_buffer_boundaries(spark, tmp_path):
     assert_same_rows(found, [(record,) for record in records])
 
 
-def test_records_that_span_many_blocks_stay_whole(small_blocks, tmp_path):
+@pytest.mark.parametrize("summary_bytes", [5, 5000])
+def test_records_that_span_blocks_stay_whole(small_blocks, tmp_path, monkeypatch, summary_bytes):
+    monkeypatch.setattr(csv_records, "_SUMMARY_BYTES", summary_bytes)
     spanning_blocks = ["x", "line without quotes\n" * 150, "y"]
     records = [*random_records(3, 100), spanning_blocks, *[["x", "y", "z"]] * 300, spanning_blocks]
     (tmp_path / "large.csv").write_bytes(as_csv([spanning_blocks, *records]).encode())

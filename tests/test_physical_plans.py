@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tendermill.operators.facts import fact_values, map_to_keys
+from tendermill.operators.joins import BROADCAST_LIMIT_BYTES, lookup, stored_bytes
 from tendermill.operators.measures import evaluate
 from tendermill.operators.ranking import newest_versions
 from tendermill.operators.staging import stage_export, staging_rows
@@ -15,6 +16,7 @@ from tendermill.operators.star import Star
 from tendermill.reports import queries
 from tendermill.schema import FACT, STAGING
 from tendermill.sources.dataset import EXPORT, FEED, Dataset
+from tendermill.sources.scratch import materialize
 from tests.rows import fact_row, fill
 
 
@@ -51,6 +53,13 @@ def test_large_dimensions_are_not(unbroadcast, awkward_dir):
     assert "BroadcastExchange" not in operators(Star(Dataset(unbroadcast, awkward_dir)).flattened())
 
 
+def test_many_rows_in_a_small_file_are_not_either(session_with):
+    session = session_with({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    table = materialize(session.range(3_000_000).selectExpr("hash(id) % 4 AS key")).frame
+    assert stored_bytes(table) < BROADCAST_LIMIT_BYTES
+    assert "BroadcastExchange" not in operators(lookup(table.limit(1), table, ["key"]))
+
+
 def test_a_report_on_cleaned_rows_reads_only_its_own_columns(spark, awkward_dir):
     checks = queries.cleaned_integrity_checks(spark, awkward_dir)
     assert columns_read(checks) == {"codigo_proceso", "monto_estimado"}

@@ -79,6 +79,16 @@ def test_an_overtaken_append_loses_nothing_and_an_overtaken_rewrite_is_refused(s
     assert column(table.read(), "id") == [5]
 
 
+def test_publishing_a_draft_again_never_empties_the_table(spark, table):
+    draft = table.draft(spark.range(2))
+    for _ in range(2):
+        table.publish(draft)
+    append(table, spark.range(2, 3))
+    with pytest.raises(TendermillError, match="Another job has changed"):
+        table.publish(draft)
+    assert column(table.read(), "id") == [0, 1, 2]
+
+
 def test_a_batch_is_known_once_published_and_still_after_compaction(spark, warehouse):
     warehouse.publish(warehouse.draft({"log": spark.range(1)}), batch=Batch("feed", 1))
     compact(warehouse, "log")
