@@ -28,6 +28,10 @@ class UnmappedMemberError(DataQualityError):
         super().__init__("Rows cannot be mapped to the dimensions: " + ", ".join(findings))
 
 
+class StoppedOnRequest(TendermillError):
+    """A job broke off where it was told to, to rehearse a failure."""
+
+
 class ReconciliationError(TendermillError):
     """The rows that were written do not add up to the rows that were expected."""
 

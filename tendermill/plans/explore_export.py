@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tendermill.errors import DataQualityError
-from tendermill.operators.cleaning import STANDARD_RULES, Rules, kept, type_export
+from tendermill.functions.text import trimmed
+from tendermill.operators.cleaning import STANDARD_RULES, Rules, judge_amounts, kept, type_export
+from tendermill.operators.joins import lookup
 from tendermill.plans.clean_export import read_cleaned, read_export
 from tendermill.reports import cleaned_kpis, cleaning_audit, profiling, reconciliation
 from tendermill.session import run_together
@@ -21,6 +23,9 @@ log = logging.getLogger(__name__)
 # The widest columns, which no section on the cleaned data reads.
 _UNREPORTED = ("caratula", "url", "unidad_compra", "rounded_amount")
 
+# The sections that a strict run saves before it decides whether to go on.
+_GATE = ("integrity_checks", "amount_quality", "saved_comparison")
+
 
 def explore_export(
     spark: SparkSession,
@@ -34,8 +39,8 @@ def explore_export(
     """Save every section of the report as a table under ``output_path``, and return them by name.
 
     The sample is explored if the full export is absent. If the export has been cleaned into
-    ``cleaned_path`` before, that folder is compared with a fresh cleaning. With ``strict`` the job
-    fails, once the report is saved, if an integrity check or that comparison does.
+    ``cleaned_path`` before, that folder is compared with a fresh cleaning. With ``strict`` the
+    checks are saved first, and if one fails the job stops, leaving any earlier KPIs as they are.
     """
     candidates = [path for path in (export_path, sample_path) if path]
     source = next((path for path in candidates if Location(spark, path).exists()), None)
@@ -56,12 +61,48 @@ def explore_export(
         table.replace(sections[name](), source=source)
         return table.read()
 
-    report = run_together(spark, {name: partial(deliver, name) for name in sections})
+    gate = [name for name in sections if strict and name in _GATE]
+    report = run_together(spark, {name: partial(deliver, name) for name in gate})
     if strict:
         cleaning_audit.require_passed(report["integrity_checks"])
         if "saved_comparison" in report and not report["saved_comparison"].first().sides_equal:
             raise DataQualityError(f"{cleaned_path} differs from a fresh cleaning of {source}")
-    return report
+    others = {name: partial(deliver, name) for name in sections if name not in gate}
+    return run_together(spark, others) | report
+
+
+def attempt_exploration(spark: SparkSession, export_path: str, output_path: str) -> dict:
+    """Run the strict job, and sum up from what it saved its checks and, if it passed, its KPIs."""
+
+    def saved(section: str) -> DataFrame:
+        return Table(spark, f"{output_path}/{section}").read()
+
+    kpis = {}
+    try:
+        explore_export(spark, export_path, output_path, strict=True)
+        kpis = dict(saved("executive_kpis").collect())
+    except DataQualityError as error:
+        log.warning("No KPIs were published for %s: %s", export_path, error)
+    findings = dict(saved("integrity_checks").select("check_name", "records").collect())
+    return {
+        "cleaned_rows": saved("amount_quality").first().cleaned_rows,
+        "duplicate_codes": findings["Duplicated process codes"],
+        "null_codes": findings["Null process codes"],
+        "failed_checks": ", ".join(sorted(name for name in findings if findings[name])),
+        "published": bool(kpis),
+        "dop_rows": int(kpis["DOP records"]) if kpis else None,
+        "dop_total": kpis.get("Total DOP estimated amount"),
+        "dop_median": kpis.get("Median DOP estimated amount"),
+    }
+
+
+def screen_codes(raw: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
+    """The export without the kept rows whose process code is null or that of another kept row."""
+    judged = judge_amounts(raw, rules).withColumn("code", trimmed("codigo_proceso"))
+    shared = materialize(kept(judged).groupBy("code").count().where("count > 1")).frame
+    has_own_code = F.col("code").isNotNull() & F.col("count").isNull()
+    marked = lookup(judged, shared, ["code"])
+    return marked.where(has_own_code | F.col("removal_reason").isNotNull()).select(*raw.columns)
 
 
 def _sections(raw: DataFrame, rules: Rules) -> dict[str, Callable[[], DataFrame]]:

@@ -49,8 +49,7 @@ def compact(warehouse: Warehouse, name: str) -> list[str]:
     Run it while no other job is writing the table. A stopped stream can be resumed afterwards.
     """
     table = warehouse.table(name)
-    rows, layout = table.read(), filter(None, [table.partition_column])
-    draft = table.draft(rows.hint("rebalance", *layout))
-    reconcile(name, rows.count(), draft.rows)
+    draft = table.draft(table.well_sized())
+    reconcile(name, table.read().count(), draft.rows)
     warehouse.publish({name: draft}, Load("compact", incremental=True))
     return table.unused_folders()

@@ -6,25 +6,28 @@ changes, and the function returns what the job wrote.
 
 import logging
 import os
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tendermill.errors import StoppedOnRequest
 from tendermill.functions.amounts import dop_amount, total
 from tendermill.operators import cleaning, staging
 from tendermill.operators.dimensions import build_members, dimension_tables
-from tendermill.operators.reshape import named, stack
+from tendermill.operators.reshape import constant_rows, named, stack
 from tendermill.operators.star import DIMENSION_KEYS, Star
 from tendermill.plans import create_warehouse as setup
 from tendermill.plans import incremental, load_database, maintenance
 from tendermill.plans import refresh_star as modelling
 from tendermill.plans.check_warehouse import QUALITY, check_warehouse
 from tendermill.plans.clean_export import clean_export, read_cleaned, write_sample
-from tendermill.plans.explore_export import explore_export
+from tendermill.plans.explore_export import attempt_exploration, explore_export, screen_codes
 from tendermill.plans.full_refresh import CLEANED, REJECTED, FullRefresh, account_for_rows
 from tendermill.plans.lineage import record_lineage
 from tendermill.plans.load_staging import REFUSED_FILES, REFUSED_RECORDS, load_staging
 from tendermill.reports import calendar, dashboard, reconciliation, sketches, status_history
+from tendermill.reports.sql_client import volume_by_members
 from tendermill.schema import (
     CLEANED_HEADER,
     FACT,
@@ -39,7 +42,7 @@ from tendermill.schema import (
 from tendermill.sources import csv_files, delivery, jdbc
 from tendermill.sources.archive import check_archive, file_id_of, unpack
 from tendermill.sources.dataset import CLEANED_ARCHIVE, EXPORT, EXPORT_ARCHIVE, FEED, Dataset
-from tendermill.sources.scratch import scratch_path, short_lived_scratch
+from tendermill.sources.scratch import materialize, scratch_path, short_lived_scratch
 from tendermill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -136,6 +139,42 @@ def source_exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return sections["executive_kpis"]
 
 
+def integrity_gated_exploration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explore the export strictly, as delivered and again without its null and shared codes."""
+    screened, report = f"{scratch_path(spark, 'screened')}.parquet", scratch_path(spark, "report")
+    screen_codes(Dataset(spark, data_dir)[EXPORT]).write.parquet(screened)
+    attempts = [
+        {"attempt": name} | attempt_exploration(spark, path, report)
+        for name, path in {"delivered": _export_path(data_dir), "screened": screened}.items()
+    ]
+    schema = """
+        attempt string, cleaned_rows bigint, duplicate_codes bigint, null_codes bigint,
+        failed_checks string, published boolean,
+        dop_rows bigint, dop_total double, dop_median double
+    """
+    return constant_rows(spark, attempts, schema)
+
+
+def publish_star_for_sql(
+    spark: SparkSession, data_dir: str, database: str | None = None
+) -> DataFrame:
+    """An SQL client's report before a star refresh, after it broke off, and after its rerun."""
+    warehouse = _working_copy(spark, data_dir)
+    database = database or f"tendermill_{warehouse.run_id}"
+    warehouse.register(database, f"{warehouse.location}/_catalog")
+
+    def report(moment: str) -> DataFrame:
+        rows = volume_by_members(spark, database)
+        return materialize(rows.select(F.lit(moment).alias("moment"), "*")).frame
+
+    before = report("before")
+    with suppress(StoppedOnRequest):
+        modelling.refresh_star(warehouse, stop_before_fact=True)
+    stopped = report("stopped")
+    modelling.refresh_star(Warehouse(spark, warehouse.location))
+    return stack([before, stopped, report("after")])
+
+
 def create_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop a copy of the five tables, recreate them in a new database, and list their columns."""
     return setup.create_warehouse(_working_copy(spark, data_dir))

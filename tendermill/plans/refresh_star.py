@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tendermill.errors import reconcile
+from tendermill.errors import StoppedOnRequest, reconcile
 from tendermill.operators.constraints import require_constraints
 from tendermill.operators.dimensions import build_members, dimension_tables
 from tendermill.operators.facts import FACT_VALUES, guard_mappings, map_to_keys, with_fact_ids
@@ -53,12 +53,16 @@ def guarded_facts(
 
 
 def refresh_star(
-    warehouse: Warehouse, strict: bool = False, collation: str | None = None
+    warehouse: Warehouse,
+    strict: bool = False,
+    collation: str | None = None,
+    stop_before_fact: bool = False,
 ) -> StarReport:
     """Replace the star. The old one stays in use until all four new tables are written.
 
     Rows without a process code or unit code are quarantined. With ``strict`` they stop the job
     instead, as does overlong text. A ``collation`` merges members that it holds equal.
+    ``stop_before_fact`` rehearses a failure: the job writes the dimensions and then breaks off.
     """
     warehouse.require_ready([STAGING])
     staging = warehouse.table(STAGING).read()
@@ -66,6 +70,9 @@ def refresh_star(
     facts, expected_rows = guarded_facts(staging, dimensions, strict, collation)
     if strict:
         require_constraints(warehouse, [STAGING])
+    if stop_before_fact:
+        warehouse.draft(dimensions)
+        raise StoppedOnRequest("The refresh stopped with the dimensions written, but not the fact")
 
     drafts = warehouse.draft(dimensions | {FACT: facts})
     reconcile(FACT, expected_rows, drafts[FACT].rows)

@@ -125,6 +125,10 @@ class Table:
             return self.origin.read()
         raise WarehouseNotReadyError(f"There is no table at {self.path}")
 
+    def well_sized(self) -> DataFrame:
+        """The current rows, spread so that writing them gives as many files as their size needs."""
+        return self.read().hint("rebalance", *filter(None, [self.partition_column]))
+
     def files(self) -> list[str]:
         """The data files, by their paths within the table's folder."""
         return self.folder.data_files()

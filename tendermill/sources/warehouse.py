@@ -135,6 +135,8 @@ class Warehouse:
     def register(self, database: str, database_folder: str | None = None) -> None:
         """Show the five tables in a catalog database, and let every later job keep them current."""
         self.require_ready()
+        in_origin = [name for name in TABLE_SCHEMAS if not self.table(name).description()]
+        self.replace({name: self.table(name).well_sized() for name in in_origin})
         entry = {"database": database, "folder": database_folder}
         register_tables(list(map(self.table, TABLE_SCHEMAS)), **entry)
         if entry not in self._registrations():

@@ -244,7 +244,7 @@ def test_exploration_compares_the_saved_cleaned_files(spark, tmp_path):
 
 
 @pytest.mark.parametrize(("code", "message"), [("A", "Duplicated process"), ("B", "differs from")])
-def test_a_strict_exploration_fails_after_saving_its_report(spark, tmp_path, code, message):
+def test_a_strict_exploration_saves_its_checks_but_no_kpis(spark, tmp_path, code, message):
     rows = [raw_row(codigo_proceso=name) for name in ("A", code)]
     cleaned = str(tmp_path / "cleaned")
     clean_export(spark, write_csv_file(tmp_path / "earlier.csv", rows[:1]), cleaned)
@@ -252,3 +252,4 @@ def test_a_strict_exploration_fails_after_saving_its_report(spark, tmp_path, cod
     with pytest.raises(DataQualityError, match=message):
         explore_export(spark, export, str(tmp_path / "report"), cleaned_path=cleaned, strict=True)
     assert spark.read.parquet(str(tmp_path / "report" / "integrity_checks")).count() == 5
+    assert not (tmp_path / "report" / "executive_kpis").exists()
