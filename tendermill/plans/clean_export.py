@@ -3,9 +3,7 @@
 import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import reduce
 from itertools import combinations
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +26,9 @@ log = logging.getLogger(__name__)
 
 FLAG_VALUES_SHOWN = 10
 
+# Up to so many unexpected spellings of a flag are noted during the write. More cost a second parse.
+_SPELLINGS_NOTED = 200
+
 SAMPLE_ROWS = 1000
 SAMPLE_SEED = 2015
 
@@ -75,12 +76,10 @@ def clean_export(
     write_csv(cleaned, output_path, header)
 
     counts = observation.get
-    wanted = counts["with_odd_flags"] or (quarantine_path and counts["kept"] < counts["rows"])
-    faulty = _faulty_records(typed, with_left_out=bool(quarantine_path)).where(F.lit(bool(wanted)))
     if quarantine_path:
-        faulty = materialize(faulty).frame
-        left_out = refused_records(refuse(faulty, F.col("removal_reason")))
-        Table(spark, quarantine_path).replace(left_out)
+        left_out = refused_records(refuse(typed, F.col("removal_reason")))
+        any_left_out = F.lit(counts["kept"] < counts["rows"])
+        Table(spark, quarantine_path).replace(left_out.where(any_left_out))
 
     report = CleaningReport(
         rows_read=counts["rows"],
@@ -88,7 +87,7 @@ def clean_export(
         rows_removed=counts["well_formed"] - counts["kept"],
         rows_kept=counts["kept"],
         zero_amounts_kept=counts["zeros"],
-        unexpected_flags=_first_odd_flags(faulty) if counts["with_odd_flags"] else {},
+        unexpected_flags=_first_odd_flags(records, counts),
     )
     for name, values in report.unexpected_flags.items():
         log.warning("Values of %s that are neither yes nor no became null: %s", name, values)
@@ -96,34 +95,34 @@ def clean_export(
     return report
 
 
-def _has_odd_flag() -> Column:
-    odd = (F.col(name).isNull() & F.col(f"written.{name}").isNotNull() for name in FLAG_COLUMNS)
-    return reduce(or_, odd)
-
-
 def _cleaning_metrics() -> dict[str, Column]:
-    """Exact counts, gathered during the write so that faultless input is parsed only once."""
+    """What the report needs, gathered during the write so that the input is parsed only once."""
     well_formed = F.col("refusal_reason").isNull()
     stays = well_formed & F.col("removal_reason").isNull()
-    return {
+    metrics = {
         "well_formed": F.count_if(well_formed),
         "kept": F.count_if(stays),
         "zeros": F.count_if(stays & (F.col("monto_estimado") == 0)),
-        "with_odd_flags": F.count_if(well_formed & _has_odd_flag()),
     }
-
-
-def _faulty_records(typed: DataFrame, with_left_out: bool) -> DataFrame:
-    """What the flag warning and, on request, the quarantine need from one further parse."""
-    if not with_left_out:
-        return typed.select("written", "refusal_reason")
-    reasons = ("refusal_reason", "removal_reason")
-    noted = typed.where(_has_odd_flag() | F.coalesce(*reasons).isNotNull())
-    return noted.select("origin", "written", *reasons)
-
-
-def _first_odd_flags(records: DataFrame) -> dict[str, list[str]]:
-    found = list_unexpected_flags(accepted(records).select("written.*"), FLAG_VALUES_SHOWN)
+    for name in FLAG_COLUMNS:
+        odd = f"if({name} IS NULL AND refusal_reason IS NULL, written.{name}, NULL)"
+        metrics[f"odd_{name}"] = F.expr(f"count({odd})")
+        metrics[name] = F.expr(f"approx_top_k({odd}, {_SPELLINGS_NOTED})")
+    return metrics
+
+
+def _first_odd_flags(records: DataFrame, counts: dict) -> dict[str, list[str]]:
+    """From the noted spellings if they account for every odd value, or else from all records."""
+    odd_values = sum(counts[f"odd_{name}"] for name in FLAG_COLUMNS)
+    if not odd_values:
+        return {}
+    noted = [(name, *seen) for name in FLAG_COLUMNS for seen in counts[name] if seen[0] is not None]
+    flags = accepted(records)
+    if sum(times for _, _, times in noted) == odd_values:
+        spellings = [{name: text} for name, text, _ in noted]
+        schema = ", ".join(f"{name} string" for name in FLAG_COLUMNS)
+        flags = constant_rows(records.sparkSession, spellings, schema)
+    found = list_unexpected_flags(flags, FLAG_VALUES_SHOWN)
     values: dict[str, list[str]] = {}
     for row in sorted(found.collect(), key=lambda row: (row.flag_column, row.position)):
         values.setdefault(row.flag_column, []).append(row.flag_value)
