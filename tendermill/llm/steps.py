@@ -17,6 +17,8 @@ _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Split a hot join partition even when the next step then needs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A batch is held outside the heap twice, by the executor and by its Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "12m",
 }
 
 # A screen has at most this many 64-bit words, however many keys it stands for.

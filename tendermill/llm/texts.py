@@ -1,5 +1,6 @@
 """The texts of an Arrow batch as one array of UTF-8 bytes, and their words."""
 
+import ctypes
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -84,7 +85,15 @@ def distinct_words(texts: Texts) -> tuple[Texts, np.ndarray, np.ndarray]:
 def text_portions(column: pa.Array, limit: int = PORTION_BYTES) -> Iterator[slice]:
     """Runs of whole texts of about ``limit`` bytes. Even an empty text takes some room."""
     sizes = pc.binary_length(column).fill_null(0).to_numpy() + 64
-    return (slice(first, end) for first, end in portions(sizes, limit))
+    yield from (slice(first, end) for first, end in portions(sizes, limit))
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back, since a reused worker would otherwise keep its peak for good."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)
 
 
 def batch_portions(
