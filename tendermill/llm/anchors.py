@@ -19,9 +19,6 @@ from tendermill.llm import arrays
 from tendermill.llm.arrays import binary_array, changes, mix, offsets_of, ranges
 from tendermill.llm.texts import Texts
 
-# The route of the anchors with more than ``hot_windows`` windows, which no single task may get.
-HOT = -1
-
 _STRETCH_BYTES = 1 << 12
 _SCAN_BYTES = 1 << 16
 _BLOCKS_PER_BUCKET = 2
@@ -46,6 +43,7 @@ def routed_passages(docs: DataFrame, length: int, block_bytes: int, hot_windows:
 
     Every window that two documents share lies in a passage of each, and both have the same route.
     Texts are dealt into blocks, and a block reports each of its anchors once, however hot it is.
+    An anchor with more than ``hot_windows`` windows, too many for one task, has a negative route.
     """
     if not 0 < hot_windows < _MOST_WINDOWS:
         raise ValueError(f"hot_windows must be positive and below {_MOST_WINDOWS}")
@@ -143,7 +141,8 @@ def _routings(bucket: pa.Table, hot_windows: int) -> pa.Table:
     opens = changes(seen["anchor"])
     firsts = np.flatnonzero(opens)
     routes = np.minimum.reduceat(sources << 16 | seen["stretch"], firsts)
-    routes[np.add.reduceat(seen["windows"].astype(np.int64), firsts) > hot_windows] = HOT
+    hot = np.add.reduceat(seen["windows"].astype(np.int64), firsts) > hot_windows
+    routes[hot] = ~seen["anchor"][firsts[hot]].astype(np.int64)
     records = np.empty(len(seen), _ROUTING)
     records["anchor"] = seen["anchor"].astype(np.uint64) | bucket["bucket"][0].as_py() << 32
     records["route"] = routes[np.cumsum(opens) - 1]
@@ -162,7 +161,7 @@ def _passages(
     routes = known["route"][places[shared]]
     rows, starts, windows = runs.rows[shared], runs.starts[shared], runs.windows[shared]
     skipped = starts - offsets_of(windows)[:-1]
-    firsts = np.flatnonzero(changes(routes) | changes(rows) | changes(skipped) | (routes == HOT))
+    firsts = np.flatnonzero(changes(routes) | changes(rows) | changes(skipped) | (routes < 0))
     rows, starts = rows[firsts], starts[firsts]
     sizes = np.add.reduceat(windows, firsts) + length - 1
     return pa.table({

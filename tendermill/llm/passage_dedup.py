@@ -14,15 +14,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tendermill.llm.anchors import HOT, routed_passages
-from tendermill.llm.arrays import binary_array, portions, ranges
+from tendermill.llm.anchors import routed_passages
+from tendermill.llm.arrays import binary_array, changes, offsets_of, ranges
 from tendermill.llm.burrows_wheeler import repeated_spans
 from tendermill.llm.steps import save
-from tendermill.llm.texts import PORTION_BYTES, Texts, batch_portions
+from tendermill.llm.texts import PORTION_BYTES, Texts, batch_portions, distinct, release_memory
 from tendermill.operators.reshape import named
 
 _ROW = ["doc_id", "text_hash"]
 _SPANS = "array<struct<start: long, end: long>>"
+_FOUND = "doc_id long, text_hash long, start long, end long"
+
+_WINDOWS_PER_BUCKET = 1 << 17
 
 
 def remove_repeated_passages(
@@ -85,15 +88,15 @@ def without_repeated_passages(
 
 def _repeats(passages: DataFrame, length: int, group_bytes: int) -> DataFrame:
     """Spans, which may overlap, that cover exactly the repeated bytes of the passages."""
-    is_hot, is_copy = F.col("route") == HOT, F.col("content").isNull()
+    is_hot, is_copy = F.col("route") < 0, F.col("content").isNull()
     cold_bytes = F.sum(F.when(~is_hot, F.octet_length("content")))
-    collapsed = save(_collapse_copies(passages), cold_bytes=cold_bytes)
+    hot_windows = F.sum(F.when(is_hot, F.octet_length("content") - length + 1))
+    collapsed = save(_collapse_copies(passages), cold_bytes=cold_bytes, hot_windows=hot_windows)
     originals = collapsed.frame.where(~is_copy)
     groups = (collapsed.metrics["cold_bytes"] or 0) // group_bytes + 1
     merged = _merge_transforms(originals.where(~is_hot), length, groups)
-    windows = _collapse_copies(_windows(originals.where(is_hot), length))
-    copies = collapsed.frame.unionByName(windows).where(is_copy)
-    return merged.union(copies.select(*_ROW, "start", "end"))
+    hot = _hot_repeats(originals.where(is_hot), length, collapsed.metrics["hot_windows"] or 0)
+    return merged.union(hot).union(collapsed.frame.where(is_copy).select(*merged.columns))
 
 
 def _collapse_copies(passages: DataFrame) -> DataFrame:
@@ -108,26 +111,67 @@ def _collapse_copies(passages: DataFrame) -> DataFrame:
     )
 
 
-def _windows(passages: DataFrame, length: int) -> DataFrame:
-    """Every substring of ``length`` bytes, as a passage of its own."""
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batch_portions(batches, "content", PORTION_BYTES // 8):
-            texts = Texts.of(batch["content"])
-            counts = texts.lengths - length + 1
-            rows, shifts = np.repeat(np.arange(len(batch)), counts), ranges(0, counts)
-            sliding = np.lib.stride_tricks.sliding_window_view(texts.data, length)
-            for first, end in portions(np.full(len(rows), length), 8 * PORTION_BYTES):
-                row, shift = rows[first:end], shifts[first:end]
-                content = sliding[texts.offsets[row] + shift].ravel()
-                yield pa.record_batch({
-                    **{name: batch[name].take(row) for name in (*_ROW, "route")},
-                    "start": batch["start"].to_numpy()[row] + shift,
-                    "content": binary_array(content, np.arange(len(row) + 1) * length),
-                })
+def _hot_repeats(passages: DataFrame, length: int, windows: int) -> DataFrame:
+    """The repeats among passages whose anchors are too common for one task.
 
-    schema = "doc_id long, text_hash long, route long, start long, content binary"
-    return passages.mapInArrow(split, schema)
+    Sorting brings an anchor's passages together yet cuts through them, so nearly all repeats show
+    within a batch. Only the windows that are first in theirs go on, in bundles by their content.
+    """
+    record = np.dtype([("content", f"V{length}"), *((name, "<i8") for name in (*_ROW, "start"))])
+    buckets = windows // _WINDOWS_PER_BUCKET + 1
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batch_portions(batches, "content", PORTION_BYTES // 4):
+            for held in _windows(batch, record):
+                spans, firsts = _later_windows(held)
+                bucket = (_contents(firsts).hashes() % buckets).astype(np.int64)
+                numbers, sizes = np.unique(bucket, return_counts=True)
+                bundles = binary_array(firsts[np.argsort(bucket)], offsets_of(sizes))
+                onward = pa.table({"bucket": numbers, "windows": bundles})
+                yield from pa.concat_tables([spans, onward], promote_options="default").to_batches()
+
+    def settle(bucket: pa.Table) -> pa.Table:
+        return _later_windows(Texts.of(bucket["windows"]).data.view(record))[0]
+
+    ordered = passages.orderBy("route", "text_hash")
+    combined = save(ordered.mapInArrow(combine, f"{_FOUND}, bucket long, windows binary")).frame
+    settled = combined.dropna(subset="bucket").groupBy("bucket").applyInArrow(settle, _FOUND)
+    return settled.union(combined.where(F.col("bucket").isNull()).select(*settled.columns))
+
+
+def _windows(passages: pa.RecordBatch, record: np.dtype) -> Iterator[np.ndarray]:
+    """A record for every window of some passages, a bounded number at a time."""
+    texts, length = Texts.of(passages["content"]), record["content"].itemsize
+    counts = texts.lengths - length + 1
+    rows, shifts = np.repeat(np.arange(len(passages)), counts), ranges(0, counts)
+    sliding = np.lib.stride_tricks.sliding_window_view(texts.data, length)
+    for first in range(0, len(rows), _WINDOWS_PER_BUCKET):
+        row, shift = (part[first : first + _WINDOWS_PER_BUCKET] for part in (rows, shifts))
+        held = np.empty(len(row), record)
+        held["content"] = sliding[texts.offsets[row] + shift].ravel().view(record["content"])
+        for name in (*_ROW, "start"):
+            held[name] = passages[name].to_numpy()[row]
+        held["start"] += shift
+        yield held
+
+
+def _contents(windows: np.ndarray) -> Texts:
+    content = windows["content"].copy()
+    return Texts(content.view(np.uint8), np.arange(len(content) + 1) * content.itemsize)
+
+
+def _later_windows(windows: np.ndarray) -> tuple[pa.Table, np.ndarray]:
+    """The spans of the windows that a smaller id has too, and the other windows."""
+    contents, places = distinct(_contents(windows))
+    least_ids = np.full(len(contents.lengths), np.iinfo(np.int64).max)
+    np.minimum.at(least_ids, places, windows["doc_id"].copy())
+    is_later = windows["doc_id"] > least_ids[places]
+    later = windows[is_later]
+    skipped = later["start"] - np.arange(len(later))
+    runs = np.flatnonzero(changes(skipped) | changes(later["doc_id"]) | changes(later["text_hash"]))
+    spans = {name: later[name][runs] for name in (*_ROW, "start")}
+    sizes = np.diff(runs, append=len(later)) + windows.dtype["content"].itemsize - 1
+    return pa.table({**spans, "end": spans["start"] + sizes}), windows[~is_later]
 
 
 def _merge_transforms(passages: DataFrame, length: int, groups: int) -> DataFrame:
@@ -139,7 +183,7 @@ def _merge_transforms(passages: DataFrame, length: int, groups: int) -> DataFram
         return pa.table({**rows, "start": origin + start, "end": origin + end})
 
     grouped = passages.withColumn("group", F.pmod(F.xxhash64("route"), groups)).groupBy("group")
-    return grouped.applyInArrow(find, "doc_id long, text_hash long, start long, end long")
+    return grouped.applyInArrow(find, _FOUND)
 
 
 def cut_spans(text: bytes, found: list[dict], whole_characters: bool) -> dict:
@@ -167,6 +211,7 @@ def _cut(text: Column, found: Column, whole_characters: bool) -> Column:
             cut_spans(text.as_py(), own.as_py(), whole_characters) if own.is_valid else {}
             for text, own in zip(texts, spans)
         ]
+        release_memory()
         span = pa.struct({"start": pa.int64(), "end": pa.int64()})
         return pa.array(results, pa.struct({"spans": pa.list_(span), "kept": pa.binary()}))
 
