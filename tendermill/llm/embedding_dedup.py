@@ -4,6 +4,9 @@ On the unit sphere, a least cosine is a greatest Euclidean distance. Sampled piv
 into cells, each vector is at home in the cell of its nearest pivot, and it is also a guest in every
 cell that the triangle inequality cannot rule out. The cells are then joined independently
 (Das Sarma, He and Chaudhuri, "ClusterJoin", 2014). The pivots decide the cost, never the result.
+
+The way between close vectors of two cells crosses their boundary, so one of the two lies within
+half the distance of it. Only such vectors are replicated, which in many dimensions are far fewer.
 """
 
 import math
@@ -17,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tendermill.functions.union_find import least_connected
+from tendermill.llm.arrays import list_array, offsets_of
 from tendermill.llm.steps import deal_into_tiles, save, tile_sides, with_components
 from tendermill.operators.components import connected_components
 from tendermill.operators.reshape import named
@@ -115,22 +119,22 @@ def _sample_pivots(points: DataFrame, count: int) -> Pivots:
 def cells_to_visit(
     units: np.ndarray, pivots: np.ndarray, radius: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each unit vector's home cell, and a mask of the cells that it joins, its home included."""
-    rows, cells = np.arange(len(units)), np.arange(len(pivots))
+    """Each unit vector's home cell, and a mask of the cells that it joins, its home included.
+
+    Of two vectors within ``radius`` of each other, at least one joins the home of the other.
+    """
+    rows = np.arange(len(units))
     squared = np.maximum(2 - 2 * units @ pivots.T, 0)
     home = squared.argmin(axis=1)
     nearest = squared[rows, home][:, None]
-    reach = 2 * (radius + _ROUNDING_SLACK)
     apart = np.sqrt(np.maximum(2 - 2 * pivots[home] @ pivots.T, 0)) + _ROUNDING_SLACK
-    # A neighbour is nearer to its own pivot than to this vector's, and across their bisector.
-    in_reach = (np.sqrt(squared) - np.sqrt(nearest) <= reach) & (squared - nearest <= reach * apart)
-    # Of two cells only one sends guests to the other, and each cell hosts about half of the rest.
-    visits = in_reach & ((cells > home[:, None]) == ((cells + home[:, None]) % 2 == 0))
-    visits[rows, home] = True
-    return home, visits
+    to_boundary = (squared - nearest) / (2 * apart)
+    return home, to_boundary <= radius / 2 + _ROUNDING_SLACK
 
 
 def _place_in_cells(points: DataFrame, pivots: Pivots, radius: float) -> DataFrame:
+    """A row per point and ``cell``. That of its ``home`` lists the ``earlier`` cells it joins."""
+
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             spaces = batch.select(["space", "width"]).to_pandas().groupby(["space", "width"])
@@ -140,22 +144,36 @@ def _place_in_cells(points: DataFrame, pivots: Pivots, radius: float) -> DataFra
                     undivided[rows] = False
                     yield from divide(batch.take(rows), pivots[space])
             alone = np.zeros(undivided.sum(), np.int64)
-            yield with_cells(batch.filter(undivided), alone, alone == 0)
+            yield with_cells(batch.filter(undivided), alone, np.ones((len(alone), 1), bool))
 
     def divide(batch: pa.RecordBatch, own: np.ndarray) -> Iterator[pa.RecordBatch]:
         step = max(_COMPONENTS_PER_RUN // own.size, 1)
         for start in range(0, len(batch), step):
             run = batch.slice(start, step)
-            home, visits = cells_to_visit(_unit(_matrix(run["vector"])), own, radius)
-            row, cell = np.nonzero(visits)
-            yield with_cells(run.take(row), cell, cell == home[row])
+            yield with_cells(run, *cells_to_visit(_unit(_matrix(run["vector"])), own, radius))
+
+    def with_cells(batch: pa.RecordBatch, home: np.ndarray, visits: np.ndarray) -> pa.RecordBatch:
+        row, cell = np.nonzero(visits)
+        is_earlier = cell < home[row]
+        counts = np.bincount(row[is_earlier], minlength=len(batch))[row] * (cell == home[row])
+        earlier = list_array(cell[is_earlier], offsets_of(counts))
+        columns = [*batch.take(row).columns, pa.array(cell), pa.array(home[row]), earlier]
+        return pa.record_batch(columns, schema.names)
+
+    number = F.lit(None).cast("long")
+    schema = points.select("*", *named(cell=number, home=number, earlier=F.array(number))).schema
+    placed = points.mapInArrow(place, schema).drop("space")
+    return placed.withColumn("is_home", F.col("cell") == F.col("home"))
 
-    def with_cells(batch: pa.RecordBatch, cell: np.ndarray, is_home: np.ndarray) -> pa.RecordBatch:
-        placed = batch.append_column("cell", pa.array(cell))
-        return placed.append_column("is_home", pa.array(is_home))
 
-    added = named(cell=F.lit(0).cast("long"), is_home=F.lit(True))
-    return points.mapInArrow(place, points.select("*", *added).schema).drop("space")
+def _met_earlier(tile: pa.Table, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """For pairs of a tile's rows, whether they also meet in an earlier cell, and count there."""
+    homes, home = np.unique(tile["home"].to_numpy(), return_inverse=True)
+    earlier = tile["earlier"].combine_chunks()
+    place = pc.index_in(earlier.flatten(), pa.array(homes)).fill_null(len(homes))
+    joins = np.zeros((len(tile), len(homes) + 1), bool)
+    joins[earlier.value_parent_indices().to_numpy(), place.to_numpy()] = True
+    return joins[one, home[other]] | joins[other, home[one]]
 
 
 def _join_cells(members: DataFrame, min_cosine: float, block_size: int) -> DataFrame:
@@ -172,6 +190,8 @@ def _join_cells(members: DataFrame, min_cosine: float, block_size: int) -> DataF
         close = cosines >= min_cosine
         row, column = np.nonzero(np.triu(close, 1) if np.array_equal(left, right) else close)
         one, other = left[row], right[column]
+        counts_here = ~_met_earlier(tile, one, other)
+        one, other = one[counts_here], other[counts_here]
         links = np.zeros(len(tile), np.int64)
         np.add.at(links, one, copies[other])
         np.add.at(links, other, copies[one])

@@ -50,17 +50,30 @@ def test_links_are_those_of_all_pairs_across_cells_tiles_and_odd_rows(spark):
 
 
 @pytest.mark.parametrize("dimensions", [2, 5, 32])
-def test_every_close_pair_meets_in_exactly_one_cell(dimensions):
+def test_every_close_pair_meets_in_a_cell(dimensions):
     random = np.random.default_rng(dimensions)
     units = np.repeat(random.normal(size=(100, dimensions)), 4, axis=0)
     units += random.normal(0, 0.13, units.shape)
     units /= np.linalg.norm(units, axis=1, keepdims=True)
     home, visits = cells_to_visit(units, units[[*range(0, 400, 20), 0]], radius=0.2)
     one, other = np.nonzero((units @ units.T >= 0.98) & (home[:, None] != home))
-    assert len(one) and (visits[one, home[other]] != visits[other, home[one]]).all()
+    assert len(one) and (visits[one, home[other]] | visits[other, home[one]]).all()
     assert visits.mean() < 0.3
 
 
+def test_a_pair_that_meets_in_both_its_cells_is_one_link(spark):
+    # Every vector is a pivot here, so each close pair meets twice.
+    rows = [(n, [math.cos(n / 12), math.sin(n / 12)], 0) for n in range(20)]
+    found = embedding_groups(spark.createDataFrame(rows, SCHEMA))
+    assert_same_rows(found, brute_force(rows, 0.98))
+
+
+def test_vectors_that_fill_many_dimensions_join_few_cells():
+    units = np.random.default_rng(0).normal(size=(3000, 64))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    assert cells_to_visit(units[:1000], units[1000:], radius=0.2)[1].mean() < 0.025
+
+
 def test_no_vectors_give_no_rows(spark):
     assert embedding_groups(spark.createDataFrame([], SCHEMA)).collect() == []
 
