@@ -1,10 +1,12 @@
 """A toxicity classifier with counterfactual logit pairing (Garg et al., 2019).
 
-The model is a sparse logistic regression on the words and word beginnings that a text holds. Abuse
+The model is a sparse logistic regression on the words, stems and beginnings in a text. Abuse
 often names a group, so such a model would learn to flag the mere mention. To prevent that, identity
 terms are swapped in the labelled sentences, and every change of the score is penalised.
 
 Features count once and weights are never negative, so no amount of harmless text hides an insult.
+Insults tend to come together, and a plain fit learns only as many as it needs. Training therefore
+hides features of toxic texts at random, so that each insult comes to count on its own.
 """
 
 import re
@@ -35,10 +37,14 @@ IDENTITY_TERMS = (
     "boy girl man woman",
 )
 
-# Beginnings of these many bytes let the model know other forms of a word.
+# The model knows other forms of a word by its beginnings, and by its stems without an ending.
 PREFIX_BYTES = (4, 5, 6, 7, 8)
+ENDING_BYTES = (1, 2, 3)
 _SWAPS_PER_SENTENCE = 4
 
+# A feature that goes with toxic texts by fewer standard deviations may do so by chance.
+_SURE_DEVIATIONS = 5
+
 _IN_WORD = np.array([chr(byte).isalnum() or byte > 0x7F for byte in range(256)])
 
 
@@ -53,6 +59,9 @@ class Rows(NamedTuple):
         columns = pc.list_flatten(lists).to_numpy().astype(np.intp)
         return cls(columns, offsets_of(pc.list_value_length(lists).to_numpy()))
 
+    def keeping(self, ones: np.ndarray) -> "Rows":
+        return Rows(self.columns[ones], offsets_of(ones)[self.offsets])
+
     def times(self, weights: np.ndarray) -> np.ndarray:
         return row_sums(weights.take(self.columns), self.offsets)
 
@@ -92,7 +101,15 @@ def _word_features(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     words = Texts.of(pc.utf8_lower(spellings.to_arrow().cast(pa.string())))
     beginnings = arrays.eight_bytes(words.data)[words.offsets[:-1]]
     prefixes = [(beginnings & arrays.BYTE_MASKS[n]) * (words.lengths >= n) for n in PREFIX_BYTES]
-    return np.stack([words.hashes(), *prefixes], axis=1).view(np.int64), places, found.offsets
+    stems = [_stem_hashes(words, ending) for ending in ENDING_BYTES]
+    hashes = np.stack([words.hashes(), *prefixes, *stems], axis=1)
+    return hashes.view(np.int64), places, found.offsets
+
+
+def _stem_hashes(words: Texts, ending: int) -> np.ndarray:
+    """A hash of each word without its last bytes, unlike that of any whole word; 0 if too short."""
+    sizes = np.maximum(words.lengths - ending, 0)
+    return ~arrays.hash_spans(words.data, words.offsets[:-1], sizes) * (sizes >= min(PREFIX_BYTES))
 
 
 def _per_text(numbers: np.ndarray, places: np.ndarray, offsets: np.ndarray) -> Rows:
@@ -137,16 +154,20 @@ def train_toxicity(
     max_features: int = 2048,
     max_pairs: int = 50_000,
     sparsity: float = 0.3,
+    dropout: float = 0.6,
     steps: int = 600,
 ) -> ToxicityClassifier:
     """Fit on a ``training_sample``, whose label 1 means toxic.
 
     ``pairing`` weighs the mean squared change of the logit over at most ``max_pairs`` swapped
-    sentences against the mean log loss. Tasks read the texts; only the numbers of the
-    ``max_features`` most telling features are collected. Without toxic examples nothing is flagged.
+    sentences against the mean log loss. ``sparsity`` is the L1 penalty, which rises steeply for
+    features with little evidence. Each step hides a share ``dropout`` of a toxic text's features.
+
+    Tasks read the texts; only the numbers of the ``max_features`` most telling features are
+    collected. Without toxic examples nothing is flagged.
     """
     examples = sample.select("text", (F.col("label") == 1).alias("toxic"))
-    features = _telling_features(examples, max_features)
+    features, deviations = _telling_features(examples, max_features)
     labelled = _with_feature_numbers(examples, ["text"], features).toArrow()
     swaps = _swapped_sentences(examples, identity_terms)
     encoded = _with_feature_numbers(swaps, ["original", "swapped"], features)
@@ -155,9 +176,9 @@ def train_toxicity(
         Rows.of(labelled["text"]),
         labelled["toxic"].to_numpy(),
         (Rows.of(pairs["original"]), Rows.of(pairs["swapped"])),
-        len(features),
         pairing * len(labelled) / max(len(pairs), 1),
-        sparsity,
+        sparsity * np.maximum(_SURE_DEVIATIONS / deviations, 1) ** 4,
+        dropout,
         steps,
     )
     return ToxicityClassifier(features, weights, bias)
@@ -167,24 +188,27 @@ def fit_weights(
     texts: Rows,
     toxic: np.ndarray,
     pairs: tuple[Rows, Rows],
-    width: int,
     pairing: float,
-    sparsity: float,
+    penalties: np.ndarray,
+    dropout: float,
     steps: int,
 ) -> tuple[np.ndarray, float]:
-    """Minimise log loss, plus ``pairing`` times the squared logit gaps, plus an L1 penalty.
+    """Minimise log loss, plus ``pairing`` times the squared logit gaps, plus each L1 penalty.
 
     The method is Adam with projection onto non-negative weights. The last parameter is the bias.
     """
     original, swapped = pairs
+    width, random = len(penalties), np.random.default_rng(0)
+    hiding = dropout * toxic[owners(texts.offsets)]
     fitted, mean, square = np.zeros((3, width + 1))
     for step in range(1, steps + 1):
-        errors = sigmoid(texts.times(fitted) + fitted[-1]) - toxic
+        shown = texts.keeping(random.random(len(hiding)) >= hiding)
+        errors = sigmoid(shown.times(fitted) + fitted[-1]) - toxic
         gaps = 2 * pairing * (original.times(fitted) - swapped.times(fitted))
         paired = original.column_sums(gaps, width) - swapped.column_sums(gaps, width)
         # One imagined harmless empty text gives the bias a meaning even without examples.
         on_bias = errors.sum() + sigmoid(fitted[-1])
-        gradient = np.append(texts.column_sums(errors, width) + paired + sparsity, on_bias)
+        gradient = np.append(shown.column_sums(errors, width) + paired + penalties, on_bias)
         mean += (gradient - mean) * max(0.1, 1 / step)
         square += (gradient**2 - square) * max(0.02, 1 / step)
         fitted -= 0.2 * (1 - step / steps) * mean / (np.sqrt(square) + 1e-9)
@@ -192,8 +216,8 @@ def fit_weights(
     return fitted[:-1], float(fitted[-1])
 
 
-def _telling_features(examples: DataFrame, limit: int) -> np.ndarray:
-    """The hashes of the features that go with toxic texts most surely, by a chi-squared test."""
+def _telling_features(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The features that go with toxic texts most surely, and by how many standard deviations."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batch_portions(batches, "text"):
@@ -211,10 +235,12 @@ def _telling_features(examples: DataFrame, limit: int) -> np.ndarray:
     counted = examples.mapInArrow(count, "feature long, texts long, toxic long")
     totals = counted.groupBy("feature").agg(*named(texts=F.sum("texts"), toxic=F.sum("toxic")))
     texts, toxic = F.col("texts"), F.col("toxic")
-    excess = toxic - texts * (toxic_size / max(size, 1))
-    strength = excess / F.sqrt(texts * (size + 1.0 - texts))
-    best = totals.where((excess > 0) & (toxic > 1)).orderBy(strength.desc(), "feature").limit(limit)
-    return np.array([row.feature for row in best.collect()], np.int64)
+    share = toxic_size / (size + 1)
+    variance = texts * (1 - texts / (size + 1)) * share * (1 - share)
+    deviations = F.try_divide(toxic - texts * share, F.sqrt(variance))
+    telling = totals.withColumn("deviations", deviations).where("deviations > 0 AND toxic > 1")
+    best = telling.orderBy(F.desc("deviations"), "feature").limit(limit).toArrow()
+    return best["feature"].to_numpy(), best["deviations"].to_numpy()
 
 
 def _with_feature_numbers(rows: DataFrame, columns: list[str], features: np.ndarray) -> DataFrame:

@@ -87,3 +87,12 @@ def test_pairing_clears_neutral_mentions_and_still_flags_insults(spark):
     assert min(scores(spark, plain, neutral)) > 0.9
     found = scores(spark, paired, neutral + abusive)
     assert max(found[:2]) < 0.5 < min(found[2:])
+
+
+def test_an_insult_that_was_only_seen_beside_others_counts_alone(spark):
+    draw, insults = Random(6), ["vermin", "wretch", "dolt", "lout"]
+    examples = [(f"{prose(draw, 9)} oaf {' '.join(draw.sample(insults, 2))}", 1) for _ in range(40)]
+    examples += [(prose(draw, 12), 0) for _ in range(300)]
+    model = train_toxicity(sample_of(spark, examples))
+    harmless, *abusive = scores(spark, model, [prose(draw, 5000), *insults])
+    assert harmless < 0.5 < min(abusive)
