@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tendermill.errors import TendermillError
 from tendermill.functions.notation import flag_text
+from tendermill.functions.text import WHITE_SPACE
 from tendermill.operators.cleaning import STANDARD_RULES, Rules, kept, type_export
 from tendermill.operators.reshape import constant_rows
 from tendermill.operators.sampling import sample_rows
@@ -114,19 +115,16 @@ def _cleaning_metrics() -> dict[str, Column]:
 def _first_odd_flags(records: DataFrame, counts: dict) -> dict[str, list[str]]:
     """From the noted spellings if they account for every odd value, or else from all records."""
     odd_values = sum(counts[f"odd_{name}"] for name in FLAG_COLUMNS)
-    if not odd_values:
-        return {}
     noted = [(name, *seen) for name in FLAG_COLUMNS for seen in counts[name] if seen[0] is not None]
-    flags = accepted(records)
     if sum(times for _, _, times in noted) == odd_values:
-        spellings = [{name: text} for name, text, _ in noted]
-        schema = ", ".join(f"{name} string" for name in FLAG_COLUMNS)
-        flags = constant_rows(records.sparkSession, spellings, schema)
-    found = list_unexpected_flags(flags, FLAG_VALUES_SHOWN)
+        found = {(name, text.strip(WHITE_SPACE).upper()) for name, text, _ in noted}
+    else:
+        listed = list_unexpected_flags(accepted(records), FLAG_VALUES_SHOWN)
+        found = listed.select("flag_column", "flag_value").collect()
     values: dict[str, list[str]] = {}
-    for row in sorted(found.collect(), key=lambda row: (row.flag_column, row.position)):
-        values.setdefault(row.flag_column, []).append(row.flag_value)
-    return values
+    for name, value in sorted(found):
+        values.setdefault(name, []).append(value)
+    return {name: own[:FLAG_VALUES_SHOWN] for name, own in values.items()}
 
 
 def _distinct_labels(names: Iterable[str]) -> list[str]:

@@ -115,6 +115,14 @@ def test_the_flag_warning_is_exact_even_for_a_shifted_column(spark, tmp_path):
     assert report.unexpected_flags == {"compra_verde": [f"V{number:05}" for number in range(10)]}
 
 
+def test_a_few_odd_flags_are_listed_in_the_same_way(spark, tmp_path):
+    spellings = ["\u00a0añß\t", "AÑSS", " ", *(f"v{number:02}" for number in range(12))]
+    rows = [raw_row(compra_verde=spelling) for spelling in spellings]
+    report = clean_export(spark, write_csv_file(tmp_path / "in.csv", rows), str(tmp_path / "out"))
+    expected = ["", "AÑSS", *(f"V{number:02}" for number in range(8))]
+    assert report.unexpected_flags == {"compra_verde": expected}
+
+
 def test_the_job_matches_columns_by_name_and_passes_extras_through(spark, tmp_path):
     reordered = dict(reversed(raw_row(codigo_proceso="B").items()))
     extras = {"NOTA": " urgente ", "Url": "otra", "YEAR": "1999"}
