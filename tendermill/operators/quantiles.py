@@ -50,8 +50,14 @@ def values_at_ranks(
     while True:
         holding = ranges.withColumn("ranks", F.expr(f"filter(ranks, rank -> {_HOLDS_RANK})"))
         wanted = materialize(
-            holding.where("size(ranks) > 0"), fullest=F.expr("max(if(low < high, rows, 0))")
+            holding.where("size(ranks) > 0"),
+            fullest=F.expr("max(if(low < high, rows, 0))"),
+            low=F.min("low"),
+            high=F.max("high"),
         )
+        if wanted.rows:
+            # Unlike the join, a filter reaches the scan, before rows are joined or multiplied.
+            values = values.where(F.col("value").between(*map(wanted.metrics.get, ("low", "high"))))
         inside = _within(values, wanted.frame, [*keys, "cell"])
         if (wanted.metrics["fullest"] or 0) <= max_rows_per_range:
             break

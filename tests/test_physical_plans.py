@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from tendermill.operators.facts import fact_values, map_to_keys
 from tendermill.operators.joins import BROADCAST_LIMIT_BYTES, lookup, stored_bytes
 from tendermill.operators.measures import evaluate
+from tendermill.operators.quantiles import exact_median
 from tendermill.operators.ranking import newest_versions
 from tendermill.operators.staging import stage_export, staging_rows
 from tendermill.operators.star import Star
@@ -80,3 +81,10 @@ def test_older_versions_are_dropped_before_the_shuffle(dataset):
 def test_rates_are_found_by_an_equality_join_without_moving_the_facts(spark, awkward_dir):
     steps = operators(queries.fx_converted_facts(spark, awkward_dir))
     assert "BroadcastHashJoin" in steps and "Exchange" not in steps
+
+
+def test_the_second_scan_for_a_median_asks_only_for_values_near_it(spark):
+    median = exact_median(materialize(spark.range(1, 1002)).frame, [], "id", "median")
+    pushed = re.search(r"GreaterThanOrEqual\(id,(\d+)\), LessThanOrEqual\(id,(\d+)\)", plan(median))
+    assert 450 < int(pushed[1]) <= int(pushed[2]) < 550
+    assert median.first().median == 501
