@@ -11,7 +11,7 @@ from tendermill.llm.arrays import offsets_of
 from tendermill.llm.packing_patterns import Pattern, plan_patterns
 from tendermill.llm.steps import columns_except, save
 from tendermill.operators.ranking import number_rows
-from tendermill.operators.reshape import named
+from tendermill.operators.reshape import named, stack
 
 
 def pack_pieces(
@@ -23,22 +23,22 @@ def pack_pieces(
     of length, so a piece finds its own from its position in a distributed sort.
 
     Repeated rows each get a place, and ties go by the rows' content. Columns with the names of the
-    results are replaced, and an empty table stays empty. A length that is null, or not between 1
-    and the capacity, is an error.
+    results are replaced, and an empty table stays empty. A piece whose length is null or 0 takes no
+    room and has a null place. A length that is negative or above the capacity is an error.
     """
     record = F.struct(*columns_except(pieces, "sequence_id", "offset"))
     wrapped = pieces.select(*named(record=record, length=F.col(length_column)))
-    lengths = F.col("length").between(1, capacity)
-    saved = save(wrapped, fitting=F.count_if(lengths))
-    if saved.metrics["fitting"] < saved.rows:
-        raise ValueError(f"Every piece must have a length from 1 to {capacity}")
+    fits, is_empty = F.col("length").between(1, capacity), F.zeroifnull("length") == 0
+    saved = save(wrapped, usable=F.count_if(fits | is_empty))
+    if saved.metrics["usable"] < saved.rows:
+        raise ValueError(f"Every piece with tokens must have a length from 1 to {capacity}")
 
-    histogram = np.zeros(capacity + 1, np.int64)
-    for length, count in saved.frame.groupBy("length").count().collect():
+    fitting, histogram = saved.frame.where(fits), np.zeros(capacity + 1, np.int64)
+    for length, count in fitting.groupBy("length").count().collect():
         histogram[length] = count
-    numbered = number_rows(saved.frame, ["length", F.xxhash64("record")]).frame
-    place = _place(F.col("position") - 1, plan_patterns(histogram))
-    return numbered.select("record", place.alias("place")).select("record.*", "place.*")
+    numbered = number_rows(fitting, ["length", F.xxhash64("record")]).frame
+    placed = numbered.withColumn("place", _place(F.col("position") - 1, plan_patterns(histogram)))
+    return stack([placed, saved.frame.where(is_empty)]).select("record.*", "place.*")
 
 
 def _place(position: Column, patterns: Sequence[Pattern]) -> Column:

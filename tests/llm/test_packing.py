@@ -111,3 +111,10 @@ def test_clashing_columns_are_replaced_and_overlong_pieces_refused(spark):
     ]
     with pytest.raises(ValueError, match="from 1 to 2"):
         pack_pieces(pieces, 2, length_column="id")
+
+
+def test_pieces_without_tokens_are_returned_without_a_place(spark):
+    pieces = spark.createDataFrame([(1, None), (2, 0), (3, 2)], "id long, length long")
+    assert sorted(pack_pieces(pieces, 3).collect()) == [
+        (1, None, None, None), (2, 0, None, None), (3, 2, 0, 0),
+    ]
