@@ -47,7 +47,12 @@ def routed_passages(docs: DataFrame, length: int, block_bytes: int, hot_windows:
     """
     if not 0 < hot_windows < _MOST_WINDOWS:
         raise ValueError(f"hot_windows must be positive and below {_MOST_WINDOWS}")
-    blocks = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes + 1
+    sizes = docs.groupBy("doc_id", "text_hash", F.octet_length("text").alias("size")).count()
+    total_bytes, repeated_rows = sizes.agg(F.sum("size"), F.count_if(F.col("count") > 1)).first()
+    if repeated_rows:
+        # Identical rows would all fall into one block, and have the same passages anyway.
+        docs = docs.distinct()
+    blocks = (total_bytes or 0) // block_bytes + 1
     buckets = blocks // _BLOCKS_PER_BUCKET + 1
 
     def report(block: pa.Table) -> pa.Table:

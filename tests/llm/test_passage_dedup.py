@@ -14,7 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tendermill.llm import queries
-from tendermill.llm.anchors import find_runs
+from tendermill.llm.anchors import find_runs, routed_passages
 from tendermill.llm.burrows_wheeler import merge, transform
 from tendermill.llm.passage_dedup import cut_spans, remove_repeated_passages
 from tendermill.llm.texts import Texts
@@ -86,6 +86,14 @@ def test_exactly_the_repeats_go_whatever_counts_as_hot(spark, hot_windows):
     assert {(row["found"], row["a.b"]) for row in found} == {("extra", "extra")}
 
 
+def test_a_row_that_is_repeated_in_bulk_is_searched_once(spark):
+    text = prose(Random(3), 40).encode()
+    rows = [(1, 7, text), *[(2, 7, text)] * 500]
+    docs = spark.createDataFrame(rows, "doc_id long, text_hash long, text binary")
+    passages = routed_passages(docs, 50, block_bytes=30_000, hot_windows=1000)
+    assert sorted(passages.select("doc_id", "content").collect()) == [(1, text), (2, text)]
+
+
 def test_spans_can_be_widened_to_whole_characters():
     spans = [{"start": 2, "end": 4}, {"start": 6, "end": 8}]
     assert cut_spans("aéé中z".encode(), spans, True) == {"spans": [(1, 8)], "kept": b"az"}
