@@ -22,6 +22,7 @@ from tendermill.llm.steps import (
     join_few,
     save,
     screened,
+    screened_out,
     tile_sides,
     with_components,
 )
@@ -87,12 +88,17 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows that ``near_duplicate_groups`` keeps, with all their columns.
 
-    Of rows that repeat both id and text, one stays.
+    Of rows that repeat both id and text, one stays; here null equals null. Other columns pass
+    through whatever their names, and an empty table stays empty. Texts whose ids a screen clears
+    of being dropped or repeated are not shuffled.
     """
     groups = near_duplicate_groups(docs, id_column=id_column, text_column=text_column, **options)
-    dropped = groups.where(~F.col("kept")).select(F.col("doc_id").alias(id_column))
-    rest = docs.join(dropped, docs[id_column] == dropped[id_column], "left_anti")
-    return rest.dropDuplicates([id_column, text_column])
+    affected = save(groups.groupBy("doc_id", "kept").count().where("NOT kept OR count > 1")).frame
+    keyed = docs.select(*named(row=F.struct("*"), doc_id=F.col(id_column).cast("long")))
+    dropped = affected.where(~F.col("kept")).hint("merge")
+    rest = screened(keyed, "doc_id", affected).join(dropped, "doc_id", "left_anti")
+    once = rest.withColumn("text", F.col(f"row.{text_column}")).dropDuplicates(["doc_id", "text"])
+    return screened_out(keyed, "doc_id", affected).select("row.*").union(once.select("row.*"))
 
 
 def _similar(shared, size, other_size, least: Fraction):

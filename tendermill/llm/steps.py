@@ -53,12 +53,21 @@ def screened(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
     The screen is a bitmap of hashes, of a fixed size, and so can be broadcast. The more values it
     stands for, the more rows it lets through to the exact join that must follow.
     """
+    return _join_screen(rows, column, wanted, "left_semi")
+
+
+def screened_out(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """The rows that ``screened`` leaves out. The saved table surely has none of their values."""
+    return _join_screen(rows, column, wanted, "left_anti")
+
+
+def _join_screen(rows: DataFrame, column: str, wanted: DataFrame, how: str) -> DataFrame:
     word = F.pmod(F.shiftright(F.xxhash64(column), 6), _SCREEN_WORDS)
     place = F.pmod(F.xxhash64(column), 64).cast("int")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
     screen = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     passes = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
-    return rows.join(F.broadcast(screen), passes, "left_semi")
+    return rows.join(F.broadcast(screen), passes, how)
 
 
 def join_few(rows: DataFrame, few: DataFrame, keys: list[str]) -> DataFrame:

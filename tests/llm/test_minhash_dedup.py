@@ -1,5 +1,6 @@
 """Signatures follow the published algorithm, and the groups are those of comparing all pairs."""
 
+from collections import Counter
 from itertools import combinations
 from random import Random
 
@@ -7,10 +8,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tendermill.llm import minhash_dedup, queries
+from tendermill.llm import minhash_dedup, queries, steps
 from tendermill.llm.arrays import GOLDEN, mix, offsets_of
 from tendermill.llm.equivalent_sql import equivalent_sql
-from tendermill.llm.minhash_dedup import near_duplicate_groups
+from tendermill.llm.minhash_dedup import drop_near_duplicates, near_duplicate_groups
 from tendermill.llm.superminhash import UNFILLED, shingle_sets, signatures
 from tendermill.llm.texts import Texts
 from tests.comparing import assert_matches_sql, assert_same_rows
@@ -92,6 +93,21 @@ def test_groups_are_those_of_all_pairs_with_hot_buckets_and_odd_rows(spark, monk
     assert_same_rows(near_duplicate_groups(documents(spark, rows)), brute_force(rows, 5))
 
 
+def test_dropping_is_exact_behind_a_crowded_screen_and_keeps_all_columns(spark, monkeypatch):
+    monkeypatch.setattr(steps, "_SCREEN_WORDS", 1)
+    draw = Random(3)
+    kept = [(n, prose(draw, 80)) for n in range(100)]
+    copies = [(n + 1000, f"{text} more") for n, text in kept[:30]]
+    kept += [(100, None), (101, ""), (None, kept[0][1]), (None, None), (7, "another text")]
+    rows = [*kept, *copies, copies[0], kept[50], *kept[-5:]]
+    schema = "id int, body string, row int, kept int, doc_id int, text int, `a.b` int"
+    extras = (1, None, 3, 4, 5)
+    docs = spark.createDataFrame([row + extras for row in rows], schema)
+    left = drop_near_duplicates(docs, id_column="id", text_column="body")
+    assert left.dtypes == docs.dtypes
+    assert Counter(map(tuple, left.collect())) == Counter(row + extras for row in kept)
+
+
 def test_the_query_matches_its_sql(spark, sample_dir):
     found = queries.document_duplicates(spark, sample_dir)
     assert_matches_sql(found, sample_dir, equivalent_sql("document_duplicates"))
