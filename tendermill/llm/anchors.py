@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tendermill.llm import arrays
 from tendermill.llm.arrays import binary_array, changes, mix, offsets_of, ranges
-from tendermill.llm.texts import Texts
+from tendermill.llm.texts import Texts, release_memory
 
 _STRETCH_BYTES = 1 << 12
 _SCAN_BYTES = 1 << 16
@@ -65,7 +65,9 @@ def routed_passages(docs: DataFrame, length: int, block_bytes: int, hot_windows:
     def cut(block: pa.Table, routings: pa.Table) -> pa.Table:
         texts = Texts.of(block["text"])
         known = Texts.of(routings["records"]).data.view(_ROUTING)
-        return _passages(block, texts, find_runs(texts, length, buckets), known, length)
+        passages = _passages(block, texts, find_runs(texts, length, buckets), known, length)
+        release_memory()
+        return passages
 
     dealt = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text_hash"), blocks))
     by_block = dealt.groupBy("block")

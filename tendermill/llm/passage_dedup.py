@@ -215,4 +215,5 @@ def _cut(text: Column, found: Column, whole_characters: bool) -> Column:
         span = pa.struct({"start": pa.int64(), "end": pa.int64()})
         return pa.array(results, pa.struct({"spans": pa.list_(span), "kept": pa.binary()}))
 
-    return cut(text, found)
+    # Otherwise a filter on the result gets a copy of the call, with a Python worker of its own.
+    return cut.asNondeterministic()(text, found)

@@ -13,7 +13,7 @@ from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from tendermill.llm.arrays import binary_array, changes, offsets_of, ranges
-from tendermill.llm.texts import SPACE, Texts, batch_portions, text_portions
+from tendermill.llm.texts import SPACE, Texts, batch_portions, release_memory, text_portions
 from tendermill.operators.reshape import named
 
 # A task tokenizes each different word once in about this much text.
@@ -130,9 +130,12 @@ class WordwiseEncoder:
         """Runs of rows, with their ids and the offset of each row's ids."""
         portions = list(text_portions(column))
         words, text_offsets = zip(*(_split(Texts.of(column[rows])) for rows in portions))
-        encoded = pa.concat_arrays(words).dictionary_encode()
-        ids, starts, counts = self._encode_each(Texts.of(encoded.dictionary))
+        encoded = pa.chunked_array(words).dictionary_encode().combine_chunks()
         places, firsts = encoded.indices.to_numpy(), offsets_of([len(part) for part in words])
+        # Neither NumPy nor the tokenizers can reuse what Arrow's pool has freed.
+        del words
+        release_memory()
+        ids, starts, counts = self._encode_each(Texts.of(encoded.dictionary))
         for rows, offsets, first in zip(portions, text_offsets, firsts):
             own = places[first : first + offsets[-1]]
             sizes = counts.take(own)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tendermill.llm import arrays
 from tendermill.llm.arrays import changes, list_array, offsets_of, owners, ranges, row_sums, sigmoid
-from tendermill.llm.steps import score_texts
+from tendermill.llm.steps import save, score_texts
 from tendermill.llm.texts import Texts, batch_portions, distinct, find_words, text_portions
 from tendermill.operators.reshape import named
 
@@ -169,7 +169,8 @@ def train_toxicity(
     examples = sample.select("text", (F.col("label") == 1).alias("toxic"))
     features, deviations = _telling_features(examples, max_features)
     labelled = _with_feature_numbers(examples, ["text"], features).toArrow()
-    swaps = _swapped_sentences(examples, identity_terms)
+    # Two Python steps in one task would double the workers, which an executor then keeps.
+    swaps = save(_swapped_sentences(examples, identity_terms)).frame
     encoded = _with_feature_numbers(swaps, ["original", "swapped"], features)
     pairs = encoded.orderBy("draw").limit(max_pairs).toArrow()
     weights, bias = fit_weights(
