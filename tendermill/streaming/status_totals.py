@@ -1,36 +1,26 @@
 """Live counts and amounts of processes by their current status and currency."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from tendermill.functions.amounts import total
 from tendermill.functions.text import null_if_empty, or_placeholder
 from tendermill.operators.cleaning import judge_amounts, kept, trim_text
-from tendermill.operators.reshape import named, stack
+from tendermill.operators.reshape import named
 from tendermill.schema import UNKNOWN_STATUS
-from tendermill.sources.warehouse import Batch
-from tendermill.streaming.job import BatchwiseJob
+from tendermill.streaming.job import StreamJob
 
 _GROUP = ("status_name", "currency")
-_CONTRIBUTION = "status_name string, currency string, amount decimal(18,2)"
 _TOTALS_SCHEMA = "status_name string, currency string, processes bigint, total_amount decimal(38,2)"
 
-# Stands for a missing time or id, which is older than any other.
-_OLDEST = -(2**63)
-
 
-class StatusTotals(BatchwiseJob):
+class StatusTotals(StreamJob):
     """Move each changed process from the group of its old version into that of its new one.
 
-    The current versions are keyed stream state, so a batch costs only as much as its own changes.
+    The current versions are keyed stream state, of which a batch updates only its own processes.
+    Each task then adds up all versions in its store, so a repeated batch counts nothing twice.
     """
 
     name = "status_totals"
@@ -38,58 +28,31 @@ class StatusTotals(BatchwiseJob):
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         totals = {self.name: StructType.fromDDL(_TOTALS_SCHEMA)}
         self.warehouse.create(keep_existing=True, schemas=totals)
-        valid = kept(judge_amounts(stream, self.rules))
-        contribution = F.struct(*named(
-            status_name=or_placeholder("estado_proceso", UNKNOWN_STATUS),
-            currency=null_if_empty("moneda"),
-            amount=F.col("rounded_amount"),
-        ))
-        # Read as UTC, since a zone with daylight saving time would reorder some changes.
-        time = F.expr("unix_micros(timestamp(string(changed_at) || 'Z'))")
-        versions = trim_text(valid, ["codigo_proceso", "estado_proceso", "moneda"]).select(*named(
-            code=null_if_empty("codigo_proceso"),
-            time=F.coalesce(time, F.lit(_OLDEST)),
-            update_id=F.coalesce("update_id", F.lit(_OLDEST)),
-            contribution=F.to_json(contribution),
-        ))
-        return super().writer(_moves(versions.dropna(subset="code")))
+        current = _current_versions(kept(judge_amounts(stream, self.rules)))
+        return current.writeStream.outputMode("complete").foreachBatch(self.publish)
 
-    def apply(self, rows: DataFrame, batch: Batch) -> None:
-        """A repeated batch is still read, which restores the state, but adds nothing again."""
-        sign = F.col("sign") * int(not self.warehouse.holds(self.name, batch))
-        moves = rows.select("sign", F.inline(F.array(F.from_json("contribution", _CONTRIBUTION))))
-        signed = moves.select(*_GROUP, *named(processes=sign, total_amount=F.col("amount") * sign))
-        figures = named(processes=F.sum("processes"), total_amount=total("total_amount"))
-        moved = stack([self.result(), signed]).groupBy(*_GROUP).agg(*figures)
-        drafts = self.warehouse.draft({self.name: moved.where(F.col("processes") > 0)})
-        self.warehouse.publish(drafts, batch=batch)
+    def publish(self, current: DataFrame, batch_id: int) -> None:
+        figures = named(processes=F.count("*"), total_amount=total("amount"))
+        totals = current.groupBy(*_GROUP).agg(*figures)
+        self.warehouse.table(self.name).replace(
+            totals, batch_id=batch_id, run_id=self.warehouse.run_id
+        )
 
     def result(self) -> DataFrame:
         return self.warehouse[self.name]
 
 
-def _moves(versions: DataFrame) -> DataFrame:
-    """The old and new ``contribution`` of each process with a newer version, and their ``sign``."""
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Keep the newest version of each code where it is read, so no code floods one task."""
-        for batch in batches:
-            ordered = batch.sort_by([("time", "ascending"), ("update_id", "ascending")])
-            numbered = pa.table({"code": ordered["code"], "row": np.arange(len(batch))})
-            newest = numbered.group_by("code", use_threads=False).aggregate([("row", "max")])
-            yield ordered.take(newest["row_max"].combine_chunks())
+def _current_versions(valid: DataFrame) -> DataFrame:
+    """The group and ``amount`` of each process's newest update. A null time or id is the oldest.
 
-    def advance(_, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        newest = max(tuple(row[1:]) for part in parts for row in part.to_numpy().tolist())
-        if not state.exists or newest > state.get:
-            retracted = [(-1, state.get[-1])] if state.exists else []
-            state.update(newest)
-            yield pd.DataFrame([*retracted, (1, newest[-1])], columns=["sign", "contribution"])
-
-    return versions.mapInArrow(thin, versions.schema).groupBy("code").applyInPandasWithState(
-        advance,
-        outputStructType="sign int, contribution string",
-        stateStructType="time long, update_id long, contribution string",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+    Spark takes the maximum in every task before the shuffle, so no code floods one task.
+    """
+    version = F.struct("changed_at", "update_id", *named(
+        status_name=or_placeholder("estado_proceso", UNKNOWN_STATUS),
+        currency=null_if_empty("moneda"),
+        amount=F.col("rounded_amount"),
+    ))
+    updates = trim_text(valid, ["codigo_proceso", "estado_proceso", "moneda"])
+    versions = updates.select(*named(code=null_if_empty("codigo_proceso"), version=version))
+    newest = versions.dropna(subset="code").groupBy("code").agg(F.max("version").alias("version"))
+    return newest.select("version.*").select(*_GROUP, "amount")

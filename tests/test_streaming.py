@@ -1,6 +1,7 @@
 """Streaming jobs give the same result however they are stopped, restarted and batched."""
 
 import os
+import re
 import time
 from decimal import Decimal
 from pathlib import Path
@@ -125,6 +126,31 @@ def test_totals_survive_a_stop_while_they_are_published(warehouse, inbox):
     assert_same_rows(totals, [("Anulado", "DOP", 1, Decimal("4.00"))])
 
 
+def test_totals_follow_each_batch_without_a_python_call_per_process(warehouse, inbox, capsys):
+    job, other = StatusTotals(warehouse), {"codigo_proceso": "B", "moneda": " "}
+    deliver(inbox, update_row(1, day=5), update_row(9, changed_at=None, **other))
+    query = job.start(str(inbox), interval="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        amount = Decimal("250.50")
+        assert_same_rows(job.result(), [
+            ("Abierto", "DOP", 1, amount), ("Abierto", None, 1, amount),
+        ])
+
+        closed = update_row(2, day=5, estado_proceso="Cerrado", monto_estimado="0.005")
+        late = update_row(3, day=1, estado_proceso="Anulado")
+        deliver(inbox, closed, closed, late, update_row(4, estado_proceso="", **other))
+        query.processAllAvailable()
+        assert_same_rows(job.result(), [
+            ("Cerrado", "DOP", 1, Decimal("0.01")), ("Desconocido", None, 1, amount),
+        ])
+        query.explain()
+    finally:
+        query.stop()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and not re.search("InPandas|InArrow|EvalPython", plan)
+
+
 @pytest.mark.parametrize(
     ("job", "table", "figure"),
     [(DailyActivity, DailyActivity.name, "updates"), (LiveStar, FACT, "fact_id")],
