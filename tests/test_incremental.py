@@ -118,6 +118,8 @@ def test_a_merge_rewrites_only_the_years_that_lose_rows(warehouse):
     years = [2025, 2025, 2023, None, None]
     facts = [fact_row(number, pub_year=year) for number, year in enumerate(years, 1)]
     fill(warehouse, DIMENSIONS | {FACT: facts, STAGING: staged("P1", "P4", "P9")})
+    # One file per year, however many cores wrote the rows.
+    warehouse.replace({FACT: warehouse[FACT].coalesce(1)})
     before = set(warehouse[FACT].inputFiles())
     assert incremental.merge_fact(warehouse) == MergeReport(5, 2, 3, 6, 1, 2, 0)
     reused = before.intersection(warehouse[FACT].inputFiles())
