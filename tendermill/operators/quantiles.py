integrity_gated_exploration: share one summary between sections

Symptom: Exploring an export of 1 million rows, once stopped and once passing, read 25.5 million rows.
Evidence: 27 of 45 scans covered a whole table: every section counted for itself, three built their own histogram of the amounts, and the DOP KPIs repeated the currency summary.
Fix: Sections reuse earlier results: amounts are counted while the typed rows are saved (now only the columns in use), one histogram serves the value counts and quantiles, and the KPIs come from the currency summary.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1356 -> 1049 s, shuffle 1.17 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 2.76 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 6465 -> 3791 s, shuffle 19.57 -> 19.56 GB, spill 0.62 -> 0.62 GB, read 20.00 -> 16.57 GB, longest task 43 -> 25 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1282 -> 681 s, shuffle 1.17 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 2.76 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -25,6 +25,16 @@ MAX_ROWS_PER_RANGE = 2_000_000
 _HOLDS_RANK = "rank > rows_before AND rank <= rows_before + rows"
 
 
+def histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The first scan on its own: ``low``, ``high`` and ``rows`` per group and ``cell``.
+
+    Once saved, it spares that scan for the quantiles of any of its groups, apart or merged. Null
+    values are counted in a null cell.
+    """
+    values = _with_cell(rows.selectExpr(*keys, f"{value} AS value"), CELLS_PER_LOG_UNIT)
+    return values.groupBy(*keys, "cell").agg(*_extent({"rows": "count(*)"}))
+
+
 def values_at_ranks(
     rows: DataFrame,
     keys: Sequence[str],
@@ -33,18 +43,19 @@ def values_at_ranks(
     running_totals: bool = False,
     cells_per_log_unit: int = CELLS_PER_LOG_UNIT,
     max_rows_per_range: int = MAX_ROWS_PER_RANGE,
+    cells: DataFrame | None = None,
 ) -> DataFrame:
     """The values at chosen places in each group's ascending order. Nulls are left out.
 
     ``ranks`` maps a group's size to an array of ranks from 1; many ranks call for finer cells. The
     result has the keys, ``group_rows``, ``rank`` and ``value``, and on request the
-    ``running_total`` up to that rank.
+    ``running_total`` up to that rank. Without that, and with cells of the usual size, the rows'
+    :func:`histogram` may be given as ``cells``.
     """
-    cell = f"floor(signum(value) * log1p(abs(double(value))) * {cells_per_log_unit}) AS cell"
     values = rows.selectExpr(*keys, f"{value} AS value").where("value IS NOT NULL")
-    values = values.selectExpr("*", cell)
+    values = _with_cell(values, cells_per_log_unit)
     sums = {"rows": "count(*)"} | ({"total": "sum(value)"} if running_totals else {})
-    ranges = _cells(values, keys, sums)
+    ranges = _cells(values, keys, sums, cells)
     ranges = ranges.withColumn("ranks", F.array_distinct(ranks(F.col("group_rows"))))
 
     while True:
@@ -74,16 +85,28 @@ def values_at_ranks(
     return each_value.where(_HOLDS_RANK).selectExpr(*keys, "group_rows", "rank", *answers)
 
 
+def _with_cell(values: DataFrame, cells_per_log_unit: int) -> DataFrame:
+    cell = f"floor(signum(value) * log1p(abs(double(value))) * {cells_per_log_unit}) AS cell"
+    return values.selectExpr("*", cell)
+
+
 def _extent(sums: Mapping[str, str]) -> list[Column]:
     figures = {"low": "min(value)", "high": "max(value)", **sums}
     return [F.expr(f"{figure} AS {name}") for name, figure in figures.items()]
 
 
-def _cells(values: DataFrame, keys: Sequence[str], sums: Mapping[str, str]) -> DataFrame:
+def _cells(
+    values: DataFrame, keys: Sequence[str], sums: Mapping[str, str], counted: DataFrame | None
+) -> DataFrame:
     """One range per group and cell: its ``low``, ``high``, sums, and the sums before it."""
+    if counted is None:
+        cells = values.groupBy(*keys, "cell").agg(*_extent(sums))
+    else:
+        merged = named(low=F.min("low"), high=F.max("high"), rows=F.sum("rows"))
+        cells = counted.where("cell IS NOT NULL").groupBy(*keys, "cell").agg(*merged)
     in_order = Window.partitionBy(*keys).orderBy("low")
     whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return values.groupBy(*keys, "cell").agg(*_extent(sums)).withColumns({
+    return cells.withColumns({
         "group_rows": F.sum("rows").over(whole_group),
         **{f"{name}_before": F.sum(name).over(in_order) - F.col(name) for name in sums},
     })
@@ -114,10 +137,12 @@ def exact_quantiles(
     value: str,
     fractions: Mapping[str, float],
     max_rows_per_range: int = MAX_ROWS_PER_RANGE,
+    cells: DataFrame | None = None,
 ) -> DataFrame:
     """One row per group with its ``group_rows`` and a linearly interpolated quantile per name.
 
-    Decimal values give exact decimal quantiles, and other numbers give doubles.
+    Decimal values give exact decimal quantiles, and other numbers give doubles. ``cells`` is the
+    rows' :func:`histogram`, if there is one.
     """
     exact = rows.schema[value].dataType.typeName() == "decimal"
     ratios = {name: Fraction(share).limit_denominator(10_000) for name, share in fractions.items()}
@@ -137,12 +162,16 @@ def exact_quantiles(
         between = below + (above - below) * (weight.cast("decimal(9,9)") if exact else weight)
         return F.when(weight > 0, between).otherwise(below)
 
-    picked = values_at_ranks(rows, keys, value, neighbours, max_rows_per_range=max_rows_per_range)
+    picked = values_at_ranks(
+        rows, keys, value, neighbours, max_rows_per_range=max_rows_per_range, cells=cells
+    )
     quantiles = {name: quantile(ratio) for name, ratio in ratios.items()}
     return picked.groupBy(*keys, "group_rows").agg(*named(**quantiles))
 
 
-def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+def exact_median(
+    rows: DataFrame, keys: Sequence[str], value: str, name: str, cells: DataFrame | None = None
+) -> DataFrame:
     """The keys and each group's exact median as a double."""
-    medians = exact_quantiles(rows, keys, value, {name: 0.5})
+    medians = exact_quantiles(rows, keys, value, {name: 0.5}, cells=cells)
     return medians.select(*keys, F.col(name).cast("double").alias(name))

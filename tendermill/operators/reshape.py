@@ -15,6 +15,12 @@ def named(**columns: Column) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def row_count(weight: str | None = None, where: Column | None = None) -> Column:
+    """Count rows, or those that meet a condition. Each stands for as many as its ``weight``."""
+    each = F.col(weight) if weight else F.lit(1)
+    return F.coalesce(F.sum(each if where is None else F.when(where, each)), F.lit(0))
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """Union by name; a column that a frame lacks is null in its rows."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
@@ -66,3 +72,9 @@ def constant_rows(spark: SparkSession, rows: Sequence[Mapping], schema: str) ->
     """A few rows of metadata, built in the JVM; ``createDataFrame`` would start Python workers."""
     parsed = F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{schema}>>")
     return spark.range(1, numPartitions=1).select(F.inline(parsed))
+
+
+def constant_counts(spark: SparkSession, counts: Mapping[str, int]) -> DataFrame:
+    """Counts that are already known, as the one row that counting again would give."""
+    columns = {name: F.lit(count).cast("bigint") for name, count in counts.items()}
+    return spark.range(1, numPartitions=1).select(*named(**columns))

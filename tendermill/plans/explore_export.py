@@ -11,20 +11,31 @@ from tendermill.errors import DataQualityError
 from tendermill.functions.text import trimmed
 from tendermill.operators.cleaning import STANDARD_RULES, Rules, judge_amounts, kept, type_export
 from tendermill.operators.joins import lookup
+from tendermill.operators.quantiles import histogram
+from tendermill.operators.reshape import named
 from tendermill.plans.clean_export import read_cleaned, read_export
 from tendermill.reports import cleaned_kpis, cleaning_audit, profiling, reconciliation
+from tendermill.schema import FLAG_COLUMNS
 from tendermill.session import run_together
 from tendermill.sources.files import Location
-from tendermill.sources.scratch import materialize
+from tendermill.sources.scratch import Saved, materialize
 from tendermill.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
-# The widest columns, which no section on the cleaned data reads.
-_UNREPORTED = ("caratula", "url", "unidad_compra", "rounded_amount")
+Sections = dict[str, Callable[[], DataFrame]]
 
-# The sections that a strict run saves before it decides whether to go on.
-_GATE = ("integrity_checks", "amount_quality", "saved_comparison")
+# The columns that the sections on the cleaned data read.
+_REPORTED = (
+    "codigo_proceso",
+    "codigo_unidad_compra",
+    "modalidad",
+    "estado_proceso",
+    "moneda",
+    "monto_estimado",
+    *FLAG_COLUMNS,
+    "removal_reason",
+)
 
 
 def explore_export(
@@ -50,24 +61,26 @@ def explore_export(
         log.warning("%s is absent, so all figures describe the sample %s", export_path, source)
 
     raw = read_export(spark, source)
-    sections = _sections(raw, rules)
+    typed = _save_typed(raw, rules)
+    checks = _checks(typed, rules)
     if source == export_path and cleaned_path and Location(spark, cleaned_path).exists():
         saved = read_cleaned(spark, cleaned_path)
         counts = reconciliation.count_both_sides(raw, saved, rules)
-        sections["saved_comparison"] = partial(reconciliation.summarize_comparison, counts)
+        checks["saved_comparison"] = partial(reconciliation.summarize_comparison, counts)
 
-    def deliver(name: str) -> DataFrame:
+    def deliver(name: str, section: Callable[[], DataFrame]) -> DataFrame:
         table = Table(spark, f"{output_path}/{name}")
-        table.replace(sections[name](), source=source)
+        table.replace(section(), source=source)
         return table.read()
 
-    gate = [name for name in sections if strict and name in _GATE]
-    report = run_together(spark, {name: partial(deliver, name) for name in gate})
+    gate = checks if strict else {}
+    report = run_together(spark, {name: partial(deliver, name, gate[name]) for name in gate})
     if strict:
         cleaning_audit.require_passed(report["integrity_checks"])
         if "saved_comparison" in report and not report["saved_comparison"].first().sides_equal:
             raise DataQualityError(f"{cleaned_path} differs from a fresh cleaning of {source}")
-    others = {name: partial(deliver, name) for name in sections if name not in gate}
+    sections = _sections(raw, typed, rules) | checks
+    others = {name: partial(deliver, name, sections[name]) for name in sections if name not in gate}
     return run_together(spark, others) | report
 
 
@@ -105,26 +118,52 @@ def screen_codes(raw: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     return marked.where(has_own_code | F.col("removal_reason").isNotNull()).select(*raw.columns)
 
 
-def _sections(raw: DataFrame, rules: Rules) -> dict[str, Callable[[], DataFrame]]:
-    """All rows are typed once. Only the profiles of the text as written read the export again."""
-    written = F.struct("codigo_proceso", "monto_estimado", "moneda")
-    typed = materialize(type_export(raw.withColumn("written", written), rules).drop(*_UNREPORTED))
-    cleaned = kept(typed.frame)
-    judged = typed.frame.selectExpr("written.*", "monto_estimado AS amount", "removal_reason")
+def _save_typed(raw: DataFrame, rules: Rules) -> Saved:
+    """Type all rows once, and count their amounts on the way.
+
+    Every row keeps its currency and modality as written, and a rejected one its code and amount.
+    """
+    written = F.struct("codigo_proceso", "monto_estimado", "moneda", "modalidad")
+    typed = type_export(raw.withColumn("written", written), rules).select(*_REPORTED, *named(
+        written=F.when(F.col("removal_reason").isNotNull(), F.col("written")),
+        written_currency=F.col("written.moneda"),
+        written_modality=F.col("written.modalidad"),
+    ))
+    return materialize(typed, **cleaning_audit.amount_counts(F.col("monto_estimado"), rules))
+
+
+def _judged(typed: Saved) -> DataFrame:
+    return typed.frame.selectExpr("written.*", "monto_estimado AS amount", "removal_reason")
+
+
+def _checks(typed: Saved, rules: Rules) -> Sections:
+    """The sections that a strict run saves before it decides whether to go on."""
+    cleaned, judged = kept(typed.frame), _judged(typed)
     return {
-        "executive_kpis": partial(cleaned_kpis.executive_kpis, cleaned, typed.rows),
+        "amount_quality": partial(cleaning_audit.amount_quality, judged, rules, typed.metrics),
+        "integrity_checks": partial(cleaning_audit.integrity_checks, cleaned, rules),
+    }
+
+
+def _sections(raw: DataFrame, typed: Saved, rules: Rules) -> Sections:
+    """The other sections. One histogram serves their counts and their quantiles' first scan."""
+    cleaned, judged = kept(typed.frame), _judged(typed)
+    groups = ["removal_reason", "moneda", "modalidad", "written_currency", "written_modality"]
+    cells = materialize(histogram(typed.frame, groups, "monto_estimado")).frame
+    as_written = cells.selectExpr("written_currency moneda", "written_modality modalidad", "rows")
+    currencies = cleaned_kpis.summarize_currencies(cleaned, kept(cells))
+    return {
+        "executive_kpis": partial(cleaned_kpis.executive_kpis, cleaned, typed.rows, currencies),
         "column_profile": partial(profiling.profile_columns, raw),
-        "amount_statistics": partial(cleaning_audit.describe_amounts, judged),
-        "currency_summary": partial(cleaned_kpis.summarize_currencies, cleaned),
-        "shape": partial(profiling.shape, raw),
+        "amount_statistics": partial(cleaning_audit.describe_amounts, judged, cells),
+        "currency_summary": lambda: currencies,
+        "shape": partial(profiling.shape, raw, typed.rows),
         "preview": partial(profiling.preview, raw),
         "date_range": partial(profiling.date_range, raw, rules),
-        "currency_counts": partial(profiling.count_values, raw, "moneda"),
-        "top_modalities": partial(profiling.top_values, raw, "modalidad"),
-        "amount_quality": partial(cleaning_audit.amount_quality, judged, rules),
-        "removal_reasons": partial(cleaning_audit.count_removal_reasons, judged),
+        "currency_counts": partial(profiling.count_values, as_written, "moneda", "rows"),
+        "top_modalities": partial(profiling.top_values, as_written, "modalidad", weight="rows"),
+        "removal_reasons": partial(cleaning_audit.count_removal_reasons, cells, "rows"),
         "rejected_sample": partial(cleaning_audit.first_rejected, judged),
-        "integrity_checks": partial(cleaning_audit.integrity_checks, cleaned, rules),
         "procurement_profile": partial(cleaned_kpis.profile_procurement, cleaned),
-        "modality_concentration": partial(cleaned_kpis.leading_modalities, cleaned),
+        "modality_concentration": partial(cleaned_kpis.leading_modalities, kept(cells), "rows"),
     }

@@ -1,14 +1,14 @@
 """Headline figures of the cleaned export. They count rows, and amounts are unrounded."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tendermill.functions import notation
-from tendermill.functions.amounts import dop_amount
+from tendermill.functions.amounts import DOP, dop_amount
 from tendermill.operators.cleaning import in_currency
 from tendermill.operators.quantiles import exact_median
 from tendermill.operators.ranking import most_frequent_first, ranked, top
-from tendermill.operators.reshape import metric_rows, named, one_row_each, side_by_side
+from tendermill.operators.reshape import metric_rows, named, one_row_each, row_count, side_by_side
 from tendermill.sources.scratch import materialize
 
 _FLAG_METRICS = {
@@ -19,33 +19,52 @@ _FLAG_METRICS = {
 }
 
 
-def summarize_currencies(cleaned: DataFrame) -> DataFrame:
-    """Rows, total, mean and median per currency, never converted, ranked by rows."""
+def summarize_currencies(cleaned: DataFrame, cells: DataFrame | None = None) -> DataFrame:
+    """Rows, total, mean and median per currency, never converted, ranked by rows.
+
+    ``cells`` is the amounts' ``histogram`` by currency, if there is one.
+    """
     totals = cleaned.groupBy("moneda").agg(*named(
         records=F.count("*"),
         total_amount=F.sum("monto_estimado"),
         average_amount=F.avg("monto_estimado"),
     ))
-    medians = exact_median(cleaned, ["moneda"], "monto_estimado", "median_amount")
+    medians = exact_median(cleaned, ["moneda"], "monto_estimado", "median_amount", cells)
     return ranked(side_by_side([totals, medians], ["moneda"]), "records", "moneda")
 
 
-def dop_figures(cleaned: DataFrame) -> DataFrame:
-    """One row: ``rows``, and the count, share, total, mean and median of those in DOP."""
-    amount = dop_amount("monto_estimado", "moneda")
-    totals = cleaned.agg(*named(
-        rows=F.count("*"),
-        dop_count=F.count(amount),
-        dop_share=F.coalesce(F.try_divide(F.count(amount), F.count("*")), F.lit(0.0)),
-        dop_total=F.coalesce(F.sum(amount), F.lit(0.0)),
-        dop_mean=F.avg(amount),
-    ))
-    in_dop = in_currency(cleaned, column="moneda")
-    return side_by_side([totals, exact_median(in_dop, [], "monto_estimado", "dop_median")])
+def _dop_totals(rows: Column, count: Column, total: Column) -> list[Column]:
+    return named(
+        rows=rows,
+        dop_count=count,
+        dop_share=F.coalesce(F.try_divide(count, rows), F.lit(0.0)),
+        dop_total=F.coalesce(total, F.lit(0.0)),
+        dop_mean=F.try_divide(total, count),
+    )
+
 
+def dop_figures(cleaned: DataFrame, currencies: DataFrame | None = None) -> DataFrame:
+    """One row: ``rows``, and the count, share, total, mean and median of those in DOP.
 
-def executive_kpis(cleaned: DataFrame, raw_rows: int) -> DataFrame:
-    """The eight headline figures. Share and retention are fractions."""
+    The rows are not read if their ``currencies`` from :func:`summarize_currencies` are given.
+    """
+    if currencies is None:
+        amount = dop_amount("monto_estimado", "moneda")
+        totals = cleaned.agg(*_dop_totals(F.count("*"), F.count(amount), F.sum(amount)))
+        in_dop = in_currency(cleaned, column="moneda")
+        median = exact_median(in_dop, [], "monto_estimado", "dop_median")
+    else:
+        count = row_count("records", F.col("moneda") == DOP)
+        total = F.sum(dop_amount("total_amount", "moneda"))
+        totals = currencies.agg(*_dop_totals(row_count("records"), count, total))
+        median = in_currency(currencies, column="moneda").selectExpr("median_amount AS dop_median")
+    return side_by_side([totals, median])
+
+
+def executive_kpis(
+    cleaned: DataFrame, raw_rows: int, currencies: DataFrame | None = None
+) -> DataFrame:
+    """The eight headline figures, from :func:`dop_figures`. Share and retention are fractions."""
     figures = {
         "Cleaned records": F.col("rows"),
         "DOP records": F.col("dop_count"),
@@ -57,7 +76,7 @@ def executive_kpis(cleaned: DataFrame, raw_rows: int) -> DataFrame:
         "ETL retention": F.col("rows") / max(raw_rows, 1),
     }
     values = {label: figure.cast("double") for label, figure in figures.items()}
-    return dop_figures(cleaned).select(metric_rows("metric", "value", values))
+    return dop_figures(cleaned, currencies).select(metric_rows("metric", "value", values))
 
 
 def profile_procurement(cleaned: DataFrame) -> DataFrame:
@@ -83,9 +102,12 @@ def profile_procurement(cleaned: DataFrame) -> DataFrame:
     ))
 
 
-def leading_modalities(cleaned: DataFrame) -> DataFrame:
-    """The three modalities with the most rows, null included, and their joint share of all."""
-    counts = cleaned.groupBy("modalidad").agg(F.count("*").alias("records"))
+def leading_modalities(cleaned: DataFrame, weight: str | None = None) -> DataFrame:
+    """The three modalities with the most rows, null included, and their joint share of all.
+
+    If the rows are already grouped, ``weight`` names the column with each group's size.
+    """
+    counts = cleaned.groupBy("modalidad").agg(row_count(weight).alias("records"))
     saved = materialize(counts, all_rows=F.sum("records"))
     share = F.sum("records").over(Window.partitionBy()) / F.lit(saved.metrics["all_rows"])
     leaders = top(saved.frame, most_frequent_first("records", "modalidad"), 3)

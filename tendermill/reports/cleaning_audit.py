@@ -4,7 +4,7 @@ Reports on amounts take ``judged`` rows, as ``judge_amounts`` gives them, so tha
 several of them parses the amounts once.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -18,7 +18,14 @@ from tendermill.functions.text import null_if_empty, trimmed
 from tendermill.operators.cleaning import STANDARD_RULES, Rules, judge_amounts, trim_text
 from tendermill.operators.quantiles import exact_median, exact_quantiles
 from tendermill.operators.ranking import first_per_key, most_frequent_first, top
-from tendermill.operators.reshape import metric_rows, named, one_row_each, side_by_side
+from tendermill.operators.reshape import (
+    constant_counts,
+    metric_rows,
+    named,
+    one_row_each,
+    row_count,
+    side_by_side,
+)
 from tendermill.schema import FLAG_COLUMNS
 
 TRIAL_LIMITS = tuple(10**power for power in range(8, 13))
@@ -26,10 +33,13 @@ TRIAL_LIMITS = tuple(10**power for power in range(8, 13))
 _REMOVAL_REASONS = 3
 
 
-def count_removal_reasons(judged: DataFrame) -> DataFrame:
-    """Removed rows per reason, ranked, each beside the ``total_removed``."""
+def count_removal_reasons(judged: DataFrame, weight: str | None = None) -> DataFrame:
+    """Removed rows per reason, ranked, each beside the ``total_removed``.
+
+    If the rows are already grouped, ``weight`` names the column with each group's size.
+    """
     rejected = judged.dropna(subset="removal_reason")
-    counts = rejected.groupBy("removal_reason").agg(F.count("*").alias("records"))
+    counts = rejected.groupBy("removal_reason").agg(row_count(weight).alias("records"))
     reasons = top(counts, most_frequent_first("records", "removal_reason"), _REMOVAL_REASONS)
     total_removed = F.sum("records").over(Window.partitionBy()).alias("total_removed")
     return reasons.select("removal_reason", "records", total_removed, "position")
@@ -56,18 +66,31 @@ def list_unexpected_flags(raw: DataFrame, size: int = 10) -> DataFrame:
     return first.select("flag_column", "flag_value", "position", "records")
 
 
-def amount_quality(judged: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
-    """Null, negative, extreme and zero amounts, and the percentage of rows that cleaning keeps."""
-    amount = F.col("amount")
-    counts = judged.agg(*named(
-        raw_rows=F.count("*"),
-        null_amounts=F.count_if(amount.isNull()),
-        negative_amounts=F.count_if(amount < 0),
-        extreme_amounts=F.count_if(amount >= float(rules.amount_limit)),
-        zero_amounts=F.count_if(amount == 0),
-        removed_rows=F.count("removal_reason"),
-        cleaned_rows=F.count("*") - F.count("removal_reason"),
-    ))
+def amount_counts(amount: Column, rules: Rules = STANDARD_RULES) -> dict[str, Column]:
+    """The aggregates behind :func:`amount_quality`, which a job can take while it writes rows."""
+    return {
+        "raw_rows": F.count("*"),
+        "null_amounts": F.count_if(amount.isNull()),
+        "negative_amounts": F.count_if(amount < 0),
+        "extreme_amounts": F.count_if(amount >= float(rules.amount_limit)),
+        "zero_amounts": F.count_if(amount == 0),
+        "removed_rows": F.count("removal_reason"),
+        "cleaned_rows": F.count("*") - F.count("removal_reason"),
+    }
+
+
+def amount_quality(
+    judged: DataFrame, rules: Rules = STANDARD_RULES, known: Mapping[str, int] | None = None
+) -> DataFrame:
+    """Null, negative, extreme and zero amounts, and the percentage of rows that cleaning keeps.
+
+    The rows are not read if their :func:`amount_counts` are ``known``.
+    """
+    figures = amount_counts(F.col("amount"), rules)
+    if known is None:
+        counts = judged.agg(*named(**figures))
+    else:
+        counts = constant_counts(judged.sparkSession, {name: known[name] for name in figures})
     retention = percentage(F.col("cleaned_rows"), F.col("raw_rows"))
     return counts.withColumn("retention_pct", retention.cast("decimal(7,4)"))
 
@@ -102,22 +125,31 @@ def _without_overflow(statistic: Callable[[Column], Column]) -> Column:
     return F.when(F.abs(plain) < float("inf"), plain).otherwise(statistic(amount / scale) * scale)
 
 
-def describe_amounts(judged: DataFrame) -> DataFrame:
-    """Eight statistics of the finite amounts, in all currencies, before and after cleaning."""
+def _in_stages(rows: DataFrame, amount: str) -> DataFrame:
+    """The rows with a finite amount in the ``stage`` raw, and the kept ones again in cleaned."""
     stays = F.col("removal_reason").isNull()
     stages = F.when(stays, F.lit(["raw", "cleaned"])).otherwise(F.lit(["raw"]))
-    amounts = (
-        judged.where(stays | (F.abs("amount") < float("inf")))
-        # Adding zero turns -0.0 into 0.0.
-        .select(F.explode(stages).alias("stage"), (F.col("amount") + 0.0).alias("amount"))
-    )
+    return rows.where(stays | (F.abs(amount) < float("inf"))).withColumn("stage", F.explode(stages))
+
+
+def describe_amounts(judged: DataFrame, cells: DataFrame | None = None) -> DataFrame:
+    """Eight statistics of the finite amounts, in all currencies, before and after cleaning.
+
+    ``cells`` is the amounts' ``histogram`` by ``removal_reason``, if there is one.
+    """
+    # Adding zero turns -0.0 into 0.0.
+    amounts = _in_stages(judged, "amount").select("stage", (F.col("amount") + 0.0).alias("amount"))
+    if cells is not None:
+        # An infinite amount shares its cell with no finite one.
+        cells = _in_stages(cells, "low")
     moments = amounts.groupBy("stage").agg(*named(
         mean=_without_overflow(F.avg),
         spread=_without_overflow(F.stddev_samp),
         low=F.min("amount"),
         high=F.max("amount"),
     ))
-    quartiles = exact_quantiles(amounts, ["stage"], "amount", {"q1": 0.25, "q2": 0.5, "q3": 0.75})
+    fractions = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
+    quartiles = exact_quantiles(amounts, ["stage"], "amount", fractions, cells=cells)
     figures = side_by_side([moments, quartiles], ["stage"])
 
     def statistic(stage: str, name: str):

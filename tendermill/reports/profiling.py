@@ -8,17 +8,29 @@ from tendermill.functions.amounts import percentage
 from tendermill.functions.text import null_if_missing, quoted
 from tendermill.operators.cleaning import STANDARD_RULES, Rules, trim_text
 from tendermill.operators.ranking import most_frequent_first, ranked, top
-from tendermill.operators.reshape import constant_rows, named, one_row_each
+from tendermill.operators.reshape import (
+    constant_counts,
+    constant_rows,
+    named,
+    one_row_each,
+    row_count,
+)
 
 
-def shape(rows: DataFrame) -> DataFrame:
-    """The column names numbered from 1, each beside the table's row and column counts."""
+def shape(rows: DataFrame, total_rows: int | None = None) -> DataFrame:
+    """The column names numbered from 1, each beside the table's row and column counts.
+
+    The rows are not read if their number is given.
+    """
     columns = one_row_each(
         {"position": F.lit(position), "column_name": F.lit(name)}
         for position, name in enumerate(rows.columns, 1)
     )
-    size = rows.agg(*named(total_rows=F.count("*"), total_columns=F.lit(len(rows.columns))))
-    return size.select(columns, "*")
+    if total_rows is None:
+        size = rows.agg(F.count("*").alias("total_rows"))
+    else:
+        size = constant_counts(rows.sparkSession, {"total_rows": total_rows})
+    return size.select(columns, "total_rows", F.lit(len(rows.columns)).alias("total_columns"))
 
 
 def preview(rows: DataFrame, size: int = 5) -> DataFrame:
@@ -101,16 +113,21 @@ def date_range(raw: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     ))
 
 
-def _frequencies(rows: DataFrame, column: str) -> DataFrame:
-    return rows.groupBy(column).agg(F.count("*").alias("records"))
+def _frequencies(rows: DataFrame, column: str, weight: str | None) -> DataFrame:
+    return rows.groupBy(column).agg(row_count(weight).alias("records"))
 
 
-def count_values(rows: DataFrame, column: str) -> DataFrame:
-    """Every value of a column, null included, ranked by its ``records``."""
-    return ranked(_frequencies(rows, column), "records", column)
+def count_values(rows: DataFrame, column: str, weight: str | None = None) -> DataFrame:
+    """Every value of a column, null included, ranked by its ``records``.
+
+    If the rows are already grouped, ``weight`` names the column with each group's size.
+    """
+    return ranked(_frequencies(rows, column, weight), "records", column)
 
 
-def top_values(rows: DataFrame, column: str, size: int = 10) -> DataFrame:
-    """The most frequent non-null values of a column."""
+def top_values(
+    rows: DataFrame, column: str, size: int = 10, weight: str | None = None
+) -> DataFrame:
+    """The most frequent non-null values of a column, counted as in :func:`count_values`."""
     filled = rows.where(F.col(column).isNotNull())
-    return top(_frequencies(filled, column), most_frequent_first("records", column), size)
+    return top(_frequencies(filled, column, weight), most_frequent_first("records", column), size)
