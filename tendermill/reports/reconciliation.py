export_change_capture: compare extremes before single values

Symptom: Comparing 56 MB of export and staging wrote and read 226 MB of shuffle.
Evidence: Each row became four, one per tracked column, and these crossed two shuffles: 9.7 million shuffled rows for 1.45 million read.
Fix: Each side is grouped by code once, keeping every column's least and greatest value and whether it has a null; only codes that this leaves open are read again and compared value by value.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 608 -> 428 s, shuffle 2.46 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.53 GB, longest task 21 -> 10 s, peak JVM execution memory of a task 671 -> 277 MB; at 6 GB of input CPU 2890 -> 1658 s, shuffle 15.44 -> 4.71 GB, spill 5.06 -> 0.00 GB, read 1.25 -> 3.25 GB, longest task 49 -> 19 s, peak JVM execution memory of a task 805 -> 268 MB; with hot keys, at 1 GB of input CPU 593 -> 553 s, shuffle 2.46 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.53 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 671 -> 277 MB.

@@ -1,6 +1,6 @@
 """Comparisons between layers that should agree.
 
-Two sides are stacked and grouped, not joined, so nulls match and repeated rows are combined
+The rows of two sides are grouped, not joined, so nulls match and repeated rows are combined
 before the shuffle.
 """
 
@@ -17,12 +17,14 @@ from tendermill.operators.cleaning import (
     null_missing_words,
     type_export,
 )
+from tendermill.operators.joins import lookup
 from tendermill.operators.measures import evaluate
 from tendermill.operators.reshape import metric_rows, named, side_by_side, stack
 from tendermill.operators.star import Star
 from tendermill.reports import cleaned_kpis, star_checks
 from tendermill.schema import DATE_PARTS, MONEY
 from tendermill.session import run_together
+from tendermill.sources.scratch import materialize
 
 COMPARED_COLUMNS = ("codigo_proceso", "monto_estimado", "moneda", *DATE_PARTS)
 
@@ -109,36 +111,80 @@ def compare_staging_with_fact(staging: DataFrame, fact: DataFrame) -> DataFrame:
 def capture_changes(raw: DataFrame, staging: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """The process codes that are new in an export, gone from it, or changed since staging.
 
-    A code has changed if some status, currency, amount or date occurs on only one side. Its values
-    are compared one by one, so a code with very many rows is never gathered into a set.
+    A code has changed if some status, currency, amount or date occurs on only one side. Its least
+    and greatest values nearly always tell. Only where they do not are its values compared one by
+    one, so a code with very many rows is never gathered into a set.
     """
     code, tracked = "codigo_proceso", list(_TRACKED_COLUMNS.values())
     rows = _sides(
         new=_freshly_cleaned(raw, rules).select(code, *tracked), old=staging.select(code, *tracked)
     )
+    rows = rows.dropna(subset=code)
+    changes = materialize(_changes(_compare_extremes(rows, code)), unsure=F.count_if("unsure"))
+    found = [changes.frame.where("NOT unsure")]
+    if changes.metrics["unsure"]:
+        # Saved apart, so that their own size decides whether they are broadcast.
+        codes = materialize(changes.frame.where("unsure").select(code)).frame
+        found.append(_changes(_compare_values(lookup(rows, codes, [code], "semi"), code)))
+    return stack(found).drop("unsure")
+
+
+def _compare_extremes(rows: DataFrame, code: str) -> DataFrame:
+    """Per code, each side's rows, and which columns differ in their extremes or in having a null.
+
+    That is the whole answer unless the code is ``unsure``: in some column the sides agree so far,
+    but one of them has enough rows to hold a further value between the extremes.
+    """
+    extremes = {"rows": F.count("*")}
+    for name in _TRACKED_COLUMNS.values():
+        extremes |= {
+            f"least_{name}": F.min(name),
+            f"greatest_{name}": F.max(name),
+            f"null_{name}": F.bool_or(F.isnull(name)),
+        }
+    new, old = (
+        rows.where(_on(side)).groupBy(code).agg(*named(**extremes)).alias(side)
+        for side in ("new", "old")
+    )
+    counts = {f"{side}_rows": F.coalesce(f"{side}.rows", F.lit(0)) for side in ("new", "old")}
+    differs, has_room = {}, []
+    for flag, name in _TRACKED_COLUMNS.items():
+        figures = (f"{kind}_{name}" for kind in ("least", "greatest", "null"))
+        alike = F.expr(" AND ".join(f"new.{figure} <=> old.{figure}" for figure in figures))
+        differs[flag] = ~alike
+        has_room.append(alike & ~F.expr(f"new.least_{name} <=> new.greatest_{name}"))
+    unsure = F.greatest(*has_room) & (F.greatest(*counts.values()) > 2)
+    return new.join(old, code, "full").select(code, *named(**differs, **counts, unsure=unsure))
+
+
+def _compare_values(rows: DataFrame, code: str) -> DataFrame:
+    """Like :func:`_compare_extremes`, but never unsure, at the price of shuffling every value."""
+    tracked = _TRACKED_COLUMNS.values()
     each_value = F.posexplode(F.array(*(F.col(name).cast("string") for name in tracked)))
     values = (
-        rows.dropna(subset=code)
-        .select(code, "side", each_value.alias("attribute", "value"))
+        rows.select(code, "side", each_value.alias("attribute", "value"))
         .groupBy(code, "attribute", "value")
         .agg(*named(new=F.count_if(_on("new")), old=F.count_if(_on("old"))))
     )
     attribute, one_sided = F.col("attribute"), F.least("new", "old") == 0
     differs = {n: F.bool_or(one_sided & (attribute == i)) for i, n in enumerate(_TRACKED_COLUMNS)}
     counts = {f"{side}_rows": F.sum(F.when(attribute == 0, F.col(side))) for side in ("new", "old")}
+    return values.groupBy(code).agg(*named(**differs, **counts, unsure=F.lit(False)))
+
+
+def _changes(compared: DataFrame) -> DataFrame:
+    """The compared codes with their ``change_type``, without those that surely have none."""
+    counts = ("new_rows", "old_rows")
     change_type = (
         F.when(F.col("old_rows") == 0, "new")
         .when(F.col("new_rows") == 0, "gone")
-        .when(F.greatest(*differs), "changed")
+        .when(F.greatest(*_TRACKED_COLUMNS), "changed")
     )
     on_both_sides = F.least(*counts) > 0
-    details = {name: F.when(on_both_sides, F.col(name)) for name in differs}
-    return (
-        values.groupBy(code)
-        .agg(*named(**differs, **counts))
-        .select(code, *named(change_type=change_type, **details), *counts)
-        .dropna(subset="change_type")
-    )
+    details = {name: F.when(on_both_sides, F.col(name)) for name in _TRACKED_COLUMNS}
+    return compared.select(
+        "codigo_proceso", *named(change_type=change_type, **details), *counts, "unsure"
+    ).where("change_type IS NOT NULL OR unsure")
 
 
 def _layer(figures: DataFrame, name: str, renamed: Mapping[str, Column]) -> DataFrame:
